@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.functions.dates import read_date
 
@@ -27,6 +28,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], sche
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order_by``, null being lowest.
 

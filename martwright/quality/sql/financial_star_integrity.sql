@@ -21,10 +21,17 @@ members(key_column, key) AS (
     UNION SELECT 'deliverable_key', deliverable_key FROM fin_dim_deliverable
     UNION SELECT 'title_key', hash_key FROM dim_title
     UNION SELECT 'category_key', category_key FROM dim_expense_category
+),
+declared(fact_table, key_column) AS (
+    SELECT 'fact_project_financial_snapshot', unnest(['month_key', 'project_key', 'client_key', 'business_unit_key'])
+    UNION SELECT 'fact_labor_cost', unnest(['month_key', 'consultant_key', 'deliverable_key', 'project_key', 'title_key'])
+    UNION SELECT 'fact_project_expense', unnest(['date_key', 'project_key', 'deliverable_key', 'category_key'])
 )
-SELECT fact_table, key_column, count(*) AS fact_rows, count(*) - count(links.key) AS null_rows,
+SELECT fact_table, key_column, count(links.key_column) AS fact_rows, fact_rows - count(links.key) AS null_rows,
        count(links.key) - count(members.key) AS orphan_rows,
-       (SELECT count(key) FROM members WHERE key_column = links.key_column) - count(DISTINCT members.key) AS unused_keys
-FROM links
+       (SELECT count(key) FROM members WHERE key_column = declared.key_column) - count(DISTINCT members.key)
+           AS unused_keys
+FROM declared
+LEFT JOIN links USING (fact_table, key_column)
 LEFT JOIN members USING (key_column, key)
-GROUP BY fact_table, links.key_column
+GROUP BY fact_table, declared.key_column

@@ -24,7 +24,9 @@ findings AS (
            + len([x FOR x IN times IF CAST(try_strptime(x, '%Y-%m-%d %H:%M:%S') AS VARCHAR) IS DISTINCT FROM x]) AS bad
     FROM cells
 )
-SELECT table_name, count(*) AS source_rows, count(*) FILTER (NOT rejected) AS staged_rows,
-       count(*) FILTER (rejected) AS rejected_rows, CAST(sum(bad) AS BIGINT) AS unreadable_values
-FROM findings
+SELECT table_name, count(rejected) AS source_rows, count(*) FILTER (NOT rejected) AS staged_rows,
+       count(*) FILTER (rejected) AS rejected_rows, CAST(coalesce(sum(bad), 0) AS BIGINT) AS unreadable_values
+FROM unnest(['code_list', 'client', 'consultant', 'title_history', 'project', 'project_extract', 'deliverable',
+             'billing_rate', 'time_log', 'project_expense', 'payroll', 'non_billable_hours']) AS exports(table_name)
+LEFT JOIN findings USING (table_name)
 GROUP BY ALL

@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.operators.rows import no_rows
 from martwright.sources.files import Folder
 
 Notes = Mapping[str, object]
@@ -25,8 +26,9 @@ Notes = Mapping[str, object]
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its schema, its data folders and what the writer noted with them."""
+    """One version of a table: the write that made it, its schema, its data folders and the writer's notes."""
 
+    write: str
     schema: dict
     folders: list[str]
     notes: dict
@@ -61,12 +63,12 @@ class StoredTable:
     def read(self, partitions: Iterable[int | bool] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the latest or the given version. Later writes don't change the returned frame."""
         commit = self._load(self.version if version is None else version)
-        schema = StructType.fromJson(commit.schema)
-        folders = commit.folders if partitions is None else self._holding(commit.folders, partitions)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string")).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).to(schema)
+        return self._scan(commit, commit.folders if partitions is None else self._holding(commit.folders, partitions))
+
+    def last_added(self) -> DataFrame:
+        """The rows that the latest commit wrote."""
+        commit = self._load(self.version)
+        return self._scan(commit, [folder for folder in commit.folders if folder.startswith(commit.write)])
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -110,6 +112,13 @@ class StoredTable:
         names = {f"{self.partition_by}={str(value).lower()}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
+    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string")).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).to(schema)
+
     def _load(self, version: int) -> Commit:
         if not self._commits.has(_commit_name(version)):
             raise FileNotFoundError(f"No {f'version {version}' if version else 'table'} is stored in {self.folder}")
@@ -125,7 +134,8 @@ class StoredTable:
         else:
             rows.write.parquet(target)
             added = [write]
-        self._commit(base_version + 1, Commit(rows.schema.toNullable().jsonValue(), kept + added, dict(notes or {})))
+        schema = rows.schema.toNullable().jsonValue()
+        self._commit(base_version + 1, Commit(write, schema, kept + added, dict(notes or {})))
 
     def _commit(self, version: int, commit: Commit) -> None:
         self._commits.publish_text(_commit_name(version), json.dumps(asdict(commit)))
