@@ -1,39 +1,58 @@
 """Monthly labor cost that is restated as late time entries and back-dated salary events come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.marts.catalog import Marts
+from martwright.functions.dates import year_month
+from martwright.marts.financial import ledger
 from martwright.marts.financial.ledger import PROJECT_MONTH
 from martwright.operators.rows import stack
-from martwright.operators.temporal import interval_join
-from martwright.sources.staging import dated_time_entries, renamed
+from martwright.sources.reader import Sources
+from martwright.sources.staging import Staging, dated_time_entries, renamed
 from martwright.sources.store import StoredTable
 
 
+def _costed(raw_entries: DataFrame, staged: Staging) -> DataFrame:
+    salaries = ledger.salary_periods(staged.career_events)
+    return ledger.monthly_labor(dated_time_entries(raw_entries), salaries, staged.deliverables)
+
+
+def _worked_in(months: Sequence[int]) -> Column:
+    """A test of the raw date text, whose range part lets Parquet skip the files of other months."""
+    prefixes = [f"{month // 100:04d}-{month % 100:02d}-" for month in sorted(months)]
+    text = F.col("work_date")
+    return text.between(prefixes[0], f"{prefixes[-1]}31") & text.substr(1, len(prefixes[0])).isin(prefixes)
+
+
 class MonthlyLabor:
     """Hours and labor cost per project, stored month by month."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, partition_by="year_month")
 
-    def rebuild(self, marts: Marts) -> None:
+    def rebuild(self, sources: Sources) -> None:
         """Compute and store every month."""
-        self.table.replace(marts.monthly_labor)
+        self.table.replace(_costed(sources["time_log"], Staging(sources)))
 
-    def refresh(self, marts: Marts, new_raw_entries: DataFrame, new_raw_events: DataFrame) -> list[int]:
+    def refresh(self, sources: Sources, new_raw_entries: DataFrame, new_raw_events: DataFrame) -> list[int]:
         """Replace the months that the new rows can affect, and return those months.
 
-        The sources of ``marts`` must already contain the new rows. An entry affects its own month; an event
-        affects the months in which its consultant worked while it was in force. Months are computed afresh
-        rather than adjusted, so repeating a refresh changes no row.
+        ``sources`` must already contain the new rows. An entry affects its own month, and an event the
+        stored months in which it is in force. Months are computed afresh rather than adjusted, so
+        repeating a refresh changes no row.
         """
-        new_periods = marts.career_periods.join(renamed(new_raw_events, "title_history"), "record_id", "left_semi")
-        repriced = interval_join(marts.staged.time_log, new_periods, "consultant_id", "work_date", "left_semi")
-        affected = stack(rows.select("year_month") for rows in (dated_time_entries(new_raw_entries), repriced))
-        months = self.table.partitions_of(affected)
+        staged = Staging(sources)
+        new_events = renamed(new_raw_events, "title_history")
+        new_periods = ledger.career_periods(staged.career_events).join(new_events, "record_id", "left_semi")
+        stored_months = F.lit(self.table.partitions()).cast("array<int>")
+        repriced = new_periods.withColumn("year_month", F.explode(stored_months)).where(
+            F.col("year_month").between(year_month("valid_from"), F.coalesce(year_month("valid_to"), "year_month"))
+        )
+        months = self.table.partitions_of(stack([dated_time_entries(new_raw_entries), repriced.select("year_month")]))
         if months:
-            self.table.update(marts.monthly_labor.where(F.col("year_month").isin(months)), replacing=months)
+            self.table.update(_costed(sources["time_log"].where(_worked_in(months)), staged), replacing=months)
         return months
 
     def read(self) -> DataFrame:

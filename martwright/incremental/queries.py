@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.incremental.monthly_labor import MonthlyLabor
 from martwright.incremental.time_entries import CurrentTimeEntries
-from martwright.marts.catalog import Marts
 from martwright.sources.reader import Sources
 
 
@@ -23,12 +22,12 @@ def monthly_labor_late_refresh(
     ``changes_dir`` holds the ``time_log`` and ``title_history`` rows that were added to ``source_dir`` since
     the last run. Without it, and on the first run, every month is computed.
     """
-    marts = Marts.open(spark, source_dir)
+    sources = Sources(spark, source_dir)
     labor = MonthlyLabor(spark, f"{output_dir}/incremental/monthly_labor")
     version_before = labor.table.version
     if changes_dir and version_before:
         changes = Sources(spark, changes_dir)
-        labor.refresh(marts, changes["time_log"], changes["title_history"])
+        labor.refresh(sources, changes["time_log"], changes["title_history"])
     else:
-        labor.rebuild(marts)
+        labor.rebuild(sources)
     return labor.restatement(since_version=max(version_before, 1))

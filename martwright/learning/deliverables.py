@@ -60,7 +60,7 @@ class _DeliverableModel(StoredModel):
 
     @staticmethod
     def _hasher() -> FeatureHasher:
-        return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
+        return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1024)
 
 
 class DelayModel(_DeliverableModel):
@@ -72,7 +72,7 @@ class DelayModel(_DeliverableModel):
         return examples.select(*_FEATURES, F.col("is_late").cast("double").alias("label"))
 
     def _pipeline(self) -> Pipeline:
-        return Pipeline(stages=[self._hasher(), LogisticRegression(family="binomial", regParam=0.01, maxIter=50)])
+        return Pipeline(stages=[self._hasher(), LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)])
 
     def _prediction(self, fitted: PipelineModel) -> Column:
         return F.round(vector_to_array(F.col("probability"))[1], 6)
@@ -91,7 +91,7 @@ class EffortModel(_DeliverableModel):
         return examples.select(*_FEATURES, F.log(overrun).alias("label"))
 
     def _pipeline(self) -> Pipeline:
-        return Pipeline(stages=[self._hasher(), LinearRegression(solver="l-bfgs", regParam=0.01, maxIter=50)])
+        return Pipeline(stages=[self._hasher(), LinearRegression(solver="normal", regParam=0.01)])
 
     def _prediction(self, fitted: PipelineModel) -> Column:
         return F.round(F.col("planned_hours") * F.exp("prediction"), 2)

@@ -15,6 +15,7 @@ from martwright.learning.model import StoredModel
 from martwright.learning.outlook import project_outlook
 from martwright.marts.catalog import Marts
 from martwright.marts.warehouse import Warehouse
+from martwright.operators.lineage import materialize
 
 DEFAULT_CUTOFF = DEFAULT_AS_OF.replace(month=1, day=1)
 
@@ -44,7 +45,7 @@ def deliverable_effort_model(
 ) -> DataFrame:
     """The hours that each newly started deliverable will take, beside those planned and booked so far."""
     staged = Marts.open(spark, source_dir).staged
-    planned = with_actual_hours(started_deliverables(staged).where("planned_hours > 0"), staged.time_log)
+    planned = materialize(with_actual_hours(started_deliverables(staged).where("planned_hours > 0"), staged.time_log))
     model = EffortModel(spark, _folder(spark, output_dir, "deliverable_effort"))
     return _predict(model, *split_at(planned, cutoff), retrain).selectExpr(
         "deliverable_id",

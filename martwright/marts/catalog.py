@@ -136,10 +136,11 @@ class Marts:
         return facts.labor_cost(
             time_log=self.staged.time_log,
             salaries=self.salary_periods,
+            deliverables=self.staged.deliverables,
             projects=self.staged.projects,
             billing_rates=self.staged.billing_rates,
+            project_dim=self.fin_dim_project,
             consultant_dim=self.fin_dim_consultant,
-            deliverable_dim=self.fin_dim_deliverable,
             title_dim=self.dim_consultant_title,
         )
 

@@ -89,10 +89,11 @@ def financial_snapshot(months: DataFrame, ledger: DataFrame, project_dim: DataFr
 def labor_cost(
     time_log: DataFrame,
     salaries: DataFrame,
+    deliverables: DataFrame,
     projects: DataFrame,
     billing_rates: DataFrame,
+    project_dim: DataFrame,
     consultant_dim: DataFrame,
-    deliverable_dim: DataFrame,
     title_dim: DataFrame,
 ) -> DataFrame:
     """Hours, cost and billing per consultant, deliverable and month, on projects that still exist.
@@ -103,24 +104,22 @@ def labor_cost(
     months = time_log.groupBy("consultant_id", "deliverable_id", "year_month").agg(
         total("hours_worked").alias("hours_worked"), F.min("work_date").alias("first_day")
     )
+    project_keys = projects.select("project_id").join(current_project_keys(project_dim), "project_id", "left")
+    billed_by_hour = projects.where(F.col("project_type") == TIME_AND_MATERIAL)
     # A consultant version lies within the salary period of its event, so one interval join finds both.
     versions = consultant_dim.selectExpr("record_id", "consultant_key", "valid_to AS version_end")
-    periods = salaries.join(versions, "record_id", "left").join(
-        title_dim.select("title_id", "title_key"), "title_id", "left"
-    )
-    deliverables = deliverable_dim.select("deliverable_id", "deliverable_key", "project_id", "project_key")
-    billed_by_hour = projects.where(F.col("project_type") == TIME_AND_MATERIAL)
+    priced = interval_join(months, salaries.join(versions, "record_id", "left"), "consultant_id", "first_day")
+    on_projects = priced.join(deliverables.select("deliverable_id", "project_id"), "deliverable_id")
     return (
-        interval_join(months, periods, "consultant_id", "first_day")
-        .join(deliverables, "deliverable_id")
-        .join(projects, "project_id", "left_semi")
+        lookup(on_projects, project_keys, "project_id", "inner")
         .join(billing_rates.join(billed_by_hour, "project_id", "left_semi"), ["project_id", "title_id"], "left")
+        .join(title_dim.select("title_id", "title_key"), "title_id", "left")
         .select(
             "consultant_id",
             "deliverable_id",
             date_key(F.last_day("first_day")).alias("month_key"),
             F.expr("if(first_day > version_end, NULL, consultant_key) AS consultant_key"),
-            "deliverable_key",
+            hash_key("deliverable_id").alias("deliverable_key"),
             "project_key",
             "title_key",
             "hours_worked",

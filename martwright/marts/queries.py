@@ -5,7 +5,7 @@ as stored; the steps in between are returned lazily. Only the table asked for is
 and its dimensions in step, build the whole mart with ``martwright.plans``.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,20 @@ def project_snapshot(spark: SparkSession, source_dir: str, output_dir: str | Non
     return history.read()
 
 
+def snapshot_projects(spark: SparkSession, source_dir: str, output_dir: str, run_at: datetime) -> DataFrame:
+    """Merge the present project table into the stored history as the run of ``run_at``, and log all runs."""
+    history = Warehouse(spark, output_dir).history()
+    history.apply(Marts.open(spark, source_dir).staged.projects, run_at)
+    return history.run_log()
+
+
+def project_run_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the extracts whose runs haven't finished, and list what each run did to the history."""
+    history = Warehouse(spark, output_dir).history()
+    history.catch_up(Marts.open(spark, source_dir).staged.project_extracts)
+    return history.run_log()
+
+
 def fin_dim_project(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the financial project dimension: one row per version of a project."""
     return _store("fin_dim_project", spark, source_dir, output_dir)

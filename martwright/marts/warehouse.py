@@ -58,8 +58,8 @@ _TABLES = (
     MartTable(
         "fact_labor_cost",
         "financial",
-        reads=("time_log", "title_history", "project", "billing_rate"),
-        needs=("fin_dim_consultant", "fin_dim_deliverable", "dim_consultant_title"),
+        reads=("time_log", "title_history", "deliverable", "project", "billing_rate"),
+        needs=("fin_dim_project", "fin_dim_consultant", "dim_consultant_title"),
         control_column="labor_cost_amount",
     ),
     MartTable(
@@ -87,7 +87,7 @@ _TABLES = (
     MartTable(
         "fact_hr_monthly",
         "hr",
-        reads=("non_billable_hours", "payroll", "title_history"),
+        reads=("non_billable_hours", "payroll", "title_history", "code_list"),
         needs=("dim_consultant", "dim_title", "dim_business_unit", "dim_date"),
         numeric_key="hr_monthly_key",
         control_column="payroll_amount",

@@ -1,7 +1,7 @@
 """Small building blocks for choosing, combining and repeating rows."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +22,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
-    """A short declared list as a DataFrame, made without starting a Python worker."""
-    listed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(listed))
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A short declared list as a DataFrame. Unlike ``createDataFrame``, this starts no Python worker."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -88,8 +88,8 @@ class Build:
         )
         listed = literal_rows(
             self.sources.spark,
-            [{"table_name": t.name, "mart": t.mart, "schema_name": t.schema, "is_fact": t.is_fact} for t in tables],
             "table_name string, mart string, schema_name string, is_fact boolean",
+            [(table.name, table.mart, table.schema, table.is_fact) for table in tables],
         )
         return (
             listed.join(figures, "table_name", "left")

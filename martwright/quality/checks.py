@@ -65,8 +65,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     profiles = profile_columns(tables, _probes(checks))
     declared = literal_rows(
         profiles.sparkSession,
-        [{"table_name": check.table, "column_name": check.column, "test_name": check.kind} for check in checks],
         "table_name string, column_name string, test_name string",
+        [(check.table, check.column, check.kind) for check in checks],
     )
     failures = F.coalesce(*(F.when(F.col("test_name") == kind, F.col(name)) for kind, name in _FAILURES.items()))
     return profiles.join(declared, ["table_name", "column_name"]).select(
@@ -91,7 +91,7 @@ def _probes(checks: Sequence[Check]) -> list[Probe]:
             column,
             parent=kinds["relationships"].parent if "relationships" in kinds else None,
             accepted=kinds["accepted_values"].accepted if "accepted_values" in kinds else None,
-            nulls_only=kinds.keys() <= {"not_null", "accepted_values"},
+            nulls_only=kinds.keys() == {"not_null"},
         )
         for (table, column), kinds in columns.items()
     ]

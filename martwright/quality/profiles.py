@@ -19,7 +19,7 @@ _MEASURES = {
     "row_count": "own",
     "null_rows": "if(value IS NULL, own, 0)",
     "repeated_values": "if(value IS NOT NULL AND own > 1, 1, 0)",
-    "unlisted_rows": "unlisted",
+    "unlisted_rows": "if(is_unlisted, own, 0)",
     "orphan_rows": "if(value IS NOT NULL AND in_parent = 0, own, 0)",
     "orphan_values": "if(value IS NOT NULL AND in_parent = 0, 1, 0)",
     "parent_rows": "in_parent",
@@ -43,37 +43,34 @@ class Probe:
 
 def profile_columns(tables: Mapping[str, DataFrame], probes: Sequence[Probe]) -> DataFrame:
     """One row per probe: ``table_name``, ``column_name``, ``parent_table`` and the measures above."""
-    cells = defaultdict(list)
+    counts = _value_counts(tables, probes)
+    unlisted = F.lit(False)
     for number, probe in enumerate(probes):
-        column = F.col(probe.column)
-        value = F.when(column.isNotNull(), "") if probe.nulls_only else column
-        unlisted = F.lit(False) if probe.accepted is None else ~column.isin(*probe.accepted)
-        cells[probe.table].append(_cell(number, value, unlisted, is_own=True))
-        if probe.parent:
-            parent_table, parent_column = probe.parent
-            cells[parent_table].append(_cell(number, F.col(parent_column), F.lit(False), is_own=False))
-
-    values = stack(
-        tables[table].select(F.inline(F.array(*listed))).toDF("probe", "value", "is_unlisted", "is_own")
-        for table, listed in cells.items()
-    )
-    counts = values.groupBy("probe", "value").agg(
-        F.count_if("is_own").alias("own"),
-        F.count_if(~F.col("is_own")).alias("in_parent"),
-        F.count_if("is_unlisted").alias("unlisted"),
-    )
-    measures = counts.groupBy("probe").agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _MEASURES.items()))
+        if probe.accepted is not None:
+            listed = [F.lit(value).cast("string") for value in probe.accepted]
+            unlisted |= (F.col("probe") == str(number)) & ~F.col("value").isin(listed)
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in _MEASURES.items()]
+    measures = counts.withColumn("is_unlisted", unlisted).groupBy("probe").agg(*sums)
     labels = literal_rows(
-        values.sparkSession,
-        [
-            {"probe": number, "table_name": p.table, "column_name": p.column, "parent_table": p.parent and p.parent[0]}
-            for number, p in enumerate(probes)
-        ],
-        "probe int, table_name string, column_name string, parent_table string",
+        counts.sparkSession,
+        "probe string, table_name string, column_name string, parent_table string",
+        [(str(number), probe.table, probe.column, probe.parent and probe.parent[0]) for number, probe in enumerate(probes)],
     )
     return labels.join(measures, "probe", "left").fillna(0, list(_MEASURES)).drop("probe")
 
 
-def _cell(probe: int, value: Column, unlisted: Column, is_own: bool) -> Column:
-    fields = F.struct(F.lit(probe), value.cast("string"), unlisted, F.lit(is_own))
-    return fields.cast("struct<probe int, value string, is_unlisted boolean, is_own boolean>")
+def _value_counts(tables: Mapping[str, DataFrame], probes: Sequence[Probe]) -> DataFrame:
+    """How often each probe's values, as text, occur in its ``own`` column and ``in_parent``."""
+    # Each column is named after its side, "o" or "p", and the number of its probe.
+    columns = defaultdict(list)
+    for number, probe in enumerate(probes):
+        value = f"nvl2(`{probe.column}`, '', NULL)" if probe.nulls_only else f"string(`{probe.column}`)"
+        columns[probe.table].append(f"{value} AS o{number}")
+        if probe.parent:
+            parent_table, parent_column = probe.parent
+            columns[parent_table].append(f"string(`{parent_column}`) AS p{number}")
+    cells = stack(tables[table].selectExpr(*named).unpivot([], None, "name", "value") for table, named in columns.items())
+    is_own = F.col("name").startswith("o")
+    return cells.groupBy(F.expr("substr(name, 2) AS probe"), "value").agg(
+        F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("in_parent")
+    )

@@ -89,7 +89,7 @@ def year_to_date_labor_cost(marts: Marts) -> DataFrame:
             marts.monthly_labor.selectExpr("year_month", "labor_cost AS source_cost"),
             marts.fact_labor_cost.selectExpr(month, "labor_cost_amount AS labor_fact_cost"),
             marts.fact_project_financial_snapshot.selectExpr(month, "labor_cost AS snapshot_cost"),
-            literal_rows(marts.spark, [{"year_month": first}], "year_month int"),
+            literal_rows(marts.spark, "year_month int", [(first,)]),
         ]
     )
     sums = [total_or_zero(name, "double").alias(name) for name in costs]

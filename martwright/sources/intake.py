@@ -35,7 +35,7 @@ def row_accounting(sources: Sources) -> DataFrame:
         rejected = readings[REQUIRED_DATES[table]].isNull() if table in REQUIRED_DATES else F.lit(False)
         return raw.select(F.lit(table), rejected, sum(unreadable, F.lit(0))).toDF("table_name", "rejected", "unreadable")
 
-    every_table = literal_rows(sources.spark, [{"table_name": table} for table in SCHEMAS], "table_name string")
+    every_table = literal_rows(sources.spark, "table_name string", [(table,) for table in SCHEMAS])
     return (
         stack([*map(findings, SCHEMAS), every_table])
         .groupBy("table_name")

@@ -99,6 +99,10 @@ class StoredTable:
         finally:
             changes.unpersist()
 
+    def partitions(self) -> list[int | bool]:
+        """The partitions that hold rows."""
+        return sorted({json.loads(folder.rpartition("=")[2]) for folder in self._load(self.version).folders})
+
     def partitions_of(self, rows: DataFrame) -> list[int | bool]:
         """The partitions into which ``rows`` fall."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())

@@ -2,18 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from martwright.definitions import definition
 from martwright.sources.schemas import SCHEMAS
+from martwright.sources.store import StoredTable
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -53,6 +57,27 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+CODE_LIST = records(
+    "entryid list_name entry_code entry_name",
+    (1, "business_unit", "U1", "North"),
+    (2, "business_unit", "U2", "South"),
+    (101, "location", "L1", "Harbour Town"),
+    (201, "title", "T1", "Junior Consultant"),
+    (202, "title", "T2", "Consultant"),
+)
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stopped_before_commit(table: StoredTable) -> Iterator[None]:
+    """Expect a write to ``table``, and stop it once its files are written but before they take effect."""
+    with mock.patch.object(table, "_commit", side_effect=Stopped), pytest.raises(Stopped):
+        yield
+
+
 def run_sql(source_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the exports."""
     with duckdb.connect() as connection:
