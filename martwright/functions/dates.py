@@ -11,8 +11,7 @@ _TIME_SHAPE = r"\d{2}:\d{2}:\d{2}"
 
 def _read_exactly(name: str, shape: str, data_type: str) -> Column:
     # A cast is much cheaper than a format parser but takes '2024-1-5 x' too, so the shape is tested first.
-    text = F.col(name)
-    return F.when(text.rlike(rf"^{shape}\z"), text.try_cast(data_type))
+    return F.expr(rf"if(`{name}` RLIKE r'^{shape}\z', try_cast(`{name}` AS {data_type}), NULL)")
 
 
 def read_date(name: str) -> Column:

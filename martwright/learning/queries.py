@@ -31,7 +31,11 @@ def _predict(model: StoredModel, examples: DataFrame, new_rows: DataFrame, retra
 
 
 def deliverable_delay_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """The chance that each newly started deliverable is late, beside the outcome where it is known."""
     started = started_deliverables(Marts.open(spark, source_dir).staged)
@@ -41,7 +45,11 @@ def deliverable_delay_model(
 
 
 def deliverable_effort_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """The hours that each newly started deliverable will take, beside those planned and booked so far."""
     staged = Marts.open(spark, source_dir).staged
@@ -57,7 +65,11 @@ def deliverable_effort_model(
 
 
 def expense_category_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF, retrain: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    retrain: bool = True,
 ) -> DataFrame:
     """A suggested category for each new, undated or uncategorized expense line."""
     expenses = Marts.open(spark, source_dir).staged.all_rows("project_expense")

@@ -171,18 +171,22 @@ class Marts:
         return delivery.month_dimension(self.sources["time_log"], self.sources["project_expense"])
 
     @cached_property
-    def deliverable_activity(self) -> DataFrame:
+    def deliverable_bookings(self) -> DataFrame:
         expenses = self.staged.all_rows("project_expense")
-        return delivery.monthly_activity(self.staged.time_log, expenses, self.staged.deliverables)
+        return delivery.monthly_bookings(self.staged.time_log, expenses, self.staged.deliverables)
 
     @cached_property
     def delivery_status(self) -> DataFrame:
         """The delivery fact's rows under natural ids. Deriving them needs none of the numbering."""
         if "fact_project_delivery_snapshot" in self.stored:
             return self._with_id(self.fact_project_delivery_snapshot, "business_unit")
-        staged = self.staged
-        reportable = delivery.reportable_projects(staged.projects, staged.all_rows("client"), staged.business_units)
-        return delivery.monthly_status(self.deliverable_activity, reportable)
+        reportable = delivery.reportable_deliverables(
+            deliverables=self.staged.deliverables,
+            projects=self.staged.projects,
+            clients=self.staged.all_rows("client"),
+            business_units=self.staged.business_units,
+        )
+        return delivery.monthly_status(self.deliverable_bookings, reportable)
 
     @_mart_table
     def fact_project_delivery_snapshot(self) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.conventions import COMPLETED
-from martwright.functions.dates import date_key, month_start, read_date
+from martwright.functions.dates import date_key, month_start
 from martwright.functions.keys import hash_key
 from martwright.functions.measures import AMOUNT, at_least_zero, total_or_zero
 from martwright.operators.numbering import number_code_list, number_rows
-from martwright.operators.rows import stack
+from martwright.operators.rows import keep_dated, stack
 from martwright.sources.staging import renamed
 
-ACTIVITY_MEASURES = ("actual_hours", "actual_expenses", "billable_expenses", "non_billable_expenses")
+_BOOKED = ("actual_hours", "actual_expenses", "billable_expenses", "non_billable_expenses")
+_DIMENSION_KEYS = ("project_key", "deliverable_key", "client_key", "business_unit_key")
 
 
 def _numbered(rows: DataFrame, entity: str, *attributes: str) -> DataFrame:
@@ -74,22 +75,18 @@ def deliverable_dimension(raw_deliverables: DataFrame) -> DataFrame:
 def month_dimension(raw_time_log: DataFrame, raw_expenses: DataFrame) -> DataFrame:
     """The months in which hours or expenses were booked. Each distinct date text is read only once."""
     texts = raw_time_log.selectExpr("work_date AS day").union(raw_expenses.select("expense_date")).distinct()
-    months = texts.select(F.explode(F.array(month_start(read_date("day")))).alias("month_start_date"))
-    return (
-        months.dropna()
-        .distinct()
-        .select(
-            date_key("month_start_date").alias("date_key"),
-            "month_start_date",
-            F.month("month_start_date").alias("month"),
-            F.quarter("month_start_date").alias("quarter"),
-            F.year("month_start_date").alias("year"),
-        )
+    months = keep_dated(texts, "day").select(month_start("day").alias("month_start_date")).distinct()
+    return months.select(
+        date_key("month_start_date").alias("date_key"),
+        "month_start_date",
+        F.month("month_start_date").alias("month"),
+        F.quarter("month_start_date").alias("quarter"),
+        F.year("month_start_date").alias("year"),
     )
 
 
-def monthly_activity(time_log: DataFrame, expenses: DataFrame, deliverables: DataFrame) -> DataFrame:
-    """Each deliverable, with all its columns, for every month in which it had hours or expenses.
+def monthly_bookings(time_log: DataFrame, expenses: DataFrame, deliverables: DataFrame) -> DataFrame:
+    """Hours and expenses side by side, for every deliverable id and month with either.
 
     An expense counts only if it names the deliverable's own project. ``expenses`` must still have the
     source's integer flag: values other than 1 and 0 are neither billable nor non-billable.
@@ -107,17 +104,25 @@ def monthly_activity(time_log: DataFrame, expenses: DataFrame, deliverables: Dat
         total_or_zero("expense_amount").alias("actual_expenses"),
         total_or_zero(F.expr("if(is_billable = 1, expense_amount, NULL)")).alias("billable_expenses"),
         total_or_zero(F.expr("if(is_billable = 0, expense_amount, NULL)")).alias("non_billable_expenses"),
-    ).join(deliverables, "deliverable_id")
+    )
+
 
+def monthly_activity(bookings: DataFrame, deliverables: DataFrame) -> DataFrame:
+    """The monthly bookings of known deliverables, with their project."""
+    known = bookings.join(deliverables, "deliverable_id")
+    return known.select("deliverable_id", "month_start_date", "project_id", *_BOOKED)
 
-def reportable_projects(projects: DataFrame, clients: DataFrame, business_units: DataFrame) -> DataFrame:
-    """The projects that the mart covers, those with a known client and unit, and their unit."""
+
+def reportable_deliverables(
+    deliverables: DataFrame, projects: DataFrame, clients: DataFrame, business_units: DataFrame
+) -> DataFrame:
+    """The deliverables that the mart covers, those of a project with a known client and unit, and that unit."""
     known = projects.join(clients, "client_id", "left_semi").join(business_units, "business_unit_id", "left_semi")
-    return known.select("project_id", "business_unit_id")
+    return deliverables.join(known.select("project_id", "business_unit_id"), "project_id")
 
 
-def monthly_status(activity: DataFrame, reportable: DataFrame) -> DataFrame:
-    """Activity with the hours left in the plan and the slip against the due date, under natural ids.
+def monthly_status(bookings: DataFrame, reportable: DataFrame) -> DataFrame:
+    """Monthly bookings with the hours left in the plan and the slip against the due date, under natural ids.
 
     Slip is measured at submission, in all of the deliverable's months, or else at each month's end.
     Work that isn't submitted is delayed only if its status says that it is unfinished.
@@ -125,16 +130,16 @@ def monthly_status(activity: DataFrame, reportable: DataFrame) -> DataFrame:
     to_date = Window.partitionBy("deliverable_id").orderBy("month_start_date").rowsBetween(Window.unboundedPreceding, 0)
     slip = F.datediff(F.coalesce("submission_date", F.last_day("month_start_date")), "due_date")
     can_be_late = F.isnotnull("submission_date") | (F.col("deliverable_status") != COMPLETED)
-    months = activity.withColumn("unspent", F.col("planned_hours") - F.sum("actual_hours").over(to_date))
-    return months.join(reportable, "project_id").select(
+    unspent = F.col("planned_hours") - F.sum("actual_hours").over(to_date)
+    return bookings.join(reportable, "deliverable_id").select(
         "deliverable_id",
         "month_start_date",
         "project_id",
         "business_unit_id",
         "planned_hours",
-        *ACTIVITY_MEASURES,
+        *_BOOKED,
         F.col("progress_pct").alias("progress"),
-        at_least_zero(F.col("unspent")).cast(AMOUNT).alias("forecast_hours_remaining"),
+        at_least_zero(unspent).cast(AMOUNT).alias("forecast_hours_remaining"),
         slip.alias("schedule_variance_days"),
         F.when((slip > 0) & can_be_late, 1).otherwise(0).alias("is_delayed"),
     )
@@ -144,26 +149,23 @@ def delivery_snapshot(
     status: DataFrame, project_dim: DataFrame, deliverable_dim: DataFrame, client_dim: DataFrame, unit_dim: DataFrame
 ) -> DataFrame:
     """The monthly status under the mart's keys, numbered by project, deliverable and month."""
-    keyed = (
-        status.join(project_dim.select("project_id", "project_key", "client_id"), "project_id")
+    # The keys are gathered per deliverable first, so the monthly rows are joined once and not by project.
+    project_keys = (
+        project_dim.select("project_id", "project_key", "client_id", "business_unit_id")
         .join(client_dim.select("client_id", "client_key"), "client_id")
-        .join(deliverable_dim.select("deliverable_id", "deliverable_key"), "deliverable_id")
         .join(unit_dim.select("business_unit_id", "business_unit_key"), "business_unit_id")
-        .withColumn("date_key", date_key("month_start_date"))
-        .drop("client_id", "business_unit_id")
     )
+    keys = deliverable_dim.join(project_keys, "project_id").select("deliverable_id", *_DIMENSION_KEYS)
+    keyed = status.join(keys, "deliverable_id").withColumn("date_key", date_key("month_start_date"))
     return number_rows(keyed, ["project_key", "deliverable_key", "date_key"], "row_key").selectExpr(
         "deliverable_id",
         "month_start_date",
         "row_key AS project_delivery_snapshot_key",
-        "project_key",
-        "deliverable_key",
-        "client_key",
-        "business_unit_key",
+        *_DIMENSION_KEYS,
         "date_key",
         "project_id",
         "planned_hours",
-        *ACTIVITY_MEASURES,
+        *_BOOKED,
         "progress",
         "forecast_hours_remaining",
         "schedule_variance_days",

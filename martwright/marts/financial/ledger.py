@@ -52,13 +52,14 @@ def project_hours(time_log: DataFrame, salaries: DataFrame, deliverables: DataFr
     return hours.join(deliverables.select("deliverable_id", "project_id"), "deliverable_id")
 
 
-def _labor_sums() -> list[Column]:
+def labor_sums() -> list[Column]:
+    """The aggregates that add up costed hours further."""
     return [total("hours").alias("hours"), total("salary_hours", _SALARY_HOURS).alias("salary_hours")]
 
 
 def labor_totals(hours: DataFrame) -> DataFrame:
     """Exact sums of costed hours per project and month. Such totals can be stacked and totalled again."""
-    return hours.groupBy(*PROJECT_MONTH).agg(*_labor_sums())
+    return hours.groupBy(*PROJECT_MONTH).agg(*labor_sums())
 
 
 def as_labor_cost(totals: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def monthly_ledger(
         stack([labor, spending, invoices])
         .groupBy(*PROJECT_MONTH)
         .agg(
-            *_labor_sums(),
+            *labor_sums(),
             total("expense_amount").alias("expense_cost"),
             total("billed", REVENUE).alias("billed"),
             total("invoiced", REVENUE).alias("invoiced"),

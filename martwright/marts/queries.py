@@ -10,8 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.conventions import DEFAULT_AS_OF
+from martwright.marts import delivery
 from martwright.marts.catalog import Marts
-from martwright.marts.delivery import ACTIVITY_MEASURES
 from martwright.marts.financial import dimensions, facts, ledger
 from martwright.marts.warehouse import Warehouse
 
@@ -163,8 +163,8 @@ def dim_date(spark: SparkSession, source_dir: str, output_dir: str | None = None
 
 def deliverable_monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours and expenses side by side for every month in which a deliverable had either."""
-    activity = Marts.open(spark, source_dir).deliverable_activity
-    return activity.select("deliverable_id", "month_start_date", "project_id", *ACTIVITY_MEASURES)
+    marts = Marts.open(spark, source_dir)
+    return delivery.monthly_activity(marts.deliverable_bookings, marts.staged.deliverables)
 
 
 def fact_project_delivery_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ reached(origin, consultant_id) AS (
 ),
 members AS (SELECT consultant_id, min(origin) AS cluster_id FROM reached GROUP BY ALL),
 sizes AS (
-    SELECT cluster_id, count(DISTINCT consultant_id) AS cluster_consultants, count(DISTINCT project_id) AS cluster_projects
+    SELECT cluster_id, count(DISTINCT consultant_id) AS cluster_consultants,
+           count(DISTINCT project_id) AS cluster_projects
     FROM members
     JOIN links USING (consultant_id)
     GROUP BY ALL

@@ -3,10 +3,12 @@
 Periods run from ``valid_from`` through ``valid_to``, both days included; a null ``valid_to`` is open.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.conventions import CALENDAR_END, CALENDAR_START
+from martwright.conventions import CALENDAR_START
 from martwright.functions.dates import month_number, month_start
 from martwright.operators.rows import latest_per_key
 
@@ -39,24 +41,20 @@ def interval_join(
     """Add to each fact the columns of its key's period that contains ``day``.
 
     Periods are cut into slices of time that become part of the join key, so a fact is compared with the
-    periods of its own slice only, however long its key's history is. Days outside the calendar share its
-    first or last slice: slicing changes the work, never the result.
+    periods of its own slice only, however long its key's history is. Days before the calendar and days
+    still to come have little history and share one slice each. Slicing changes the work, never the result.
     """
-    first, last = F.lit(CALENDAR_START), F.lit(CALENDAR_END)
+    first, last = f"DATE '{CALENDAR_START}'", f"DATE '{date.today()}'"
 
     def slice_of(name: str) -> Column:
-        return F.floor(F.datediff(F.greatest(F.least(name, last), first), first) / slice_days)
+        return F.expr(f"datediff(greatest(least({name}, {last}), {first}), {first}) DIV {slice_days}")
 
     sliced = (
         periods.where("valid_from <= coalesce(valid_to, valid_from)")
         .withColumnsRenamed({key: "_key", "valid_from": "_from", "valid_to": "_to"})
         .withColumn("_slice", F.explode(F.sequence(slice_of("_from"), slice_of("_to"))))
     )
-    matches = [
-        F.col(key) == F.col("_key"),
-        slice_of(day) == F.col("_slice"),
-        F.col(day).between(F.col("_from"), F.coalesce("_to", day)),
-    ]
+    matches = (slice_of(day) == F.col("_slice")) & F.expr(f"{key} = _key AND {day} BETWEEN _from AND nvl(_to, {day})")
     return facts.join(sliced, matches, how).drop("_key", "_slice", "_from", "_to")
 
 

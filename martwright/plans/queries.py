@@ -16,7 +16,11 @@ from martwright.sources.staging import Staging
 
 
 def build_all_marts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF, force: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    force: bool = False,
 ) -> DataFrame:
     """Build the project history and all three marts, then run their tests and store the results."""
     build = Build.open(spark, source_dir, output_dir, as_of, force)
@@ -36,7 +40,11 @@ def build_with_restart(
 
 
 def build_financial_mart(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF, force: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    force: bool = False,
 ) -> DataFrame:
     """Update the project history and build the financial mart. The staging views are registered for SQL."""
     build = Build.open(spark, source_dir, output_dir, as_of, force)
@@ -58,7 +66,9 @@ def build_delivery_mart(
     return _build_numbered_mart(Build.open(spark, source_dir, output_dir, force=force), "delivery")
 
 
-def build_hr_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None, force: bool = False) -> DataFrame:
+def build_hr_mart(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
     """Build the HR mart, and the delivery mart's unit and month dimensions if they are missing."""
     return _build_numbered_mart(Build.open(spark, source_dir, output_dir, force=force), "hr")
 

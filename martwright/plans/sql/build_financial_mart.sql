@@ -10,7 +10,8 @@ UNION ALL SELECT 'financial_conformed', 'fin_dim_project', count(*), NULL FROM f
 UNION ALL SELECT 'financial', 'dim_consultant_title', count(*), NULL FROM dim_title
 UNION ALL SELECT 'financial', 'dim_expense_category', count(*), NULL FROM dim_expense_category
 UNION ALL SELECT 'financial', 'fin_dim_deliverable', count(*), NULL FROM fin_dim_deliverable
-UNION ALL SELECT 'financial', 'fact_project_expense', count(*), coalesce(sum(expense_amount), 0) FROM fact_project_expense
+UNION ALL SELECT 'financial', 'fact_project_expense', count(*), coalesce(sum(expense_amount), 0)
+FROM fact_project_expense
 UNION ALL SELECT 'financial', 'fact_labor_cost', count(*), coalesce(sum(labor_cost_amount), 0) FROM fact_labor_cost
 UNION ALL SELECT 'financial', 'fact_project_financial_snapshot', count(*), coalesce(sum(revenue_recognized), 0)
 FROM fact_project_financial_snapshot

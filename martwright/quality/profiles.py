@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import literal_rows, stack
@@ -54,7 +54,7 @@ def profile_columns(tables: Mapping[str, DataFrame], probes: Sequence[Probe]) ->
     labels = literal_rows(
         counts.sparkSession,
         "probe string, table_name string, column_name string, parent_table string",
-        [(str(number), probe.table, probe.column, probe.parent and probe.parent[0]) for number, probe in enumerate(probes)],
+        [(str(n), probe.table, probe.column, probe.parent and probe.parent[0]) for n, probe in enumerate(probes)],
     )
     return labels.join(measures, "probe", "left").fillna(0, list(_MEASURES)).drop("probe")
 
@@ -69,7 +69,9 @@ def _value_counts(tables: Mapping[str, DataFrame], probes: Sequence[Probe]) -> D
         if probe.parent:
             parent_table, parent_column = probe.parent
             columns[parent_table].append(f"string(`{parent_column}`) AS p{number}")
-    cells = stack(tables[table].selectExpr(*named).unpivot([], None, "name", "value") for table, named in columns.items())
+    cells = stack(
+        tables[table].selectExpr(*named).unpivot([], None, "name", "value") for table, named in columns.items()
+    )
     is_own = F.col("name").startswith("o")
     return cells.groupBy(F.expr("substr(name, 2) AS probe"), "value").agg(
         F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("in_parent")

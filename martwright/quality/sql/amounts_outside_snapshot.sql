@@ -1,6 +1,8 @@
 -- uses: project_monthly_revenue, project_monthly_labor, project_monthly_expense, project_month_spine, stage_projects
 WITH amounts AS (
-    FROM project_monthly_revenue UNION ALL BY NAME FROM project_monthly_labor UNION ALL BY NAME FROM project_monthly_expense
+    FROM project_monthly_revenue
+    UNION ALL BY NAME FROM project_monthly_labor
+    UNION ALL BY NAME FROM project_monthly_expense
 ),
 starts AS (
     SELECT project_id, true AS is_known,

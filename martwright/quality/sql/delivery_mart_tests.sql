@@ -1,8 +1,10 @@
 -- uses: dim_project, dim_deliverable, dim_client, dim_business_unit, dim_date, fact_project_delivery_snapshot
 WITH tested(table_name, cells) AS (
-    SELECT 'dim_project', MAP {'project_key': list(project_key::VARCHAR), 'project_id': list(project_id)} FROM dim_project
+    SELECT 'dim_project', MAP {'project_key': list(project_key::VARCHAR), 'project_id': list(project_id)}
+    FROM dim_project
     UNION ALL
-    SELECT 'dim_deliverable', MAP {'deliverable_key': list(deliverable_key::VARCHAR), 'deliverable_id': list(deliverable_id)}
+    SELECT 'dim_deliverable',
+           MAP {'deliverable_key': list(deliverable_key::VARCHAR), 'deliverable_id': list(deliverable_id)}
     FROM dim_deliverable
     UNION ALL
     SELECT 'dim_client', MAP {'client_key': list(client_key), 'client_id': list(client_id)} FROM dim_client

@@ -6,7 +6,8 @@ WITH links AS (
          UNPIVOT INCLUDE NULLS (key FOR key_column IN (*))
     UNION ALL
     SELECT 'fact_labor_cost', *
-    FROM (SELECT CAST(COLUMNS('_key$') AS VARCHAR) FROM fact_labor_cost) UNPIVOT INCLUDE NULLS (key FOR key_column IN (*))
+    FROM (SELECT CAST(COLUMNS('_key$') AS VARCHAR) FROM fact_labor_cost)
+         UNPIVOT INCLUDE NULLS (key FOR key_column IN (*))
     UNION ALL
     SELECT 'fact_project_expense', *
     FROM (SELECT CAST(COLUMNS('(date|project|deliverable|category)_key') AS VARCHAR) FROM fact_project_expense)
@@ -24,7 +25,8 @@ members(key_column, key) AS (
 ),
 declared(fact_table, key_column) AS (
     SELECT 'fact_project_financial_snapshot', unnest(['month_key', 'project_key', 'client_key', 'business_unit_key'])
-    UNION SELECT 'fact_labor_cost', unnest(['month_key', 'consultant_key', 'deliverable_key', 'project_key', 'title_key'])
+    UNION SELECT 'fact_labor_cost',
+                 unnest(['month_key', 'consultant_key', 'deliverable_key', 'project_key', 'title_key'])
     UNION SELECT 'fact_project_expense', unnest(['date_key', 'project_key', 'deliverable_key', 'category_key'])
 )
 SELECT fact_table, key_column, count(links.key_column) AS fact_rows, fact_rows - count(links.key) AS null_rows,

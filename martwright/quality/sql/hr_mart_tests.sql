@@ -37,7 +37,8 @@ WITH results(table_name, rows_checked, failures_by_test) AS (
             count(consultant_key) FILTER (consultant_key NOT IN (SELECT consultant_key FROM dim_consultant)),
         'title_key relationships': count(title_key) FILTER (title_key NOT IN (SELECT title_key FROM dim_title)),
         'business_unit_key relationships':
-            count(business_unit_key) FILTER (business_unit_key NOT IN (SELECT business_unit_key FROM dim_business_unit)),
+            count(business_unit_key)
+                FILTER (business_unit_key NOT IN (SELECT business_unit_key FROM dim_business_unit)),
         'date_key relationships': count(date_key) FILTER (date_key NOT IN (SELECT date_key FROM dim_date)),
         'headcount_flag accepted_values': count(*) FILTER (headcount_flag NOT IN (0, 1)),
         'is_promoted accepted_values': count(*) FILTER (is_promoted NOT IN (0, 1))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.conventions import FIXED_PRICE
 from martwright.functions.measures import AMOUNT, or_zero, per_working_hour, ratio, total_or_zero
 from martwright.marts.catalog import Marts
-from martwright.marts.financial.ledger import PROJECT_MONTH, project_hours
+from martwright.marts.financial.ledger import PROJECT_MONTH, labor_sums, project_hours
 from martwright.operators.lineage import materialize
 from martwright.operators.rows import lookup, stack
 
@@ -24,10 +24,7 @@ def cost_to_complete_by_hours(marts: Marts) -> DataFrame:
     months = (
         stack([hours, reported])
         .groupBy(*PROJECT_MONTH)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("hours", "salary_hours")),
-            *(F.max(name).alias(name) for name in ("month_key", "planned_hours")),
-        )
+        .agg(*labor_sums(), F.max("month_key").alias("month_key"), F.max("planned_hours").alias("planned_hours"))
     )
     to_date = Window.partitionBy("project_id").orderBy("year_month")
     hours_so_far = or_zero(F.sum("hours").over(to_date)).cast(AMOUNT)
@@ -94,10 +91,12 @@ def labor_between_units(marts: Marts) -> DataFrame:
     return (
         project_hours(staged.time_log, marts.salary_periods, staged.deliverables, "consultant_id")
         .join(staged.projects.selectExpr("project_id", "business_unit_id AS project_unit_id"), "project_id")
+        .groupBy("consultant_id", "project_unit_id", "year_month")
+        .agg(*labor_sums())
         .join(staged.consultants.selectExpr("consultant_id", "business_unit_id AS staff_unit_id"), "consultant_id")
         .groupBy("staff_unit_id", "project_unit_id", "year_month")
         .agg(
-            F.count_distinct("consultant_id").alias("consultants"),
+            F.count("*").alias("consultants"),
             total_or_zero("hours").alias("hours_worked"),
             per_working_hour(or_zero(F.sum("salary_hours"))).alias("labor_cost"),
         )

@@ -62,7 +62,7 @@ def time_entry_lag(staged: Staging) -> DataFrame:
     Lags are whole days, so a histogram is smaller than a quantile sketch and gives exact percentiles.
     """
     histogram = (
-        staged.time_log.groupBy("year_month", F.datediff(F.col("last_update_ts").cast("date"), "work_date").alias("lag"))
+        staged.time_log.groupBy("year_month", F.expr("datediff(date(last_update_ts), work_date) AS lag"))
         .agg(
             F.count("last_update_ts").alias("n"),
             F.expr("count_if(date(last_update_ts) > last_day(work_date)) AS late"),

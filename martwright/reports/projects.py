@@ -31,7 +31,7 @@ def hours_by_version(marts: Marts) -> DataFrame:
     days = marts.staged.time_log.groupBy("deliverable_id", "work_date").agg(
         F.count("*").alias("entries"), F.sum("hours_worked").alias("hours")
     )
-    project_days = days.join(marts.staged.deliverables.select("deliverable_id", "project_id").dropna(), "deliverable_id")
+    owners = marts.staged.deliverables.select("deliverable_id", "project_id").where("project_id IS NOT NULL")
     # A version covers the days whose midnight lies at or after its start and before its end.
     covered_days = marts.project_snapshot.selectExpr(
         "project_id",
@@ -42,7 +42,7 @@ def hours_by_version(marts: Marts) -> DataFrame:
         "date(valid_to - INTERVAL 1 MICROSECOND) AS valid_to",
     )
     return (
-        interval_join(project_days, covered_days, "project_id", "work_date")
+        interval_join(days.join(owners, "deliverable_id"), covered_days, "project_id", "work_date")
         .groupBy("project_id", F.col("opened_at").alias("valid_from"), "project_key", "project_status")
         .agg(F.sum("entries").alias("entries"), total("hours").alias("hours_worked"))
     )

@@ -133,5 +133,5 @@ def approx_expense_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_time_entry_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How late each month's hours were keyed in, to judge when a month can be closed."""
+    """How late each month's hours were keyed in, to tell when a month can be closed."""
     return distributions.time_entry_lag(Marts.open(spark, source_dir).staged)

@@ -33,7 +33,9 @@ def row_accounting(sources: Sources) -> DataFrame:
         readings = date_readings(raw)
         unreadable = [(F.isnotnull(name) & value.isNull()).cast("int") for name, value in readings.items()]
         rejected = readings[REQUIRED_DATES[table]].isNull() if table in REQUIRED_DATES else F.lit(False)
-        return raw.select(F.lit(table), rejected, sum(unreadable, F.lit(0))).toDF("table_name", "rejected", "unreadable")
+        return raw.select(
+            F.lit(table).alias("table_name"), rejected.alias("rejected"), sum(unreadable, F.lit(0)).alias("unreadable")
+        )
 
     every_table = literal_rows(sources.spark, "table_name string", [(table,) for table in SCHEMAS])
     return (

@@ -19,7 +19,8 @@ WITH cells(table_name, required, dates, times) AS (
 -- A text is readable if parsing and printing it gives the same text.
 findings AS (
     SELECT table_name,
-           len([x FOR x IN required IF strftime(try_strptime(x, '%Y-%m-%d'), '%Y-%m-%d') = x]) < len(required) AS rejected,
+           len([x FOR x IN required IF strftime(try_strptime(x, '%Y-%m-%d'), '%Y-%m-%d') = x])
+               < len(required) AS rejected,
            len([x FOR x IN dates IF strftime(try_strptime(x, '%Y-%m-%d'), '%Y-%m-%d') IS DISTINCT FROM x])
            + len([x FOR x IN times IF CAST(try_strptime(x, '%Y-%m-%d %H:%M:%S') AS VARCHAR) IS DISTINCT FROM x]) AS bad
     FROM cells

@@ -12,6 +12,7 @@ Nothing is ever deleted, so a job may read the table that it is replacing. One j
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 
@@ -99,9 +100,15 @@ class StoredTable:
         finally:
             changes.unpersist()
 
+    def compact(self, most_writes: int = 32) -> None:
+        """Rewrite the partitions that have been added to more often than this. Rows and notes stay the same."""
+        crowded = [partition for partition, writes in self._writes_per_partition().items() if writes > most_writes]
+        if crowded:
+            self.update(self.read(crowded), crowded, self.notes)
+
     def partitions(self) -> list[int | bool]:
         """The partitions that hold rows."""
-        return sorted({json.loads(folder.rpartition("=")[2]) for folder in self._load(self.version).folders})
+        return sorted(self._writes_per_partition())
 
     def partitions_of(self, rows: DataFrame) -> list[int | bool]:
         """The partitions into which ``rows`` fall."""
@@ -112,6 +119,9 @@ class StoredTable:
         in_use = {folder.partition("/")[0] for folder in self._load(self.version).folders} if self.exists() else ()
         return [f"{self._data}/{name}" for name in Folder(self.spark, self._data).names() if name not in in_use]
 
+    def _writes_per_partition(self) -> Counter:
+        return Counter(json.loads(folder.rpartition("=")[2]) for folder in self._load(self.version).folders)
+
     def _holding(self, folders: list[str], partitions: Iterable[int | bool]) -> list[str]:
         names = {f"{self.partition_by}={str(value).lower()}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in names]

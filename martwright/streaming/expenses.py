@@ -42,6 +42,7 @@ class BillableExpenseFeed(MergingJob):
             )
             totals = _add_up(added, self.totals.read()) if self.totals.exists() else _add_up(added)
             self.totals.replace(totals, batch_note(batch_id))
+        self.lines.compact()
 
     def _prepare(self, raw_stream: DataFrame) -> DataFrame:
         billable = dated_expenses(raw_stream).where("is_billable")

@@ -27,7 +27,8 @@ def stream_time_log_ingest(spark: SparkSession, source_dir: str, output_dir: str
 def stream_project_monthly_labor(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each project's monthly hours and labor cost current as time entries arrive."""
     staged = Staging(Sources(spark, source_dir))
-    job = MonthlyLaborFeed(spark, _folder(spark, output_dir, "monthly_labor"), staged.deliverables, staged.career_events)
+    folder = _folder(spark, output_dir, "monthly_labor")
+    job = MonthlyLaborFeed(spark, folder, staged.deliverables, staged.career_events)
     return job.drain(staged.sources.stream("time_log"))
 
 

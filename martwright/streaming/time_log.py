@@ -78,7 +78,7 @@ class MonthlyLaborFeed(MergingJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.totals, batch_id):
             added = ledger.labor_totals(ledger.project_hours(batch, self._salaries, self._deliverables))
-            self.totals.merge(added, lambda stored, new: ledger.labor_totals(stack([stored, new])), batch_note(batch_id))
+            self.totals.merge(added, lambda *parts: ledger.labor_totals(stack(parts)), batch_note(batch_id))
 
     def _prepare(self, raw_stream: DataFrame) -> DataFrame:
         entries = dated_time_entries(raw_stream)
@@ -133,6 +133,7 @@ class OverrunAlerts(MergingJob):
             if self.alerts.exists():
                 alerts = alerts.unionByName(self.alerts.read(cohorts).join(touched, "deliverable_id", "left_anti"))
             self.alerts.update(alerts, cohorts, batch_note(batch_id))
+        self.daily_hours.compact()
 
     def _prepare(self, raw_stream: DataFrame) -> DataFrame:
         return dated_time_entries(raw_stream).select("deliverable_id", "work_date", "hours_worked").dropna()

@@ -29,7 +29,8 @@ _KEPT = {
 _WITH_COPIES = ("project_extract", "time_log", "project_expense", "payroll", "non_billable_hours")
 
 _DATES = ["", "n/a", "2024-02-30", "2024-2-9", " 2024-03-01", "2024-03-01\n", "2024-03-1T", "03/15/2024", "15.03.2024"]
-_DATES += ["2014-05-05", "2019-12-31", "2024-02-29", "2024-03-31", "2024-04-01", "2025-06-30", "2025-07-01", "2042-01-01"]
+_DATES += ["2014-05-05", "2019-12-31", "2024-02-29", "2024-03-31", "2024-04-01"]
+_DATES += ["2025-06-30", "2025-07-01", "2042-01-01"]
 _TIMES = ["", "2024-03-01", "2024-03-01T10:00:00", "2024-03-01 25:00:00", "2025-01-01 00:00:00", "2025-06-01 00:00:00"]
 _ODD_VALUES = {
     "consultantid": ["C00000001", "C00000001", "c00000001", "Ç"],
@@ -61,8 +62,9 @@ def write_odd_exports(sample_dir: str, folder: Path, seed: int = 7, share: float
     tables = {table: pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() for table in SCHEMAS}
 
     events = tables["title_history"]
-    same_day = [{**event, "event_type": chance.choice(_ODD_VALUES["event_type"])} for event in chance.choices(events, k=30)]
-    events += [{**event, "recordid": -number if number % 3 else 10**6 + number} for number, event in enumerate(same_day)]
+    for number, event in enumerate(chance.choices(events, k=30)):
+        before_or_after = -number if number % 3 else 10**6 + number
+        events.append({**event, "recordid": before_or_after, "event_type": chance.choice(_ODD_VALUES["event_type"])})
     tables["time_log"] += [{**entry, "hours_worked": 3} for entry in chance.choices(tables["time_log"], k=200)]
     for table in _WITH_COPIES:
         tables[table] = list({tuple(row.values()): row for row in tables[table]}.values())

@@ -29,7 +29,8 @@ def data_folder(scale: str) -> str:
 def _arrow_column(values: list, data_type: str) -> pa.Array:
     if data_type.startswith("decimal"):
         precision, scale = map(int, data_type[len("decimal(") : -1].split(","))
-        return pa.array([None if value is None else Decimal(str(value)) for value in values], pa.decimal128(precision, scale))
+        numbers = [None if value is None else Decimal(str(value)) for value in values]
+        return pa.array(numbers, pa.decimal128(precision, scale))
     if data_type == "timestamp_ntz":
         values = [datetime.fromisoformat(str(value)) for value in values]
     return pa.array(values, _ARROW_TYPES[data_type])

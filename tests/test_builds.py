@@ -72,7 +72,8 @@ def test_a_changed_export_replaces_only_the_tables_that_depend_on_it(spark, samp
     queries.build_delivery_mart(spark, source_dir, warehouse.folder)
 
     pq.write_table(pq.read_table(f"{sample_dir}/client.parquet").slice(1), f"{source_dir}/client.parquet")
-    assert_as_defined(queries.build_delivery_mart(spark, source_dir, warehouse.folder), source_dir, "build_delivery_mart")
+    listed = queries.build_delivery_mart(spark, source_dir, warehouse.folder)
+    assert_as_defined(listed, source_dir, "build_delivery_mart")
     replaced = {name for name, version in versions(warehouse).items() if version == 2}
     assert replaced == {"dim_client", "fact_project_delivery_snapshot"}
 
@@ -82,7 +83,7 @@ def test_a_forced_build_gives_the_same_keys_again(spark, sample_dir, tmp_path):
     build.store(["dim_project"])
     build.store(["dim_project"])
     table = build.warehouse.table("dim_project")
-    assert pick(table.read(version=1), "project_id project_key") == pick(table.read(version=2), "project_id project_key")
+    assert sorted(table.read(version=1).collect()) == sorted(table.read(version=2).collect())
 
 
 def test_a_refresh_keeps_versions_that_the_new_source_no_longer_has(spark, tmp_path):

@@ -60,7 +60,9 @@ def test_hours_and_the_projects_own_expenses_stand_side_by_side(marts_of):
 def test_slip_and_delay_in_january(marts_of, due, submitted, status, expected):
     marts = marts_of(
         **KNOWN,
-        deliverable=records("deliverableid projectid due_date submission_date status", ("D1", "P1", due, submitted, status)),
+        deliverable=records(
+            "deliverableid projectid due_date submission_date status", ("D1", "P1", due, submitted, status)
+        ),
         time_log=records("deliverableid work_date", ("D1", "2024-01-05")),
     )
     assert pick(marts.delivery_status, "schedule_variance_days is_delayed") == [expected]

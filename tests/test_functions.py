@@ -16,15 +16,16 @@ def evaluate(spark, expression, values, data_type="string"):
 
 def test_only_real_days_in_the_exact_form_are_dates(spark):
     # The malformed texts are made up for this test.
-    malformed = [None, "", "TBD", "2023-02-29", "2024-13-01", "0000-00-00", "0000-01-01", "2024", "2024-03", "2024-3-01"]
-    malformed += [" 2024-03-01", "2024-03-01 ", "2024-03-01\n", "2024-03-1T", "+2024-03-01", "12024-03-01", "２０２４-03-01"]
+    malformed = [None, "", "TBD", "2023-02-29", "2024-13-01", "0000-00-00", "0000-01-01", "2024", "2024-03"]
+    malformed += ["2024-3-01", " 2024-03-01", "2024-03-01 ", "2024-03-01\n", "2024-03-1T", "+2024-03-01"]
+    malformed += ["12024-03-01", "２０２４-03-01"]
     assert evaluate(spark, dates.read_date("x"), malformed) == [None] * len(malformed)
     days = [date(2024, 2, 29), date(1, 1, 1), date(9999, 12, 31)]
     assert evaluate(spark, dates.read_date("x"), [day.isoformat() for day in days]) == days
 
 
 def test_times_are_read_exactly_and_without_a_zone(spark):
-    malformed = ["2024-03-01", "2024-03-01T10:00:00", "2024-03-01 24:00:00", "2024-03-01 23:59:60", "2024-03-01 10:00:00Z"]
+    malformed = [f"2024-03-01{time}" for time in ("", "T10:00:00", " 24:00:00", " 23:59:60", " 10:00:00Z")]
     assert evaluate(spark, dates.read_timestamp("x"), malformed) == [None] * len(malformed)
     skipped_by_daylight_saving = datetime(2024, 3, 10, 2, 30)
     assert evaluate(spark, dates.read_timestamp("x"), [skipped_by_daylight_saving]) == [skipped_by_daylight_saving]
@@ -47,8 +48,8 @@ def test_date_keys_lead_back_to_their_day(spark):
 
 
 def test_hash_keys_join_their_parts_and_need_all_of_them(spark):
-    rows = literal_rows(spark, "id string, number bigint, day date", [("é", 7, "2024-01-05"), ("a", None, "2024-01-05")])
-    keys = rows.select(hash_key("id", "number", "day")).collect()
+    rows = literal_rows(spark, "id string, n bigint, day date", [("é", 7, "2024-01-05"), ("a", None, "2024-01-05")])
+    keys = rows.select(hash_key("id", "n", "day")).collect()
     assert keys == [(md5("é|7|2024-01-05".encode()).hexdigest(),), (None,)]
 
 

@@ -118,4 +118,5 @@ def test_a_return_after_an_absence_is_not_a_change(marts):
 
 
 def test_hours_belong_to_the_version_valid_at_the_start_of_their_day(marts):
-    assert pick(projects.hours_by_version(marts), "valid_from hours_worked") == [(None, 1 + 8), (FIRST, 2 + 4), (THIRD, 16)]
+    hours = pick(projects.hours_by_version(marts), "valid_from hours_worked")
+    assert hours == [(None, 1 + 8), (FIRST, 2 + 4), (THIRD, 16)]

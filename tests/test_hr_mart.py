@@ -31,7 +31,10 @@ def marts(marts_of):
             ("C1", None, 99, 99),
         ),
         payroll=records(
-            "consultantid payment_date amount", ("C1", "2024-02-28", 10), ("C1", "2024-05-31", 20), (None, "2024-02-28", 5)
+            "consultantid payment_date amount",
+            ("C1", "2024-02-28", 10),
+            ("C1", "2024-05-31", 20),
+            (None, "2024-02-28", 5),
         ),
         time_log=records("work_date", ["2024-02-10"]),
     )
@@ -75,7 +78,7 @@ def test_headcount_is_taken_at_the_end_of_each_month(marts):
 
 def test_titles_rank_by_id_and_by_name(marts_of):
     titles = [("T2", "Vice President"), ("T10", "Intern"), ("T1.5", "consultant"), ("T", None)]
-    marts = marts_of(code_list=[{"list_name": "title", "entry_code": code, "entry_name": name} for code, name in titles])
+    marts = marts_of(code_list=records("list_name entry_code entry_name", *(("title", *title) for title in titles)))
     assert pick(marts.dim_title, "title_key title_id level_rank title_level") == [
         (1, "T", None, None),
         (2, "T1.5", None, None),

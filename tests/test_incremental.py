@@ -73,7 +73,9 @@ def test_late_rows_restate_only_the_months_that_they_can_affect(spark, tmp_path)
 
     early = {
         "deliverable": records("deliverableid projectid", ("D1", None)),
-        "title_history": records(event_columns, (1, "C1", "Hire", "2023-01-01", 2080), (2, "C1", "Raise", "2024-03-01", 6240)),
+        "title_history": records(
+            event_columns, (1, "C1", "Hire", "2023-01-01", 2080), (2, "C1", "Raise", "2024-03-01", 6240)
+        ),
         "time_log": entries(("2024-01-10", 1), ("2024-02-10", 1), ("2024-02-20", 1), ("2024-03-10", 1)),
     }
     late = {

@@ -11,9 +11,14 @@ from martwright.learning import queries
 from martwright.learning.outlook import project_outlook
 from martwright.marts.catalog import Marts
 from martwright.sources.reader import Sources
-from tests.support import assert_same_rows, data_folder, pick, records, write_exports
-
-MODELS = [queries.deliverable_delay_model, queries.deliverable_effort_model, queries.expense_category_model]
+from tests.support import data_folder, pick, records, write_exports
+
+# Each job with its id and its prediction.
+MODELS = {
+    queries.deliverable_delay_model: "deliverable_id late_probability",
+    queries.deliverable_effort_model: "deliverable_id predicted_hours",
+    queries.expense_category_model: "expense_id predicted_category",
+}
 YEAR_END = date(2024, 12, 31)
 
 
@@ -47,12 +52,10 @@ def test_categories_are_recognized_from_the_wording(spark, larger_dir):
 
 @pytest.mark.parametrize("job", MODELS)
 def test_the_stored_model_predicts_every_odd_row_as_the_trained_one_did(spark, odd_dir, tmp_path, job):
-    trained = job(spark, odd_dir, str(tmp_path))
-    (prediction,) = [name for name in trained.columns if name.startswith(("predicted", "late"))]
-    rows = trained.collect()
-    assert len({row[0] for row in rows}) == len(rows) > 0
-    assert all(row[prediction] is not None for row in rows)
-    assert_same_rows(job(spark, odd_dir, str(tmp_path), retrain=False).collect(), rows)
+    rows = pick(job(spark, odd_dir, str(tmp_path)), MODELS[job])
+    assert len(dict(rows)) == len(rows) > 0
+    assert None not in dict(rows).values()
+    assert pick(job(spark, odd_dir, str(tmp_path), retrain=False), MODELS[job]) == rows
 
 
 @pytest.fixture(scope="module")
@@ -63,18 +66,16 @@ def other_future_dir(sample_dir, tmp_path_factory):
     unfinished = [row for row in tables["deliverable"] if (row["submission_date"] or "2025").startswith("2025")]
     for row in unfinished:
         row.update(submission_date="2026-01-01", status="Completed", progress=100)
-        tables["time_log"].append({"deliverableid": row["deliverableid"], "work_date": "2025-06-01", "hours_worked": 500})
+        tables["time_log"] += records("deliverableid work_date hours_worked", (row["deliverableid"], "2025-06-01", 500))
     for row in tables["project_expense"]:
         if (row["expense_date"] or "").startswith("2025"):
             row["category"] = "Made Up"
     return write_exports(tmp_path_factory.mktemp("other_future"), **tables)
 
 
-@pytest.mark.parametrize(
-    ("job", "columns"),
-    list(zip(MODELS, ["deliverable_id late_probability", "deliverable_id predicted_hours", "expense_id predicted_category"])),
-)
-def test_predictions_depend_on_neither_later_outcomes_nor_row_order(spark, sample_dir, other_future_dir, job, columns):
+@pytest.mark.parametrize("job", MODELS)
+def test_predictions_depend_on_neither_later_outcomes_nor_row_order(spark, sample_dir, other_future_dir, job):
+    columns = MODELS[job]
     assert pick(job(spark, other_future_dir), columns) == pick(job(spark, sample_dir), columns)
 
 

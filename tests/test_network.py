@@ -76,5 +76,4 @@ def test_a_consultant_and_a_project_with_the_same_id_stay_apart(spark, tmp_path)
             for who, work, hours in [("X", "D1", 200), ("X", "D2", 40), ("Y", "D3", 240), ("X", "D3", 239.99)]
         ],
     )
-    clusters = pick(staffing_clusters(spark, source_dir), "consultant_id cluster_id cluster_consultants cluster_projects")
-    assert clusters == [("X", "X", 1, 1), ("Y", "Y", 1, 1)]
+    assert sorted(staffing_clusters(spark, source_dir).collect()) == [("X", "X", 1, 1), ("Y", "Y", 1, 1)]

@@ -83,8 +83,8 @@ def test_each_fact_finds_the_latest_event_up_to_its_day(spark, chance, events, s
         earlier = [(e.start, e.id) for e in logged if key and day and e.key == key and e.start and e.start <= day]
         return max(earlier)[1] if earlier else None
 
-    periods = timeline(events, "key", "start", "id")
-    joined = interval_join(literal_rows(spark, "key string, day date", facts), periods, "key", "day", slice_days=slice_days)
+    rows = literal_rows(spark, "key string, day date", facts)
+    joined = interval_join(rows, timeline(events, "key", "start", "id"), "key", "day", slice_days=slice_days)
     assert Counter(joined.collect()) == Counter((key, day, in_force(key, day)) for key, day in facts)
 
 
@@ -105,11 +105,9 @@ def test_months_span_the_range_and_none_come_of_a_bad_one(spark):
 
 
 def test_versions_equal_those_of_applying_runs_in_turn(spark, chance):
-    runs, empty_run = list(range(1, 9)), 5
-    copies = {
-        run: {key: (chance.choice([None, 1, 1, 1]), run) for key in range(40) if run != empty_run and chance.random() < 0.8}
-        for run in runs
-    }
+    runs = list(range(1, 9))
+    copies = {run: {key: (chance.choice([None, 1, 1, 1]), run) for key in chance.sample(range(40), 32)} for run in runs}
+    copies[5] = {}
     closed, current = [], {}
     for run, copy in copies.items():
         for key in [key for key in current if key not in copy or copy[key][0] != current[key][1]]:

@@ -23,7 +23,9 @@ def plan_of(capsys, configure):
     return explain
 
 
-@pytest.mark.parametrize("name", ["monthly_labor", "fact_project_financial_snapshot", "fact_labor_cost", "delivery_status"])
+@pytest.mark.parametrize(
+    "name", ["monthly_labor", "fact_project_financial_snapshot", "fact_labor_cost", "delivery_status"]
+)
 def test_the_time_log_is_read_once_and_joined_only_on_keys(spark, sample_dir, plan_of, name):
     plan = plan_of(getattr(Marts.open(spark, sample_dir), name))
     (scan,) = re.findall(r"FileScan .*time_log\.parquet.*", plan)
@@ -51,7 +53,9 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS text")
+    facts = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS text"
+    )
     dimension = spark.range(2_000).selectExpr("id % 997 AS key").groupBy("key").count()
 
     def is_split(joined):

@@ -58,7 +58,10 @@ def test_a_fingerprint_changes_only_with_its_table(spark, tmp_path):
 
 def test_the_date_formats_to_try_are_a_parameter(spark, tmp_path):
     recovered = recover_rejected_dates(spark, write_exports(tmp_path, time_log=ENTRIES), formats=["dd.MM.yyyy"])
-    assert pick(recovered, "date_format year_month row_count total") == [(None, None, 3, 13), ("dd.MM.yyyy", 202403, 1, 2)]
+    assert pick(recovered, "date_format year_month row_count total") == [
+        (None, None, 3, 13),
+        ("dd.MM.yyyy", 202403, 1, 2),
+    ]
 
 
 def test_staging_is_offered_to_sql(spark, tmp_path):

@@ -59,6 +59,15 @@ def test_a_merge_sees_only_the_partitions_that_it_touches(table, rows):
     assert pick(table.read(), "note") == [("A",), ("b",), ("c",), ("x",)]
 
 
+def test_compaction_rewrites_only_crowded_partitions_and_changes_no_row(table, rows):
+    table.update(rows((1, "x")), notes={"load": 2})
+    table.compact(most_writes=2)
+    assert table.version == 2
+    table.compact(most_writes=1)
+    assert pick(table.last_added(), "note") == [("a",), ("x",)]
+    assert (table.read().count(), len(table.read([1]).inputFiles()), table.notes) == (4, 1, {"load": 2})
+
+
 def test_a_stopped_write_is_never_seen_and_is_listed_as_unused(table, rows):
     with stopped_before_commit(table):
         table.replace(rows((1, "lost")))

@@ -36,7 +36,8 @@ class Feed:
         rows = pq.read_table(f"{whole_dir}/{table}.parquet")
         if table == "project_extract":
             runs = pc.unique(rows["extracted_at"]).sort()
-            self._waiting = [rows.filter(pc.is_in(rows["extracted_at"], part)) for part in (runs[:1], runs[1:3], runs[3:])]
+            parts = (runs[:1], runs[1:3], runs[3:])
+            self._waiting = [rows.filter(pc.is_in(rows["extracted_at"], part)) for part in parts]
         else:
             self._waiting = [rows[start::3] for start in range(3)]
 
