@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.conventions import CALENDAR_END, CALENDAR_START, FIXED_PRICE, TIME_AND_MATERIAL
@@ -17,20 +17,29 @@ from martwright.operators.temporal import explode_months, interval_join
 LEDGER_AMOUNTS = ["revenue_recognized", "labor_cost", "expense_cost"]
 
 
-def project_start() -> Column:
-    """When a staged project started, or else is planned to."""
-    return F.coalesce("actual_start_date", "planned_start_date")
+def with_reporting_span(projects: DataFrame, as_of: date) -> DataFrame:
+    """Add the ``first_day`` and ``last_day`` of the calendar on which each project has run by ``as_of``.
+
+    Actual dates go before planned ones. Without an end a project is still running; without a start its
+    ``first_day`` is null.
+    """
+    start = F.coalesce("actual_start_date", "planned_start_date")
+    end = F.coalesce("actual_end_date", "planned_end_date")
+    return projects.withColumns(
+        {
+            "first_day": F.when(start < CALENDAR_START, CALENDAR_START).otherwise(start),
+            "last_day": F.least(end, F.lit(min(as_of, CALENDAR_END))),
+        }
+    )
 
 
 def reporting_months(projects: DataFrame, as_of: date, include_partial: bool = False) -> DataFrame:
-    """Each project once for every month end that it had reached by ``as_of``, quiet months included.
+    """Each project once for every month end within its reporting span, quiet months included.
 
-    A project runs to its actual end, else its planned end, else ``as_of``. Its last month is left out if
-    that is before the month's last day, unless ``include_partial`` keeps it, flagged ``is_partial``.
+    A last month whose end the project doesn't reach is left out, unless ``include_partial`` keeps it,
+    flagged ``is_partial``.
     """
-    end = F.least(F.coalesce("actual_end_date", "planned_end_date"), F.lit(min(as_of, CALENDAR_END)))
-    started = projects.withColumns({"first_day": project_start(), "last_day": end}).where("first_day IS NOT NULL")
-    months = explode_months(started, F.greatest("first_day", F.lit(CALENDAR_START)), F.col("last_day"), "month")
+    months = explode_months(with_reporting_span(projects, as_of), F.col("first_day"), F.col("last_day"), "month")
     months = months.withColumn("month_end", F.last_day("month")).withColumns(
         {
             "month_key": date_key("month_end"),

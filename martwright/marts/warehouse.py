@@ -11,12 +11,16 @@ from martwright.sources.store import StoredTable
 
 @dataclass(frozen=True)
 class MartTable:
-    """A stored table, with the raw tables that it ``reads`` and the stored ones that it ``needs``."""
+    """A stored table, with the raw tables that it ``reads`` and the stored ones that it ``needs``.
+
+    A build's summary shows the highest ``numeric_key`` and the sum of ``control_column``.
+    """
 
     name: str
     schema: str
     reads: tuple[str, ...] = ()
     needs: tuple[str, ...] = ()
+    partition_by: str | None = None
     numeric_key: str | None = None
     control_column: str | None = None
 
@@ -60,6 +64,7 @@ _TABLES = (
         "financial",
         reads=("time_log", "title_history", "deliverable", "project", "billing_rate"),
         needs=("fin_dim_project", "fin_dim_consultant", "dim_consultant_title"),
+        partition_by="month_key",
         control_column="labor_cost_amount",
     ),
     MartTable(
@@ -67,6 +72,7 @@ _TABLES = (
         "financial",
         reads=("project", "deliverable", "billing_rate", "title_history", "time_log", "project_expense"),
         needs=("fin_dim_project",),
+        partition_by="month_key",
         control_column="revenue_recognized",
     ),
     MartTable("dim_business_unit", "delivery", reads=("code_list",), numeric_key="business_unit_key"),
@@ -108,12 +114,15 @@ class Warehouse:
         self.spark = spark
         self.folder = folder or work_folder(spark, "warehouse")
 
-    def table(self, name: str, schema: str | None = None) -> StoredTable:
-        """A mart table, or with ``schema`` any other table kept beside the marts."""
-        return StoredTable(self.spark, f"{self.folder}/{schema or TABLES[name].schema}/{name}")
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self._folder_of(name), TABLES[name].partition_by)
 
     def history(self) -> ProjectHistory:
-        return ProjectHistory(self.spark, f"{self.folder}/{TABLES[HISTORY].schema}/{HISTORY}")
+        return ProjectHistory(self.spark, self._folder_of(HISTORY))
+
+    def test_results(self) -> StoredTable:
+        """The outcome of the mart tests at the last whole build."""
+        return StoredTable(self.spark, f"{self.folder}/quality/test_results")
 
     def read(self, name: str) -> DataFrame:
         return self.history().read() if name == HISTORY else self.table(name).read()
@@ -123,3 +132,6 @@ class Warehouse:
         for name in TABLES:
             if self.table(name).exists():
                 self.read(name).createOrReplaceTempView(name)
+
+    def _folder_of(self, name: str) -> str:
+        return f"{self.folder}/{TABLES[name].schema}/{name}"

@@ -53,31 +53,25 @@ def page_rank(
     neighbours by weight, and the rest is shared equally by all.
 
     The links of a hub are divided into shards that each get a copy of its score, so that no task has to
-    send all of a hub's shares.
+    send all of a hub's shares. The steps work on integer ids, which shuffle and join faster than text.
     """
     directed = _both_ways(materialize(links), "weight")
-    nodes = materialize(
-        directed.groupBy("node").agg(
-            F.sum("weight").alias("strength"), F.ceil(F.count("*") / links_per_shard).cast("int").alias("shards")
-        )
-    )
+    shards = F.ceil(F.count("*") / links_per_shard).cast("int").alias("shards")
+    totals = directed.groupBy("node").agg(F.sum("weight").alias("strength"), shards)
+    nodes = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
     routes = materialize(
         directed.join(nodes, "node")
-        .select(
-            "node",
-            F.pmod(F.hash("neighbour"), F.col("shards")).alias("shard"),
-            "neighbour",
-            ratio("weight", "strength").alias("share"),
-        )
-        .join(nodes.selectExpr("node AS neighbour", "shards"), "neighbour")
+        .join(nodes.selectExpr("node AS neighbour", "id AS to_id", "shards AS to_shards"), "neighbour")
+        .withColumn("share", ratio("weight", "strength"))
+        .selectExpr("id", "pmod(hash(neighbour), shards) AS shard", "to_id", "to_shards", "share")
     )
     even_share = 1 / max(nodes.count(), 1)
     new_score = (1 - damping) * even_share + damping * F.expr("sum(score * share)")
-    scores = nodes.select("node", "shards", F.lit(even_share).alias("score"))
+    scores = nodes.select("id", "shards", F.lit(even_share).alias("score"))
     for step in range(iterations):
         if step and step % cut_every == 0:
             scores = materialize(scores)
-        copies = scores.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "score")
-        sent = copies.join(routes, ["node", "shard"])
-        scores = sent.groupBy("neighbour", "shards").agg(new_score).toDF("node", "shards", "score")
-    return scores.drop("shards")
+        copies = scores.selectExpr("id", "explode(sequence(0, shards - 1)) AS shard", "score")
+        sent = copies.join(routes, ["id", "shard"])
+        scores = sent.groupBy("to_id", "to_shards").agg(new_score).toDF("id", "shards", "score")
+    return scores.join(nodes, "id").select("node", "score")

@@ -35,13 +35,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order_by``, null being lowest.
+    """Each key's greatest row by ``order_by``, null being lowest. The remaining columns settle ties.
 
     This is an aggregation rather than a window, so each task passes on one row per key.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest"))
-    return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
+    others = [name for name in rows.columns if name not in (*keys, *order_by)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_latest"))
+    return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -57,7 +57,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
 def repeat_rows(rows: DataFrame, times: str, index: str, block: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, counting the copies from 1 in ``index``.
 
-    Copies are generated block by block, so a huge count never becomes a huge array.
+    Copies are generated in blocks that are spread over the tasks, so a huge count is no burden on one.
     """
-    blocks = rows.where(F.col(times) > 0).withColumn(index, F.explode(F.sequence(F.lit(1), times, F.lit(block))))
+    starts = F.explode(F.when(F.col(times) > 0, F.sequence(F.lit(1), times, F.lit(block))))
+    blocks = rows.withColumn(index, starts).hint("rebalance")
     return blocks.withColumn(index, F.explode(F.sequence(index, F.least(F.col(index) + (block - 1), times))))

@@ -64,7 +64,7 @@ class Build:
         """Run the delivery and HR tests on the stored tables, and store the results. Failures don't raise."""
         checks = DELIVERY_CHECKS + HR_CHECKS
         tested = tables_under_test(checks)
-        results = self.warehouse.table("test_results", schema="quality")
+        results = self.warehouse.test_results()
         made_from = {"tables": self._versions(tested)}
         if self.force or results.notes != made_from:
             results.replace(run_checks({name: self.warehouse.read(name) for name in tested}, checks), made_from)

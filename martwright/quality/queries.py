@@ -26,6 +26,11 @@ def source_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_checks({name: sources[name] for name in tables_under_test(suites.SOURCE_CHECKS)}, suites.SOURCE_CHECKS)
 
 
+def financial_mart_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Test that the financial mart's keys identify their rows, so that joins on them double no amount."""
+    return _test_marts(Marts.open(spark, source_dir, warehouse_dir), suites.FINANCIAL_CHECKS)
+
+
 def delivery_mart_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test that the delivery mart's keys and ids are present and unique."""
     return _test_marts(Marts.open(spark, source_dir, warehouse_dir), suites.DELIVERY_CHECKS)
@@ -87,3 +92,8 @@ def unpriced_labor(spark: SparkSession, source_dir: str) -> DataFrame:
 def amounts_outside_snapshot(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List the revenue and cost that the financial snapshot never shows, with the reason."""
     return reconciliation.amounts_outside_snapshot(Marts.open(spark, source_dir, as_of=as_of))
+
+
+def repeated_expense_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the receipts that were resent or claimed again, and how much they add to project cost."""
+    return reconciliation.repeated_claims(Marts.open(spark, source_dir))

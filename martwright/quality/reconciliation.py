@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.conventions import CALENDAR_START, SALARY_EVENTS, TIME_AND_MATERIAL
+from martwright.conventions import SALARY_EVENTS, TIME_AND_MATERIAL
 from martwright.functions.dates import month_start, year_month
 from martwright.functions.measures import AMOUNT, total_or_zero
 from martwright.marts.catalog import Marts
-from martwright.marts.financial.facts import LEDGER_AMOUNTS, project_start
+from martwright.marts.financial.facts import LEDGER_AMOUNTS, with_reporting_span
 from martwright.marts.financial.ledger import PROJECT_MONTH
 from martwright.operators.rows import literal_rows, stack
 from martwright.operators.temporal import interval_join
@@ -177,18 +177,36 @@ def unpriced_labor(marts: Marts) -> DataFrame:
 
 def amounts_outside_snapshot(marts: Marts) -> DataFrame:
     """Revenue and cost in months for which the project isn't reported, and why it isn't."""
-    starts = marts.staged.projects.select(
-        "project_id", F.lit(True).alias("known_project"), year_month(project_start()).alias("first_month")
-    )
+    spans = with_reporting_span(marts.staged.projects, marts.as_of).select("project_id", "first_day", "last_day")
+    month_end = F.expr("last_day(make_date(year_month DIV 100, year_month % 100, 1))")
     reason = (
-        F.when(F.isnull("known_project"), "unknown_project")
-        .when(F.isnull("first_month"), "no_start")
-        .when(F.col("year_month") < F.greatest("first_month", year_month(F.lit(CALENDAR_START))), "too_early")
-        .otherwise("too_late")
+        F.when(F.isnull("last_day"), "unknown_project")
+        .when(F.isnull("first_day"), "no_start")
+        .when(month_end < F.col("first_day"), "too_early")
+        .when(month_end > F.col("last_day"), "too_late")
     )
     return (
-        marts.monthly_ledger.join(marts.reporting_months, PROJECT_MONTH, "left_anti")
-        .join(starts, "project_id", "left")
+        marts.monthly_ledger.join(spans, "project_id", "left")
         .select(*PROJECT_MONTH, reason.alias("reason"), *LEDGER_AMOUNTS)
+        .where("reason IS NOT NULL")
         .fillna(0, LEDGER_AMOUNTS)
     )
+
+
+def repeated_claims(marts: Marts) -> DataFrame:
+    """Receipts that the marts count more than once: lines alike in project, day, amount and wording.
+
+    ``claims`` counts their different ids. If it is 1 the export merely resent the line.
+    """
+    receipt = ["project_id", "expense_date", "expense_amount", "description"]
+    return (
+        marts.staged.expenses.dropna(subset=["expense_amount", "description"])
+        .groupBy(*receipt)
+        .agg(
+            F.min("expense_id").alias("first_expense_id"),
+            F.count_distinct("expense_id").alias("claims"),
+            F.count("*").alias("lines"),
+        )
+        .where("lines > 1")
+        .withColumn("excess_amount", F.expr("(lines - 1) * expense_amount").cast(AMOUNT))
+    )

@@ -21,6 +21,21 @@ SOURCE_CHECKS = (
     *accepts("project", "project_type", FIXED_PRICE, TIME_AND_MATERIAL),
 )
 
+FINANCIAL_CHECKS = (
+    *identifies("fin_dim_date", "date_key"),
+    *identifies("fin_dim_businessunit", "business_unit_key"),
+    *identifies("fin_dim_client", "client_key"),
+    *identifies("fin_dim_consultant", "consultant_key"),
+    *identifies("fin_dim_project", "project_key"),
+    *identifies("fin_dim_deliverable", "deliverable_key"),
+    *identifies("dim_consultant_title", "title_key"),
+    *identifies("dim_expense_category", "category_key"),
+    *identifies("fact_project_expense", "expense_key"),
+    *refers_to("fin_dim_project", "client_key", "fin_dim_client"),
+    *refers_to("fin_dim_project", "business_unit_key", "fin_dim_businessunit"),
+    *refers_to("fin_dim_consultant", "business_unit_key", "fin_dim_businessunit"),
+)
+
 DELIVERY_CHECKS = (
     *identifies("dim_project", "project_key", "project_id"),
     *identifies("dim_deliverable", "deliverable_key", "deliverable_id"),

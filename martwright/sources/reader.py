@@ -35,7 +35,8 @@ class Sources:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that have landed and will land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        # By default Spark would skip a late file that is a week older than the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from martwright.operators.rows import no_rows
 from martwright.sources.files import Folder
@@ -44,7 +44,8 @@ class StoredTable:
         self.partition_by = partition_by
         self._data = f"{folder}/data"
         self._commits = Folder(spark, f"{folder}/commits")
-        self._last_seen = sum(name.endswith(".json") for name in self._commits.names())
+        committed = [name.removesuffix(".json") for name in self._commits.names() if name.endswith(".json")]
+        self._last_seen = int(max(committed, default=0))
 
     @property
     def version(self) -> int:
@@ -143,7 +144,10 @@ class StoredTable:
         target = f"{self._data}/{write}"
         if self.partition_by:
             # Rebalancing gives few files per partition, yet still splits a large partition over many tasks.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+            # A boolean has just two partitions, which isn't worth a shuffle.
+            is_flag = isinstance(rows.schema[self.partition_by].dataType, BooleanType)
+            grouped = rows if is_flag else rows.hint("rebalance", self.partition_by)
+            grouped.write.partitionBy(self.partition_by).parquet(target)
             added = [f"{write}/{name}" for name in Folder(self.spark, target).names() if "=" in name]
         else:
             rows.write.parquet(target)

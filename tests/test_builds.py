@@ -36,7 +36,7 @@ def test_running_again_writes_nothing(spark, sample_dir, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     assert_as_defined(queries.build_all_marts(spark, sample_dir, warehouse_dir), sample_dir, "build_all_marts")
     assert versions(warehouse) == dict.fromkeys(TABLES, 1)
-    results = warehouse.table("test_results", schema="quality")
+    results = warehouse.test_results()
     assert (results.version, results.read().count()) == (1, 56)
 
 

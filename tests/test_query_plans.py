@@ -45,6 +45,12 @@ def test_the_year_and_the_flag_reach_the_expense_scan(spark, sample_dir, plan_of
     assert "description" not in plan
 
 
+def test_a_year_to_date_report_reads_only_its_months_of_the_stored_fact(spark, sample_dir, warehouse_dir, plan_of):
+    plan = plan_of(reports.ytd_margin_by_project_type(spark, sample_dir, warehouse_dir))
+    assert re.search(r"PartitionFilters: \[[^]]*month_key#\d+ >= 20250101", plan)
+    assert "time_log" not in plan
+
+
 def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure, plan_of):
     configure(
         {

@@ -1,5 +1,7 @@
 """Each stream is fed in several deliveries, killed in the middle of a batch, and resumed by a new job."""
 
+import os
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -44,6 +46,9 @@ class Feed:
     def deliver(self):
         unfinished = self._landing / "_writing"
         pq.write_table(self._waiting.pop(0), unfinished)
+        if not self._waiting:
+            # The last delivery was written long ago and only now moved into place.
+            os.utime(unfinished, (10**9, 10**9))
         unfinished.rename(self._landing / f"delivery-{len(self._waiting)}.parquet")
 
 
