@@ -25,6 +25,19 @@ _OPTION_KINDS = {
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"},
     Sequence[str]: {"nargs": "+"},
 }
+_OPTION_HELP = {
+    "output_dir": "where to store tables; if optional and left out, a new folder under spark.checkpoint.dir",
+    "warehouse_dir": "read the marts stored here instead of deriving them from the exports",
+    "changes_dir": "the folder of rows added to the exports since the last run",
+    "as_of": "the day on which the books are closed",
+    "cutoff": "learn from what was known before this day",
+    "run_at": "when the project table was exported",
+    "force": "also rebuild the tables that are up to date",
+    "retrain": "train and store a new model instead of using the stored one",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "formats": "the date patterns to try, in order",
+    "min_hours": "the hours on a project that link a consultant to it",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -38,6 +51,18 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    required = option.default is option.empty
+    default = None if required else option.default
+    command.add_argument(
+        f"--{option.name.replace('_', '-')}",
+        required=required,
+        default=default,
+        help=_OPTION_HELP.get(option.name, "") + ("" if default is None else " (default: %(default)s)"),
+        **_OPTION_KINDS.get(option.annotation, {}),
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("martwright", description="Build and query a consulting firm's data marts.")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
@@ -48,14 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("source_dir", help="the folder of raw exports")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            required = option.default is option.empty
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                required=required,
-                default=None if required else option.default,
-                help=None if required or option.default is None else "default: %(default)s",
-                **_OPTION_KINDS.get(option.annotation, {}),
-            )
+            _add_option(command, option)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print if it isn't saved")
         command.add_argument("--local-cores", type=int, metavar="N", help="run on this machine, on N cores")

@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.conventions import CALENDAR_END, CALENDAR_START, COMPLETED, FIXED_PRICE
+from martwright.conventions import CALENDAR_END, CALENDAR_START, COMPLETED, FIXED_PRICE, IN_PROGRESS
 from martwright.functions.dates import date_key, month_number, year_month
 from martwright.functions.measures import at_least_zero, clamp, or_zero
 from martwright.marts.financial.ledger import PROJECT_MONTH
@@ -72,8 +72,10 @@ def project_outlook(projects: DataFrame, ledger: DataFrame, as_of: date) -> Data
 
 def _months_so_far(projects: DataFrame, ledger: DataFrame, closed: date) -> DataFrame:
     """One row per started project, closed month since its start, and measure, with the ``amount``."""
-    started = projects.where("actual_start_date IS NOT NULL")
-    months = explode_months(started, F.greatest("actual_start_date", F.lit(CALENDAR_START)), F.lit(closed), "month")
+    # Where an actual date is unreadable, the status tells that it has come and the plan stands in for it.
+    assumed_start = F.when(F.col("project_status").isin(IN_PROGRESS, COMPLETED), F.col("planned_start_date"))
+    start = clamp(F.coalesce("actual_start_date", assumed_start), CALENDAR_START, CALENDAR_END)
+    months = explode_months(projects, start, F.lit(closed), "month")
     month_end = F.last_day("month")
     assumed_end = F.when(F.col("project_status") == COMPLETED, F.least("planned_end_date", F.lit(closed)))
     planned_end = clamp(F.col("planned_end_date"), CALENDAR_START, CALENDAR_END)

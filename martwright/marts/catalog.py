@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import cached_property, wraps
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,20 @@ from martwright.sources.reader import Sources
 from martwright.sources.staging import Staging
 
 
-def _mart_table(derive: Callable[["Marts"], DataFrame]) -> cached_property:
-    """A table that is read from the warehouse if it is among the stored ones, and derived if not."""
+def _mart_table(derive: Callable[["Marts"], DataFrame]) -> property:
+    """A table that is read from the warehouse if it is among the stored ones, and derived if not.
+
+    Deriving may run Spark jobs, so it happens once even if several threads ask at the same time.
+    """
+    name = derive.__name__
 
-    @wraps(derive)
     def table(marts: "Marts") -> DataFrame:
-        return marts.warehouse.read(derive.__name__) if derive.__name__ in marts.stored else derive(marts)
+        with marts._locks[name]:
+            if name not in marts._fetched:
+                marts._fetched[name] = marts.warehouse.read(name) if name in marts.stored else derive(marts)
+            return marts._fetched[name]
 
-    return cached_property(table)
+    return property(table)
 
 
 class Marts:
@@ -46,6 +53,8 @@ class Marts:
         self.as_of = as_of
         self.warehouse = warehouse
         self.stored = stored
+        self._fetched: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in TABLES}
 
     @classmethod
     def open(

@@ -75,7 +75,8 @@ def project_dimension(versions: DataFrame) -> DataFrame:
 
 def current_project_keys(project_dim: DataFrame, *others: str) -> DataFrame:
     """``project_key`` and any other columns of each project's current version."""
-    return project_dim.where("is_current").select("project_id", "project_key", *others)
+    # There are no duplicates, but knowing so lets Spark skip a left join whose columns a report doesn't use.
+    return project_dim.where("is_current").select("project_id", "project_key", *others).dropDuplicates(["project_id"])
 
 
 def deliverable_dimension(deliverables: DataFrame, project_dim: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def consultant_dimension(title_history: DataFrame, consultants: DataFrame, title
     """One version per hire, promotion or raise of a known consultant into a known title.
 
     Only a version that no event follows can be 'Terminated', and it then ends on the consultant's first
-    layoff, even one before a rehire. A version that a layoff ended stays 'Active'. Existing reports rely
-    on this; ``consultant_versions_with_layoffs`` gives the reading that follows the career.
+    layoff, even one before a rehire. A version that a layoff ended stays 'Active'. For versions that
+    follow the career instead, see ``consultant_versions_with_layoffs``.
     """
     layoffs = title_history.where(F.col("event_type") == LAYOFF)
     first_layoffs = layoffs.groupBy("consultant_id").agg(F.min("start_date").alias("termination_date"))

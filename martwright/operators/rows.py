@@ -31,7 +31,7 @@ def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) ->
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.createDataFrame([], schema).where("false")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

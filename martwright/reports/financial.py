@@ -10,17 +10,19 @@ from martwright.functions.dates import day_of_key, read_date
 from martwright.functions.measures import REVENUE, margin_pct, ratio, total
 from martwright.marts.catalog import Marts
 from martwright.operators.numbering import rank_descending
-from martwright.operators.rows import lookup
 
 # The last day of each age band of uninvoiced work; anything older forms one more band.
 AGE_BAND_ENDS = (30, 60, 90)
 
 
-def _by_category(lines: DataFrame) -> DataFrame:
-    totals = lines.groupBy("category_name").agg(
-        F.count("*").alias("expense_count"), total("expense_amount").alias("total_amount")
-    )
-    return totals.orderBy(F.desc("total_amount"), "category_name")
+def _totals_by(lines: DataFrame, category: str) -> DataFrame:
+    count, amount = F.count("*").alias("expense_count"), total("expense_amount").alias("total_amount")
+    return lines.groupBy(category).agg(count, amount)
+
+
+def _largest_first(totals: DataFrame) -> DataFrame:
+    in_order = totals.orderBy(F.desc("total_amount"), "category_name")
+    return in_order.select("category_name", "expense_count", "total_amount")
 
 
 def billable_expense_from_source(raw_expenses: DataFrame, year: int) -> DataFrame:
@@ -28,14 +30,15 @@ def billable_expense_from_source(raw_expenses: DataFrame, year: int) -> DataFram
     # Readable dates sort as text, so the year is a plain range that Parquet can skip row groups by.
     in_year = F.col("expense_date").between(date(year, 1, 1).isoformat(), date(year, 12, 31).isoformat())
     lines = raw_expenses.where((F.col("is_billable") == 1) & in_year & read_date("expense_date").isNotNull())
-    return _by_category(lines.selectExpr("category AS category_name", "amount AS expense_amount"))
+    named = lines.selectExpr("category AS category_name", "amount AS expense_amount")
+    return _largest_first(_totals_by(named, "category_name"))
 
 
 def billable_expense_from_mart(marts: Marts, year: int) -> DataFrame:
     """The same from the star schema, in which lines without a category don't appear."""
     days = marts.fin_dim_date.where(F.col("calendar_year") == year)
     lines = marts.fact_project_expense.where("is_billable").join(days, "date_key", "left_semi")
-    return _by_category(lookup(lines, marts.dim_expense_category, "category_key", "inner"))
+    return _largest_first(_totals_by(lines, "category_key").join(marts.dim_expense_category, "category_key"))
 
 
 def _revenue_and_cost() -> list[Column]:

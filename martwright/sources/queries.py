@@ -15,7 +15,8 @@ from martwright.sources.store import StoredTable
 def load_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the exports, set aside the rows that staging drops, and account for every row.
 
-    Rejected rows are stored in ``<output_dir>/rejected/<table>``. The rest is what ``Staging`` offers.
+    Rejected rows are stored in ``<output_dir>/rejected/<table>``. The rest is what ``Staging`` offers,
+    also to SQL in this session as the ``stage_*`` views.
     """
     sources = Sources(spark, source_dir)
     sources.validate()
@@ -25,6 +26,7 @@ def load_sources(spark: SparkSession, source_dir: str, output_dir: str | None =
         StoredTable(spark, f"{folder}/rejected/{table}").replace(intake.rejected_rows(sources[table], table))
 
     in_parallel(spark, set_aside, REQUIRED_DATES)
+    Staging(sources).register_views()
     return intake.row_accounting(sources)
 
 

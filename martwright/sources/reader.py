@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import stack
@@ -31,7 +31,7 @@ class Sources:
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
             return self.overrides[table]
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self._open(self.spark.read.schema(SCHEMAS[table]), table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that have landed and will land in it."""
@@ -71,11 +71,17 @@ class Sources:
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def _problems(self, table: str) -> list[str]:
+    def _open(self, reader: DataFrameReader, table: str) -> DataFrame:
         try:
-            actual = self.overrides[table] if table in self.overrides else self.spark.read.parquet(self._path(table))
+            return reader.parquet(self._path(table))
         except AnalysisException as error:
-            return [f"{table} can't be read ({error.getCondition()})"]
+            raise SourceError(f"{table} can't be read from {self.folder} ({error.getCondition()})") from error
+
+    def _problems(self, table: str) -> list[str]:
+        try:
+            actual = self.overrides[table] if table in self.overrides else self._open(self.spark.read, table)
+        except SourceError as error:
+            return [str(error)]
         found = dict(actual.dtypes)
         problems = []
         for name, declared in (column.split(" ") for column in SCHEMAS[table].split(", ")):

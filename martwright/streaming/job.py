@@ -1,4 +1,4 @@
-"""What the streaming jobs share: starting, draining and resuming."""
+"""What the streaming jobs share: starting, stopping and resuming."""
 
 from abc import ABC, abstractmethod
 
@@ -28,12 +28,13 @@ class StreamJob(ABC):
             for name, writer in self._writers(raw_stream).items()
         ]
 
-    def drain(self, raw_stream: DataFrame) -> DataFrame:
-        """Take in all that has arrived, and return the result."""
-        queries = self.start(raw_stream)
+    def run(self, raw_stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Start the job, wait for it to end, and return the result."""
+        queries = self.start(raw_stream, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            # Each query is asked in turn, so that a failure shows while the others are still running.
+            while not all([query.awaitTermination(timeout=5) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
@@ -59,9 +60,9 @@ class MergingJob(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Take one micro-batch into the tables."""
 
-    def drain(self, raw_stream: DataFrame) -> DataFrame:
+    def run(self, raw_stream: DataFrame, every: str | None = None) -> DataFrame:
         try:
-            return super().drain(raw_stream)
+            return super().run(raw_stream, every)
         except FileNotFoundError:
             # No file has arrived yet, so no batch has made the tables.
             self.merge(self._prepare(no_rows(self.spark, raw_stream.schema)), -1)

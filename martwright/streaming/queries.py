@@ -1,7 +1,7 @@
 """Streaming jobs, run until they have taken in all that has landed in ``source_dir``.
 
-Run again with the same ``output_dir``, a job takes only the files that are new. To keep one running, use
-its class's ``start``.
+Run again with the same ``output_dir``, a job takes only the files that are new. Given an interval such as
+``every="1 minute"``, it keeps running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,40 +18,52 @@ def _folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return f"{Warehouse(spark, output_dir).folder}/streams/{job}"
 
 
-def stream_time_log_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_time_log_ingest(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Land time entries as a typed table by month, set the undated ones aside, and count both."""
     job = TimeLogIngest(spark, _folder(spark, output_dir, "time_log"))
-    return job.drain(Sources(spark, source_dir).stream("time_log"))
+    return job.run(Sources(spark, source_dir).stream("time_log"), every)
 
 
-def stream_project_monthly_labor(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_project_monthly_labor(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each project's monthly hours and labor cost current as time entries arrive."""
     staged = Staging(Sources(spark, source_dir))
     folder = _folder(spark, output_dir, "monthly_labor")
     job = MonthlyLaborFeed(spark, folder, staged.deliverables, staged.career_events)
-    return job.drain(staged.sources.stream("time_log"))
+    return job.run(staged.sources.stream("time_log"), every)
 
 
-def stream_hours_overrun_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hours_overrun_alerts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise, correct and withdraw alerts for deliverables whose hours exceed the plan."""
     staged = Staging(Sources(spark, source_dir))
     job = OverrunAlerts(spark, _folder(spark, output_dir, "overrun_alerts"), staged.deliverables)
-    return job.drain(staged.sources.stream("time_log"))
+    return job.run(staged.sources.stream("time_log"), every)
 
 
-def stream_billable_expenses(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_billable_expenses(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep billable expense by category and month current, counting resent lines once."""
     job = BillableExpenseFeed(spark, _folder(spark, output_dir, "billable_expenses"))
-    return job.drain(Sources(spark, source_dir).stream("project_expense"))
+    return job.run(Sources(spark, source_dir).stream("project_expense"), every)
 
 
-def stream_project_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_project_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Extend the project history with each full extract that lands."""
     job = ProjectHistoryFeed(spark, _folder(spark, output_dir, "project_history"))
-    return job.drain(Sources(spark, source_dir).stream("project_extract"))
+    return job.run(Sources(spark, source_dir).stream("project_extract"), every)
 
 
-def stream_consultant_status(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_consultant_status(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep every consultant's status, title and salary current from career events in any order."""
     job = ConsultantStatusFeed(spark, _folder(spark, output_dir, "consultant_status"))
-    return job.drain(Sources(spark, source_dir).stream("title_history"))
+    return job.run(Sources(spark, source_dir).stream("title_history"), every)

@@ -26,6 +26,7 @@ def test_the_project_table_is_recorded_at_a_given_time(sample_dir, tmp_path, cap
     assert "2025-07-01 06:00:00" in capsys.readouterr().out
 
 
-def test_a_bad_source_ends_with_a_plain_message(tmp_path):
-    with pytest.raises(SystemExit, match="martwright: code_list can't be read"):
-        cli.main(["load_sources", str(tmp_path)])
+@pytest.mark.parametrize("job", ["load_sources", "stage_payroll"])
+def test_a_bad_source_ends_with_a_plain_message(tmp_path, job):
+    with pytest.raises(SystemExit, match="martwright: .*payroll can't be read"):
+        cli.main([job, str(tmp_path)])

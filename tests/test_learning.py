@@ -116,6 +116,26 @@ def test_the_outlook_has_ordered_ranges_for_consecutive_future_months(spark, odd
         assert not continues or row.cumulative_cost == pytest.approx(before.cumulative_cost + row.cost_expected)
 
 
+def test_without_experience_a_running_project_keeps_its_pace_until_its_planned_end(spark, tmp_path):
+    source_dir = write_exports(
+        tmp_path,
+        project=records(
+            "projectid status planned_start_date actual_start_date planned_end_date actual_end_date",
+            ("running", "In Progress", "2025-06-02", "TBD", "2025-08-15", None),
+            ("finished", "Completed", "2025-06-02", "2025-06-02", "2025-08-15", "n/a"),
+            ("waiting", "Not Started", "2025-06-02", None, "2025-08-15", None),
+        ),
+        project_expense=records("projectid expense_date amount", ("running", "2025-06-10", 100)),
+    )
+    outlook = queries.project_outlook_forecast(spark, source_dir, as_of=date(2025, 7, 10))
+    assert pick(outlook, "project_id month_key cost_expected cumulative_cost") == [
+        ("running", 20250731, 100, 200),
+        ("running", 20250831, 100, 300),
+        ("running", 20250930, 0, 300),
+        ("running", 20251031, 0, 300),
+    ]
+
+
 def test_a_year_end_outlook_holds_up_against_the_next_half_year(spark):
     today = Sources(spark, data_folder("sf0.1"))
     plans_then = today["project_extract"].where(F.col("extracted_at").cast("date") == YEAR_END).distinct()

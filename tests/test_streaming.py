@@ -77,9 +77,9 @@ def test_a_batch_that_is_cut_short_after_a_commit_counts_once(spark, odd_dir, tm
 def test_every_time_entry_lands_once_across_restarts(spark, odd_dir, tmp_path):
     feed, folder = Feed(odd_dir, tmp_path / "in", "time_log"), tmp_path / "out"
     stream = Sources(spark, feed.source_dir).stream("time_log", files_per_batch=1)
-    assert TimeLogIngest(spark, str(folder)).drain(stream).count() == 0
+    assert TimeLogIngest(spark, str(folder)).run(stream).count() == 0
     feed.deliver()
-    TimeLogIngest(spark, str(folder)).drain(stream)
+    TimeLogIngest(spark, str(folder)).run(stream)
     # Without its commit marks the first batch looks unfinished and is delivered again.
     for mark in folder.glob("checkpoints/*/commits/*"):
         mark.unlink()
@@ -87,7 +87,7 @@ def test_every_time_entry_lands_once_across_restarts(spark, odd_dir, tmp_path):
     feed.deliver()
 
     job = TimeLogIngest(spark, str(folder))
-    assert_as_defined(job.drain(stream), odd_dir, "stream_time_log_ingest")
+    assert_as_defined(job.run(stream), odd_dir, "stream_time_log_ingest")
     assert_as_defined(job.staged(), odd_dir, "stage_time_log")
     raw = Sources(spark, odd_dir)["time_log"]
     assert job.rejected().select(raw.columns).exceptAll(raw).isEmpty()
@@ -117,7 +117,7 @@ def test_late_entries_move_and_withdraw_an_alert(spark, tmp_path):
         rows = records("deliverableid work_date hours_worked", *entries)
         pq.write_table(raw_table("time_log", rows), landing / f"{len(list(landing.iterdir()))}.parquet")
         job = OverrunAlerts(spark, str(tmp_path / "out"), deliverables)
-        alerts = job.drain(Sources(spark, str(landing.parent)).stream("time_log"))
+        alerts = job.run(Sources(spark, str(landing.parent)).stream("time_log"))
         return pick(alerts, "deliverable_id hours_over overrun_date")
 
     untouched = ("D2", 1, "2024-01-01")
