@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and print or save its result."""
     options = vars(_parser().parse_args(arguments))
     job, save, show, cores = (options.pop(name) for name in ("job", "save", "show", "local_cores"))
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -65,6 +65,15 @@ class Marts:
             return cls(Sources(spark, source_dir), as_of)
         return cls(Sources(spark, source_dir), as_of, Warehouse(spark, warehouse_dir), TABLES)
 
+    def of_current_year(self) -> "Marts":
+        """The same marts, deriving tables from the hours and expenses of the as-of year alone.
+
+        Far less is read. Use only that year's monthly amounts: running totals and outlooks need all years.
+        """
+        narrowed = {table: self.sources.of_year(table, self.as_of.year) for table in ("time_log", "project_expense")}
+        sources = Sources(self.spark, self.sources.folder, {**self.sources.overrides, **narrowed})
+        return Marts(sources, self.as_of, self.warehouse, self.stored)
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name. Numbering a table runs Spark jobs, so they are fetched side by side."""
         return dict(zip(names, in_parallel(self.spark, lambda name: getattr(self, name), names)))
@@ -123,14 +132,14 @@ class Marts:
 
     @cached_property
     def monthly_ledger(self) -> DataFrame:
-        return ledger.monthly_ledger(
-            projects=self.staged.projects,
-            deliverables=self.staged.deliverables,
-            billing_rates=self.staged.billing_rates,
-            salaries=self.salary_periods,
+        posted = ledger.postings(
             time_log=self.staged.time_log,
             expenses=self.staged.expenses,
+            deliverables=self.staged.deliverables,
+            salaries=self.salary_periods,
+            billing_rates=self.staged.billing_rates,
         )
+        return ledger.monthly_ledger(posted, self.staged.projects)
 
     @cached_property
     def reporting_months(self) -> DataFrame:

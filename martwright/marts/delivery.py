@@ -32,10 +32,12 @@ def business_unit_dimension(business_units: DataFrame) -> DataFrame:
 
 
 def client_dimension(raw_clients: DataFrame) -> DataFrame:
+    """Every client as exported, numbered by id."""
     return _numbered(renamed(raw_clients, "client"), "client", "client_name", "location_id", "phone_number", "email")
 
 
 def project_dimension(raw_projects: DataFrame) -> DataFrame:
+    """Every project as exported, numbered by id."""
     return _numbered(
         renamed(raw_projects, "project"),
         "project",
@@ -55,6 +57,7 @@ def project_dimension(raw_projects: DataFrame) -> DataFrame:
 
 
 def deliverable_dimension(raw_deliverables: DataFrame) -> DataFrame:
+    """Every deliverable as exported, numbered by id."""
     return _numbered(
         renamed(raw_deliverables, "deliverable"),
         "deliverable",

@@ -31,16 +31,19 @@ def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CAL
 
 
 def business_unit_dimension(business_units: DataFrame) -> DataFrame:
+    """Every unit under the hash of its id."""
     key = hash_key("business_unit_id").alias("business_unit_key")
     return business_units.select("business_unit_id", key, "business_unit_name")
 
 
 def client_dimension(clients: DataFrame) -> DataFrame:
+    """Every client under the hash of its id, with its state and city."""
     keyed = clients.withColumn("client_key", hash_key("client_id"))
     return keyed.selectExpr("client_id", "client_key", "client_name", "state", "city", "phone_number AS phone", "email")
 
 
 def title_dimension(titles: DataFrame) -> DataFrame:
+    """Every title under the hash of its id, with its seniority level."""
     return titles.select("title_id", hash_key("title_id").alias("title_key"), "title_name", "title_level")
 
 

@@ -81,26 +81,16 @@ def monthly_expense(expenses: DataFrame) -> DataFrame:
     )
 
 
-def monthly_ledger(
-    projects: DataFrame,
-    deliverables: DataFrame,
-    billing_rates: DataFrame,
-    salaries: DataFrame,
-    time_log: DataFrame,
-    expenses: DataFrame,
+def postings(
+    time_log: DataFrame, expenses: DataFrame, deliverables: DataFrame, salaries: DataFrame, billing_rates: DataFrame
 ) -> DataFrame:
-    """Revenue, labor cost and expenses side by side, for every project and month with any of them.
+    """Labor, expenses and invoices in one list, each with its cost and with what it could earn.
 
-    Fixed-price projects earn a deliverable's price when it is invoiced. Time-and-material projects earn
-    their billable expenses, and their hours at the project's rate for the title in force. Other projects
-    earn nothing. ``has_revenue`` tells a month with an unpriced revenue item from one with no item.
-
-    Every item is posted once with both its cost and what it would earn, so the time log is read once.
+    Carrying both means that the time log is read once for cost and revenue together.
     """
-    rates = billing_rates.withColumn("is_billed", F.lit(True))
     labor = (
         project_hours(time_log, salaries, deliverables, "title_id")
-        .join(rates, ["project_id", "title_id"], "left")
+        .join(billing_rates.withColumn("is_billed", F.lit(True)), ["project_id", "title_id"], "left")
         .selectExpr(*PROJECT_MONTH, "hours", "salary_hours", "hours * billing_rate AS billed", "is_billed")
     )
     spending = expenses.selectExpr(
@@ -109,9 +99,18 @@ def monthly_ledger(
     invoices = deliverables.where("price IS NOT NULL AND invoiced_date IS NOT NULL").select(
         "project_id", year_month("invoiced_date").alias("year_month"), F.col("price").alias("invoiced")
     )
+    return stack([labor, spending, invoices])
+
+
+def monthly_ledger(posted: DataFrame, projects: DataFrame) -> DataFrame:
+    """Revenue, labor cost and expenses side by side, for every project and month with any of them.
+
+    Fixed-price projects earn a deliverable's price when it is invoiced. Time-and-material projects earn
+    their billable expenses, and their hours at the project's rate for the title in force. Other projects
+    earn nothing. ``has_revenue`` tells a month with an unpriced revenue item from one with no item.
+    """
     months = (
-        stack([labor, spending, invoices])
-        .groupBy(*PROJECT_MONTH)
+        posted.groupBy(*PROJECT_MONTH)
         .agg(
             *labor_sums(),
             total("expense_amount").alias("expense_cost"),

@@ -68,9 +68,13 @@ def _versions(sightings: DataFrame, runs: Column) -> DataFrame:
     )
 
 
+def _time(value: datetime) -> Column:
+    # Written as text, since a datetime literal would be shifted into the session's time zone.
+    return F.expr(f"TIMESTAMP_NTZ '{value}'")
+
+
 def _times(values: Sequence[datetime]) -> Column:
-    # Passed as text, since a datetime literal would be shifted into the session's time zone.
-    return F.lit([value.isoformat() for value in values]).cast("array<timestamp_ntz>")
+    return F.array(*map(_time, values)).cast("array<timestamp_ntz>")
 
 
 class ProjectHistory:
@@ -92,7 +96,9 @@ class ProjectHistory:
 
     def apply(self, projects: DataFrame, run_at: datetime) -> None:
         """Merge one full copy of the staged projects, as it stood at ``run_at``."""
-        self._merge(projects.withColumn("extracted_at", _times([run_at])[0]), [run_at])
+        if run_at.tzinfo:
+            raise ValueError(f"Extract times have no time zone, but {run_at} has one")
+        self._merge(projects.withColumn("extracted_at", _time(run_at)), [run_at])
 
     def catch_up(self, extracts: DataFrame, one_by_one: bool = False) -> None:
         """Merge the staged extracts that haven't been applied yet.
@@ -100,8 +106,11 @@ class ProjectHistory:
         They take a single pass together unless ``one_by_one`` asks for a commit after each.
         """
         runs = run_times(extracts)
-        for batch in [[run] for run in runs] if one_by_one and runs else [runs]:
-            self._merge(extracts, batch)
+        if one_by_one and runs:
+            for run in runs:
+                self._merge(extracts, [run])
+        else:
+            self._merge(extracts, runs)
 
     def run_log(self) -> DataFrame:
         """One row per finished run: the projects it inserted, changed, left and deleted, and the totals after."""
@@ -138,9 +147,8 @@ class ProjectHistory:
             return
         if finished and pending[0] < finished[-1]:
             raise ValueError(f"The extract of {pending[0]} is older than the last one applied, {finished[-1]}")
-        times = _times(pending)
-        sightings = _sightings(extracts.where(F.col("extracted_at").isin([times[i] for i in range(len(pending))])))
+        sightings = _sightings(extracts.where(F.col("extracted_at").isin([_time(run) for run in pending])))
         if finished:
             sightings = sightings.unionByName(self.table.read(partitions=[True]).selectExpr(*sightings.columns))
-        versions = _versions(sightings, times).withColumn("is_open", F.isnull("valid_to"))
+        versions = _versions(sightings, _times(pending)).withColumn("is_open", F.isnull("valid_to"))
         self.table.update(versions, replacing=[True], notes={"runs": [run.isoformat() for run in finished + pending]})

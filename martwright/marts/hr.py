@@ -72,6 +72,7 @@ def consultant_profiles(consultants: DataFrame, career_events: DataFrame) -> Dat
 
 
 def consultant_dimension(profiles: DataFrame) -> DataFrame:
+    """The consultant profiles, numbered by id."""
     numbered = number_rows(profiles, ["consultant_id"], "consultant_key")
     return numbered.selectExpr("consultant_id", "consultant_key", *profiles.columns[1:])
 

@@ -30,7 +30,7 @@ def billable_expense(marts: Marts, year: int) -> DataFrame:
 
     In a sound mart only the null category differs, since it has no member in the category dimension.
     """
-    source = billable_expense_from_source(marts.sources["project_expense"], year)
+    source = billable_expense_from_source(marts.sources, year)
     mart = billable_expense_from_mart(marts, year)
     sides = stack(
         [
@@ -81,6 +81,7 @@ def year_to_date_labor_cost(marts: Marts) -> DataFrame:
     The three rightly differ: the labor fact prices a month at its first work date and lacks unknown
     projects, and the snapshot also lacks whatever falls outside a project's reporting months.
     """
+    marts = marts.of_current_year()
     first, last = marts.as_of.year * 100 + 1, marts.as_of.year * 100 + marts.as_of.month
     costs = ("source_cost", "labor_fact_cost", "snapshot_cost")
     month = "int(month_key DIV 100) AS year_month"

@@ -1,7 +1,5 @@
 """Reports on revenue, cost and margin."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from martwright.functions.dates import day_of_key, read_date
 from martwright.functions.measures import REVENUE, margin_pct, ratio, total
 from martwright.marts.catalog import Marts
 from martwright.operators.numbering import rank_descending
+from martwright.sources.reader import Sources
 
 # The last day of each age band of uninvoiced work; anything older forms one more band.
 AGE_BAND_ENDS = (30, 60, 90)
@@ -25,11 +24,10 @@ def _largest_first(totals: DataFrame) -> DataFrame:
     return in_order.select("category_name", "expense_count", "total_amount")
 
 
-def billable_expense_from_source(raw_expenses: DataFrame, year: int) -> DataFrame:
+def billable_expense_from_source(sources: Sources, year: int) -> DataFrame:
     """A year's billable expense by category, largest first, straight from the export."""
-    # Readable dates sort as text, so the year is a plain range that Parquet can skip row groups by.
-    in_year = F.col("expense_date").between(date(year, 1, 1).isoformat(), date(year, 12, 31).isoformat())
-    lines = raw_expenses.where((F.col("is_billable") == 1) & in_year & read_date("expense_date").isNotNull())
+    of_year = sources.of_year("project_expense", year)
+    lines = of_year.where((F.col("is_billable") == 1) & read_date("expense_date").isNotNull())
     named = lines.selectExpr("category AS category_name", "amount AS expense_amount")
     return _largest_first(_totals_by(named, "category_name"))
 
@@ -49,7 +47,8 @@ def margin_by_project_type(marts: Marts) -> DataFrame:
     """Revenue, cost and margin per project type, from January through the as-of date."""
     new_year, as_of = (int(f"{day:%Y%m%d}") for day in (marts.as_of.replace(month=1, day=1), marts.as_of))
     return (
-        marts.fact_project_financial_snapshot.where(F.col("month_key").between(new_year, as_of))
+        marts.of_current_year()
+        .fact_project_financial_snapshot.where(F.col("month_key").between(new_year, as_of))
         .join(marts.fin_dim_project.select("project_key", "project_type"), "project_key")
         .groupBy("project_type")
         .agg(F.count_distinct("project_id").alias("projects"), *_revenue_and_cost())

@@ -14,7 +14,7 @@ from martwright.reports import costing, distributions, financial, projects, work
 
 def billable_expense_by_category_source(spark: SparkSession, source_dir: str, year: int = LAST_FULL_YEAR) -> DataFrame:
     """A year's billable expense by category, straight from the export."""
-    return financial.billable_expense_from_source(Marts.open(spark, source_dir).sources["project_expense"], year)
+    return financial.billable_expense_from_source(Marts.open(spark, source_dir).sources, year)
 
 
 def billable_expense_by_category_mart(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.rows import stack
 from martwright.session import in_parallel
-from martwright.sources.schemas import SCHEMAS
+from martwright.sources.schemas import REQUIRED_DATES, SCHEMAS
 
 
 class SourceError(ValueError):
@@ -33,6 +33,13 @@ class Sources:
             return self.overrides[table]
         return self._open(self.spark.read.schema(SCHEMAS[table]), table)
 
+    def of_year(self, table: str, year: int) -> DataFrame:
+        """The transactions whose date text lies in the year. Staging still has to test that it is readable.
+
+        Readable dates sort as text, so this is a plain range by which Parquet can skip row groups.
+        """
+        return self[table].where(F.col(REQUIRED_DATES[table]).between(f"{year:04d}-01-01", f"{year:04d}-12-31"))
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that have landed and will land in it."""
         # By default Spark would skip a late file that is a week older than the newest one.

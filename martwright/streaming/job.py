@@ -33,8 +33,9 @@ class StreamJob(ABC):
         queries = self.start(raw_stream, every)
         try:
             # Each query is asked in turn, so that a failure shows while the others are still running.
-            while not all([query.awaitTermination(timeout=5) for query in queries]):
-                continue
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
             for query in queries:
                 query.stop()
@@ -52,8 +53,8 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A job that merges each micro-batch into stored tables.
 
-    After a stop Spark delivers the unfinished batch again. Every commit notes its batch's number, so a
-    table that already has the batch is left alone and each row takes effect exactly once.
+    After a stop Spark delivers the unfinished batch again. A job that adds to a table therefore notes
+    the batch's number with the commit, and leaves a table alone that already has the batch.
     """
 
     @abstractmethod

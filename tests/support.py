@@ -20,6 +20,7 @@ from martwright.sources.schemas import SCHEMAS
 from martwright.sources.store import StoredTable
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def data_folder(scale: str) -> str:
@@ -79,13 +80,14 @@ def stopped_before_commit(table: StoredTable) -> Iterator[None]:
         yield
 
 
-def run_sql(source_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over the exports."""
+def run_sql(source_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with the Spark names of their types, and the rows of a DuckDB statement over the exports."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -112,7 +114,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, source_dir: str, statement: str) -> None:
     columns, rows = run_sql(source_dir, statement)
-    assert result.columns == columns
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), rows)
 
 

@@ -99,6 +99,8 @@ def test_a_redelivered_extract_is_ignored_and_a_skipped_one_refused(extracts, hi
     assert history.table.version == 2
     with pytest.raises(ValueError, match="older"):
         apply(history, extracts, SECOND)
+    with pytest.raises(ValueError, match="time zone"):
+        apply(history, extracts, "2025-01-01 00:00:00+01:00")
 
 
 def test_an_empty_extract_closes_everything_without_rewriting_closed_versions(extracts, history):

@@ -51,6 +51,11 @@ def test_a_year_to_date_report_reads_only_its_months_of_the_stored_fact(spark, s
     assert "time_log" not in plan
 
 
+def test_a_year_to_date_report_reads_only_its_year_of_the_exports(spark, sample_dir, plan_of):
+    plan = plan_of(reports.ytd_margin_by_project_type(spark, sample_dir))
+    assert "GreaterThanOrEqual(work_date,2025-01-01)" in plan
+
+
 def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure, plan_of):
     configure(
         {
