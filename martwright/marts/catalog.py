@@ -197,7 +197,7 @@ class Marts:
     def delivery_status(self) -> DataFrame:
         """The delivery fact's rows under natural ids. Deriving them needs none of the numbering."""
         if "fact_project_delivery_snapshot" in self.stored:
-            return self._with_id(self.fact_project_delivery_snapshot, "business_unit")
+            return self._stored_with_ids("fact_project_delivery_snapshot", "business_unit")
         reportable = delivery.reportable_deliverables(
             deliverables=self.staged.deliverables,
             projects=self.staged.projects,
@@ -232,7 +232,7 @@ class Marts:
     def workforce_months(self) -> DataFrame:
         """The HR fact under natural ids, with each consultant and month once."""
         if "fact_hr_monthly" in self.stored:
-            rows = self._with_id(self._with_id(self.fact_hr_monthly, "business_unit"), "title")
+            rows = self._stored_with_ids("fact_hr_monthly", "business_unit", "title")
             months = rows.groupBy(*rows.drop("hr_monthly_key").columns)
             return months.agg(F.sum("is_promoted").alias("promotions"))
         staged = self.staged
@@ -249,6 +249,9 @@ class Marts:
         inputs = self.tables("workforce_months", "dim_consultant", "dim_title", "dim_business_unit", "dim_date")
         return hr.hr_monthly(*inputs.values())
 
-    def _with_id(self, fact: DataFrame, entity: str) -> DataFrame:
-        ids = getattr(self, f"dim_{entity}").select(f"{entity}_key", f"{entity}_id")
-        return fact.join(ids, f"{entity}_key", "left")
+    def _stored_with_ids(self, fact: str, *entities: str) -> DataFrame:
+        rows = getattr(self, fact)
+        for entity in entities:
+            members = self.warehouse.read_as_used_by(f"dim_{entity}", fact)
+            rows = rows.join(members.select(f"{entity}_key", f"{entity}_id"), f"{entity}_key", "left")
+        return rows

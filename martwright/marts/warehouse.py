@@ -127,6 +127,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.history().read() if name == HISTORY else self.table(name).read()
 
+    def read_as_used_by(self, name: str, fact: str) -> DataFrame:
+        """A dimension as it was when a build stored ``fact``. Its numbered keys may have shifted since."""
+        return self.table(name).read(version=self.table(fact).notes.get("tables", {}).get(name))
+
     def register_views(self) -> None:
         """Offer every stored mart table to SQL in this session under its own name."""
         for name in TABLES:

@@ -11,7 +11,7 @@ from martwright.plans.build import Build
 from martwright.plans.refresh import SNAPSHOT
 from martwright.sources.reader import Sources
 from martwright.sources.store import StoredTable
-from tests.support import Stopped, assert_as_defined, pick, records, write_exports
+from tests.support import CODE_LIST, Stopped, assert_as_defined, pick, records, write_exports
 
 
 def versions(warehouse):
@@ -78,6 +78,20 @@ def test_a_changed_export_replaces_only_the_tables_that_depend_on_it(spark, samp
     assert replaced == {"dim_client", "fact_project_delivery_snapshot"}
 
 
+def test_a_stored_fact_keeps_its_units_when_they_are_renumbered_later(spark, tmp_path):
+    staff = {
+        "consultant": records("consultantid businessunitid", ("C1", 2)),
+        "payroll": records("consultantid payment_date", ("C1", "2024-01-31")),
+    }
+    output_dir = str(tmp_path / "out")
+    queries.build_hr_mart(spark, write_exports(tmp_path / "old", code_list=CODE_LIST, **staff), output_dir)
+
+    first_unit = records("entryid list_name entry_code", (0, "business_unit", "U0"))
+    source_dir = write_exports(tmp_path / "new", code_list=CODE_LIST + first_unit, **staff)
+    Build.open(spark, source_dir, output_dir).store(["dim_business_unit"])
+    assert pick(Marts.open(spark, source_dir, output_dir).workforce_months, "business_unit_id") == [(2,)]
+
+
 def test_a_forced_build_gives_the_same_keys_again(spark, sample_dir, tmp_path):
     build = Build.open(spark, sample_dir, str(tmp_path), force=True)
     build.store(["dim_project"])
