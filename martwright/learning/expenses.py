@@ -38,7 +38,9 @@ class CategoryModel(StoredModel):
     output = "predicted_category"
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
+        # Going through upper case first makes 'Straße' and 'STRASSE' the same word.
+        text = F.lower(F.upper(F.coalesce("description", F.lit(""))))
+        words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
         size = F.concat_ws("=", F.lit("size"), F.floor(F.log2(F.abs("expense_amount") + 1)))
         flag = F.concat_ws("=", F.lit("billable"), "is_billable")
         return rows.withColumn("terms", F.concat(words, F.array(size, flag)))

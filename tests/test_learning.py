@@ -60,7 +60,7 @@ def test_the_stored_model_predicts_every_odd_row_as_the_trained_one_did(spark, o
 
 @pytest.fixture(scope="module")
 def other_future_dir(sample_dir, tmp_path_factory):
-    """The sample in reverse order, with every outcome from 2025 on replaced by a made-up one."""
+    """The sample in reverse order, its wording in capitals and every outcome from 2025 on made up anew."""
     names = ("project", "deliverable", "time_log", "project_expense")
     tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()[::-1] for name in names}
     unfinished = [row for row in tables["deliverable"] if (row["submission_date"] or "2025").startswith("2025")]
@@ -68,13 +68,14 @@ def other_future_dir(sample_dir, tmp_path_factory):
         row.update(submission_date="2026-01-01", status="Completed", progress=100)
         tables["time_log"] += records("deliverableid work_date hours_worked", (row["deliverableid"], "2025-06-01", 500))
     for row in tables["project_expense"]:
+        row["description"] = row["description"] and row["description"].upper()
         if (row["expense_date"] or "").startswith("2025"):
             row["category"] = "Made Up"
     return write_exports(tmp_path_factory.mktemp("other_future"), **tables)
 
 
 @pytest.mark.parametrize("job", MODELS)
-def test_predictions_depend_on_neither_later_outcomes_nor_row_order(spark, sample_dir, other_future_dir, job):
+def test_predictions_ignore_later_outcomes_row_order_and_case(spark, sample_dir, other_future_dir, job):
     columns = MODELS[job]
     assert pick(job(spark, other_future_dir), columns) == pick(job(spark, sample_dir), columns)
 
