@@ -65,12 +65,11 @@ def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate(
 def _in_parts(said: DataFrame, max_turns: int) -> DataFrame:
     """Add ``part``. Only the turns of long conversations are numbered, by a sort that is spread over all tasks."""
     long_ones = write_step(said.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
-    numbered = number_rows(said.join(long_ones, "conv_id", "left_semi"), ["conv_id", *_TURN_ORDER], "number")
-    once = numbered.groupBy(*said.columns).agg(F.min("number").alias("number"))
+    numbered = number_rows(said.join(long_ones, "conv_id", "left_semi").distinct(), ["conv_id", *_TURN_ORDER], "number")
     starts = write_step(numbered.groupBy("conv_id").agg(F.min("number").alias("first_number")))
     part = F.floor((F.col("number") - F.col("first_number")) / max_turns).alias("part")
     short_turns = said.join(long_ones, "conv_id", "left_anti").withColumn("part", F.lit(0))
-    return short_turns.unionByName(once.join(starts, "conv_id").select(*said.columns, part))
+    return short_turns.unionByName(numbered.join(starts, "conv_id").select(*said.columns, part))
 
 
 def _render(turn: Column, template: ChatTemplate) -> Column:
