@@ -24,6 +24,11 @@ def read_timestamp(name: str) -> Column:
     return _read_exactly(name, f"{_DAY_SHAPE} {_TIME_SHAPE}", "timestamp_ntz")
 
 
+def read_month(name: str) -> Column:
+    """The month written exactly as ``yyyy-MM``, as the number ``yyyyMM``; null for any other text."""
+    return F.when(F.col(name).rlike(r"^(?!0000)\d{4}-(0[1-9]|1[0-2])\z"), F.translate(name, "-", "").cast("int"))
+
+
 def read_date_by_formats(name: str, formats: Sequence[str]) -> Column:
     """``struct(date_format, day)`` for the first format that fits the whole text, else null."""
     if not formats:

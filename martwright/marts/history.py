@@ -112,6 +112,17 @@ class ProjectHistory:
         else:
             self._merge(extracts, runs)
 
+    def refuse_late_parts(self, extracts: DataFrame) -> None:
+        """Raise ``ValueError`` if an extract that was applied comes again with a project that it didn't have then."""
+        repeated = sorted(set(self.finished_runs()) & set(run_times(extracts))) if self.table.exists() else []
+        if not repeated:
+            return
+        again = extracts.where(F.array_contains(_times(repeated), F.col("extracted_at")))
+        recorded = F.expr("id = project_id AND valid_from <= extracted_at AND (valid_to <= extracted_at) IS NOT TRUE")
+        missed = again.selectExpr("project_id AS id", "extracted_at").join(self.read(), recorded, "left_anti").first()
+        if missed:
+            raise ValueError(f"The extract of {missed.extracted_at} was applied without project {missed.id}")
+
     def run_log(self) -> DataFrame:
         """One row per finished run: the projects it inserted, changed, left and deleted, and the totals after."""
         runs = _times(self.finished_runs())

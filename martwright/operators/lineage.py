@@ -1,4 +1,7 @@
-"""Cutting lineage in a way that survives the loss of executors."""
+"""Computing rows once for several uses, in ways that survive the loss of executors."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -15,3 +18,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = work_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Their lineage stays, so lost parts are made again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,5 +1,6 @@
 """The few file operations that Spark's reader and writer lack, on any file system Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,10 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, with which a task can open it through pyarrow."""
+        return for_pyarrow(self._files.makeQualified(self._path).toUri().toASCIIString())
+
     def names(self) -> list[str]:
         """The names of the entries, in order; none if the folder doesn't exist."""
         if not self._files.exists(self._path):
@@ -23,6 +28,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def move_to(self, target: str) -> None:
+        """Give the folder another path on the same file system, where there must be nothing yet."""
+        path = self._new_path(target)
+        self._files.mkdirs(path.getParent())
+        if self._files.exists(path) or not self._files.rename(self._path, path):
+            raise OSError(f"{self._path.toString()} can't be moved to {target}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:
@@ -40,3 +52,8 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by another job")
+
+
+def for_pyarrow(uri: str) -> str:
+    """A Hadoop URI under the name that pyarrow has for its file system."""
+    return re.sub(r"^s3[an]:", "s3:", uri)

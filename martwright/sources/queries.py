@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import in_parallel, work_folder
-from martwright.sources import intake
+from martwright.sources import intake, profile
 from martwright.sources.reader import Sources
-from martwright.sources.schemas import REQUIRED_DATES
+from martwright.sources.schemas import ALL_SCHEMAS, REQUIRED_DATES
 from martwright.sources.staging import Staging
 from martwright.sources.store import StoredTable
 
@@ -30,6 +30,20 @@ def load_sources(spark: SparkSession, source_dir: str, output_dir: str | None =
     return intake.row_accounting(sources)
 
 
+def profile_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile every column of every export as it is stored: nulls, distinct values, range and commonest value.
+
+    The profile is stored with the columns' types in ``<output_dir>/profile/columns``, and the rows per value of the
+    code columns in ``<output_dir>/profile/codes``.
+    """
+    sources = Sources(spark, source_dir)
+    sources.validate(ALL_SCHEMAS)
+    tables = {name: sources[name] for name in ALL_SCHEMAS}
+    folder = output_dir or work_folder(spark, "warehouse")
+    StoredTable(spark, f"{folder}/profile/codes").replace(profile.code_counts(tables))
+    return StoredTable(spark, f"{folder}/profile/columns").replace(profile.column_profile(tables)).drop("data_type")
+
+
 def recover_rejected_dates(
     spark: SparkSession, source_dir: str, formats: Sequence[str] = intake.DATE_FORMATS
 ) -> DataFrame:

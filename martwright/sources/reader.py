@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.rows import stack
 from martwright.session import in_parallel
-from martwright.sources.schemas import REQUIRED_DATES, SCHEMAS
+from martwright.sources.layouts import one_file_per_layout
+from martwright.sources.schemas import ALL_SCHEMAS, REQUIRED_DATES, SCHEMAS
 
 
 class SourceError(ValueError):
@@ -31,7 +33,7 @@ class Sources:
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.overrides:
             return self.overrides[table]
-        return self._open(self.spark.read.schema(SCHEMAS[table]), table)
+        return self._open(self.spark.read.schema(ALL_SCHEMAS[table]), table)
 
     def of_year(self, table: str, year: int) -> DataFrame:
         """The transactions whose date text lies in the year. Staging still has to test that it is readable.
@@ -43,7 +45,7 @@ class Sources:
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that have landed and will land in it."""
         # By default Spark would skip a late file that is a week older than the newest one.
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(ALL_SCHEMAS[table]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
@@ -52,7 +54,8 @@ class Sources:
     def validate(self, tables: Iterable[str] = SCHEMAS) -> None:
         """Raise ``SourceError``, naming every missing table and every missing or wrongly typed column.
 
-        Without this check a missing column would silently read as null. Extra columns are allowed.
+        Every file of a table is checked, since a column that one file lacks would silently read as null. Where
+        a table has several files, the first one with the problem is named too. Extra columns are allowed.
         """
         problems = [problem for found in in_parallel(self.spark, self._problems, tables) for problem in found]
         if problems:
@@ -85,15 +88,29 @@ class Sources:
             raise SourceError(f"{table} can't be read from {self.folder} ({error.getCondition()})") from error
 
     def _problems(self, table: str) -> list[str]:
+        if table in self.overrides:
+            return _column_problems(table, self.overrides[table])
         try:
-            actual = self.overrides[table] if table in self.overrides else self._open(self.spark.read, table)
+            whole = self._open(self.spark.read, table)
         except SourceError as error:
             return [str(error)]
-        found = dict(actual.dtypes)
-        problems = []
-        for name, declared in (column.split(" ") for column in SCHEMAS[table].split(", ")):
-            if name not in found:
-                problems.append(f"{table}.{name} is missing")
-            elif found[name] != declared:
-                problems.append(f"{table}.{name} is {found[name]}, not {declared}")
-        return problems
+        files = whole.inputFiles()
+        if len(files) == 1:
+            return _column_problems(table, whole)
+        reader = self.spark.read.option("basePath", self._path(table))
+        return [
+            f"{problem} in {file}"
+            for file in one_file_per_layout(self.spark, files)
+            for problem in _column_problems(table, reader.parquet(unquote(file)))
+        ]
+
+
+def _column_problems(table: str, actual: DataFrame) -> list[str]:
+    found = dict(actual.dtypes)
+    problems = []
+    for name, declared in (column.split(" ") for column in ALL_SCHEMAS[table].split(", ")):
+        if name not in found:
+            problems.append(f"{table}.{name} is missing")
+        elif found[name] != declared:
+            problems.append(f"{table}.{name} is {found[name]}, not {declared}")
+    return problems

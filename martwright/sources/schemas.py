@@ -44,5 +44,18 @@ SCHEMAS = {
     ),
 }
 
+# Exports that single reports use. The marts don't need them, so a build doesn't ask for them.
+SUPPLEMENTARY_SCHEMAS = {
+    "deliverable_extract": (
+        "deliverableid string, extracted_at timestamp_ntz, projectid string, deliverable_name string, "
+        "price decimal(15,2), planned_start_date string, actual_start_date string, planned_hours decimal(12,2), "
+        "due_date string, status string, progress decimal(5,2), submission_date string, invoiced_date string"
+    ),
+    "indirect_costs": (
+        "recordid bigint, businessunitid bigint, yearmonth string, cost_type string, amount decimal(12,2)"
+    ),
+}
+ALL_SCHEMAS = SCHEMAS | SUPPLEMENTARY_SCHEMAS
+
 # Transactions can't be booked to a month without these dates, so staging drops the rows that lack them.
 REQUIRED_DATES = {"time_log": "work_date", "project_expense": "expense_date", "payroll": "payment_date"}

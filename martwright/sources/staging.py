@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.conventions import TITLES_BY_SENIORITY
-from martwright.functions.dates import date_key, read_date, read_timestamp, year_month
+from martwright.functions.dates import date_key, read_date, read_month, read_timestamp, year_month
 from martwright.operators.rows import keep_dated
 from martwright.operators.temporal import with_end_date
 from martwright.sources.reader import Sources
@@ -37,6 +37,7 @@ _TABLE_NAMES = {
     "project": _PROJECT_NAMES,
     "project_extract": _PROJECT_NAMES,
     "deliverable": {"status": "deliverable_status"},
+    "deliverable_extract": {"status": "deliverable_status"},
     "billing_rate": {"rate": "billing_rate"},
     "project_expense": {"recordid": "expense_id", "amount": "expense_amount", "category": "category_name"},
     "non_billable_hours": {"table_nonbillablehours": "non_billable_hours"},
@@ -170,6 +171,11 @@ class Staging:
     def deliverables(self) -> DataFrame:
         return self.all_rows("deliverable")
 
+    @cached_property
+    def deliverable_extracts(self) -> DataFrame:
+        """Full copies of the deliverables, each stamped with ``extracted_at``."""
+        return self.all_rows("deliverable_extract")
+
     @cached_property
     def billing_rates(self) -> DataFrame:
         return self.all_rows("billing_rate")
@@ -190,3 +196,9 @@ class Staging:
     def hours_reports(self) -> DataFrame:
         """The billable and non-billable hours that consultants reported to HR."""
         return self.all_rows("non_billable_hours")
+
+    @cached_property
+    def indirect_costs(self) -> DataFrame:
+        """Overhead postings with a readable month."""
+        postings = self.all_rows("indirect_costs").withColumn("year_month", read_month("yearmonth"))
+        return postings.where("year_month IS NOT NULL").drop("yearmonth")

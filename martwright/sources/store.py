@@ -4,7 +4,7 @@ Spark's overwrite mode deletes a table before it writes the new one, so readers
 a stopped job leaves none. Here every write goes to a new folder and takes effect only when a small
 commit file lists it::
 
-    <table>/data/write=<id>/[<partition>=<value>/]part-*.parquet
+    <table>/data/write=<level>-<id>/[<partition>=<value>/]part-*.parquet
     <table>/commits/<version>.json
 
 Nothing is ever deleted, so a job may read the table that it is replacing. One job writes at a time.
@@ -12,7 +12,7 @@ Nothing is ever deleted, so a job may read the table that it is replacing. One j
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 
@@ -36,22 +36,36 @@ class Commit:
 
 
 class StoredTable:
-    """A table in ``folder``, optionally laid out by one integer or boolean column that is never null."""
-
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None):
+    """A table in ``folder``, optionally laid out by one integer or boolean column that is never null.
+
+    ``versions_in_use`` tells which earlier versions other tables still refer to.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: str | None = None,
+        versions_in_use: Callable[[], Iterable[int]] = tuple,
+    ):
         self.spark = spark
         self.folder = str(folder)
         self.partition_by = partition_by
+        self._versions_in_use = versions_in_use
         self._data = f"{folder}/data"
         self._commits = Folder(spark, f"{folder}/commits")
-        committed = [name.removesuffix(".json") for name in self._commits.names() if name.endswith(".json")]
-        self._last_seen = int(max(committed, default=0))
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
         """The number of the latest commit, counted from 1; 0 if the table was never written."""
-        while self._commits.has(_commit_name(self._last_seen + 1)):
-            self._last_seen += 1
+        # Versions have no gaps, so growing and shrinking steps find the last one without listing them all.
+        step = 1
+        while step:
+            if self._commits.has(_commit_name(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, step * 2
+            else:
+                step //= 2
         return self._last_seen
 
     @property
@@ -84,45 +98,38 @@ class StoredTable:
         dropped = set(self._holding(folders, replacing))
         self._write(rows, version, [folder for folder in folders if folder not in dropped], notes)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes | None = None
-    ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
+    def compact(self, most_writes: int = 32, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge a partition's writes once more than ``most_writes`` of them have been merged equally often.
 
-        The first changes are stored as they are.
+        A row is thus rewritten only a logarithmic number of times, however long a stream adds to the table.
+        ``condense`` may reduce the merged rows in any way that readers can't notice. The notes stay the same.
         """
-        if not self.exists():
-            self.update(changes, notes=notes)
-            return
-        changes = changes.persist()
-        try:
-            touched = self.partitions_of(changes)
-            self.update(combine(self.read(touched), changes), touched, notes)
-        finally:
-            changes.unpersist()
-
-    def compact(self, most_writes: int = 32) -> None:
-        """Rewrite the partitions that have been added to more often than this. Rows and notes stay the same."""
-        crowded = [partition for partition, writes in self._writes_per_partition().items() if writes > most_writes]
+        version = self.version
+        commit = self._load(version)
+        peers = defaultdict(list)
+        for folder in commit.folders:
+            peers[_level(folder), folder.partition("/")[2]].append(folder)
+        crowded = [folder for folders in peers.values() if len(folders) > most_writes for folder in folders]
         if crowded:
-            self.update(self.read(crowded), crowded, self.notes)
+            level = min(map(_level, crowded))
+            merged = {folder for folder in crowded if _level(folder) == level}
+            kept = [folder for folder in commit.folders if folder not in merged]
+            self._write(condense(self._scan(commit, sorted(merged))), version, kept, commit.notes, level + 1)
 
     def partitions(self) -> list[int | bool]:
         """The partitions that hold rows."""
-        return sorted(self._writes_per_partition())
+        return sorted({json.loads(folder.rpartition("=")[2]) for folder in self._load(self.version).folders})
 
     def partitions_of(self, rows: DataFrame) -> list[int | bool]:
         """The partitions into which ``rows`` fall."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes, for a retention job to clear while no job is running."""
-        in_use = {folder.partition("/")[0] for folder in self._load(self.version).folders} if self.exists() else ()
+        """Folders of stopped writes and of versions that nothing refers to. They may be cleared while no job runs."""
+        versions = {self.version, *self._versions_in_use()} - {0}
+        in_use = {folder.partition("/")[0] for version in versions for folder in self._load(version).folders}
         return [f"{self._data}/{name}" for name in Folder(self.spark, self._data).names() if name not in in_use]
 
-    def _writes_per_partition(self) -> Counter:
-        return Counter(json.loads(folder.rpartition("=")[2]) for folder in self._load(self.version).folders)
-
     def _holding(self, folders: list[str], partitions: Iterable[int | bool]) -> list[str]:
         names = {f"{self.partition_by}={str(value).lower()}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in names]
@@ -139,8 +146,8 @@ class StoredTable:
             raise FileNotFoundError(f"No {f'version {version}' if version else 'table'} is stored in {self.folder}")
         return Commit(**json.loads(self._commits.read_text(_commit_name(version))))
 
-    def _write(self, rows: DataFrame, base_version: int, kept: list[str], notes: Notes | None) -> None:
-        write = f"write={uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, base_version: int, kept: list[str], notes: Notes | None, level: int = 0) -> None:
+        write = f"write={level}-{uuid.uuid4().hex}"
         target = f"{self._data}/{write}"
         if self.partition_by:
             # Rebalancing gives few files per partition, yet still splits a large partition over many tasks.
@@ -161,3 +168,8 @@ class StoredTable:
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _level(folder: str) -> int:
+    """How often the rows in a data folder have been through compaction."""
+    return int(folder.partition("/")[0].removeprefix("write=").rpartition("-")[0] or 0)

@@ -1,22 +1,20 @@
 """Jobs that keep the state of projects and consultants current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.marts.history import ProjectHistory
 from martwright.marts.hr import career_summary
+from martwright.operators.rows import latest_per_key
 from martwright.sources.staging import typed
-from martwright.streaming.job import MergingJob
+from martwright.streaming.job import StreamJob
 
-_STATUS_BUCKETS = 16
 
-
-class ProjectHistoryFeed(MergingJob):
+class ProjectHistoryFeed(StreamJob):
     """Extends the project history whenever an extract lands.
 
     A project missing from an extract counts as deleted, so each extract must arrive whole within one
-    batch: move it into the folder in one step, and don't limit the files per batch. The history's own log
-    of finished runs makes a repeated batch harmless.
+    batch: move it into the folder in one step, and don't limit the files per batch. If more of an extract
+    comes later, the job stops and says so. The history's own log of finished runs makes a repeated batch harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,26 +38,33 @@ class ProjectHistoryFeed(MergingJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.catch_up(typed(batch, "project_extract"))
+        extracts = typed(batch, "project_extract")
+        self.history.refuse_late_parts(extracts)
+        self.history.catch_up(extracts)
 
 
-class ConsultantStatusFeed(MergingJob):
+class ConsultantStatusFeed(StreamJob):
     """Keeps each consultant's employment status, title and salary, from career events in any order.
 
-    Spark's state store holds one fixed-size summary per consultant and passes on those that changed.
-    They replace the stored rows, so a repeated batch is harmless.
+    Spark's state store holds one fixed-size summary per consultant and passes on those that changed. A batch writes
+    just these. Of a consultant's stored rows the one with the most events holds, so a repeated batch is harmless,
+    and compaction sheds the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.statuses = self._table("statuses", partition_by="bucket")
+        self.statuses = self._table("statuses")
 
     def read(self) -> DataFrame:
-        return self.statuses.read().drop("bucket")
+        return _latest_statuses(self.statuses.read())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.statuses.merge(batch, lambda stored, new: new.unionByName(stored.join(new, "consultant_id", "left_anti")))
+        self.statuses.update(batch)
+        self.statuses.compact(condense=_latest_statuses)
 
     def _prepare(self, raw_stream: DataFrame) -> DataFrame:
-        summaries = career_summary(typed(raw_stream, "title_history"))
-        return summaries.withColumn("bucket", F.pmod(F.hash("consultant_id"), F.lit(_STATUS_BUCKETS)))
+        return career_summary(typed(raw_stream, "title_history"))
+
+
+def _latest_statuses(statuses: DataFrame) -> DataFrame:
+    return latest_per_key(statuses, ["consultant_id"], ["event_count"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.measures import total
 from martwright.operators.rows import stack
 from martwright.sources.staging import dated_expenses
-from martwright.streaming.job import MergingJob, batch_note, lacks_batch
+from martwright.streaming.job import StreamJob, batch_note, lacks_batch
 
 
 def _add_up(*parts: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def _add_up(*parts: DataFrame) -> DataFrame:
     return months.agg(F.sum("expense_count").alias("expense_count"), total("total_amount").alias("total_amount"))
 
 
-class BillableExpenseFeed(MergingJob):
+class BillableExpenseFeed(StreamJob):
     """Keeps billable expense per category and month, counting each line once however often it is sent.
 
     A copy may come at any distance, so no id can ever be forgotten. The lines seen are therefore kept in a

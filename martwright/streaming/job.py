@@ -3,79 +3,57 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.rows import no_rows
 from martwright.sources.store import StoredTable
 
 
 class StreamJob(ABC):
-    """A stream of raw rows that maintains tables in ``folder``.
+    """A stream of raw rows whose micro-batches are merged into tables in ``folder``.
 
-    The stream's checkpoints lie in the same folder, which must be kept or moved as a whole. A new job on
-    that folder carries on where the last one stopped.
+    The stream's checkpoint lies in the same folder, which must be kept or moved as a whole. A new job on
+    that folder carries on where the last one stopped, and Spark then delivers the unfinished batch again. A job
+    that adds to a table therefore notes the batch's number with the commit, and leaves a table alone that
+    already has the batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def start(self, raw_stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, raw_stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep taking rows at an interval such as ``"1 minute"``, or without one stop when none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self._writers(raw_stream).items()
-        ]
+        writer = self._prepare(raw_stream).writeStream.outputMode("update").foreachBatch(self.merge)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoints/merge").trigger(**trigger).start()
 
     def run(self, raw_stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start the job, wait for it to end, and return the result."""
-        queries = self.start(raw_stream, every)
+        query = self.start(raw_stream, every)
         try:
-            # Each query is asked in turn, so that a failure shows while the others are still running.
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=5)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-        return self.read()
+            query.stop()
+        try:
+            return self.read()
+        except FileNotFoundError:
+            # No file has arrived yet, so no batch has made the tables.
+            self.merge(self._prepare(no_rows(self.spark, raw_stream.schema)), -1)
+            return self.read()
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as it is stored now."""
 
-    @abstractmethod
-    def _writers(self, raw_stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's sinks, by the name of their checkpoint."""
-
-
-class MergingJob(StreamJob):
-    """A job that merges each micro-batch into stored tables.
-
-    After a stop Spark delivers the unfinished batch again. A job that adds to a table therefore notes
-    the batch's number with the commit, and leaves a table alone that already has the batch.
-    """
-
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Take one micro-batch into the tables."""
 
-    def run(self, raw_stream: DataFrame, every: str | None = None) -> DataFrame:
-        try:
-            return super().run(raw_stream, every)
-        except FileNotFoundError:
-            # No file has arrived yet, so no batch has made the tables.
-            self.merge(self._prepare(no_rows(self.spark, raw_stream.schema)), -1)
-            return self.read()
-
     def _prepare(self, raw_stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, before it is cut into batches."""
         return raw_stream
 
-    def _writers(self, raw_stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"merge": self._prepare(raw_stream).writeStream.outputMode("update").foreachBatch(self.merge)}
-
     def _table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
 

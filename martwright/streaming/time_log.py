@@ -2,37 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.dates import year_month
 from martwright.functions.measures import AMOUNT, or_zero, total, total_or_zero
 from martwright.marts.financial import ledger
-from martwright.operators.rows import no_rows, stack
-from martwright.sources.files import Folder
+from martwright.operators.lineage import materialize, persisted
+from martwright.operators.rows import latest_per_key, stack
 from martwright.sources.intake import rejected_rows
-from martwright.sources.schemas import SCHEMAS
 from martwright.sources.staging import dated_time_entries
-from martwright.streaming.job import MergingJob, StreamJob, batch_note, lacks_batch
+from martwright.streaming.job import StreamJob, batch_note, lacks_batch
 
 
 class TimeLogIngest(StreamJob):
     """Lands typed entries in ``staged``, laid out by month, and the undated ones unchanged in ``rejected``.
 
-    Both only ever grow, so Spark's own file sink makes them exactly-once.
+    A batch is read once for both tables. It adds one file to each of its months, or several to a very large one,
+    and small files are merged as they pile up.
     """
 
-    def staged(self) -> DataFrame:
-        return self._landed("staged")
-
-    def rejected(self) -> DataFrame:
-        return self._landed("rejected")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.staged = self._table("staged", partition_by="year_month")
+        self.rejected = self._table("rejected")
 
     def read(self) -> DataFrame:
         """Entries, distinct records and hours per destination and month."""
         landed = stack(
             [
-                self.staged().selectExpr("'staged' AS destination", "year_month", "record_id", "hours_worked"),
-                self.rejected().selectExpr("'rejected' AS destination", "recordid AS record_id", "hours_worked"),
+                self.staged.read().selectExpr("'staged' AS destination", "year_month", "record_id", "hours_worked"),
+                self.rejected.read().selectExpr("'rejected' AS destination", "recordid AS record_id", "hours_worked"),
             ]
         )
         return landed.groupBy("destination", "year_month").agg(
@@ -41,99 +39,110 @@ class TimeLogIngest(StreamJob):
             total_or_zero("hours_worked").alias("hours_worked"),
         )
 
-    @staticmethod
-    def _split(raw: DataFrame) -> dict[str, DataFrame]:
-        return {"staged": dated_time_entries(raw), "rejected": rejected_rows(raw, "time_log")}
-
-    def _writers(self, raw_stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writers = {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in self._split(raw_stream).items()
-        }
-        return writers | {"staged": writers["staged"].partitionBy("year_month")}
-
-    def _landed(self, name: str) -> DataFrame:
-        nothing = self._split(no_rows(self.spark, SCHEMAS["time_log"]))[name]
-        if not Folder(self.spark, self.folder).has(name):
-            return nothing
-        return self.spark.read.schema(nothing.schema).parquet(f"{self.folder}/{name}").selectExpr(*nothing.columns)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as raw:
+            undated = rejected_rows(raw, "time_log").hint("rebalance")
+            for table, rows in ((self.staged, dated_time_entries(raw)), (self.rejected, undated)):
+                if lacks_batch(table, batch_id):
+                    table.update(rows, notes=batch_note(batch_id))
+                table.compact()
 
 
-class MonthlyLaborFeed(MergingJob):
+class MonthlyLaborFeed(StreamJob):
     """Keeps hours and labor cost per project and month, priced from fixed deliverables and career events.
 
-    Each batch is costed by the same code as the batch job, and its exact totals are added to the stored
-    months that it touches.
+    The salary periods are worked out once, when the job is made. Each batch is costed by the same code as the
+    batch job and writes only its own exact totals. Reading and compaction add these up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deliverables: DataFrame, career_events: DataFrame):
         super().__init__(spark, folder)
-        self.totals = self._table("totals", partition_by="year_month")
+        self.totals = self._table("totals")
         self._deliverables = deliverables
-        self._salaries = ledger.salary_periods(career_events)
+        self._salaries = materialize(ledger.salary_periods(career_events))
 
     def read(self) -> DataFrame:
-        return ledger.as_labor_cost(self.totals.read())
+        return ledger.as_labor_cost(ledger.labor_totals(self.totals.read()))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.totals, batch_id):
             added = ledger.labor_totals(ledger.project_hours(batch, self._salaries, self._deliverables))
-            self.totals.merge(added, lambda *parts: ledger.labor_totals(stack(parts)), batch_note(batch_id))
+            self.totals.update(added, notes=batch_note(batch_id))
+        self.totals.compact(condense=ledger.labor_totals)
 
     def _prepare(self, raw_stream: DataFrame) -> DataFrame:
         entries = dated_time_entries(raw_stream)
         return entries.select("consultant_id", "deliverable_id", "work_date", "year_month", "hours_worked")
 
 
-def overruns(daily_hours: DataFrame, plans: DataFrame) -> DataFrame:
-    """The deliverables in ``plans`` whose hours exceed the plan, and the first day on which they did."""
-    days = daily_hours.join(plans, ["deliverable_id", "cohort"]).groupBy(*plans.columns, "work_date")
-    to_date = Window.partitionBy("deliverable_id").orderBy("work_date")
-    return (
-        days.agg(F.sum("hours").alias("hours"))
-        .withColumn("is_over", F.sum("hours").over(to_date) > F.col("planned_hours"))
-        .groupBy(*plans.columns)
-        .agg(
-            total("hours").alias("total_hours"),
-            (F.sum("hours") - F.col("planned_hours")).cast(AMOUNT).alias("hours_over"),
-            F.expr("min(work_date) FILTER (WHERE is_over) AS overrun_date"),
-        )
-        .where("hours_over > 0")
-    )
-
-
-class OverrunAlerts(MergingJob):
+class OverrunAlerts(StreamJob):
     """Keeps an alert for each deliverable whose booked hours exceed its plan.
 
-    A late or negative entry can move or withdraw an alert, so daily totals are kept too, and the alerts of
-    the deliverables in a batch are worked out again from them. Both tables are laid out by the quarter in
-    which the deliverable was created: finished cohorts get no more hours and aren't read again.
+    A batch appends its daily totals, and a new standing (total hours, overrun date) for each deliverable that it
+    touches. The days are read back only for a deliverable that has just passed its plan, or whose overrun date a
+    late entry may have moved. Both tables are laid out by the quarter in which the deliverable was created:
+    finished cohorts get no more hours and aren't read again.
     """
 
+    _PLAN = ("deliverable_id", "cohort", "planned_hours")
+
     def __init__(self, spark: SparkSession, folder: str, deliverables: DataFrame):
         super().__init__(spark, folder)
         self.daily_hours = self._table("daily_hours", partition_by="cohort")
-        self.alerts = self._table("alerts", partition_by="cohort")
-        cohort = or_zero(year_month(F.trunc("created_at_ts", "quarter"))).alias("cohort")
-        self._plans = deliverables.where("planned_hours > 0").select("deliverable_id", "planned_hours", cohort)
+        self.standings = self._table("standings", partition_by="cohort")
+        cohort = or_zero(year_month(F.trunc("created_at_ts", "quarter")))
+        planned = deliverables.where("planned_hours > 0").withColumn("cohort", cohort)
+        self._plans = materialize(planned.select(*self._PLAN))
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("cohort")
+        alerts = _latest_standings(self.standings.read()).where("total_hours > planned_hours")
+        hours_over = F.expr("total_hours - planned_hours").cast(AMOUNT).alias("hours_over")
+        return alerts.select("deliverable_id", "planned_hours", "total_hours", hours_over, "overrun_date")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self.daily_hours, batch_id):
-            days = batch.groupBy("deliverable_id", "work_date").agg(F.sum("hours_worked").alias("hours"))
-            added = days.join(self._plans.drop("planned_hours"), "deliverable_id")
-            self.daily_hours.update(added, notes=batch_note(batch_id))
-        if lacks_batch(self.alerts, batch_id):
-            added = self.daily_hours.last_added()
-            cohorts = self.alerts.partitions_of(added)
-            touched = added.select("deliverable_id").distinct()
-            alerts = overruns(self.daily_hours.read(cohorts), self._plans.join(touched, "deliverable_id", "left_semi"))
-            if self.alerts.exists():
-                alerts = alerts.unionByName(self.alerts.read(cohorts).join(touched, "deliverable_id", "left_anti"))
-            self.alerts.update(alerts, cohorts, batch_note(batch_id))
+            days = batch.groupBy("deliverable_id", "work_date").agg(total("hours_worked").alias("hours"))
+            self.daily_hours.update(days.join(self._plans, "deliverable_id"), notes=batch_note(batch_id))
+        if lacks_batch(self.standings, batch_id):
+            with persisted(self._new_totals(self.daily_hours.last_added())) as totals:
+                standings = self._with_overrun_dates(totals).withColumn("batch", F.lit(batch_id).cast("long"))
+                self.standings.update(standings, notes=batch_note(batch_id))
         self.daily_hours.compact()
+        self.standings.compact(condense=_latest_standings)
 
     def _prepare(self, raw_stream: DataFrame) -> DataFrame:
         return dated_time_entries(raw_stream).select("deliverable_id", "work_date", "hours_worked").dropna()
+
+    def _new_totals(self, added: DataFrame) -> DataFrame:
+        """The touched deliverables' totals, with the overrun date that they had if the added days leave it in force."""
+        changes = added.groupBy(*self._PLAN).agg(total("hours").alias("hours"), F.min("work_date").alias("first_day"))
+        if not self.standings.exists():
+            return changes.selectExpr(*self._PLAN, "hours AS total_hours", "date(NULL) AS overrun_date")
+        touched = self.standings.read(self.standings.partitions_of(added)).join(changes, "deliverable_id", "left_semi")
+        before = _latest_standings(touched).select("deliverable_id", F.struct("*").alias("before"))
+        new_total = (F.col("hours") + or_zero("before.total_hours")).cast(AMOUNT)
+        holds = F.expr("before.overrun_date < first_day AND before.planned_hours = planned_hours")
+        overrun_date = F.when(holds & (new_total > F.col("planned_hours")), F.col("before.overrun_date"))
+        return changes.join(before, "deliverable_id", "left").select(
+            *self._PLAN, new_total.alias("total_hours"), overrun_date.alias("overrun_date")
+        )
+
+    def _with_overrun_dates(self, totals: DataFrame) -> DataFrame:
+        """Find the first day over plan for the deliverables that need one and have none."""
+        is_undated = F.expr("total_hours > planned_hours AND overrun_date IS NULL")
+        undated = totals.where(is_undated).drop("overrun_date")
+        days = self.daily_hours.read(self.daily_hours.partitions_of(undated)).drop("cohort", "planned_hours")
+        to_date = Window.partitionBy("deliverable_id").orderBy("work_date")
+        dated = (
+            days.join(undated, "deliverable_id")
+            .groupBy(*undated.columns, "work_date")
+            .agg(F.sum("hours").alias("hours"))
+            .withColumn("is_over", F.sum("hours").over(to_date) > F.col("planned_hours"))
+            .groupBy(*undated.columns)
+            .agg(F.expr("min(work_date) FILTER (WHERE is_over) AS overrun_date"))
+        )
+        return totals.where(~is_undated).unionByName(dated)
+
+
+def _latest_standings(standings: DataFrame) -> DataFrame:
+    return latest_per_key(standings, ["deliverable_id"], ["batch"])

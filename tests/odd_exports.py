@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from martwright.sources.schemas import SCHEMAS
+from martwright.sources.schemas import ALL_SCHEMAS
 from tests.support import write_exports
 
 _KEPT = {
@@ -25,12 +25,16 @@ _KEPT = {
     "project_expense": {"recordid"},
     "payroll": {"recordid"},
     "non_billable_hours": set(),
+    "deliverable_extract": {"deliverableid", "extracted_at"},
+    "indirect_costs": {"recordid"},
 }
 _WITH_COPIES = ("project_extract", "time_log", "project_expense", "payroll", "non_billable_hours")
+_WITH_COPIES += ("deliverable_extract", "indirect_costs")
 
 _DATES = ["", "n/a", "2024-02-30", "2024-2-9", " 2024-03-01", "2024-03-01\n", "2024-03-1T", "03/15/2024", "15.03.2024"]
 _DATES += ["2014-05-05", "2019-12-31", "2024-02-29", "2024-03-31", "2024-04-01"]
 _DATES += ["2025-06-30", "2025-07-01", "2042-01-01"]
+_MONTHS = ["", "2024-13", "2024-00", "2024-3", " 2024-03", "2024-03\n", "202403", "2024-03-01", "2031-01"]
 _TIMES = ["", "2024-03-01", "2024-03-01T10:00:00", "2024-03-01 25:00:00", "2025-01-01 00:00:00", "2025-06-01 00:00:00"]
 _ODD_VALUES = {
     "consultantid": ["C00000001", "C00000001", "c00000001", "Ç"],
@@ -54,12 +58,14 @@ _ODD_VALUES = {
 def _choices(name: str, data_type: str) -> list:
     if name.endswith("_date"):
         return [None, *_DATES]
+    if (name, data_type) == ("yearmonth", "string"):
+        return [None, *_MONTHS]
     return [None, *_ODD_VALUES.get(name, [0, -8, 0.06, 100] if data_type.startswith("decimal") else [])]
 
 
 def write_odd_exports(sample_dir: str, folder: Path, seed: int = 7, share: float = 0.08) -> str:
     chance = random.Random(seed)
-    tables = {table: pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() for table in SCHEMAS}
+    tables = {table: pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() for table in ALL_SCHEMAS}
 
     events = tables["title_history"]
     for number, event in enumerate(chance.choices(events, k=30)):
@@ -72,7 +78,7 @@ def write_odd_exports(sample_dir: str, folder: Path, seed: int = 7, share: float
         tables[table] = [row for row in tables[table] if chance.random() > share]
 
     for table, rows in tables.items():
-        for name, data_type in (column.split(" ") for column in SCHEMAS[table].split(", ")):
+        for name, data_type in (column.split(" ") for column in ALL_SCHEMAS[table].split(", ")):
             for row in rows:
                 if name not in _KEPT[table] and chance.random() < share:
                     row[name] = chance.choice(_choices(name, data_type))

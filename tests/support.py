@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from martwright.definitions import definition
-from martwright.sources.schemas import SCHEMAS
+from martwright.sources.schemas import ALL_SCHEMAS
 from martwright.sources.store import StoredTable
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
@@ -24,6 +24,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -39,16 +41,16 @@ def _arrow_column(values: list, data_type: str) -> pa.Array:
 
 def raw_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows of an export; a column that a row leaves out is null."""
-    columns = dict(column.split(" ") for column in SCHEMAS[table].split(", "))
+    columns = dict(column.split(" ") for column in ALL_SCHEMAS[table].split(", "))
     unknown = {name for row in rows for name in row} - columns.keys()
     assert not unknown, f"{table} has no column {unknown}"
     return pa.table({name: _arrow_column([row.get(name) for row in rows], kind) for name, kind in columns.items()})
 
 
 def write_exports(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all twelve exports; those not given are empty."""
+    """Write all exports; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         pq.write_table(raw_table(table, tables.pop(table, [])), folder / f"{table}.parquet")
     assert not tables, f"No such export: {list(tables)}"
     return str(folder)
@@ -83,7 +85,7 @@ def stopped_before_commit(table: StoredTable) -> Iterator[None]:
 def run_sql(source_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with the Spark names of their types, and the rows of a DuckDB statement over the exports."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             connection.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]

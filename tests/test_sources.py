@@ -1,3 +1,4 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -5,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.session import work_folder
-from martwright.sources.queries import load_sources, recover_rejected_dates
+from martwright.sources.layouts import one_file_per_layout
+from martwright.sources.queries import load_sources, profile_sources, recover_rejected_dates
 from martwright.sources.reader import SourceError, Sources
+from martwright.sources.schemas import ALL_SCHEMAS
 from martwright.sources.staging import Staging
 from martwright.sources.store import StoredTable
-from tests.support import pick, raw_table, records, write_exports
+from tests.support import assert_same_rows, pick, raw_table, records, write_exports
 
 # The unreadable dates are made up for these tests.
 ENTRIES = records(
@@ -42,6 +45,22 @@ def test_every_schema_problem_is_named_before_anything_is_written(spark, tmp_pat
     assert not (tmp_path / "out").exists()
 
 
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    folder, whole = tmp_path / "with space" / "time_log.parquet", raw_table("time_log", ENTRIES)
+    folder.mkdir(parents=True)
+    for number in range(5):
+        pq.write_table(whole, folder / f"part-{number}.parquet")
+    sources = Sources(spark, str(folder.parent))
+    sources.validate(["time_log"])
+    assert len(one_file_per_layout(spark, sources["time_log"].inputFiles())) == 1
+
+    pq.write_table(whole.drop_columns("hours_worked"), folder / "part-2.parquet")
+    pq.write_table(whole.set_column(0, "recordid", whole["recordid"].cast(pa.string())), folder / "part-3.parquet")
+    named = r"time_log.hours_worked is missing in \S+/part-2.parquet; time_log.recordid is string, not bigint in \S+-3"
+    with pytest.raises(SourceError, match=named):
+        sources.validate(["time_log"])
+
+
 def test_a_missing_export_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="payroll can't be read"):
         Sources(spark, str(tmp_path)).validate(["payroll"])
@@ -64,6 +83,23 @@ def test_the_date_formats_to_try_are_a_parameter(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("exports", ["odd_dir", "empty_dir"])
+def test_the_profile_equals_counting_every_column_by_hand(spark, tmp_path, request, exports):
+    source_dir, expected, codes = request.getfixturevalue(exports), [], []
+    for table in ALL_SCHEMAS:
+        for column, cells in pq.read_table(f"{source_dir}/{table}.parquet").to_pydict().items():
+            counts = Counter(sorted(cell for cell in cells if cell is not None))
+            shown = map(str, (min(counts), max(counts), max(counts, key=counts.get))) if counts else [None] * 3
+            top_count = max(counts.values(), default=0)
+            expected.append((table, column, len(cells), cells.count(None), len(counts), *shown, top_count))
+            if column in ("project_type", "status", "event_type", "category", "is_billable"):
+                codes += [(table, column, None if code is None else str(code), n) for code, n in Counter(cells).items()]
+    assert_same_rows(profile_sources(spark, source_dir, str(tmp_path)).collect(), expected)
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/profile/codes").read().collect(), codes)
+    stored = StoredTable(spark, f"{tmp_path}/profile/columns").read()
+    assert pick(stored.where("column_name = 'rate'"), "data_type") == [("decimal(8,2)",)]
+
+
 def test_staging_is_offered_to_sql(spark, tmp_path):
     Staging(Sources(spark, write_exports(tmp_path, time_log=ENTRIES))).register_views()
     assert spark.sql("SELECT DISTINCT month_end_date_key FROM stage_time_log").collect() == [(20240331,)]

@@ -54,11 +54,6 @@ def test_an_update_replaces_only_the_named_partitions(table, rows):
     assert set(untouched_files) < set(table.read().inputFiles())
 
 
-def test_a_merge_sees_only_the_partitions_that_it_touches(table, rows):
-    table.merge(rows((1, "x")), lambda stored, new: stored.withColumn("note", F.upper("note")).union(new))
-    assert pick(table.read(), "note") == [("A",), ("b",), ("c",), ("x",)]
-
-
 def test_compaction_rewrites_only_crowded_partitions_and_changes_no_row(table, rows):
     table.update(rows((1, "x")), notes={"load": 2})
     table.compact(most_writes=2)
@@ -68,6 +63,18 @@ def test_compaction_rewrites_only_crowded_partitions_and_changes_no_row(table, r
     assert (table.read().count(), len(table.read([1]).inputFiles()), table.notes) == (4, 1, {"load": 2})
 
 
+def test_compaction_leaves_merged_rows_alone_until_their_like_pile_up(spark, tmp_path, rows):
+    log, rewritten = StoredTable(spark, str(tmp_path)), []
+    for month in range(9):
+        log.update(rows((month, "a"), (month, "a")))
+        version = log.version
+        log.compact(most_writes=2, condense=lambda merged: merged.distinct())
+        rewritten += [log.last_added().count()] * (log.version - version)
+    log.compact(most_writes=2)
+    assert (rewritten, log.last_added().count(), log.read().count()) == ([3, 3, 3], 9, 9)
+    assert StoredTable(spark, log.folder).version == 13
+
+
 def test_a_stopped_write_is_never_seen_and_is_listed_as_unused(table, rows):
     with stopped_before_commit(table):
         table.replace(rows((1, "lost")))

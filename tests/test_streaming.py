@@ -1,6 +1,7 @@
 """Each stream is fed in several deliveries, killed in the middle of a batch, and resumed by a new job."""
 
 import os
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -11,9 +12,10 @@ from martwright.sources.reader import Sources
 from martwright.sources.staging import Staging
 from martwright.sources.store import StoredTable
 from martwright.streaming import queries
+from martwright.streaming.dimensions import ConsultantStatusFeed, ProjectHistoryFeed
 from martwright.streaming.expenses import BillableExpenseFeed
 from martwright.streaming.job import batch_note, lacks_batch
-from martwright.streaming.time_log import OverrunAlerts, TimeLogIngest
+from martwright.streaming.time_log import MonthlyLaborFeed, OverrunAlerts, TimeLogIngest
 from tests.support import Stopped, assert_as_defined, pick, raw_table, records, write_exports
 
 FED_BY = {
@@ -52,7 +54,7 @@ class Feed:
         unfinished.rename(self._landing / f"delivery-{len(self._waiting)}.parquet")
 
 
-@pytest.mark.parametrize("name", [name for name in FED_BY if name != "stream_time_log_ingest"])
+@pytest.mark.parametrize("name", FED_BY)
 def test_a_batch_that_is_cut_short_after_a_commit_counts_once(spark, odd_dir, tmp_path, monkeypatch, name):
     job, feed, output_dir = getattr(queries, name), Feed(odd_dir, tmp_path / "in", FED_BY[name]), str(tmp_path / "out")
     assert job(spark, feed.source_dir, output_dir).count() == 0
@@ -88,15 +90,15 @@ def test_every_time_entry_lands_once_across_restarts(spark, odd_dir, tmp_path):
 
     job = TimeLogIngest(spark, str(folder))
     assert_as_defined(job.run(stream), odd_dir, "stream_time_log_ingest")
-    assert_as_defined(job.staged(), odd_dir, "stage_time_log")
+    assert_as_defined(job.staged.read(), odd_dir, "stage_time_log")
     raw = Sources(spark, odd_dir)["time_log"]
-    assert job.rejected().select(raw.columns).exceptAll(raw).isEmpty()
-    assert (folder / "staged" / "year_month=202403").is_dir()
+    assert job.rejected.read().select(raw.columns).exceptAll(raw).isEmpty()
+    assert len(job.staged.read([202403]).inputFiles()) == 3
 
 
 def test_a_running_job_takes_files_as_they_land(spark, odd_dir, tmp_path):
     feed, job = Feed(odd_dir, tmp_path / "in", "project_expense"), BillableExpenseFeed(spark, str(tmp_path / "out"))
-    (query,) = job.start(Sources(spark, feed.source_dir).stream("project_expense"), every="200 milliseconds")
+    query = job.start(Sources(spark, feed.source_dir).stream("project_expense"), every="200 milliseconds")
     try:
         for _ in range(3):
             feed.deliver()
@@ -107,24 +109,84 @@ def test_a_running_job_takes_files_as_they_land(spark, odd_dir, tmp_path):
     assert_as_defined(job.read(), odd_dir, "stream_billable_expenses")
 
 
-def test_late_entries_move_and_withdraw_an_alert(spark, tmp_path):
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land some rows of a table as one more file, and give the table's stream."""
+
+    def land(table, rows):
+        landing = tmp_path / "in" / f"{table}.parquet"
+        landing.mkdir(parents=True, exist_ok=True)
+        pq.write_table(raw_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        return Sources(spark, str(landing.parent)).stream(table)
+
+    return land
+
+
+def test_late_entries_move_and_withdraw_an_alert(spark, tmp_path, deliver, monkeypatch):
     plans = records("deliverableid planned_hours", ("D1", 10), ("D2", 1))
     deliverables = Staging(Sources(spark, write_exports(tmp_path / "static", deliverable=plans))).deliverables
-    landing = tmp_path / "in" / "time_log.parquet"
-    landing.mkdir(parents=True)
+    days_were_read = []
 
     def alerts_after(*entries):
-        rows = records("deliverableid work_date hours_worked", *entries)
-        pq.write_table(raw_table("time_log", rows), landing / f"{len(list(landing.iterdir()))}.parquet")
         job = OverrunAlerts(spark, str(tmp_path / "out"), deliverables)
-        alerts = job.run(Sources(spark, str(landing.parent)).stream("time_log"))
+        read_days = job.daily_hours.read
+
+        def watched(cohorts):
+            days_were_read.append(bool(cohorts))
+            return read_days(cohorts)
+
+        monkeypatch.setattr(job.daily_hours, "read", watched)
+        alerts = job.run(deliver("time_log", records("deliverableid work_date hours_worked", *entries)))
         return pick(alerts, "deliverable_id hours_over overrun_date")
 
     untouched = ("D2", 1, "2024-01-01")
     assert alerts_after(("D1", "2024-01-10", 10), ("D2", "2024-01-01", 2)) == [untouched]
     assert alerts_after(("D1", "2024-01-20", 1)) == [("D1", 1, "2024-01-20"), untouched]
     assert alerts_after(("D1", "2024-01-05", 1)) == [("D1", 2, "2024-01-10"), untouched]
-    assert alerts_after(("D1", "2024-01-25", -2)) == [untouched]
+    assert alerts_after(("D1", "2024-01-11", 3)) == [("D1", 5, "2024-01-10"), untouched]
+    assert alerts_after(("D1", "2024-01-25", -5)) == [untouched]
+    assert alerts_after(("D1", "2024-01-30", 1)) == [("D1", 1, "2024-01-10"), untouched]
+    assert days_were_read == [True, True, True, False, False, True]
+
+
+def test_a_batch_of_many_files_is_read_once_and_adds_one_file_to_a_month(spark, tmp_path, deliver):
+    for _ in range(4):
+        stream = deliver("time_log", records("work_date", ("2024-01-05",), ("2024-02-05",), ("n/a",)))
+    job = TimeLogIngest(spark, str(tmp_path / "out"))
+    query = job.start(stream)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 12
+    assert (len(job.staged.read().inputFiles()), len(job.rejected.read().inputFiles())) == (2, 1)
+
+
+def test_labor_batches_do_not_go_back_to_the_career_events(spark, tmp_path, deliver):
+    deliverable = records("deliverableid projectid", ("D1", "P1"))
+    hire = records("recordid consultantid event_type start_date salary", (1, "C1", "Hire", "2023-01-01", 4160))
+    staged = Staging(Sources(spark, write_exports(tmp_path / "static", deliverable=deliverable, title_history=hire)))
+    job = MonthlyLaborFeed(spark, str(tmp_path / "out"), staged.deliverables, staged.career_events)
+    (tmp_path / "static" / "title_history.parquet").write_text("deliberately unreadable from now on")
+    entry = records("consultantid deliverableid work_date hours_worked", ("C1", "D1", "2024-01-05", 3))
+    assert pick(job.run(deliver("time_log", entry)), "project_id labor_cost") == [("P1", 6)]
+
+
+@pytest.mark.parametrize("staff", [10, 2000])
+def test_a_status_batch_writes_only_its_own_consultants(spark, tmp_path, deliver, staff):
+    columns, job = "recordid consultantid event_type start_date", ConsultantStatusFeed(spark, str(tmp_path / "out"))
+    job.run(deliver("title_history", records(columns, *((n, f"C{n}", "Hire", "2023-01-01") for n in range(staff)))))
+    layoffs = records(columns, *((staff + n, f"C{n}", "Layoff", "2024-01-01") for n in range(3)))
+    statuses = job.run(deliver("title_history", layoffs)).groupBy("employment_status").count()
+    assert dict(statuses.collect()) == {"Active": staff - 3, "Terminated": 3}
+    assert job.statuses.last_added().count() == 3
+
+
+def test_an_extract_may_come_again_but_not_in_parts(spark, tmp_path, deliver):
+    def run(*projects):
+        extract = records("projectid extracted_at", *((project, datetime(2024, 3, 31)) for project in projects))
+        return ProjectHistoryFeed(spark, str(tmp_path / "out")).run(deliver("project_extract", extract))
+
+    assert run("P1", "P2").count() == run("P2").count() == 2
+    with pytest.raises(StreamingQueryException, match="applied without project P3"):
+        run("P3")
 
 
 def test_a_table_ahead_of_its_checkpoint_is_an_error_rather_than_a_silent_skip(spark, tmp_path):
