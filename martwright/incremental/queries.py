@@ -7,9 +7,11 @@ from martwright.incremental.time_entries import CurrentTimeEntries
 from martwright.sources.reader import Sources
 
 
-def time_log_upsert(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+def time_log_upsert(
+    spark: SparkSession, source_dir: str, output_dir: str, ids_per_range: int | None = None
+) -> DataFrame:
     """Merge the time entries in ``source_dir`` into the table of current entries, and return that table."""
-    entries = CurrentTimeEntries(spark, f"{output_dir}/incremental/current_time_entries")
+    entries = CurrentTimeEntries(spark, f"{output_dir}/incremental/current_time_entries", ids_per_range)
     entries.merge(Sources(spark, source_dir)["time_log"])
     return entries.read()
 

@@ -3,34 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.lineage import persisted
 from martwright.operators.rows import latest_per_key, stack
 from martwright.sources.staging import typed
 from martwright.sources.store import StoredTable
 
 # The row keyed in last wins. The other columns settle ties, so that the order of loads never matters.
 _PRECEDENCE = ("last_update_ts", "hours_worked", "work_date_text", "deliverable_id", "consultant_id")
+# Unless told otherwise, the first load is cut into ranges of this many rows, or into this many larger ones.
+_ROWS_PER_RANGE = 20_000
+_MOST_FIRST_RANGES = 10_000
 
 
 class CurrentTimeEntries:
-    """A stored table with one current row per time record.
+    """A stored table with one current row per time record, laid out in ranges of ``ids_per_range`` ids.
 
-    Records are laid out in blocks of neighbouring ids, dealt in turn to a fixed number of buckets. Ids
-    rise with time, so a load of new entries and recent corrections rewrites only a few buckets. Choose
-    ``ids_per_block`` near the size of a load; the layout of the first load is kept from then on.
+    New records are appended, and a range is rewritten only if a load really corrects one of its records. What a
+    load costs thus doesn't grow with the table. The width of the ranges is set at the first load, by default
+    from how dense its ids are, and is kept from then on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ids_per_block: int = 100_000, buckets: int = 256):
-        self.table = StoredTable(spark, folder, partition_by="bucket")
-        self._layout = self.table.notes or {"ids_per_block": ids_per_block, "buckets": buckets}
+    def __init__(self, spark: SparkSession, folder: str, ids_per_range: int | None = None):
+        self.table = StoredTable(spark, folder, partition_by="id_range")
+        self._ids_per_range = ids_per_range
 
     def merge(self, raw_load: DataFrame) -> None:
         """Insert the load's new records and replace those it corrects. Older and repeated rows change nothing."""
-        bucket = F.expr("int(pmod(record_id DIV {ids_per_block}, {buckets}))".format(**self._layout))
+        layout = self.table.notes or {"ids_per_range": self._ids_per_range or _range_width(raw_load)}
         # The date's text is kept because it settles ties even where it isn't readable.
-        load = typed(raw_load.withColumn("work_date_text", F.col("work_date")), "time_log").withColumn("bucket", bucket)
-        touched = self.table.partitions_of(load) if self.table.exists() else []
-        rows = stack([load, self.table.read(touched)]) if touched else load
-        self.table.update(latest_per_key(rows, ["record_id"], _PRECEDENCE), touched, self._layout)
+        load = typed(raw_load.withColumn("work_date_text", F.col("work_date")), "time_log")
+        load = load.withColumn("id_range", F.expr(f"record_id DIV {layout['ids_per_range']}"))
+        if not self.table.exists():
+            self.table.update(latest_per_key(load, ["record_id"], _PRECEDENCE), notes=layout)
+            return
+        with persisted(self._changes(load)) as changes:
+            corrections = changes.where("is_correction")
+            rewritten = self.table.partitions_of(corrections)
+            unchanged = self.table.read(rewritten).join(corrections, "record_id", "left_anti")
+            self.table.update(changes.drop("is_correction").unionByName(unchanged), rewritten, layout)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("work_date_text", "bucket")
+        return self.table.read().drop("work_date_text", "id_range")
+
+    def _changes(self, load: DataFrame) -> DataFrame:
+        """The winning rows of the load that are new or beat a stored row, the latter flagged ``is_correction``."""
+        known = self.table.read(self.table.partitions_of(load)).join(load, "record_id", "left_semi")
+        rivals = stack([load, known.withColumn("is_stored", F.lit(True))])
+        row = F.struct(*_PRECEDENCE, "work_date")
+        compared = rivals.groupBy("record_id", "id_range").agg(
+            F.max(row).alias("winner"), F.max(F.when(F.col("is_stored"), row)).alias("stored")
+        )
+        changed = compared.where("NOT winner <=> stored").selectExpr("*", "winner.*")
+        return changed.select(*load.columns, F.isnotnull("stored").alias("is_correction"))
+
+
+def _range_width(raw_load: DataFrame) -> int:
+    rows, lowest, highest = raw_load.agg(F.count("*"), F.min("recordid"), F.max("recordid")).first()
+    ranges = min(rows // _ROWS_PER_RANGE + 2, _MOST_FIRST_RANGES)
+    return max((highest - lowest) // ranges if rows else 0, _ROWS_PER_RANGE)

@@ -49,12 +49,29 @@ def test_the_same_row_wins_whatever_the_order_of_loads(spark, tmp_path, load, or
     ]
 
 
-def test_a_load_rewrites_only_its_buckets_in_the_first_layout(spark, tmp_path, load):
-    CurrentTimeEntries(spark, str(tmp_path / "out"), ids_per_block=10).merge(load("a")["time_log"])
+@pytest.mark.parametrize("stored_ranges", [3, 60])
+def test_what_a_load_writes_does_not_grow_with_the_table(spark, tmp_path, stored_ranges):
+    def merge(entries, name, *rows):
+        entries.merge(Sources(spark, write_exports(tmp_path / name, time_log=records(COLUMNS, *rows)))["time_log"])
+        return pick(entries.table.last_added(), "record_id hours_worked")
+
+    width = 6_400_000
+    stored = [(first + n, NOON, 8, None, None) for first in range(0, stored_ranges * width, width) for n in (0, 1)]
+    merge(CurrentTimeEntries(spark, str(tmp_path / "out"), ids_per_range=width), "first", *stored)
+
+    entries = CurrentTimeEntries(spark, str(tmp_path / "out"))
+    corrected, new = (1, EVENING, 5, None, None), (width + 2, NOON, 3, None, None)
+    resent, older = stored[2], (2 * width, None, 9, None, None)
+    assert merge(entries, "second", corrected, new, resent, older) == [(0, 8), (1, 5), (width + 2, 3)]
+    assert merge(entries, "again", corrected, new, resent, older) == []
+    assert entries.read().count() == len(stored) + 1
+
+
+def test_scattered_ids_do_not_make_a_range_each(spark, tmp_path):
+    scattered = records("recordid", *((n * 10**15,) for n in range(-500, 500)))
     entries = CurrentTimeEntries(spark, str(tmp_path / "out"))
-    entries.merge(load("b")["time_log"].where("recordid = 25"))
-    assert pick(entries.table.last_added(), "record_id") == [(25,)]
-    assert entries.read().count() == 5
+    entries.merge(Sources(spark, write_exports(tmp_path / "in", time_log=scattered))["time_log"])
+    assert len(entries.table.partitions()) <= 3
 
 
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, load):
