@@ -30,11 +30,6 @@ def at_least_zero(value: Column) -> Column:
     return F.when(value < 0, 0).otherwise(value)
 
 
-def clamp(value: Column, lowest: object, highest: object) -> Column:
-    """The value, or the bound that it lies beyond. Null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
-
-
 def _as_double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")
 

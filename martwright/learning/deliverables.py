@@ -15,14 +15,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import clamp, or_zero, ratio, total
+from martwright.functions.measures import at_least_zero, or_zero, ratio, total
 from martwright.learning.model import StoredModel
 from martwright.sources.staging import Staging
 
 _FEATURES = ["kind_of_work", "project_type", "unit", "start_slip", "plan_length", "plan_size"]
 
-# Effort is learned as a multiple of the plan. Mistyped or missing bookings count as no more than this.
-_WIDEST_OVERRUN = 3.0
+# Huber's loss is quadratic up to this many median residuals, about 1.35 standard deviations, and linear beyond.
+_HUBER_BEND = 2.0
+_REWEIGHTINGS = 3
 
 
 def started_deliverables(staged: Staging) -> DataFrame:
@@ -46,13 +47,14 @@ def split_at(deliverables: DataFrame, cutoff: date) -> tuple[DataFrame, DataFram
 class _DeliverableModel(StoredModel):
     def _with_features(self, rows: DataFrame) -> DataFrame:
         # Numbers are measured against an ordinary deliverable, so that 0 can stand in for a missing one.
+        # asinh is a logarithm that also takes zero and negative values, and keeps a mistyped year in proportion.
         planned_days = F.datediff("due_date", F.coalesce("planned_start_date", "actual_start_date"))
         slip_in_weeks = F.datediff("actual_start_date", "planned_start_date") / 7
         return rows.withColumns(
             {
                 "kind_of_work": F.lower(F.trim(F.regexp_replace("deliverable_name", r"\d+", ""))),
                 "unit": F.col("business_unit_id").cast("string"),
-                "start_slip": clamp(or_zero(slip_in_weeks), -8, 8),
+                "start_slip": F.asinh(or_zero(slip_in_weeks)),
                 "plan_length": or_zero(F.log(planned_days / 50)),
                 "plan_size": or_zero(F.log(F.col("planned_hours") / 300)),
             }
@@ -71,8 +73,9 @@ class DelayModel(_DeliverableModel):
     def _labelled(self, examples: DataFrame) -> DataFrame:
         return examples.select(*_FEATURES, F.col("is_late").cast("double").alias("label"))
 
-    def _pipeline(self) -> Pipeline:
-        return Pipeline(stages=[self._hasher(), LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)])
+    def _fit(self, examples: DataFrame) -> PipelineModel:
+        regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
+        return Pipeline(stages=[self._hasher(), regression]).fit(examples)
 
     def _prediction(self, fitted: PipelineModel) -> Column:
         return F.round(vector_to_array(F.col("probability"))[1], 6)
@@ -82,19 +85,30 @@ class DelayModel(_DeliverableModel):
 
 
 class EffortModel(_DeliverableModel):
-    """Linear regression for the logarithm of actual over planned hours. Examples need ``actual_hours``."""
+    """Robust linear regression for asinh of actual over planned hours. Examples need ``actual_hours``.
+
+    Under Huber's loss every example counts, but one with mistyped or missing bookings can't pull the fit far.
+    """
 
     output = "predicted_hours"
 
     def _labelled(self, examples: DataFrame) -> DataFrame:
-        overrun = clamp(ratio("actual_hours", "planned_hours"), 1 / _WIDEST_OVERRUN, _WIDEST_OVERRUN)
-        return examples.select(*_FEATURES, F.log(overrun).alias("label"))
-
-    def _pipeline(self) -> Pipeline:
-        return Pipeline(stages=[self._hasher(), LinearRegression(solver="normal", regParam=0.01)])
+        return examples.select(*_FEATURES, F.asinh(ratio("actual_hours", "planned_hours")).alias("label"))
+
+    def _fit(self, examples: DataFrame) -> PipelineModel:
+        # Reweighted least squares has no line search, so unlike MLlib's Huber solver it doesn't depend on row order.
+        hasher, regression = self._hasher(), LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+        hashed = hasher.transform(examples)
+        fitted = regression.fit(hashed.withColumn("weight", F.lit(1.0)))
+        for _ in range(_REWEIGHTINGS):
+            residuals = fitted.transform(hashed).select("features", "label", F.expr("abs(label - prediction) AS size"))
+            # Rounding leaves few different sizes, which keeps an exact median small.
+            bend = _HUBER_BEND * residuals.agg(F.median(F.round("size", 3))).first()[0] + 1e-3
+            fitted = regression.fit(residuals.withColumn("weight", bend / F.greatest("size", F.lit(bend))))
+        return PipelineModel([hasher, fitted])
 
     def _prediction(self, fitted: PipelineModel) -> Column:
-        return F.round(F.col("planned_hours") * F.exp("prediction"), 2)
+        return F.round(F.col("planned_hours") * at_least_zero(F.sinh("prediction")), 2)
 
     def _fallback(self) -> Column:
         return F.col("planned_hours").cast("double")

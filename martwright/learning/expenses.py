@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from martwright.learning.model import StoredModel
 
+# Every task gets the whole model, which takes 128 kB for each category.
+MAX_CATEGORIES = 1000
+
 
 def split_lines(expenses: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The categorized lines dated before the cut-off, and all others. Resent lines count once.
@@ -48,7 +51,10 @@ class CategoryModel(StoredModel):
     def _labelled(self, examples: DataFrame) -> DataFrame:
         return examples.select("terms", "known_category")
 
-    def _pipeline(self) -> Pipeline:
+    def _fit(self, examples: DataFrame) -> PipelineModel:
+        categories = examples.select("known_category").distinct().count()
+        if categories > MAX_CATEGORIES:
+            raise ValueError(f"The expense lines have {categories} categories, but a model holds {MAX_CATEGORIES}")
         return Pipeline(
             stages=[
                 StringIndexer(
@@ -57,7 +63,7 @@ class CategoryModel(StoredModel):
                 HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
                 NaiveBayes(smoothing=0.2),
             ]
-        )
+        ).fit(examples)
 
     def _prediction(self, fitted: PipelineModel) -> Column:
         categories = list(fitted.stages[0].labelsArray[0])

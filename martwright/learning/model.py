@@ -3,9 +3,10 @@
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from martwright.operators.lineage import persisted
 from martwright.sources.files import Folder
 
 
@@ -25,11 +26,8 @@ class StoredModel(ABC):
 
     def train(self, examples: DataFrame) -> None:
         """Learn from the examples and store the model. Without any, it gives the fallback prediction."""
-        prepared = self._labelled(self._with_features(examples)).persist()
-        try:
-            fitted = PipelineModel([]) if prepared.isEmpty() else self._pipeline().fit(prepared)
-        finally:
-            prepared.unpersist()
+        with persisted(self._labelled(self._with_features(examples))) as prepared:
+            fitted = PipelineModel([]) if prepared.isEmpty() else self._fit(prepared)
         name = f"model-{uuid.uuid4().hex}"
         fitted.save(f"{self.folder}/{name}")
         self._releases.publish_text(f"{len(self._released()) + 1:06d}.txt", name)
@@ -59,8 +57,8 @@ class StoredModel(ABC):
         """Only the input columns and the outcome to learn."""
 
     @abstractmethod
-    def _pipeline(self) -> Pipeline:
-        """The pipeline to fit."""
+    def _fit(self, examples: DataFrame) -> PipelineModel:
+        """The pipeline, fitted to at least one example."""
 
     @abstractmethod
     def _prediction(self, fitted: PipelineModel) -> Column:

@@ -5,9 +5,13 @@ firm's projects went on from where each now stands:
 
 1. At every month end a project has a *pace*: its mean amount of the last three months. Fixed-price revenue
    comes in lumps, so its pace is the uninvoiced contract value spread over the months left.
-2. For past month ends, what followed is known as a multiple of that pace. Multiples are pooled by how far
-   ahead they lie and how near to the planned end, which captures wind-down, overruns and trailing invoices.
-3. Today's pace times the pool's mean multiple is the forecast; its 10th and 90th percentiles give the range.
+2. For past month ends, every month that has followed is known, as a multiple of that pace. These cases are pooled
+   by how far ahead they lie and how far from the planned end, which captures wind-down, overruns and late invoices,
+   and by how many months the pace rests on, which captures ramp-up.
+3. Today's pace times the pool's mean multiple is the forecast; its 10th and 90th percentiles give the range. The
+   share of the pool's projects that were still running gives the month of completion.
+
+A forecast goes on for as long after the planned end as any such project has run, earned or spent.
 """
 
 from datetime import date, timedelta
@@ -15,70 +19,72 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.conventions import CALENDAR_END, CALENDAR_START, COMPLETED, FIXED_PRICE, IN_PROGRESS
+from martwright.conventions import COMPLETED, FIXED_PRICE, IN_PROGRESS
 from martwright.functions.dates import date_key, month_number, year_month
-from martwright.functions.measures import at_least_zero, clamp, or_zero
+from martwright.functions.measures import or_zero, ratio
 from martwright.marts.financial.ledger import PROJECT_MONTH
 from martwright.operators.lineage import materialize
 from martwright.operators.temporal import explode_months
+from martwright.sources.reader import Sources
 
 PACE_MONTHS = 3
-# Late work and invoices go on for about this long after the planned end.
-TRAILING_MONTHS = 2
-# A project without a planned end is taken to run for another year.
-OPEN_ENDED_MONTHS = 12
-# Months further ahead, or further from the planned end, than these share a pool.
-_FAR_AHEAD, _FAR_FROM_END = 4, 3
-# A pool with fewer cases gives way to the one for all horizons.
-_MIN_CASES = 30
+# Rates and habits drift, so in a pool's mean a case counts half as much for every so many months that it lies back.
+HALF_LIFE_MONTHS = 6
+# How many cases the estimate for all horizons counts for within one horizon's pool, and the plan within that one.
+_WIDE_POOL_WEIGHT = 30
+_PLAN_WEIGHT = 1
 
 _MEASURES = ("revenue", "cost")
-_BOUNDS = ("low", "expected", "high")
-_WITHOUT_EXPERIENCE = "named_struct('low', 0D, 'expected', if(stage < 0, 0D, 1D), 'high', 2D)"
+_WIDE_POOL = ["series", "schedule", "has_pace", "stage"]
+_POOL = [*_WIDE_POOL, "horizon", "months_seen"]
+# Without any experience, a project keeps its pace until it is due and then ends.
+_BY_PLAN = {"low": "0", "expected": "int(stage >= 0)", "high": "2 * int(stage >= 0)", "running": "int(stage > 0)"}
+
+
+def projects_as_of(sources: Sources, as_of: date) -> DataFrame:
+    """The raw projects as the latest extract taken by ``as_of`` has them; without such an extract, as they are now."""
+    extracts = sources["project_extract"].where(F.to_date("extracted_at") <= as_of)
+    taken = extracts.agg(F.max("extracted_at").cast("string")).first()[0]
+    if taken is None:
+        return sources["project"]
+    return extracts.where(f"extracted_at = TIMESTAMP_NTZ '{taken}'").drop("extracted_at").distinct()
 
 
 def project_outlook(projects: DataFrame, ledger: DataFrame, as_of: date) -> DataFrame:
-    """One row per running project and future month, learned from the months closed by ``as_of``."""
+    """One row per running project and future month, learned from the months closed by ``as_of``.
+
+    ``running_chance`` is the chance that the project is still running at the month's end, and ``completion_key`` the
+    first month in which that is below a half, or else the last.
+    """
     closed = (as_of + timedelta(days=1)).replace(day=1) - timedelta(days=1)
-    standings = materialize(_standings(_months_so_far(projects, ledger, closed)))
-    pools = materialize(_pools(standings))
+    standings = materialize(_standings(_months_so_far(projects, materialize(ledger), closed)))
+    pools = materialize(_pools(standings, closed))
 
-    latest = standings.where(F.col("month_end") == closed)
-    future = _with_pool(latest.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), "months_to_go"))))
-    own_pool = pools.where(F.col("cases") >= _MIN_CASES).selectExpr("series", "stage", "horizon", "multiple AS own")
-    wide_pool = pools.where("horizon IS NULL").selectExpr("series", "stage", "multiple AS wide")
+    overtime = pools.groupBy("schedule").agg(F.max("overtime").alias("overtime"))
+    months_ahead = F.sequence(F.lit(1), F.col("months_left") + F.greatest("overtime", F.lit(0)))
+    latest = standings.where(F.col("month_end") == closed).join(overtime, "schedule", "left")
     forecasts = (
-        future.join(own_pool, ["series", "stage", "horizon"], "left")
-        .join(wide_pool, ["series", "stage"], "left")
-        .withColumn("multiple", F.coalesce("own", "wide", F.expr(_WITHOUT_EXPERIENCE)))
-    )
-
-    def of(measure: str, value: str) -> Column:
-        return F.max(F.when(F.col("measure") == measure, F.round(F.expr(value), 2)))
-
-    month_key = date_key(F.last_day(F.add_months("month_end", F.col("months_ahead")))).alias("month_key")
-    months = forecasts.groupBy("project_id", month_key, "months_ahead").agg(
-        *(of(name, f"pace * multiple.{bound}").alias(f"{name}_{bound}") for name in _MEASURES for bound in _BOUNDS),
-        *(of(name, "so_far").alias(f"cumulative_{name}") for name in _MEASURES),
-    )
-    to_date = Window.partitionBy("project_id").orderBy("months_ahead")
-    return months.withColumns(
-        {
-            f"cumulative_{name}": F.round(F.col(f"cumulative_{name}") + F.sum(f"{name}_expected").over(to_date), 2)
-            for name in _MEASURES
-        }
+        _with_pool(latest.withColumn("months_ahead", F.explode(months_ahead)))
+        .join(pools.selectExpr(*_POOL, "experience AS own"), _POOL, "left")
+        .join(pools.where("horizon IS NULL").selectExpr(*_WIDE_POOL, "experience AS wide"), _WIDE_POOL, "left")
+        .withColumns({name: _blended(name) for name in _BY_PLAN})
+        .withColumns({"low": F.least("low", "expected"), "high": F.greatest("high", "expected")})
     )
+    return _by_month(forecasts)
 
 
 def _months_so_far(projects: DataFrame, ledger: DataFrame, closed: date) -> DataFrame:
-    """One row per started project, closed month since its start, and measure, with the ``amount``."""
+    """One row per started project, measure and closed month since its first posting, with the ``amount``."""
     # Where an actual date is unreadable, the status tells that it has come and the plan stands in for it.
     assumed_start = F.when(F.col("project_status").isin(IN_PROGRESS, COMPLETED), F.col("planned_start_date"))
-    start = clamp(F.coalesce("actual_start_date", assumed_start), CALENDAR_START, CALENDAR_END)
-    months = explode_months(projects, start, F.lit(closed), "month")
-    month_end = F.last_day("month")
     assumed_end = F.when(F.col("project_status") == COMPLETED, F.least("planned_end_date", F.lit(closed)))
-    planned_end = clamp(F.col("planned_end_date"), CALENDAR_START, CALENDAR_END)
+    start = F.coalesce("actual_start_date", assumed_start)
+    first_posting = F.expr("make_date(min(year_month) DIV 100, min(year_month) % 100, 1) AS first_posting")
+    first_postings = ledger.groupBy("project_id").agg(first_posting)
+    started = projects.where(start <= closed).join(first_postings, "project_id", "left")
+    months = explode_months(started, F.greatest(start, F.least("first_posting", F.lit(closed))), F.lit(closed), "month")
+
+    month_end = F.last_day("month")
     amounts = {"revenue": or_zero("revenue_recognized"), "cost": or_zero("labor_cost") + or_zero("expense_cost")}
     wide = (
         months.withColumn("year_month", year_month("month"))
@@ -87,8 +93,9 @@ def _months_so_far(projects: DataFrame, ledger: DataFrame, closed: date) -> Data
             "project_id",
             month_end.alias("month_end"),
             F.coalesce(F.coalesce("actual_end_date", assumed_end) > month_end, F.lit(True)).alias("is_running"),
-            F.coalesce(month_number(planned_end) - month_number("month"), F.lit(OPEN_ENDED_MONTHS)).alias("to_end"),
-            F.when(F.col("project_type") == FIXED_PRICE, F.nullifzero("contract_value")).alias("contract"),
+            (month_number("planned_end_date") - month_number("month")).alias("to_end"),
+            (F.col("project_type") == FIXED_PRICE).alias("is_fixed_price"),
+            F.col("contract_value").alias("contract"),
             *(amount.cast("double").alias(name) for name, amount in amounts.items()),
         )
     )
@@ -96,48 +103,95 @@ def _months_so_far(projects: DataFrame, ledger: DataFrame, closed: date) -> Data
 
 
 def _standings(months: DataFrame) -> DataFrame:
-    """Where each project stood at the month ends at which it was running, and the amounts that followed."""
+    """Where each project stood at the month ends at which it was running, and all months that ``followed``.
+
+    A project that is overdue or has no planned end counts as due next month, and is compared with its like. So is
+    one without a pace; it gets a pace of 1, which makes its pool's multiples plain amounts.
+    """
     in_order = Window.partitionBy("project_id", "measure").orderBy("month_end")
     so_far = F.sum("amount").over(in_order)
-    months_to_go = at_least_zero(F.col("to_end")) + TRAILING_MONTHS
-    is_invoiced = F.expr("measure = 'revenue' AND contract IS NOT NULL")
-    recent = F.avg("amount").over(in_order.rowsBetween(1 - PACE_MONTHS, 0))
-    pace = F.when(is_invoiced, (F.col("contract") - so_far) / months_to_go).otherwise(recent)
+    months_left = F.greatest("to_end", F.lit(1))
+    is_invoiced = F.expr("measure = 'revenue' AND is_fixed_price")
+    recent = in_order.rowsBetween(1 - PACE_MONTHS, 0)
+    pace = F.when(is_invoiced, (F.col("contract") - so_far) / (months_left + 1)).otherwise(F.avg("amount").over(recent))
+    has_pace = F.coalesce(F.round(pace, 2) > 0, F.lit(False))
+    overdue = F.concat(F.lit("overdue "), _band("-to_end"))
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
     return months.select(
         "project_id",
         "measure",
         "month_end",
         "is_running",
-        "to_end",
         F.when(is_invoiced, "invoices").otherwise(F.col("measure")).alias("series"),
+        F.when(F.col("to_end") > 0, "on plan").otherwise(F.coalesce(overdue, F.lit("open"))).alias("schedule"),
+        has_pace.alias("has_pace"),
+        F.count("*").over(recent).alias("months_seen"),
         so_far.alias("so_far"),
-        months_to_go.alias("months_to_go"),
-        F.round(at_least_zero(pace), 2).alias("pace"),
-        F.array(*(F.lead("amount", ahead).over(in_order) for ahead in range(1, _FAR_AHEAD + 1))).alias("followed"),
+        months_left.alias("months_left"),
+        F.when(has_pace, F.round(pace, 2)).otherwise(1).alias("pace"),
+        F.collect_list(F.struct(F.col("amount").alias("outcome"), F.col("is_running").alias("still_running")))
+        .over(later)
+        .alias("followed"),
     ).where("is_running")
 
 
-def _with_pool(rows: DataFrame) -> DataFrame:
-    stage = clamp(F.col("to_end") - F.col("months_ahead"), -TRAILING_MONTHS, _FAR_FROM_END)
-    return rows.withColumns({"stage": stage, "horizon": F.least("months_ahead", F.lit(_FAR_AHEAD))})
+def _band(months: str) -> Column:
+    """Single months near zero, and ever wider bands further out."""
+    return F.round(2 * F.asinh(F.expr(months))).cast("int")
 
 
-def _pools(standings: DataFrame) -> DataFrame:
-    """The low, expected and high ``multiple`` per series, stage and horizon; a null horizon pools them all."""
-    cases = (
-        standings.select("*", F.posexplode("followed").alias("step", "outcome"))
-        .withColumn("months_ahead", F.col("step") + 1)
-        .where("pace > 0 AND outcome IS NOT NULL AND months_ahead <= months_to_go")
+def _with_pool(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"stage": _band("months_left - months_ahead"), "horizon": _band("months_ahead")})
+
+
+def _pools(standings: DataFrame, closed: date) -> DataFrame:
+    """Each pool's ``experience``, and the ``overtime`` it reaches if it saw activity. A null horizon pools all."""
+    followed = standings.select("*", F.posexplode("followed").alias("step", "month"))
+    cases = followed.selectExpr("*", "month.*", "step + 1 AS months_ahead")
+    low, high = (F.percentile_approx(F.expr("outcome / pace"), share) for share in (0.1, 0.9))
+    age = month_number(F.lit(closed)) - month_number("month_end") - F.col("months_ahead")
+    weight = F.pow(0.5, age / HALF_LIFE_MONTHS)
+    experience = F.struct(
+        F.count("*").alias("cases"),
+        low.alias("low"),
+        ratio(F.sum(weight * F.col("outcome")), F.sum(weight * F.col("pace"))).alias("expected"),
+        high.alias("high"),
+        F.expr("avg(int(still_running)) AS running"),
     )
-    # Two decimals up to a tenfold leave about a thousand distinct values, which bounds the exact percentiles.
-    multiple = F.round(clamp(F.expr("outcome / pace"), 0, 10), 2)
-    expected = F.round(F.sum(multiple * F.col("pace")) / F.sum("pace"), 4)
-    low, high = F.least(F.percentile(multiple, 0.1), expected), F.greatest(F.percentile(multiple, 0.9), expected)
-    return (
-        _with_pool(cases)
-        .groupingSets([["series", "stage", "horizon"], ["series", "stage"]], "series", "stage", "horizon")
-        .agg(
-            F.count("*").alias("cases"),
-            F.struct(low.alias("low"), expected.alias("expected"), high.alias("high")).alias("multiple"),
-        )
+    saw_activity = F.expr("bool_or(still_running OR outcome <> 0)")
+    overtime = F.when(saw_activity, F.expr("max(months_ahead + int(still_running) - months_left)"))
+    grouped = _with_pool(cases).groupingSets([_POOL, _WIDE_POOL], *_POOL)
+    return grouped.agg(experience.alias("experience"), overtime.alias("overtime"))
+
+
+def _blended(name: str) -> Column:
+    """A pool's own figure, drawn towards that of all horizons and that towards the plan, the fewer cases they have."""
+    estimate = F.expr(_BY_PLAN[name])
+    for pool, weight in (("wide", _PLAN_WEIGHT), ("own", _WIDE_POOL_WEIGHT)):
+        cases = or_zero(f"{pool}.cases")
+        estimate = (cases * or_zero(f"{pool}.{name}") + weight * estimate) / (cases + weight)
+    return estimate
+
+
+def _by_month(forecasts: DataFrame) -> DataFrame:
+    """Put a month's two measures side by side, and add the running totals and the month of completion."""
+
+    def of(measure: str, value: str, decimals: int = 2) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.round(F.expr(value), decimals)))
+
+    month_key = date_key(F.last_day(F.add_months("month_end", F.col("months_ahead")))).alias("month_key")
+    bounds = ("low", "expected", "high")
+    months = forecasts.groupBy("project_id", month_key, "months_ahead").agg(
+        *(of(name, f"pace * {bound}").alias(f"{name}_{bound}") for name in _MEASURES for bound in bounds),
+        *(of(name, "so_far").alias(f"cumulative_{name}") for name in _MEASURES),
+        of("cost", "running", decimals=4).alias("running_chance"),
     )
+    project = Window.partitionBy("project_id")
+    to_date = project.orderBy("months_ahead")
+    totals = {
+        f"cumulative_{name}": F.round(F.col(f"cumulative_{name}") + F.sum(f"{name}_expected").over(to_date), 2)
+        for name in _MEASURES
+    }
+    running = months.withColumns(totals | {"running_chance": F.min("running_chance").over(to_date)})
+    likely_complete = F.min(F.expr("if(running_chance < 0.5, month_key, NULL)")).over(project)
+    return running.withColumn("completion_key", F.coalesce(likely_complete, F.max("month_key").over(project)))

@@ -12,7 +12,7 @@ from martwright.conventions import DEFAULT_AS_OF
 from martwright.learning.deliverables import DelayModel, EffortModel, split_at, started_deliverables, with_actual_hours
 from martwright.learning.expenses import CategoryModel, split_lines
 from martwright.learning.model import StoredModel
-from martwright.learning.outlook import project_outlook
+from martwright.learning.outlook import project_outlook, projects_as_of
 from martwright.marts.catalog import Marts
 from martwright.marts.warehouse import Warehouse
 from martwright.operators.lineage import materialize
@@ -79,6 +79,11 @@ def expense_category_model(
 
 
 def project_outlook_forecast(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Each running project's revenue and cost for every month until it completes, with 80% ranges."""
-    marts = Marts.open(spark, source_dir, as_of=as_of)
+    """Each running project's revenue and cost for every month until it completes, with 80% ranges.
+
+    Plans, prices and statuses are those of the latest extract taken by ``as_of``, so an earlier forecast can be
+    made again and held against what happened.
+    """
+    today = Marts.open(spark, source_dir, as_of=as_of)
+    marts = today.with_sources({"project": projects_as_of(today.sources, as_of)})
     return project_outlook(marts.staged.projects, marts.monthly_ledger, as_of)

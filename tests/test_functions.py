@@ -55,6 +55,5 @@ def test_hash_keys_join_their_parts_and_need_all_of_them(spark):
 
 def test_bounds_and_ratios_keep_null(spark):
     assert evaluate(spark, measures.at_least_zero(F.col("x")), [-1, 2, None], "int") == [0, 2, None]
-    assert evaluate(spark, measures.clamp(F.col("x"), 0, 5), [-1, 2, 9, None], "int") == [0, 2, 5, None]
     assert evaluate(spark, measures.ratio(F.lit(1), "x"), [4, 0, None], "int") == [0.25, None, None]
     assert evaluate(spark, measures.margin_pct("x", F.lit(150)), [200, 0], "int") == [25.0, None]

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.learning import queries
-from martwright.learning.outlook import project_outlook
+from martwright.learning import expenses, queries
+from martwright.learning.outlook import projects_as_of
 from martwright.marts.catalog import Marts
 from martwright.sources.reader import Sources
-from tests.support import data_folder, pick, records, write_exports
+from martwright.sources.schemas import SCHEMAS
+from tests.support import assert_same_rows, data_folder, pick, records, write_exports
 
 # Each job with its id and its prediction.
 MODELS = {
@@ -100,6 +101,27 @@ def test_there_is_a_prediction_with_little_to_learn_from(spark, tmp_path, first_
     assert (delay.late_probability, effort.predicted_hours, category.predicted_category) == expected
 
 
+def test_a_few_absurd_bookings_do_not_move_the_predicted_hours(spark, tmp_path):
+    booked = [19, 20, 21] * 10 + [900_000, 0, -50]
+    finished = [(f"D{n}", 10, "2024-01-01", "2024-02-01") for n in range(len(booked))]
+    source_dir = write_exports(
+        tmp_path,
+        deliverable=records(
+            "deliverableid planned_hours actual_start_date submission_date", ("new", 10, "2025-02-01", None), *finished
+        ),
+        time_log=records(
+            "deliverableid work_date hours_worked", *((f"D{n}", "2024-01-01", hours) for n, hours in enumerate(booked))
+        ),
+    )
+    assert queries.deliverable_effort_model(spark, source_dir).first().predicted_hours == pytest.approx(20, rel=0.02)
+
+
+def test_more_categories_than_a_model_can_hold_are_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(expenses, "MAX_CATEGORIES", 3)
+    with pytest.raises(ValueError, match="categories, but a model holds 3"):
+        queries.expense_category_model(spark, sample_dir)
+
+
 def test_scoring_without_a_stored_model_says_so(spark, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="No model"):
         queries.deliverable_delay_model(spark, sample_dir, str(tmp_path), retrain=False)
@@ -132,15 +154,43 @@ def test_without_experience_a_running_project_keeps_its_pace_until_its_planned_e
     assert pick(outlook, "project_id month_key cost_expected cumulative_cost") == [
         ("running", 20250731, 100, 200),
         ("running", 20250831, 100, 300),
-        ("running", 20250930, 0, 300),
-        ("running", 20251031, 0, 300),
     ]
+    assert pick(outlook, "months_ahead running_chance completion_key") == [(1, 1, 20250831), (2, 0, 20250831)]
+
+
+def test_an_overdue_project_is_forecast_for_as_long_as_such_projects_have_gone_on(spark, tmp_path):
+    past = [(f"P{n}", "Completed", "2023-01-01", "2023-02-15", "2023-10-15") for n in range(40)]
+    spending = [(project[0], f"2023-{month:02d}-10", 100) for project in past for month in range(1, 11)]
+    source_dir = write_exports(
+        tmp_path,
+        project=records(
+            "projectid status actual_start_date planned_end_date actual_end_date",
+            ("overdue", "In Progress", "2025-06-01", "2025-06-15", None),
+            *past,
+        ),
+        project_expense=records("projectid expense_date amount", ("overdue", "2025-06-10", 100), *spending),
+    )
+    months = queries.project_outlook_forecast(spark, source_dir).orderBy("month_key").collect()
+    assert (len(months), months[0].completion_key) == (8, 20260228)
+    assert months[-1].cumulative_cost == pytest.approx(100 + 8 * 100, rel=0.02)
+
+
+def test_a_past_outlook_does_not_see_later_plans(spark, sample_dir, tmp_path):
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
+    later_extracts = [row for row in tables["project_extract"] if row["extracted_at"].date() > YEAR_END]
+    for row in tables["project"] + later_extracts:
+        row.update(price=1, project_type="Fixed", planned_end_date="2029-01-01", actual_end_date=None)
+    changed, actual = (
+        queries.project_outlook_forecast(spark, folder, YEAR_END).collect()
+        for folder in (write_exports(tmp_path, **tables), sample_dir)
+    )
+    assert actual
+    assert_same_rows(changed, actual)
 
 
 def test_a_year_end_outlook_holds_up_against_the_next_half_year(spark):
     today = Sources(spark, data_folder("sf0.1"))
-    plans_then = today["project_extract"].where(F.col("extracted_at").cast("date") == YEAR_END).distinct()
-    then = Marts(Sources(spark, today.folder, {"project": plans_then}), as_of=YEAR_END)
+    then = Marts(today, as_of=YEAR_END).with_sources({"project": projects_as_of(today, YEAR_END)})
     outcomes = Marts(today).monthly_ledger.fillna(0).selectExpr(
         "project_id", "year_month", "double(revenue_recognized) AS revenue", "labor_cost + expense_cost AS cost"
     )
@@ -151,7 +201,7 @@ def test_a_year_end_outlook_holds_up_against_the_next_half_year(spark):
         .selectExpr("project_id", "months_left", "forecast_remaining_cost / months_left AS budgeted")
     )
     scores = (
-        project_outlook(then.staged.projects, then.monthly_ledger, YEAR_END)
+        queries.project_outlook_forecast(spark, today.folder, YEAR_END)
         .where("month_key <= 20250630")
         .withColumn("year_month", F.expr("month_key DIV 100"))
         .join(outcomes, ["project_id", "year_month"], "left")
@@ -167,5 +217,5 @@ def test_a_year_end_outlook_holds_up_against_the_next_half_year(spark):
     )
     assert 0.7 <= scores.cost_covered <= 0.95
     assert 0.7 <= scores.revenue_covered <= 0.95
-    assert (scores.cost_bias, scores.revenue_bias) == pytest.approx((1, 1), abs=0.15)
+    assert (scores.cost_bias, scores.revenue_bias) == pytest.approx((1, 1), abs=0.05)
     assert scores.error < scores.budget_rule_error
