@@ -1,6 +1,6 @@
 """How each mart table derives from staging and from the others."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import cached_property
 from threading import Lock
@@ -65,15 +65,26 @@ class Marts:
             return cls(Sources(spark, source_dir), as_of)
         return cls(Sources(spark, source_dir), as_of, Warehouse(spark, warehouse_dir), TABLES)
 
-    def of_current_year(self) -> "Marts":
-        """The same marts, deriving tables from the hours and expenses of the as-of year alone.
+    def of_year(self, year: int) -> "Marts":
+        """The same marts, deriving tables from the hours and expenses of one year alone.
 
         Far less is read. Use only that year's monthly amounts: running totals and outlooks need all years.
         """
-        narrowed = {table: self.sources.of_year(table, self.as_of.year) for table in ("time_log", "project_expense")}
-        sources = Sources(self.spark, self.sources.folder, {**self.sources.overrides, **narrowed})
+        narrowed = {table: self.sources.of_year(table, year) for table in ("time_log", "project_expense")}
+        return self.with_sources(narrowed)
+
+    def with_sources(self, overrides: Mapping[str, DataFrame]) -> "Marts":
+        """The same marts, with other rows in place of some raw tables."""
+        sources = Sources(self.spark, self.sources.folder, {**self.sources.overrides, **overrides})
         return Marts(sources, self.as_of, self.warehouse, self.stored)
 
+    def expense_star(self, year: int) -> tuple[DataFrame, DataFrame]:
+        """One year of the expense fact and a category dimension that covers it, without reading other years."""
+        if "fact_project_expense" in self.stored:
+            return self.warehouse.read_year("fact_project_expense", year), self.dim_expense_category
+        narrowed = self.with_sources({"project_expense": self.sources.of_year("project_expense", year)})
+        return narrowed.fact_project_expense, narrowed.dim_expense_category
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name. Numbering a table runs Spark jobs, so they are fetched side by side."""
         return dict(zip(names, in_parallel(self.spark, lambda name: getattr(self, name), names)))
@@ -235,19 +246,17 @@ class Marts:
             rows = self._stored_with_ids("fact_hr_monthly", "business_unit", "title")
             months = rows.groupBy(*rows.drop("hr_monthly_key").columns)
             return months.agg(F.sum("is_promoted").alias("promotions"))
-        staged = self.staged
-        return hr.workforce_months(
-            totals=hr.monthly_totals(staged.hours_reports, staged.all_rows("payroll"), staged.career_events),
-            periods=self.career_periods,
-            profiles=self.consultant_profiles,
-            business_units=staged.business_units,
-            titles=staged.titles,
-        )
+        units, titles = self.staged.business_units, self.staged.titles
+        return hr.workforce_months(self._workforce_totals, self.career_periods, self.consultant_profiles, units, titles)
 
     @_mart_table
     def fact_hr_monthly(self) -> DataFrame:
-        inputs = self.tables("workforce_months", "dim_consultant", "dim_title", "dim_business_unit", "dim_date")
-        return hr.hr_monthly(*inputs.values())
+        keyed = self.tables("dim_consultant", "dim_business_unit", "dim_title", "dim_date")
+        return hr.hr_monthly(self._workforce_totals, self.career_periods, *keyed.values())
+
+    @cached_property
+    def _workforce_totals(self) -> DataFrame:
+        return hr.monthly_totals(self.staged.hours_reports, self.staged.all_rows("payroll"), self.staged.career_events)
 
     def _stored_with_ids(self, fact: str, *entities: str) -> DataFrame:
         rows = getattr(self, fact)

@@ -108,21 +108,20 @@ def labor_cost(
     """Hours, cost and billing per consultant, deliverable and month, on projects that still exist.
 
     A whole row is priced as of its first work date, so after a mid-month raise this fact differs from the
-    monthly ledger, which prices day by day.
+    monthly ledger, which prices day by day. All that a row needs is first gathered on the salary periods and on the
+    deliverables, so the labor rows themselves go through just two joins.
     """
     months = time_log.groupBy("consultant_id", "deliverable_id", "year_month").agg(
         total("hours_worked").alias("hours_worked"), F.min("work_date").alias("first_day")
     )
-    project_keys = projects.select("project_id").join(current_project_keys(project_dim), "project_id", "left")
-    billed_by_hour = projects.where(F.col("project_type") == TIME_AND_MATERIAL)
     # A consultant version lies within the salary period of its event, so one interval join finds both.
     versions = consultant_dim.selectExpr("record_id", "consultant_key", "valid_to AS version_end")
-    priced = interval_join(months, salaries.join(versions, "record_id", "left"), "consultant_id", "first_day")
-    on_projects = priced.join(deliverables.select("deliverable_id", "project_id"), "deliverable_id")
+    title_keys = title_dim.select("title_id", "title_key")
+    periods = salaries.join(versions, "record_id", "left").join(title_keys, "title_id", "left")
     return (
-        lookup(on_projects, project_keys, "project_id", "inner")
-        .join(billing_rates.join(billed_by_hour, "project_id", "left_semi"), ["project_id", "title_id"], "left")
-        .join(title_dim.select("title_id", "title_key"), "title_id", "left")
+        interval_join(months, periods, "consultant_id", "first_day")
+        .join(_billing_terms(deliverables, projects, billing_rates, project_dim), "deliverable_id")
+        .withColumn("billing_rate", F.try_element_at("rates", F.col("title_id")))
         .select(
             "consultant_id",
             "deliverable_id",
@@ -140,6 +139,20 @@ def labor_cost(
     )
 
 
+def _billing_terms(
+    deliverables: DataFrame, projects: DataFrame, billing_rates: DataFrame, project_dim: DataFrame
+) -> DataFrame:
+    """Each deliverable of an existing project with its ``project_key`` and, if it bills hours, ``rates`` by title."""
+    by_title = F.map_from_entries(F.collect_set(F.struct("title_id", "billing_rate")))
+    terms = (
+        projects.join(current_project_keys(project_dim), "project_id", "left")
+        .join(billing_rates.groupBy("project_id").agg(by_title.alias("rates")), "project_id", "left")
+        .withColumn("rates", F.when(F.col("project_type") == TIME_AND_MATERIAL, F.col("rates")))
+        .select("project_id", "project_key", "rates")
+    )
+    return lookup(deliverables.select("deliverable_id", "project_id"), terms, "project_id", "inner")
+
+
 def project_expense(expenses: DataFrame, deliverables: DataFrame, project_dim: DataFrame) -> DataFrame:
     """Every staged expense line with its dimension keys. A key without a match is null; the line stays."""
     deliverable_keys = deliverables.select("deliverable_id", hash_key("deliverable_id").alias("deliverable_key"))

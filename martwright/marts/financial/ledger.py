@@ -81,6 +81,13 @@ def monthly_expense(expenses: DataFrame) -> DataFrame:
     )
 
 
+def invoices(deliverables: DataFrame) -> DataFrame:
+    """The project, month and ``invoiced`` price of every deliverable that has a price and an invoice date."""
+    return deliverables.where("price IS NOT NULL AND invoiced_date IS NOT NULL").select(
+        "project_id", year_month("invoiced_date").alias("year_month"), F.col("price").alias("invoiced")
+    )
+
+
 def postings(
     time_log: DataFrame, expenses: DataFrame, deliverables: DataFrame, salaries: DataFrame, billing_rates: DataFrame
 ) -> DataFrame:
@@ -96,10 +103,7 @@ def postings(
     spending = expenses.selectExpr(
         *PROJECT_MONTH, "expense_amount", "if(is_billable, expense_amount, NULL) AS billed", "is_billable AS is_billed"
     )
-    invoices = deliverables.where("price IS NOT NULL AND invoiced_date IS NOT NULL").select(
-        "project_id", year_month("invoiced_date").alias("year_month"), F.col("price").alias("invoiced")
-    )
-    return stack([labor, spending, invoices])
+    return stack([labor, spending, invoices(deliverables)])
 
 
 def monthly_ledger(posted: DataFrame, projects: DataFrame) -> DataFrame:

@@ -114,18 +114,23 @@ def monthly_totals(hours_reports: DataFrame, payments: DataFrame, career_events:
 
 
 def workforce_months(
-    totals: DataFrame, periods: DataFrame, profiles: DataFrame, business_units: DataFrame, titles: DataFrame
+    totals: DataFrame,
+    periods: DataFrame,
+    profiles: DataFrame,
+    business_units: DataFrame,
+    titles: DataFrame,
+    *carried: str,
 ) -> DataFrame:
     """Monthly totals with the title and salary of the month's first day and the headcount of its last.
 
-    A unit or title that isn't in its code list is null.
+    A unit or title that isn't in its code list is null. ``carried`` names further columns of the profiles, units
+    or titles to keep. Units and titles are looked up on the small sides, so the totals go through just two joins.
     """
-    known_units = business_units.selectExpr("business_unit_id", "business_unit_id AS known_unit")
+    known_units = business_units.withColumn("known_unit", F.col("business_unit_id"))
+    known_titles = titles.withColumn("known_title", F.col("title_id"))
     return (
-        interval_join(totals, periods, "consultant_id", "month_start_date")
-        .join(profiles, "consultant_id", "left")
-        .join(known_units, "business_unit_id", "left")
-        .join(titles.selectExpr("title_id", "title_id AS known_title"), "title_id", "left")
+        interval_join(totals, periods.join(known_titles, "title_id", "left"), "consultant_id", "month_start_date")
+        .join(profiles.join(known_units, "business_unit_id", "left"), "consultant_id", "left")
         .select(
             "consultant_id",
             "month_start_date",
@@ -135,25 +140,28 @@ def workforce_months(
             F.col("salary").alias("annual_salary"),
             "promotions",
             is_employed(F.last_day("month_start_date")).cast("int").alias("headcount_flag"),
+            *carried,
         )
     )
 
 
 def hr_monthly(
-    months: DataFrame, consultant_dim: DataFrame, title_dim: DataFrame, unit_dim: DataFrame, month_dim: DataFrame
+    totals: DataFrame,
+    periods: DataFrame,
+    consultant_dim: DataFrame,
+    unit_dim: DataFrame,
+    title_dim: DataFrame,
+    month_dim: DataFrame,
 ) -> DataFrame:
     """The workforce months under the mart's keys, numbered by consultant and month.
 
     A month with several promotions has one row for each, all with the month's full amounts, so that
     summing ``is_promoted`` counts promotions. Use ``workforce_months`` to add up hours or pay.
     """
-    keyed = (
-        months.join(consultant_dim.select("consultant_id", "consultant_key"), "consultant_id", "left")
-        .join(title_dim.select("title_id", "title_key"), "title_id", "left")
-        .join(unit_dim.select("business_unit_id", "business_unit_key"), "business_unit_id", "left")
-        .join(month_dim.select("month_start_date", "date_key"), "month_start_date", "left")
-    )
-    repeated = repeat_rows(keyed.withColumn("copies", F.expr("greatest(promotions, 1)")), "copies", "copy")
+    keys = ("consultant_key", "business_unit_key", "title_key")
+    months = workforce_months(totals, periods, consultant_dim, unit_dim, title_dim, *keys)
+    keyed = months.join(month_dim.select("month_start_date", "date_key"), "month_start_date", "left")
+    repeated = stack([keyed.where("promotions <= 1"), repeat_rows(keyed.where("promotions > 1"), "promotions", "copy")])
     order = [F.asc_nulls_last("consultant_id"), F.asc_nulls_last("month_start_date"), "copy"]
     return number_rows(repeated, order, "hr_monthly_key").select(
         "hr_monthly_key",

@@ -1,8 +1,9 @@
 """Single mart tables, derived from the exports in ``source_dir``.
 
 A dimension or fact is written to the warehouse in ``output_dir``, replacing the earlier one, and returned
-as stored; the steps in between are returned lazily. Only the table asked for is written. To keep a fact
-and its dimensions in step, build the whole mart with ``martwright.plans``.
+as stored; the steps in between are returned lazily. The stored tables that it takes its keys from, the project
+history among them, are brought up to date first. Without ``output_dir`` only the table asked for is written, to a
+new folder.
 """
 
 from datetime import date, datetime
@@ -14,13 +15,17 @@ from martwright.marts import delivery
 from martwright.marts.catalog import Marts
 from martwright.marts.financial import dimensions, facts, ledger
 from martwright.marts.warehouse import Warehouse
+from martwright.plans.build import Build
 
 
 def _store(
     name: str, spark: SparkSession, source_dir: str, output_dir: str | None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    rows = getattr(Marts.open(spark, source_dir, as_of=as_of), name)
-    return Warehouse(spark, output_dir).table(name).replace(rows)
+    if output_dir is None:
+        return Warehouse(spark).replace(name, getattr(Marts.open(spark, source_dir, as_of=as_of), name))
+    build = Build.open(spark, source_dir, output_dir, as_of)
+    build.store([name])
+    return build.warehouse.read(name)
 
 
 def project_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

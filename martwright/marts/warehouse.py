@@ -1,19 +1,22 @@
 """Which tables the warehouse stores, what each needs, and where it lies."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.marts.history import ProjectHistory
 from martwright.session import work_folder
-from martwright.sources.store import StoredTable
+from martwright.sources.store import Notes, StoredTable
 
 
 @dataclass(frozen=True)
 class MartTable:
     """A stored table, with the raw tables that it ``reads`` and the stored ones that it ``needs``.
 
-    A build's summary shows the highest ``numeric_key`` and the sum of ``control_column``.
+    A fact that has no month of its own is laid out by the month of its date key ``by_month_of``, which readers don't
+    see. A build's summary shows the highest ``numeric_key`` and the sum of ``control_column``.
     """
 
     name: str
@@ -21,6 +24,8 @@ class MartTable:
     reads: tuple[str, ...] = ()
     needs: tuple[str, ...] = ()
     partition_by: str | None = None
+    by_month_of: str | None = None
+    follows_as_of: bool = False
     numeric_key: str | None = None
     control_column: str | None = None
 
@@ -41,6 +46,7 @@ _MART_OF_SCHEMA = {
     "hr": "hr",
 }
 HISTORY = "project_snapshot"
+_LAYOUT_MONTH = "layout_month"
 
 _TABLES = (
     MartTable(HISTORY, "financial_snapshots", reads=("project_extract",)),
@@ -57,6 +63,8 @@ _TABLES = (
         "financial",
         reads=("project_expense", "deliverable"),
         needs=("fin_dim_project",),
+        partition_by=_LAYOUT_MONTH,
+        by_month_of="date_key",
         control_column="expense_amount",
     ),
     MartTable(
@@ -73,6 +81,7 @@ _TABLES = (
         reads=("project", "deliverable", "billing_rate", "title_history", "time_log", "project_expense"),
         needs=("fin_dim_project",),
         partition_by="month_key",
+        follows_as_of=True,
         control_column="revenue_recognized",
     ),
     MartTable("dim_business_unit", "delivery", reads=("code_list",), numeric_key="business_unit_key"),
@@ -93,7 +102,7 @@ _TABLES = (
     MartTable(
         "fact_hr_monthly",
         "hr",
-        reads=("non_billable_hours", "payroll", "title_history", "code_list"),
+        reads=("non_billable_hours", "payroll", "title_history"),
         needs=("dim_consultant", "dim_title", "dim_business_unit", "dim_date"),
         numeric_key="hr_monthly_key",
         control_column="payroll_amount",
@@ -115,7 +124,14 @@ class Warehouse:
         self.folder = folder or work_folder(spark, "warehouse")
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self._folder_of(name), TABLES[name].partition_by)
+        in_use = partial(self._versions_in_use, name)
+        return StoredTable(self.spark, self._folder_of(name), TABLES[name].partition_by, in_use)
+
+    def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        if day := TABLES[name].by_month_of:
+            rows = rows.withColumn(_LAYOUT_MONTH, F.expr(f"{day} DIV 100"))
+        return self.table(name).replace(rows, notes).drop(_LAYOUT_MONTH)
 
     def history(self) -> ProjectHistory:
         return ProjectHistory(self.spark, self._folder_of(HISTORY))
@@ -125,11 +141,20 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.folder}/quality/test_results")
 
     def read(self, name: str) -> DataFrame:
-        return self.history().read() if name == HISTORY else self.table(name).read()
+        return self.history().read() if name == HISTORY else self.table(name).read().drop(_LAYOUT_MONTH)
+
+    def read_year(self, name: str, year: int) -> DataFrame:
+        """One year of a fact that is laid out by the month of its date key. Other years' files aren't opened."""
+        months = F.col(_LAYOUT_MONTH).between(year * 100 + 1, year * 100 + 12)
+        return self.table(name).read().where(months).drop(_LAYOUT_MONTH)
 
     def read_as_used_by(self, name: str, fact: str) -> DataFrame:
         """A dimension as it was when a build stored ``fact``. Its numbered keys may have shifted since."""
-        return self.table(name).read(version=self.table(fact).notes.get("tables", {}).get(name))
+        return self.table(name).read(version=self.inputs_of(fact).get(name))
+
+    def inputs_of(self, name: str) -> dict[str, int]:
+        """The versions of the stored tables from which a table was made."""
+        return self.table(name).notes.get("tables", {})
 
     def register_views(self) -> None:
         """Offer every stored mart table to SQL in this session under its own name."""
@@ -137,5 +162,8 @@ class Warehouse:
             if self.table(name).exists():
                 self.read(name).createOrReplaceTempView(name)
 
+    def _versions_in_use(self, name: str) -> list[int]:
+        return [self.inputs_of(user.name).get(name, 0) for user in _TABLES if name in user.needs]
+
     def _folder_of(self, name: str) -> str:
         return f"{self.folder}/{TABLES[name].schema}/{name}"

@@ -3,12 +3,10 @@
 Periods run from ``valid_from`` through ``valid_to``, both days included; a null ``valid_to`` is open.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.conventions import CALENDAR_START
+from martwright.conventions import CALENDAR_END, CALENDAR_START
 from martwright.functions.dates import month_number, month_start
 from martwright.operators.rows import latest_per_key
 
@@ -42,9 +40,9 @@ def interval_join(
 
     Periods are cut into slices of time that become part of the join key, so a fact is compared with the
     periods of its own slice only, however long its key's history is. Days before the calendar and days
-    still to come have little history and share one slice each. Slicing changes the work, never the result.
+    after it have little history and share one slice each. Slicing changes the work, never the result.
     """
-    first, last = f"DATE '{CALENDAR_START}'", f"DATE '{date.today()}'"
+    first, last = f"DATE '{CALENDAR_START}'", f"DATE '{CALENDAR_END}'"
 
     def slice_of(name: str) -> Column:
         return F.expr(f"datediff(greatest(least({name}, {last}), {first}), {first}) DIV {slice_days}")

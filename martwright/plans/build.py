@@ -25,10 +25,10 @@ log = logging.getLogger(__name__)
 class Build:
     """A run that brings tables of ``warehouse`` up to date with ``sources``.
 
-    Each table is committed with a note of what it was made from: the as-of date, the fingerprints of its
-    raw tables and the versions of its stored inputs. A table whose note still holds is finished, so to
-    resume a stopped run it is enough to start it again. ``force`` rebuilds finished tables too, as is
-    needed after a change of code.
+    Each table is committed with a note of what it was made from: the fingerprints of its raw tables, the
+    versions of its stored inputs and, if it depends on that, the as-of date. A table whose note still holds is
+    finished, so to resume a stopped run it is enough to start it again. ``force`` rebuilds finished tables too,
+    as is needed after a change of code.
     """
 
     sources: Sources
@@ -48,8 +48,8 @@ class Build:
         return cls(Sources(spark, source_dir), Warehouse(spark, output_dir), as_of, force)
 
     def store(self, names: Iterable[str]) -> None:
-        """Store the tables, and any missing table that they need. Sources are validated before any write."""
-        pending = self._with_missing_inputs(names)
+        """Bring the tables and all that they need up to date. Sources are validated before any write."""
+        pending = _with_inputs(names)
         raw_tables = sorted({raw for name in pending for raw in TABLES[name].reads})
         self.sources.validate(raw_tables)
         fingerprints = self.sources.fingerprints(raw_tables)
@@ -98,12 +98,6 @@ class Build:
             .drop("is_fact", "amount")
         )
 
-    def _with_missing_inputs(self, names: Iterable[str]) -> set[str]:
-        names = set(names)
-        inputs = {need for name in names for need in TABLES[name].needs} - names
-        missing = {name for name in inputs if not self.warehouse.table(name).exists()}
-        return self._with_missing_inputs(names | missing) if missing else names
-
     def _versions(self, names: Iterable[str]) -> dict[str, int]:
         return {name: self.warehouse.table(name).version for name in names}
 
@@ -116,7 +110,8 @@ class Build:
             log.info("%s is up to date", name)
             return
         made_from = {
-            "as_of": self.as_of.isoformat(),
+            "as_of": self.as_of.isoformat() if declared.follows_as_of else None,
+            "layout": declared.partition_by,
             "sources": {raw: fingerprints[raw] for raw in declared.reads},
             "tables": self._versions(declared.needs),
         }
@@ -124,5 +119,9 @@ class Build:
         if table.notes == made_from and not self.force:
             log.info("%s is up to date", name)
             return
-        table.replace(getattr(marts, name), made_from)
+        self.warehouse.replace(name, getattr(marts, name), made_from)
         log.info("%s is stored as version %d", name, table.version)
+
+
+def _with_inputs(names: Iterable[str]) -> set[str]:
+    return {table for name in names for table in (name, *_with_inputs(TABLES[name].needs))}

@@ -69,7 +69,7 @@ def build_delivery_mart(
 def build_hr_mart(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, force: bool = False
 ) -> DataFrame:
-    """Build the HR mart, and the delivery mart's unit and month dimensions if they are missing."""
+    """Build the HR mart, and the delivery mart's unit and month dimensions if they are missing or out of date."""
     return _build_numbered_mart(Build.open(spark, source_dir, output_dir, force=force), "hr")
 
 

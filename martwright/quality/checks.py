@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import literal_rows
-from martwright.quality.profiles import Probe, profile_columns
+from martwright.quality.profiles import COLUMN_SEPARATOR, Probe, profile_columns
 
 # The measure of a column's profile that counts the failures of each kind of test.
 _FAILURES = {
@@ -40,6 +40,11 @@ def unique(table: str, *columns: str) -> list[Check]:
     return [Check(table, column, "unique") for column in columns]
 
 
+def has_grain(table: str, *columns: str) -> list[Check]:
+    """Fails once for every combination of the columns that occurs more than once. Here nulls count as equal."""
+    return unique(table, COLUMN_SEPARATOR.join(columns))
+
+
 def identifies(table: str, *columns: str) -> list[Check]:
     """Each of the columns identifies a row on its own: both ``not_null`` and ``unique``."""
     return not_null(table, *columns) + unique(table, *columns)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.rows import literal_rows, stack
 
+# Several columns that are named with this between them are profiled as one value.
+COLUMN_SEPARATOR = ", "
+
 # Each measure is a sum over a column's distinct values, of which ``own`` and ``in_parent`` are the counts.
 _MEASURES = {
     "row_count": "own",
@@ -64,8 +67,7 @@ def _value_counts(tables: Mapping[str, DataFrame], probes: Sequence[Probe]) -> D
     # Each column is named after its side, "o" or "p", and the number of its probe.
     columns = defaultdict(list)
     for number, probe in enumerate(probes):
-        value = f"nvl2(`{probe.column}`, '', NULL)" if probe.nulls_only else f"string(`{probe.column}`)"
-        columns[probe.table].append(f"{value} AS o{number}")
+        columns[probe.table].append(f"{_as_text(probe)} AS o{number}")
         if probe.parent:
             parent_table, parent_column = probe.parent
             columns[parent_table].append(f"string(`{parent_column}`) AS p{number}")
@@ -76,3 +78,9 @@ def _value_counts(tables: Mapping[str, DataFrame], probes: Sequence[Probe]) -> D
     return cells.groupBy(F.expr("substr(name, 2) AS probe"), "value").agg(
         F.count_if(is_own).alias("own"), F.count_if(~is_own).alias("in_parent")
     )
+
+
+def _as_text(probe: Probe) -> str:
+    if COLUMN_SEPARATOR in probe.column:
+        return f"to_json(struct({probe.column}))"
+    return f"nvl2(`{probe.column}`, '', NULL)" if probe.nulls_only else f"string(`{probe.column}`)"

@@ -27,7 +27,7 @@ def source_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def financial_mart_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Test that the financial mart's keys identify their rows, so that joins on them double no amount."""
+    """Test that the financial mart's keys and grains identify their rows, so that no amount counts twice."""
     return _test_marts(Marts.open(spark, source_dir, warehouse_dir), suites.FINANCIAL_CHECKS)
 
 

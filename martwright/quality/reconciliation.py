@@ -48,8 +48,9 @@ def billable_expense(marts: Marts, year: int) -> DataFrame:
 def row_fidelity(marts: Marts) -> DataFrame:
     """Rows and ids lost or gained by the mart tables that mirror a source."""
     tables = {probe.table: marts.sources[probe.table] for probe in _MIRRORS}
-    tables |= marts.tables(*(probe.parent[0] for probe in _MIRRORS))
-    tables["fin_dim_project"] = tables["fin_dim_project"].where("is_current")
+    tables |= marts.tables("fact_project_expense", "fin_dim_deliverable", "fin_dim_client")
+    tables |= {"dim_consultant": marts.consultant_profiles}
+    tables |= {"fin_dim_project": marts.fin_dim_project.where("is_current")}
     return profile_columns(tables, _MIRRORS).selectExpr(
         "table_name AS source_table",
         "parent_table AS mart_table",
@@ -81,7 +82,7 @@ def year_to_date_labor_cost(marts: Marts) -> DataFrame:
     The three rightly differ: the labor fact prices a month at its first work date and lacks unknown
     projects, and the snapshot also lacks whatever falls outside a project's reporting months.
     """
-    marts = marts.of_current_year()
+    marts = marts.of_year(marts.as_of.year)
     first, last = marts.as_of.year * 100 + 1, marts.as_of.year * 100 + marts.as_of.month
     costs = ("source_cost", "labor_fact_cost", "snapshot_cost")
     month = "int(month_key DIV 100) AS year_month"
@@ -195,19 +196,20 @@ def amounts_outside_snapshot(marts: Marts) -> DataFrame:
 
 
 def repeated_claims(marts: Marts) -> DataFrame:
-    """Receipts that the marts count more than once: lines alike in project, day, amount and wording.
+    """Receipts that the marts count more than once: lines that share an id, or project, day, amount and wording.
 
-    ``claims`` counts their different ids. If it is 1 the export merely resent the line.
+    ``claims`` counts their different ids. If it is 1 the export merely resent the line. Without an amount or a
+    description too little is known to call another id the same receipt, so only resends count.
     """
-    receipt = ["project_id", "expense_date", "expense_amount", "description"]
+    own_id = F.when(F.isnull("expense_amount") | F.isnull("description"), F.col("expense_id")).alias("own_id")
     return (
-        marts.staged.expenses.dropna(subset=["expense_amount", "description"])
-        .groupBy(*receipt)
+        marts.staged.expenses.groupBy("project_id", "expense_date", "expense_amount", "description", own_id)
         .agg(
             F.min("expense_id").alias("first_expense_id"),
             F.count_distinct("expense_id").alias("claims"),
             F.count("*").alias("lines"),
         )
         .where("lines > 1")
+        .drop("own_id")
         .withColumn("excess_amount", F.expr("(lines - 1) * expense_amount").cast(AMOUNT))
     )

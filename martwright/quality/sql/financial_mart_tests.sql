@@ -1,5 +1,5 @@
 -- uses: fin_dim_date, dim_business_unit, fin_dim_client, fin_dim_consultant, fin_dim_project, fin_dim_deliverable
--- uses: dim_title, dim_expense_category, fact_project_expense
+-- uses: dim_title, dim_expense_category, fact_project_expense, fact_labor_cost, fact_project_financial_snapshot
 WITH own_keys(table_name, column_name, cells) AS (
     SELECT 'fin_dim_date', 'date_key', list(CAST(date_key AS VARCHAR)) FROM fin_dim_date
     UNION ALL SELECT 'fin_dim_businessunit', 'business_unit_key', list(hash_key) FROM dim_business_unit
@@ -17,6 +17,14 @@ results(table_name, column_name, test_name, checked, failed) AS (
     SELECT table_name, column_name, 'unique', len(cells), len([n FOR n IN map_values(list_histogram(cells)) IF n > 1])
     FROM own_keys
     UNION ALL
+    SELECT 'fact_labor_cost', 'consultant_id, deliverable_id, month_key', 'unique', CAST(sum(n) AS BIGINT),
+           count(*) FILTER (n > 1)
+    FROM (SELECT count(*) AS n FROM fact_labor_cost GROUP BY consultant_id, deliverable_id, month_key)
+    UNION ALL
+    SELECT 'fact_project_financial_snapshot', 'project_id, month_key', 'unique', CAST(sum(n) AS BIGINT),
+           count(*) FILTER (n > 1)
+    FROM (SELECT count(*) AS n FROM fact_project_financial_snapshot GROUP BY project_id, month_key)
+    UNION ALL
     SELECT 'fin_dim_project', 'client_key', 'relationships', count(*),
            count(client_key) FILTER (client_key NOT IN (SELECT client_key FROM fin_dim_client))
     FROM fin_dim_project

@@ -1,7 +1,7 @@
 """What is expected of the sources and the marts."""
 
 from martwright.conventions import ACTIVE, FIXED_PRICE, LAYOFF, SALARY_EVENTS, TERMINATED, TIME_AND_MATERIAL
-from martwright.quality.checks import accepts, identifies, not_null, refers_to, unique
+from martwright.quality.checks import accepts, has_grain, identifies, not_null, refers_to, unique
 
 SOURCE_CHECKS = (
     *unique("time_log", "recordid"),
@@ -31,6 +31,8 @@ FINANCIAL_CHECKS = (
     *identifies("dim_consultant_title", "title_key"),
     *identifies("dim_expense_category", "category_key"),
     *identifies("fact_project_expense", "expense_key"),
+    *has_grain("fact_labor_cost", "consultant_id", "deliverable_id", "month_key"),
+    *has_grain("fact_project_financial_snapshot", "project_id", "month_key"),
     *refers_to("fin_dim_project", "client_key", "fin_dim_client"),
     *refers_to("fin_dim_project", "business_unit_key", "fin_dim_businessunit"),
     *refers_to("fin_dim_consultant", "business_unit_key", "fin_dim_businessunit"),

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.conventions import FIXED_PRICE
-from martwright.functions.measures import AMOUNT, or_zero, per_working_hour, ratio, total_or_zero
+from martwright.functions.dates import year_month
+from martwright.functions.measures import AMOUNT, or_zero, per_working_hour, ratio, total, total_or_zero
 from martwright.marts.catalog import Marts
-from martwright.marts.financial.ledger import PROJECT_MONTH, labor_sums, project_hours
+from martwright.marts.financial.ledger import PROJECT_MONTH, invoices, labor_sums, project_hours
 from martwright.operators.lineage import materialize
 from martwright.operators.rows import lookup, stack
 
@@ -58,6 +59,59 @@ def revenue_by_progress(marts: Marts) -> DataFrame:
     )
 
 
+def unbilled_revenue(marts: Marts) -> DataFrame:
+    """What each fixed-price project earned by its deliverables' progress and what it invoiced, month by month.
+
+    A reading earns the progress made since the deliverable's previous reading on a fixed-price project, at its own
+    price and for its own project. The balance is negative while invoices run ahead of the work.
+    """
+    staged = marts.staged
+    fixed_price = staged.projects.where(F.col("project_type") == FIXED_PRICE)
+    readings = (
+        staged.deliverable_extracts.select("deliverable_id", "extracted_at", "project_id", "price", "progress_pct")
+        .dropna()
+        .join(fixed_price, "project_id", "left_semi")
+        .distinct()
+    )
+    in_order = Window.partitionBy("deliverable_id").orderBy("extracted_at")
+    change = (F.col("progress_pct") - F.lag("progress_pct", 1, 0).over(in_order)).cast("decimal(8,2)")
+    earnings = readings.withColumn("change", change).select(
+        "project_id", year_month("extracted_at").alias("year_month"), F.expr("change * 0.01 * price AS earned")
+    )
+    months = stack([earnings, invoices(staged.deliverables).join(fixed_price, "project_id", "left_semi")])
+    totals = months.groupBy(*PROJECT_MONTH).agg(
+        total_or_zero("earned", _EXACT_SHARE).alias("earned_revenue"),
+        total_or_zero("invoiced").alias("invoiced_revenue"),
+    )
+    balance = F.expr("sum(earned_revenue - invoiced_revenue) OVER (PARTITION BY project_id ORDER BY year_month)")
+    return totals.withColumn("unbilled_balance", balance.cast(_EXACT_SHARE))
+
+
+def cost_rates_over_all_hours(marts: Marts) -> DataFrame:
+    """Each consultant's monthly pay per hour of project and non-billable time, and its split between the two.
+
+    A month without pay, or whose hours don't add up to more than zero, has no rate.
+    """
+    staged = marts.staged
+    reports = staged.hours_reports.withColumn("year_month", year_month("report_date"))
+    months = (
+        stack([staged.payroll, staged.time_log, reports])
+        .dropna(subset=["consultant_id", "year_month"])
+        .groupBy("consultant_id", "year_month")
+        .agg(
+            total("amount").alias("paid_amount"),
+            total_or_zero("hours_worked").alias("project_hours"),
+            total_or_zero("non_billable_hours").alias("non_billable_hours"),
+        )
+    )
+    hours = F.expr("project_hours + non_billable_hours")
+    return months.withColumn("hourly_cost_rate", F.when(hours > 0, ratio("paid_amount", hours))).selectExpr(
+        "*",
+        "hourly_cost_rate * project_hours AS project_cost",
+        "hourly_cost_rate * non_billable_hours AS non_billable_cost",
+    )
+
+
 def labor_cost_by_payroll(marts: Marts) -> DataFrame:
     """Each consultant's actual monthly pay, spread over projects in proportion to the hours booked.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from martwright.conventions import FIXED_PRICE
 from martwright.functions.dates import day_of_key, read_date
-from martwright.functions.measures import REVENUE, margin_pct, ratio, total
+from martwright.functions.measures import REVENUE, margin_pct, ratio, total, total_or_zero
 from martwright.marts.catalog import Marts
 from martwright.operators.numbering import rank_descending
+from martwright.operators.rows import stack
 from martwright.sources.reader import Sources
 
 # The last day of each age band of uninvoiced work; anything older forms one more band.
@@ -35,8 +36,9 @@ def billable_expense_from_source(sources: Sources, year: int) -> DataFrame:
 def billable_expense_from_mart(marts: Marts, year: int) -> DataFrame:
     """The same from the star schema, in which lines without a category don't appear."""
     days = marts.fin_dim_date.where(F.col("calendar_year") == year)
-    lines = marts.fact_project_expense.where("is_billable").join(days, "date_key", "left_semi")
-    return _largest_first(_totals_by(lines, "category_key").join(marts.dim_expense_category, "category_key"))
+    fact, categories = marts.expense_star(year)
+    lines = fact.where("is_billable").join(days, "date_key", "left_semi")
+    return _largest_first(_totals_by(lines, "category_key").join(categories, "category_key"))
 
 
 def _revenue_and_cost() -> list[Column]:
@@ -47,7 +49,7 @@ def margin_by_project_type(marts: Marts) -> DataFrame:
     """Revenue, cost and margin per project type, from January through the as-of date."""
     new_year, as_of = (int(f"{day:%Y%m%d}") for day in (marts.as_of.replace(month=1, day=1), marts.as_of))
     return (
-        marts.of_current_year()
+        marts.of_year(marts.as_of.year)
         .fact_project_financial_snapshot.where(F.col("month_key").between(new_year, as_of))
         .join(marts.fin_dim_project.select("project_key", "project_type"), "project_key")
         .groupBy("project_type")
@@ -67,6 +69,25 @@ def revenue_by_business_unit(marts: Marts) -> DataFrame:
     )
 
 
+def margin_after_overhead(marts: Marts) -> DataFrame:
+    """Each unit's monthly profit and margin after its indirect costs.
+
+    Overhead that is booked to no known unit is shown under a null unit rather than spread over the others.
+    """
+    units = marts.fin_dim_businessunit.select("business_unit_id", "business_unit_name")
+    direct = revenue_by_business_unit(marts).withColumn("year_month", F.expr("int(month_key DIV 100)"))
+    booked = marts.staged.indirect_costs.groupBy(F.col("business_unit_id").alias("booked_to"), "year_month")
+    indirect = booked.agg(F.sum("amount").alias("amount")).join(units, F.expr("booked_to = business_unit_id"), "left")
+    months = stack([direct, indirect]).groupBy("business_unit_id", "year_month", "business_unit_name")
+    totals = months.agg(
+        total_or_zero("revenue", REVENUE).alias("revenue"),
+        total_or_zero("total_cost", "double").alias("direct_cost"),
+        total_or_zero("amount").alias("indirect_cost"),
+    )
+    cost = F.expr("direct_cost + indirect_cost")
+    return totals.withColumns({"profit": F.col("revenue") - cost, "margin_pct": margin_pct("revenue", cost)})
+
+
 def client_profitability(marts: Marts) -> DataFrame:
     """Each client's yearly revenue, cost and margin, ranked by revenue within its state."""
     years = marts.fact_project_financial_snapshot.groupBy(

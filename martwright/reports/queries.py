@@ -38,6 +38,13 @@ def business_unit_monthly_revenue(
     return financial.revenue_by_business_unit(Marts.open(spark, source_dir, warehouse_dir, as_of))
 
 
+def business_unit_overhead_margin(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each business unit's monthly profit and margin after its indirect costs."""
+    return financial.margin_after_overhead(Marts.open(spark, source_dir, warehouse_dir, as_of))
+
+
 def client_profitability(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -72,6 +79,16 @@ def progress_based_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return costing.revenue_by_progress(Marts.open(spark, source_dir))
 
 
+def unbilled_revenue_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What fixed-price projects earn by progress against what they invoice, with the balance carried forward."""
+    return costing.unbilled_revenue(Marts.open(spark, source_dir))
+
+
+def cost_rates_with_non_billable(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each consultant's monthly cost rate over all their hours, and their pay as project and non-billable cost."""
+    return costing.cost_rates_over_all_hours(Marts.open(spark, source_dir))
+
+
 def payroll_based_labor_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly project labor cost from what consultants were paid rather than from their salaries."""
     return costing.labor_cost_by_payroll(Marts.open(spark, source_dir))

@@ -9,6 +9,7 @@ from martwright.marts.catalog import Marts
 from martwright.plans.queries import build_all_marts
 from martwright.session import get_session
 from tests.odd_exports import write_odd_exports
+from tests.small_firm import write_small_firm
 from tests.support import data_folder, write_exports
 
 
@@ -49,6 +50,12 @@ def marts_of(spark, tmp_path_factory) -> Callable[..., Marts]:
     return lambda **tables: Marts.open(spark, write_exports(tmp_path_factory.mktemp("exports"), **tables))
 
 
+@pytest.fixture
+def small_firm(tmp_path_factory) -> Callable[..., str]:
+    """The folder of the small firm's exports, with the given tables replaced."""
+    return lambda **replaced: write_small_firm(tmp_path_factory.mktemp("exports"), **replaced)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""

@@ -1,9 +1,11 @@
 import shutil
+from dataclasses import replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.cli import all_jobs
 from martwright.marts.catalog import Marts
 from martwright.marts.warehouse import TABLES, Warehouse, tables_of
 from martwright.plans import queries
@@ -11,7 +13,9 @@ from martwright.plans.build import Build
 from martwright.plans.refresh import SNAPSHOT
 from martwright.sources.reader import Sources
 from martwright.sources.store import StoredTable
-from tests.support import CODE_LIST, Stopped, assert_as_defined, pick, records, write_exports
+from tests.support import CODE_LIST, Stopped, assert_as_defined, assert_same_rows, pick, records, write_exports
+
+MARTS = ("financial", "delivery", "hr")
 
 
 def versions(warehouse):
@@ -92,6 +96,74 @@ def test_a_stored_fact_keeps_its_units_when_they_are_renumbered_later(spark, tmp
     assert pick(Marts.open(spark, source_dir, output_dir).workforce_months, "business_unit_id") == [(2,)]
 
 
+def test_a_dimension_version_is_unused_only_once_no_fact_refers_to_it(spark, tmp_path):
+    build = Build.open(spark, write_exports(tmp_path / "in", code_list=CODE_LIST), str(tmp_path / "out"))
+    units = build.warehouse.table("dim_business_unit")
+    build.store(["fact_hr_monthly"])
+    replace(build, force=True).store(["dim_business_unit"])
+    assert (units.version, units.unused_folders()) == (2, [])
+    build.store(["fact_hr_monthly"])
+    assert len(units.unused_folders()) == 1
+
+
+@pytest.fixture(scope="module")
+def next_month(spark, tmp_path_factory):
+    """January's warehouse, February's exports, and the warehouse after a whole build of those.
+
+    February brings a new month, a new unit that sorts first, and only its own extract, in which one price changed.
+    """
+
+    def exports(month, code_list, price):
+        days = [f"2024-0{number}-15" for number in range(1, month + 1)]
+        projects = records(
+            "projectid unitid clientid planned_start_date price",
+            ("P1", 1, 1, "2024-01-01", 10),
+            ("P2", 2, 1, "2024-01-01", price),
+        )
+        return write_exports(
+            tmp_path_factory.mktemp("exports"),
+            code_list=code_list,
+            client=records("clientid", (1,)),
+            consultant=records("consultantid businessunitid", ("C1", 1)),
+            title_history=records("recordid consultantid event_type start_date", (1, "C1", "Hire", "2023-01-01")),
+            project=projects,
+            project_extract=[{**row, "extracted_at": datetime(2024, month, 28)} for row in projects],
+            deliverable=records("deliverableid projectid", ("D1", "P1")),
+            time_log=records("consultantid deliverableid work_date", *(("C1", "D1", day) for day in days)),
+            project_expense=records("recordid projectid expense_date", *((day, "P1", day) for day in days)),
+            payroll=records("consultantid payment_date", *(("C1", day) for day in days)),
+        )
+
+    january_dir, rebuilt_dir = (str(tmp_path_factory.mktemp("warehouse") / "out") for _ in range(2))
+    queries.build_all_marts(spark, exports(1, CODE_LIST, 20), january_dir)
+    february = exports(2, CODE_LIST + records("entryid list_name entry_code", (0, "business_unit", "U0")), 25)
+    queries.build_all_marts(spark, february, shutil.copytree(january_dir, rebuilt_dir))
+    return january_dir, february, Warehouse(spark, rebuilt_dir)
+
+
+@pytest.mark.parametrize(
+    "name", [*(f"build_{mart}_mart" for mart in MARTS), *(table.name for table in TABLES.values() if table.needs)]
+)
+def test_a_second_run_of_any_job_stores_what_a_whole_build_would(spark, tmp_path, next_month, name):
+    january_dir, february, rebuilt = next_month
+    warehouse = Warehouse(spark, shutil.copytree(january_dir, str(tmp_path / "out")))
+    all_jobs()[name](spark, february, warehouse.folder)
+    asked_for = [name] if name in TABLES else tables_of(name.split("_")[1])
+    for table in {*asked_for, *(need for table in asked_for for need in TABLES[table].needs)}:
+        assert_same_rows(warehouse.read(table).collect(), rebuilt.read(table).collect())
+
+
+def test_a_second_build_keeps_history_and_keys_right(spark, next_month):
+    _, february, rebuilt = next_month
+    assert pick(rebuilt.read("fin_dim_project"), "project_id valid_from is_current") == [
+        ("P1", "2024-01-28 00:00:00", True),
+        ("P2", "2024-01-28 00:00:00", False),
+        ("P2", "2024-02-28 00:00:00", True),
+    ]
+    months = Marts.open(spark, february, rebuilt.folder).workforce_months
+    assert pick(months, "date_key business_unit_key business_unit_id") == [(20240101, 2, 1), (20240201, 2, 1)]
+
+
 def test_a_forced_build_gives_the_same_keys_again(spark, sample_dir, tmp_path):
     build = Build.open(spark, sample_dir, str(tmp_path), force=True)
     build.store(["dim_project"])

@@ -45,6 +45,31 @@ def test_the_year_and_the_flag_reach_the_expense_scan(spark, sample_dir, plan_of
     assert "description" not in plan
 
 
+def test_the_expense_star_reads_only_its_year_whether_stored_or_derived(spark, sample_dir, warehouse_dir, plan_of):
+    stored = plan_of(reports.billable_expense_by_category_mart(spark, sample_dir, warehouse_dir))
+    assert re.search(r"PartitionFilters: \[[^]]*layout_month#\w+ >= 202401[^]]*<= 202412", stored)
+    derived = plan_of(reports.billable_expense_by_category_mart(spark, sample_dir))
+    scans = re.findall(r"FileScan .*project_expense\.parquet.*", derived)
+    assert scans and all("GreaterThanOrEqual(expense_date,2024-01-01)" in scan for scan in scans)
+
+
+def shuffles_above(plan, table):
+    """How many shuffles the rows of a table's first scan go through."""
+    lines = plan.splitlines()
+    scan = next(number for number, line in enumerate(lines) if f"{table}.parquet" in line)
+    depth, shuffles = len(lines[scan]), 0
+    for line in lines[scan:0:-1]:
+        operator = line.lstrip(" :+-")
+        if len(line) - len(operator) < depth:
+            depth, shuffles = len(line) - len(operator), shuffles + operator.startswith("Exchange")
+    return shuffles
+
+
+@pytest.mark.parametrize(("name", "table"), [("fact_labor_cost", "time_log"), ("workforce_months", "payroll")])
+def test_monthly_rows_are_shuffled_once_to_be_summed_and_twice_to_be_joined(spark, sample_dir, plan_of, name, table):
+    assert shuffles_above(plan_of(getattr(Marts.open(spark, sample_dir), name)), table) == 3
+
+
 def test_a_year_to_date_report_reads_only_its_months_of_the_stored_fact(spark, sample_dir, warehouse_dir, plan_of):
     plan = plan_of(reports.ytd_margin_by_project_type(spark, sample_dir, warehouse_dir))
     assert re.search(r"PartitionFilters: \[[^]]*month_key#\d+ >= 20250101", plan)
