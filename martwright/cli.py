@@ -9,18 +9,22 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from martwright.session import get_session
 from martwright.sources.reader import SourceError
 
-_PACKAGES = ("plans", "sources", "marts", "quality", "reports", "incremental", "streaming", "network", "learning")
+Jobs = dict[str, Callable[..., DataFrame]]
+
+_PACKAGES = "plans sources marts publishing quality reports incremental streaming network learning".split()
 
 # How an option is read, by the type of its parameter. Anything else is a plain text.
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
+    int | None: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"},
     Sequence[str]: {"nargs": "+"},
@@ -29,6 +33,8 @@ _OPTION_HELP = {
     "output_dir": "where to store tables; if optional and left out, a new folder under spark.checkpoint.dir",
     "warehouse_dir": "read the marts stored here instead of deriving them from the exports",
     "changes_dir": "the folder of rows added to the exports since the last run",
+    "publish_dir": "where other tools read the tables; if optional and left out, a new folder",
+    "ids_per_range": "how many record ids are stored together; by default it follows from the first load",
     "as_of": "the day on which the books are closed",
     "cutoff": "learn from what was known before this day",
     "run_at": "when the project table was exported",
@@ -40,15 +46,17 @@ _OPTION_HELP = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name. Each takes a session and the folder of exports first."""
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's public functions that take a session first, by name."""
+    functions = inspect.getmembers(module, lambda job: inspect.isfunction(job) and job.__module__ == module.__name__)
+    public = {name: job for name, job in functions if not name.startswith("_")}
+    return {name: job for name, job in public.items() if list(inspect.signature(job).parameters)[:1] == ["spark"]}
+
+
+def all_jobs() -> Jobs:
+    """Every job on the firm's exports by name. Each takes a session and the folder of exports first."""
     modules = [import_module(f"martwright.{package}.queries") for package in _PACKAGES]
-    return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
@@ -63,15 +71,15 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("martwright", description="Build and query a consulting firm's data marts.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("martwright", description="Run one job on Spark, and print or save its result.")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("source_dir", help="the folder of raw exports")
+        command.add_argument("source_dir", help="the folder of input tables")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, option)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
@@ -80,14 +88,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and print or save its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of the jobs, by default of those on the firm's exports, and print or save its result."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, save, show, cores = (options.pop(name) for name in ("job", "save", "show", "local_cores"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     try:
-        result = job(get_session(cores), **options)
+        result = job(get_session(cores), options.pop("source_dir"), **options)
     except (SourceError, FileNotFoundError) as error:
         raise SystemExit(f"martwright: {error}") from None
     if save:
