@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import distinct_in_runs, odd_multipliers
 from martwright.llm.edits import are_similar
-from martwright.llm.steps import apply_findings, identified_texts, map_texts, write_step
+from martwright.llm.steps import apply_findings, identified_texts, join_texts, map_texts, write_step
 from martwright.llm.tiles import Pairs, Tile, components_of, link_in_tiles
 from martwright.llm.words import WORD_PATTERN, Words
 
@@ -46,7 +46,8 @@ def find_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     counts once, and rows without an id or a text are not compared.
     """
     texts = identified_texts(docs)
-    lines = write_step(map_texts(texts, _fingerprint_lines, "doc_id long, line int, node long, simhash long"))
+    schema = "doc_id long, line int, node long, simhash long"
+    lines = write_step(map_texts(texts, _fingerprint_lines, schema).hint("rebalance"))
     place = F.struct("doc_id", "line")
     forms = write_step(
         lines.groupBy("node").agg(
@@ -155,7 +156,7 @@ def _with_normal_forms(neighbourhoods: DataFrame, forms: DataFrame, texts: DataF
         lambda lines: F.transform("wanted", lambda entry: entry.withField("form", F.get(lines, entry["line"]))),
     )
     normal_form = F.concat_ws(" ", F.regexp_extract_all(F.lower("form"), F.lit(WORD_PATTERN), 0))
-    found = texts.join(wanted, "doc_id").select(F.inline(fetched[0])).withColumn("form", normal_form)
+    found = join_texts(texts, wanted, "doc_id").select(F.inline(fetched[0])).withColumn("form", normal_form)
     return write_step(found.withColumn("characters", F.length("form")).drop("line"))
 
 

@@ -95,6 +95,15 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tupl
     return rows.mapInArrow(convert_batches, schema)
 
 
+def join_texts(docs: DataFrame, findings: DataFrame, on: Column | str, how: str = "inner") -> DataFrame:
+    """Join documents to something narrow that was found out about them.
+
+    A hash join spares Spark sorting the texts. Findings grow with the corpus and their size as Parquet says little
+    about their size in memory, so they are never broadcast.
+    """
+    return docs.join(findings.hint("shuffle_hash"), on, how)
+
+
 def apply_findings(
     docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]], how: str = "left"
 ) -> DataFrame:
@@ -105,5 +114,6 @@ def apply_findings(
     name = "_findings"
     while name in map(str.lower, docs.columns):
         name += "_"
-    joined = docs.join(findings.select(F.struct("*").alias(name)), F.col("doc_id") == F.col(name)["doc_id"], how)
+    packed = findings.select(F.struct("*").alias(name))
+    joined = join_texts(docs, packed, F.col("doc_id") == F.col(name)["doc_id"], how)
     return joined.withColumns(dict(derive(F.col(name)))).drop(name)
