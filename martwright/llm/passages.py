@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes, matrix_to_lists, scramble, spread
 from martwright.llm.minhash import bucket_leaders, collision_chance, minhash, verify_collisions
-from martwright.llm.steps import apply_findings, identified_texts, map_texts, write_step
+from martwright.llm.steps import apply_findings, identified_texts, join_texts, map_texts, write_step
 from martwright.llm.tiles import components_of
 from martwright.llm.words import Words
 
@@ -62,7 +62,8 @@ def dedupe_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     """
     texts = identified_texts(docs)
     schema = "doc_id long, start int, end int, node long"
-    paragraphs = write_step(map_texts(texts, partial(_sign_paragraphs, rule=rule), f"{schema}, bands array<long>"))
+    signed = map_texts(texts, partial(_sign_paragraphs, rule=rule), f"{schema}, bands array<long>")
+    paragraphs = write_step(signed.hint("rebalance"))
     clusters = write_step(components_of(_link_paragraphs(paragraphs, texts, rule)))
     clustered = paragraphs.join(clusters, "node", "left").withColumn("node", F.coalesce("component", "node"))
     stretches = write_step(map_texts(texts, partial(_choose_stretches, rule=rule), schema))
@@ -94,7 +95,7 @@ def _link_paragraphs(paragraphs: DataFrame, texts: DataFrame, rule: PassageRule)
     colliding = bucket_leaders(nodes.select("node", F.posexplode("bands").alias("table", "bucket")))
     wanted = write_step(colliding.join(nodes.drop("bands"), "node"))
     paragraph = _between(F.col("start"), F.col("end")).alias("text")
-    candidates = wanted.join(texts, "doc_id").select("node", "leaders", paragraph)
+    candidates = join_texts(texts, wanted, "doc_id").select("node", "leaders", paragraph)
     return verify_collisions(candidates, rule.banding()[0], rule.shingle_words, rule.threshold)
 
 
