@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import matrix_to_lists, run_sums, scramble
 from martwright.llm.minhash import bucket_leaders, collision_chance, minhash, verify_collisions
-from martwright.llm.steps import identified_texts, map_texts, write_step
+from martwright.llm.steps import identified_texts, join_texts, map_texts, write_step
 from martwright.llm.tiles import classify_copies
 from martwright.llm.words import Words
 
@@ -60,7 +60,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     texts = identified_texts(docs)
     schema = "doc_id long, content struct<words: long, shingles: long>, labels array<long>, has_words boolean"
-    signed = write_step(map_texts(texts, partial(_sign, forest=forest), schema))
+    signed = write_step(map_texts(texts, partial(_sign, forest=forest), schema).hint("rebalance"))
     distinct = signed.where("has_words").groupBy("content", "labels")
     nodes = write_step(distinct.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
@@ -68,12 +68,8 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     digits = forest.prefix_digits(_neighbour_similarities(leaves, nodes, forest))
     subtrees = leaves.select("node", "table", F.shiftright("label", 8 * (LABEL_DIGITS - digits)).alias("bucket"))
 
-    candidates = (
-        bucket_leaders(subtrees)
-        .join(nodes.select("node", "copies"), "node")
-        .join(texts.withColumnRenamed("doc_id", "node"), "node")
-        .dropDuplicates(["node"])
-    )
+    colliding = bucket_leaders(subtrees).join(nodes.select("node", "copies"), "node")
+    candidates = join_texts(texts.withColumnRenamed("doc_id", "node"), colliding, "node").dropDuplicates(["node"])
     linked = verify_collisions(candidates, forest.trees, forest.shingle_words, forest.threshold)
     return classify_copies(signed, nodes, linked, "doc_id")
 
@@ -81,7 +77,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row for each class of ``jaccard_classes``: its document with the smallest id, with all its columns."""
     kept = jaccard_classes(docs, forest).where("kept")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return join_texts(docs, kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def _sign(ids: np.ndarray, texts: pa.Array, forest: Forest) -> dict:
