@@ -15,7 +15,7 @@ from martwright.llm.words import Words
 
 # A block of texts is full at either of these.
 _BLOCK_TEXTS = 128
-_BLOCK_BYTES = 2_000_000
+_BLOCK_BYTES = 400_000
 _SHINGLES_PER_PRODUCT = 4096
 
 

@@ -20,6 +20,10 @@ from martwright.operators.graph import connected_components
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+# Every row is sent to as many tiles as its group has blocks. So once there are enough to keep many tasks busy,
+# blocks grow to this many times their usual load before there are more of them.
+_ENOUGH_BLOCKS = 24
+_BLOCK_GROWTH = 8
 _STRIP_ROWS = 256
 _TILES_PER_BATCH = 256
 
@@ -56,10 +60,11 @@ def link_in_tiles(members: DataFrame, find_links: Callable[[Tile], Iterable[Pair
     """Run ``find_links`` over all tiles, giving ``node``, ``root`` and ``links`` for each linked node of a tile.
 
     ``members`` has the bigints ``group`` and ``node``, and whatever ``find_links`` reads; it is read twice.
-    If it has ``copies``, a link to a node counts that many times. ``load`` is the share of a block that a
-    member fills.
+    If it has ``copies``, a link to a node counts that many times. ``load`` is the share of a usual block
+    that a member fills.
     """
-    blocks = F.least(F.ceil(F.sum(load)), F.count("*")).alias("blocks")
+    grown_blocks = F.greatest(F.ceil(F.sum(load) / _BLOCK_GROWTH), F.lit(_ENOUGH_BLOCKS))
+    blocks = F.least(F.ceil(F.sum(load)), grown_blocks, F.count("*")).alias("blocks")
     crowded = write_step(members.groupBy("group").agg(blocks).where("blocks > 1").hint("rebalance"))
     dealt = (
         members.join(crowded, "group", "left")

@@ -21,3 +21,12 @@ def test_every_pair_of_a_hot_group_meets_once_in_a_small_tile(spark, configure):
     links = [(one, other) for one, other in combinations(range(200), 2) if one % 10 == other % 10]
     assert dict(linked.groupBy("node").sum("links").collect()) == dict.fromkeys(range(200), 19)
     assert dict(components_of(linked).collect()) == smallest_reachable(range(200), links)
+
+
+@pytest.mark.parametrize(("load", "blocks"), [(10 / 512, 10), (100 / 512, 24), (256 / 512, 32)])
+def test_the_blocks_of_a_very_large_group_grow_before_they_multiply(spark, load, blocks):
+    def all_pairs(tile):
+        return tile.pairs(lambda left, right: tile["group"][left, None] == tile["group"][right])
+
+    linked = link_in_tiles(spark.range(512).selectExpr("0L AS group", "id AS node"), all_pairs, F.lit(load))
+    assert linked.groupBy("node").agg(F.count("*"), F.sum("links")).drop("node").distinct().collect() == [(blocks, 511)]
