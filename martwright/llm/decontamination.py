@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.steps import apply_findings, identified_texts, write_step
+from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_step
+from martwright.operators.rows import lookup
 
 # Numbers that are commonly written out.
 NUMBER_WORDS = """
@@ -30,8 +31,8 @@ SENTENCE_OPENERS = """
 """.split()
 
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,8}|\p{Sc}(?=\p{N})|(?<=\p{N})[%\p{Sc}]"
-# A benchmark's windows are sent to every executor only if they take less than this.
-_BROADCAST_BYTES = 32 << 20
+# The hashes of a benchmark's windows are sent to every executor only if there are at most so many.
+_BROADCAST_WINDOWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -62,16 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     side, and repeated rows count once.
     """
     items = _item_windows(benchmark, rule)
-    # One row for each width up to the window's.
-    size = F.sum(F.octet_length(F.concat_ws("", "item_values", "item_template")) + 40 * F.col("width") + 80)
-    bytes_by_width = dict(items.groupBy("width").agg(size).collect())
-    if sum(bytes_by_width.values()) <= _BROADCAST_BYTES:
-        items = F.broadcast(items)
-
-    widths = F.explode(F.lit(sorted(bytes_by_width) or [rule.window]))
-    windows = _windows(_templates(identified_texts(docs)).withColumn("width", widths))
     same_values = F.lower(F.concat_ws(" ", "values")) == F.lower(F.concat_ws(" ", "item_values"))
-    matches = windows.select("doc_id", "position", "hash", "values").join(items, "hash")
+    matches = _suspect_windows(identified_texts(docs), items).join(items, "hash")
     matches = matches.where((F.col("plain_words") >= rule.min_plain_words) | same_values)
 
     covered = (
@@ -148,6 +141,26 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     return write_step(windows.withColumnsRenamed(renamed).distinct())
 
 
+def _suspect_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents' windows that may match, found by hash alone so that the values of all others stay where they are.
+
+    A benchmark of ordinary size sifts the windows as they are made. A larger one is joined to their bare hashes, and
+    only the documents with a hit are read again.
+    """
+    # One row for each width up to the window's.
+    windows_by_width = dict(items.groupBy("width").count().collect())
+    widths = F.explode(F.lit(sorted(windows_by_width)).cast("array<int>"))
+    hashes = items.select("hash").distinct()
+
+    def windows_of(rows: DataFrame) -> DataFrame:
+        return _windows(_templates(rows).withColumn("width", widths)).select("doc_id", "position", "hash", "values")
+
+    if sum(windows_by_width.values()) <= _BROADCAST_WINDOWS:
+        return windows_of(texts).join(F.broadcast(hashes), "hash", "left_semi")
+    suspects = lookup(windows_of(texts), hashes, "hash", "left_semi").select("doc_id").distinct()
+    return windows_of(join_texts(texts, write_step(suspects), "doc_id", "left_semi"))
+
+
 def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 

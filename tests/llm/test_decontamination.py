@@ -28,10 +28,10 @@ def test_numbers_names_and_units_become_placeholders(spark):
     assert spark.range(1).select(template_of(F.lit(tokens))).first()[0] == template
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("broadcast_windows", [0, 1000], ids=["shuffled", "broadcast"])
 @pytest.mark.usefixtures("like_a_cluster")
-def test_items_are_found_as_they_are_and_with_other_values(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "_BROADCAST_BYTES", broadcast_bytes)
+def test_items_are_found_as_they_are_and_with_other_values(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "_BROADCAST_WINDOWS", broadcast_windows)
     essay = ITEMS[2].split()
     passages = {
         1: ITEMS[1],
