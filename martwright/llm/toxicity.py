@@ -22,7 +22,7 @@ from martwright.llm.words import Words
 
 WINDOW_WORDS = 64
 WINDOW_STRIDE = 48
-_GRAM_SIZES = (4, 6)
+_GRAM_SIZES = (3, 4, 5, 6, 7)
 _MIN_FEATURE_COUNT = 5
 _VECTOR_SIZE = 8
 _HIDDEN_UNITS = 16
