@@ -56,6 +56,7 @@ def dedupe_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     Paragraphs that are connected by verified links form one cluster, as do equal stretches. A cluster stays in its
     document with the smallest id, however often it occurs there, and is cut from all others. Spans are merged and
     give ``start`` and ``end`` in characters of the original text, from 0 and without the end.
+    ``shares_passages`` is true for every document that has such a passage, the one that keeps it included.
 
     Null, empty and short texts are not changed, and long ones are searched whole. Repeated rows get the same
     result, and rows without an id are neither compared nor changed.
@@ -67,7 +68,7 @@ def dedupe_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     clusters = write_step(components_of(_link_paragraphs(paragraphs, texts, rule)))
     clustered = paragraphs.join(clusters, "node", "left").withColumn("node", F.coalesce("component", "node"))
     stretches = write_step(map_texts(texts, partial(_choose_stretches, rule=rule), schema))
-    spans = _in_later_documents(clustered).union(_in_later_documents(stretches))
+    spans = _shared_spans(clustered).union(_shared_spans(stretches))
     return apply_findings(docs, write_step(_merge_spans(spans)), _without_spans)
 
 
@@ -131,11 +132,12 @@ def _window_minima(values: np.ndarray, run: np.ndarray, width: int) -> np.ndarra
     return chosen
 
 
-def _in_later_documents(passages: DataFrame) -> DataFrame:
-    """The spans of the passages whose ``node`` also occurs in a document with a smaller id."""
+def _shared_spans(passages: DataFrame) -> DataFrame:
+    """The spans to cut, of the passages whose ``node`` is in several documents. In the first of these they are null."""
     holders = passages.groupBy("node").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
     shared = write_step(holders.where("keeper < last").drop("last"))
-    return passages.join(shared, "node").where("doc_id > keeper").select("doc_id", "start", "end")
+    span = [F.when(F.col("doc_id") > F.col("keeper"), F.col(name)).alias(name) for name in ("start", "end")]
+    return passages.join(shared, "node").select("doc_id", *span)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
         .groupBy("doc_id", F.col("island").alias("start"))
         .agg(F.max("end").alias("end"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("start"), F.struct("start", "end")))).alias("spans"))
     )
 
 
@@ -164,4 +166,5 @@ def _without_spans(findings: Column) -> dict[str, Column]:
         "text": F.when(findings.isNull(), F.col("text")).otherwise(F.array_join(gaps, "")),
         "removed_spans": F.coalesce(spans, F.array()),
         "removed_chars": F.coalesce(removed, F.lit(0)),
+        "shares_passages": findings.isNotNull(),
     }

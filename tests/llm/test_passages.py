@@ -58,6 +58,7 @@ def test_odd_rows(spark):
     rows += [(6, f"{long_text}\n{shared}\n{shared}")] * 2 + [(7, f"{shared}."), (7, f"{shared}."), (8, chant)]
     result = dedupe_passages(with_clashing_columns(documents(spark, rows)))
     assert pick(result, "doc_id text") == [rows[4], *rows[:4], *rows[5:8], (7, "."), (7, "."), (8, " ")]
+    assert pick(result.where("shares_passages"), "doc_id") == [(5,), (6,), (6,), (7,), (7,), (8,)]
     assert_clashing_columns_survive(result)
 
 
