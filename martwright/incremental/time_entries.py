@@ -41,6 +41,7 @@ class CurrentTimeEntries:
             rewritten = self.table.partitions_of(corrections)
             unchanged = self.table.read(rewritten).join(corrections, "record_id", "left_anti")
             self.table.update(changes.drop("is_correction").unionByName(unchanged), rewritten, layout)
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("work_date_text", "id_range")

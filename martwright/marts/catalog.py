@@ -143,9 +143,16 @@ class Marts:
 
     @cached_property
     def monthly_ledger(self) -> DataFrame:
+        return self._ledger_with(self.staged.expenses)
+
+    @cached_property
+    def monthly_revenue(self) -> DataFrame:
+        return ledger.monthly_revenue(self._ledger_with(self.staged.expenses.where("is_billable")))
+
+    def _ledger_with(self, expenses: DataFrame) -> DataFrame:
         posted = ledger.postings(
             time_log=self.staged.time_log,
-            expenses=self.staged.expenses,
+            expenses=expenses,
             deliverables=self.staged.deliverables,
             salaries=self.salary_periods,
             billing_rates=self.staged.billing_rates,

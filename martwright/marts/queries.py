@@ -97,7 +97,7 @@ def project_monthly_expense(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def project_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per project and month: invoices at a fixed price, or billed hours and expenses."""
-    return ledger.monthly_revenue(Marts.open(spark, source_dir).monthly_ledger)
+    return Marts.open(spark, source_dir).monthly_revenue
 
 
 def project_month_spine(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
