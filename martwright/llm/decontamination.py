@@ -63,10 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     side, and repeated rows count once.
     """
     items = _item_windows(benchmark, rule)
-    same_values = F.lower(F.concat_ws(" ", "values")) == F.lower(F.concat_ws(" ", "item_values"))
-    matches = _suspect_windows(identified_texts(docs), items).join(items, "hash")
-    matches = matches.where((F.col("plain_words") >= rule.min_plain_words) | same_values)
-
+    windows = _suspect_windows(identified_texts(docs), items)
+    matches = windows.select("doc_id", "position", "values", _match_key(rule)).join(items, "key")
     covered = (
         _alignments(matches)
         .where(F.col("consistency") >= rule.min_consistency)
@@ -136,7 +134,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .where(F.col("item_tokens") >= rule.min_item_tokens)
         .withColumn("width", F.least("item_tokens", F.lit(rule.window)))
     )
-    windows = _windows(items).withColumn("plain_words", F.size(F.filter("template", lambda token: ~_is_slot(token))))
+    windows = _windows(items).select("*", _match_key(rule))
     renamed = {name: f"item_{name}" for name in ("position", "template", "values")}
     return write_step(windows.withColumnsRenamed(renamed).distinct())
 
@@ -153,7 +151,7 @@ def _suspect_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     hashes = items.select("hash").distinct()
 
     def windows_of(rows: DataFrame) -> DataFrame:
-        return _windows(_templates(rows).withColumn("width", widths)).select("doc_id", "position", "hash", "values")
+        return _windows(_templates(rows).withColumn("width", widths))
 
     if sum(windows_by_width.values()) <= _BROADCAST_WINDOWS:
         return windows_of(texts).join(F.broadcast(hashes), "hash", "left_semi")
@@ -161,6 +159,16 @@ def _suspect_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     return windows_of(join_texts(texts, write_step(suspects), "doc_id", "left_semi"))
 
 
+def _match_key(rule: LeakRule) -> Column:
+    """What a window is joined by: its template's hash, or its values' if it is nearly all slots.
+
+    Otherwise every row of figures in the corpus would meet every row of figures in the benchmark.
+    """
+    plain_words = F.size(F.filter("template", lambda token: ~_is_slot(token)))
+    by_values = F.xxhash64(F.lower(F.concat_ws(" ", "values")))
+    return F.when(plain_words >= rule.min_plain_words, F.col("hash")).otherwise(by_values).alias("key")
+
+
 def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 

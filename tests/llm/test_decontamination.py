@@ -22,16 +22,19 @@ def benchmark(spark, items):
     return table(spark, "item_id long, text string", items)
 
 
+@pytest.fixture(params=[0, 1000], ids=["shuffled", "broadcast"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BROADCAST_WINDOWS", request.param)
+
+
 def test_numbers_names_and_units_become_placeholders(spark):
     tokens = "How many Éva Twelve miles 1,200.5 % second MILES $ 3 m m".split()
     template = "how many <name> <number> <unit> <number> <unit> second miles <unit> <number> <unit> m".split()
     assert spark.range(1).select(template_of(F.lit(tokens))).first()[0] == template
 
 
-@pytest.mark.parametrize("broadcast_windows", [0, 1000], ids=["shuffled", "broadcast"])
-@pytest.mark.usefixtures("like_a_cluster")
-def test_items_are_found_as_they_are_and_with_other_values(spark, monkeypatch, broadcast_windows):
-    monkeypatch.setattr(decontamination, "_BROADCAST_WINDOWS", broadcast_windows)
+@pytest.mark.usefixtures("either_join", "like_a_cluster")
+def test_items_are_found_as_they_are_and_with_other_values(spark):
     essay = ITEMS[2].split()
     passages = {
         1: ITEMS[1],
@@ -62,6 +65,7 @@ def test_items_are_found_as_they_are_and_with_other_values(spark, monkeypatch, b
     ]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_odd_rows(spark):
     odd_items = [(1, ITEMS[1]), (8, None), (9, ""), (None, "a " * 20)]
     items = with_clashing_columns(benchmark(spark, [*ITEMS.items(), *odd_items]))
