@@ -8,6 +8,8 @@ from martwright.conventions import HOURS_PER_YEAR
 # Totals of hours or money, and totals of hours times a rate.
 AMOUNT = "decimal(20,2)"
 REVENUE = "decimal(24,4)"
+# A percentage with two decimals of an amount with two decimals, without rounding.
+EXACT_SHARE = "decimal(26,6)"
 
 
 def or_zero(value: Column | str) -> Column:

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from martwright.conventions import FIXED_PRICE
 from martwright.functions.dates import year_month
-from martwright.functions.measures import AMOUNT, or_zero, per_working_hour, ratio, total, total_or_zero
+from martwright.functions.measures import AMOUNT, EXACT_SHARE, or_zero, per_working_hour, ratio, total, total_or_zero
 from martwright.marts.catalog import Marts
 from martwright.marts.financial.ledger import PROJECT_MONTH, invoices, labor_sums, project_hours
 from martwright.operators.lineage import materialize
 from martwright.operators.rows import lookup, stack
 
-# A percentage with two decimals of a price with two decimals, without rounding.
-_EXACT_SHARE = "decimal(26,6)"
-
 
 def cost_to_complete_by_hours(marts: Marts) -> DataFrame:
     """Each reporting month's unspent planned hours, priced at the project's average cost rate so far.
@@ -53,8 +50,8 @@ def revenue_by_progress(marts: Marts) -> DataFrame:
     change = (F.col("progress_pct") - F.lag("progress_pct", 1, 0).over(in_order)).cast("decimal(8,2)")
     return (
         readings.withColumn("progress_change", change)
-        .withColumn("revenue_recognized", F.expr("progress_change * 0.01 * contract_value").cast(_EXACT_SHARE))
-        .withColumn("cumulative_revenue", F.sum("revenue_recognized").over(in_order).cast(_EXACT_SHARE))
+        .withColumn("revenue_recognized", F.expr("progress_change * 0.01 * contract_value").cast(EXACT_SHARE))
+        .withColumn("cumulative_revenue", F.sum("revenue_recognized").over(in_order).cast(EXACT_SHARE))
         .drop("contract_value", "progress_pct")
     )
 
@@ -80,11 +77,11 @@ def unbilled_revenue(marts: Marts) -> DataFrame:
     )
     months = stack([earnings, invoices(staged.deliverables).join(fixed_price, "project_id", "left_semi")])
     totals = months.groupBy(*PROJECT_MONTH).agg(
-        total_or_zero("earned", _EXACT_SHARE).alias("earned_revenue"),
+        total_or_zero("earned", EXACT_SHARE).alias("earned_revenue"),
         total_or_zero("invoiced").alias("invoiced_revenue"),
     )
     balance = F.expr("sum(earned_revenue - invoiced_revenue) OVER (PARTITION BY project_id ORDER BY year_month)")
-    return totals.withColumn("unbilled_balance", balance.cast(_EXACT_SHARE))
+    return totals.withColumn("unbilled_balance", balance.cast(EXACT_SHARE))
 
 
 def cost_rates_over_all_hours(marts: Marts) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.conventions import DEFAULT_AS_OF, LAST_FULL_YEAR
 from martwright.marts.catalog import Marts
-from martwright.reports import costing, distributions, financial, projects, workforce
+from martwright.reports import baselines, costing, distributions, financial, projects, workforce
 
 
 def billable_expense_by_category_source(spark: SparkSession, source_dir: str, year: int = LAST_FULL_YEAR) -> DataFrame:
@@ -121,6 +121,16 @@ def delivery_delay_trend(spark: SparkSession, source_dir: str, warehouse_dir: st
     return projects.delay_trend(Marts.open(spark, source_dir, warehouse_dir))
 
 
+def project_earned_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each project's hours earned by progress against the hours booked, month by month."""
+    return baselines.earned_hours(Marts.open(spark, source_dir).staged)
+
+
+def deliverable_due_date_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliverables whose due date was moved, and those that are on time only because it was."""
+    return baselines.due_date_revisions(Marts.open(spark, source_dir).staged)
+
+
 def utilization_rollup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly utilization and payroll for the firm, each unit and each title within a unit."""
     return workforce.utilization_rollup(Marts.open(spark, source_dir, warehouse_dir))

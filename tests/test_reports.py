@@ -202,6 +202,40 @@ def test_delays_are_averaged_over_the_delayed_deliverables_only(spark, small_fir
     ]
 
 
+def test_earned_hours_follow_progress_and_a_revised_plan(spark, small_firm):
+    readings = records(
+        "deliverableid extracted_at planned_hours progress",
+        ("D1", datetime(2024, 11, 30), 10, 10),
+        *[("D1", datetime(2025, 1, 31), 10, 55)] * 2,
+        ("D1", datetime(2025, 2, 28), 10, None),
+        ("D1", datetime(2025, 3, 31), 12, 100),
+        ("deleted", datetime(2025, 3, 31), 99, 100),
+    )
+    assert all_rows(queries.project_earned_hours(spark, small_firm(deliverable_extract=readings))) == [
+        ("P1", 202411, 1, 0, 1, 0, None),
+        ("P1", 202412, 0, 1, 1, 1, 1),
+        ("P1", 202501, 4.5, 10, 5.5, 11, 0.5),
+        ("P1", 202502, 0, 4, 5.5, 15, 0.3667),
+        ("P1", 202503, 6.5, 0, 12, 15, 0.8),
+        ("P2", 202502, 0, 4, 0, 4, 0),
+        ("P2", 202503, 0, 2, 0, 6, 0),
+    ]
+
+
+def test_a_moved_due_date_hides_a_delay_only_if_the_handover_lies_between(spark, small_firm):
+    due_dates = {
+        "D1": ["2025-02-09", "TBD", "2025-02-09", "2025-02-10"],
+        "D2": ["2025-02-20", None, "2025-02-20"],
+        "D3": ["2025-03-15", "2025-03-31", "2025-03-15"],
+    }
+    readings = [(name, datetime(2024, n, 28), due) for name in due_dates for n, due in enumerate(due_dates[name], 1)]
+    source_dir = small_firm(deliverable_extract=records("deliverableid extracted_at due_date", *readings))
+    assert all_rows(queries.deliverable_due_date_revisions(spark, source_dir)) == [
+        ("D1", 1, "2025-02-09", "2025-02-10", 1, "P1", "2025-02-10", True),
+        ("D3", 2, "2025-03-15", "2025-03-15", 0, "P2", "2025-03-15", False),
+    ]
+
+
 def test_utilization_counts_a_twice_promoted_month_once_and_tells_null_from_all(spark, small_firm):
     source_dir = small_firm(
         consultant=records("consultantid businessunitid", ("C1", 1), ("C2", 999)),
