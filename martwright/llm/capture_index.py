@@ -15,8 +15,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.members import MemberReader, MemberWriter
+from martwright.llm.members import MemberReader, MemberWriter, in_reading_order
 from martwright.llm.steps import map_rows
+from martwright.sources.files import Folder
 
 # The first and last key of a shard or block, and the member that holds its directory or its lines.
 _KEY_RANGE = "first string, last string, file string, offset long, length long"
@@ -43,10 +44,11 @@ def url_key(url: Column) -> Column:
 
 def write_index(entries: DataFrame, folder: str, block_lines: int) -> None:
     """Index rows of a ``key`` without tabs and line breaks and a JSON ``entry``, in a folder that has no index yet."""
+    uri = Folder(entries.sparkSession, folder).uri()
 
     def write_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
         directory = []
-        with MemberWriter(folder, ".cdx.gz") as shard:
+        with MemberWriter(uri, ".cdx.gz") as shard:
             while block := list(islice(rows, block_lines)):
                 directory.append((block[0][0], block[-1][0], *shard.append("\n".join(map("\t".join, block)).encode())))
             if directory:
@@ -62,18 +64,19 @@ def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
     Prefixes are sorted so that a task needs few directories, and then dealt by block, so that every block is read
     once and a prefix with very many lines is spread over many tasks.
     """
+    uri = Folder(prefixes.sparkSession, folder).uri()
     # One row for each task that wrote the index.
     shards = sorted(map(tuple, prefixes.sparkSession.read.schema(_KEY_RANGE).parquet(f"{folder}/shards").collect()))
 
     def find_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        with MemberReader(folder) as files:
+        with MemberReader(uri) as files:
             directory_of = lru_cache(maxsize=2)(lambda shard: json.loads(files.read(*shard[2:])))
             for (prefix,), _ in groupby(rows):
                 for shard in _overlapping(shards, prefix):
                     yield from ((*block[2:], prefix) for block in _overlapping(directory_of(shard), prefix))
 
     def search_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        with MemberReader(folder) as files:
+        with MemberReader(uri) as files:
             for block, requests in groupby(rows, itemgetter(0, 1, 2)):
                 fields = (line.split("\t") for line in files.read(*block).decode().split("\n"))
                 lines = [(key, key, entry) for key, entry in fields]
@@ -82,7 +85,7 @@ def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
 
     asked = prefixes.select("prefix").dropna().repartitionByRange("prefix").sortWithinPartitions("prefix")
     blocks = map_rows(asked, find_blocks, "file string, offset long, length long, prefix string")
-    by_block = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
+    by_block = in_reading_order(blocks, together_bytes=1)
     return map_rows(by_block, search_blocks, "prefix string, key string, entry string")
 
 

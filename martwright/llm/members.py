@@ -8,6 +8,8 @@ import zlib
 from contextlib import AbstractContextManager
 
 from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _GZIP_FRAMING = zlib.MAX_WBITS | 16
 
@@ -62,3 +64,13 @@ class MemberReader(AbstractContextManager):
 
     def __exit__(self, *failure) -> None:
         self.close()
+
+
+def in_reading_order(members: DataFrame, together_bytes: int = 4 << 20) -> DataFrame:
+    """Deal rows with a ``file`` and an ``offset`` to the tasks so that each reads whole stretches of files in order.
+
+    The rows are tiny beside what they point to. Naming the number of tasks keeps Spark from merging them into one.
+    """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = members.repartition(tasks, "file", F.floor(F.col("offset") / together_bytes))
+    return dealt.sortWithinPartitions("file", "offset")

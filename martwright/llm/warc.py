@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.capture_index import search_index, url_key, write_index
-from martwright.llm.members import MemberReader, MemberWriter
+from martwright.llm.members import MemberReader, MemberWriter, in_reading_order
 from martwright.llm.steps import map_rows, write_step
+from martwright.sources.files import Folder
 
 # The name that the WARC standard gives to a revisit whose payload is in another record.
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -26,8 +27,6 @@ IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-p
 _MEMBER = "struct<file: string, offset: long, length: long>"
 _CAPTURE = "page_id long, url string, refers_to long, file string, offset long, length long"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload binary"
-# The records within so many bytes of a file are read by the same task.
-_READ_TOGETHER_BYTES = 4 << 20
 
 
 def write_archive(
@@ -47,10 +46,11 @@ def write_archive(
     percent-encoded. A repeated row is written again, a row without an id is always a response, other columns are
     ignored, and no rows make an empty archive.
     """
+    records = Folder(pages.sparkSession, f"{folder}/records").uri()
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_records(rows: Iterator[tuple]) -> Iterator[tuple]:
-        with MemberWriter(f"{folder}/records", ".warc.gz", file_bytes) as files:
+        with MemberWriter(records, ".warc.gz", file_bytes) as files:
             for page_id, url, payload, original_id, original_url in rows:
                 record = format_record(page_id, url, date, payload, original_id, original_url)
                 yield page_id, url, original_id, *files.append(record)
@@ -81,9 +81,10 @@ def read_captures(prefixes: DataFrame, folder: str) -> DataFrame:
     ``url``, ``record_type``, ``refers_to`` and the full ``payload``, which for a revisit is read from its response.
     Only the byte ranges of these records are read, and a payload that doesn't have its recorded digest is an error.
     """
+    records = Folder(prefixes.sparkSession, f"{folder}/records").uri()
 
     def read_records(rows: Iterator[tuple]) -> Iterator[tuple]:
-        with MemberReader(f"{folder}/records") as own_files, MemberReader(f"{folder}/records") as other_files:
+        with MemberReader(records) as own_files, MemberReader(records) as other_files:
             original_at = lru_cache(maxsize=1)(lambda *member: parse_record(other_files.read(*member)))
             for *member, original in rows:
                 headers, payload = parse_record(own_files.read(*member))
@@ -94,8 +95,7 @@ def read_captures(prefixes: DataFrame, folder: str) -> DataFrame:
 
     entry = F.from_json("entry", f"record {_MEMBER}, original {_MEMBER}").alias("entry")
     located = search_index(prefixes, f"{folder}/index").select(entry).select("entry.record.*", "entry.original")
-    nearby = located.repartition("file", F.floor(F.col("offset") / _READ_TOGETHER_BYTES))
-    return map_rows(nearby.sortWithinPartitions("file", "offset"), read_records, _RECORD)
+    return map_rows(in_reading_order(located), read_records, _RECORD)
 
 
 def format_record(
