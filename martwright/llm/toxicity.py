@@ -26,6 +26,8 @@ _GRAM_SIZES = (3, 4, 5, 6, 7)
 _MIN_FEATURE_COUNT = 5
 _VECTOR_SIZE = 8
 _HIDDEN_UNITS = 16
+# Most windows are clean, even in a toxic document, so one that gives no evidence starts out as clean.
+_PRIOR_LOGIT = -3.0
 _WINDOWS_AT_ONCE = 256
 _SLICE_BYTES = 2 << 20
 
@@ -44,6 +46,7 @@ class ToxicityTraining:
     steps: int = 300
     batch_documents: int = 32
     learning_rate: float = 0.02
+    weight_decay: float = 0.5
     seed: int = 0
 
 
@@ -80,6 +83,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     vectors = random.normal(0, 0.01, (len(vocabulary), _VECTOR_SIZE)).astype(np.float32)
     vectors[:, 0] = vocabulary["evidence"].to_numpy()
     weights = recurrent.initial_weights(2 * _VECTOR_SIZE, _HIDDEN_UNITS, random) | {"vectors": vectors}
+    weights["output_bias"] += _PRIOR_LOGIT
     model = ToxicityModel(vocabulary["feature"].to_numpy().view(np.uint64), weights)
     _train(model, examples["text"].combine_chunks(), toxic, training, random)
     return model
@@ -232,5 +236,7 @@ def _train(
         batch = np.concatenate([random.choice(rows, training.batch_documents // 2) for rows in classes])
         rate = training.learning_rate * (1 - step / training.steps)
         # The vectors start out informed, and are by far the most numerous weights, so they move slowly.
-        rates = dict.fromkeys(model.weights, rate) | {"vectors": rate / 10}
+        rates = dict.fromkeys(model.weights, rate) | {"vectors": rate / 50}
         optimiser.step(_Windows(texts.take(batch), model.vocabulary).gradients(model.weights, toxic[batch]), rates)
+        for name in ("from_input", "from_state"):
+            model.weights[name] *= 1 - rate * training.weight_decay
