@@ -57,7 +57,7 @@ def score_quality(
     rows without an id are left out. Null labels are ignored. Without labels of both kinds nothing is learned: all
     strengths are 0 and every document is kept.
     """
-    features = write_step(text_features(docs))
+    features = write_step(text_features(docs).hint("rebalance"))
     labels = labels.select("doc_id", "label").dropna().join(features, "doc_id", "left_semi")
     labelled = write_step(_sample(labels, training.max_labels, "doc_id", "label"))
     weights = fit_ranker(features, preferences_from_labels(labelled, training.pairings), training)
