@@ -2,9 +2,14 @@
 
 from os.path import commonprefix
 
+_ANCHOR_CHARACTERS = 24
+
 
 def are_similar(first: str, second: str, threshold: float) -> bool:
-    """Whether 1 - Levenshtein distance / length of the longer string reaches the threshold."""
+    """Whether 1 - Levenshtein distance / length of the longer string reaches the threshold.
+
+    The distance takes quadratic time, so cheaper bounds on it are tried first. They never change the answer.
+    """
     longer = max(len(first), len(second), 1)
 
     def within(distance: int) -> bool:
@@ -12,11 +17,11 @@ def are_similar(first: str, second: str, threshold: float) -> bool:
 
     if not within(abs(len(first) - len(second))):
         return False
-    # What both share at either end costs nothing, and what is left is often too short to need measuring.
-    for _ in ("start", "end"):
-        shared = len(commonprefix([first, second]))
-        first, second = first[shared:][::-1], second[shared:][::-1]
-    return within(max(len(first), len(second))) or within(edit_distance(first, second))
+    if within(_upper_bound(first, second)):
+        return True
+    # Cutting equally many characters off both strings can't raise the distance, and unrelated strings part early.
+    cuts = (min(len(first), len(second)) * 3 // 4, 0)
+    return all(within(edit_distance(first[cut:], second[cut:])) for cut in cuts)
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -37,3 +42,16 @@ def edit_distance(first: str, second: str) -> int:
         rises = (shrank | ~(same_as_diagonal | grew)) & all_rows
         falls = grew & same_as_diagonal & all_rows
     return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def _upper_bound(first: str, second: str) -> int:
+    """The edits of one good alignment: skip what both share at their ends, and divide the rest at a shared middle."""
+    for _ in ("start", "end"):
+        shared = len(commonprefix([first, second]))
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    if min(len(first), len(second)) < 2 * _ANCHOR_CHARACTERS:
+        return max(len(first), len(second))
+    middle = len(first) // 2
+    found = second.find(first[middle : middle + _ANCHOR_CHARACTERS], len(second) // 3)
+    other_middle = found if found >= 0 else len(second) // 2
+    return _upper_bound(first[:middle], second[:other_middle]) + _upper_bound(first[middle:], second[other_middle:])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import distinct_in_runs, odd_multipliers
+from martwright.llm.arrays import changes, distinct_in_runs, odd_multipliers
 from martwright.llm.edits import are_similar
 from martwright.llm.steps import apply_findings, identified_texts, join_texts, map_texts, write_step
 from martwright.llm.tiles import Pairs, Tile, components_of, link_in_tiles
@@ -164,10 +164,12 @@ def _edit_links(tile: Tile, rule: LineRule) -> Iterator[Pairs]:
     """Enough links to connect all that is connected: a pair that is connected already is not measured."""
     forms, groups, links = tile["form"], np.arange(len(tile)), []
     for lefts, rights in _close_pairs(tile, rule.max_distance):
-        for left, right in zip(lefts.tolist(), rights.tolist()):
-            if groups[left] != groups[right] and are_similar(forms[left], forms[right], rule.min_similarity):
-                groups[groups == groups[right]] = groups[left]
-                links.append((left, right))
+        starts = np.flatnonzero(changes(lefts))
+        for left, partners in zip(lefts[starts], np.split(rights, starts[1:])):
+            for right in partners[groups[partners] != groups[left]]:
+                if groups[left] != groups[right] and are_similar(forms[left], forms[right], rule.min_similarity):
+                    groups[groups == groups[right]] = groups[left]
+                    links.append((left, right))
     if links:
         yield tuple(np.array(links).T)
 

@@ -1,3 +1,4 @@
+import random
 import unicodedata
 from itertools import groupby
 
@@ -83,3 +84,21 @@ def test_edit_distance_equals_the_full_table(first, second, threshold):
     longer = max(len(first), len(second), 1)
     assert edit_distance(first, second) == row[-1]
     assert are_similar(first, second, threshold) == ((longer - row[-1]) / longer >= threshold)
+
+
+def test_the_bounds_on_the_distance_never_change_the_answer():
+    chance = random.Random(4)
+    for number in range(300):
+        first = second = prose(number, chance.randint(10, 80))
+        for _ in range(chance.randint(0, 25)):
+            start = chance.randrange(len(second))
+            second = second[:start] + "z" * chance.randint(1, 6) + second[start + chance.randint(0, 6) :]
+        longer = max(len(first), len(second))
+        similarity = (longer - edit_distance(first, second)) / longer
+        assert are_similar(first, second, similarity) and not are_similar(first, second, similarity + 1e-9)
+
+
+def test_a_very_long_line_with_scattered_edits_needs_no_quadratic_step(monkeypatch):
+    monkeypatch.delattr("martwright.llm.edits.edit_distance")
+    line = prose("long", 100_000)
+    assert are_similar(line, reworded(line, *range(0, 100_000, 5000)), 0.85)
