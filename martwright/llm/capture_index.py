@@ -15,8 +15,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.batches import map_rows
 from martwright.llm.members import MemberReader, MemberWriter, in_reading_order
-from martwright.llm.steps import map_rows
 from martwright.sources.files import Folder
 
 # The first and last key of a shard or block, and the member that holds its directory or its lines.

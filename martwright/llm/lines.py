@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes, distinct_in_runs, odd_multipliers
+from martwright.llm.batches import map_texts
 from martwright.llm.edits import are_similar
-from martwright.llm.steps import apply_findings, identified_texts, join_texts, map_texts, write_step
+from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_step
 from martwright.llm.tiles import Pairs, Tile, components_of, link_in_tiles
 from martwright.llm.words import WORD_PATTERN, Words
 

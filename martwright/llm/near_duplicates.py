@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import matrix_to_lists, run_sums, scramble
+from martwright.llm.batches import map_texts
 from martwright.llm.minhash import bucket_leaders, collision_chance, minhash, verify_collisions
-from martwright.llm.steps import identified_texts, join_texts, map_texts, write_step
+from martwright.llm.steps import identified_texts, join_texts, write_step
 from martwright.llm.tiles import classify_copies
 from martwright.llm.words import Words
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes, matrix_to_lists, scramble, spread
+from martwright.llm.batches import map_texts
 from martwright.llm.minhash import bucket_leaders, collision_chance, minhash, verify_collisions
-from martwright.llm.steps import apply_findings, identified_texts, join_texts, map_texts, write_step
+from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_step
 from martwright.llm.tiles import components_of
 from martwright.llm.words import Words
 

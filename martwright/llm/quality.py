@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import distinct_in_runs, lists_to_matrix, matrix_to_lists, run_sums, sigmoid
-from martwright.llm.steps import identified_texts, map_texts, write_step
+from martwright.llm.batches import map_texts
+from martwright.llm.steps import identified_texts, write_step
 from martwright.llm.words import Words, utf8_bytes
 
 # Kinds of bytes whose shares of a text are features. All that are not listed are one more kind.

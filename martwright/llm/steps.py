@@ -1,24 +1,13 @@
-"""Spark steps that the operators share: written intermediate results, passes over texts, and joining back."""
+"""DataFrame steps that the operators share: writing intermediate results, and joining findings to their texts."""
 
-import sys
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from martwright.llm.arrays import bounds_of, changes
 from martwright.operators.lineage import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
-_SLICE_BYTES = 1 << 19
 
 
 def write_step(rows: DataFrame) -> DataFrame:
@@ -36,65 +25,11 @@ def write_step(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Hand Python a few megabytes at a time, unless the session has a limit of its own."""
-    if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
-        spark.conf.set(_ARROW_BATCH_LIMIT, _BATCH_BYTES)
-
-
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, of the documents that have an id."""
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
-    """Consecutive rows with about ``slice_bytes`` of text together. No text is ever cut."""
-    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return [slice(*ends) for ends in pairwise([*np.flatnonzero(changes(starts // slice_bytes)), len(texts)])]
-
-
-def map_texts(
-    docs: DataFrame,
-    describe: Callable[[np.ndarray, pa.Array], Mapping[str, np.ndarray | pa.Array]],
-    schema: str,
-    key: str = "doc_id",
-) -> DataFrame:
-    """Collect the columns that ``describe(keys, texts)`` returns for each slice of the documents.
-
-    ``key`` names an integer column without nulls. Slices are small enough for their working arrays to stay
-    in the processor's cache.
-    """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, texts = batch.column(0).to_numpy(), batch.column(1)
-            for rows in text_slices(texts, _SLICE_BYTES):
-                yield pa.RecordBatch.from_pydict(dict(describe(keys[rows], texts[rows])), arrow_schema)
-
-    bound_arrow_batches(docs.sparkSession)
-    return docs.select(key, F.make_valid_utf8("text")).mapInArrow(describe_batches, schema)
-
-
-def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Pass each task's rows through ``convert`` as tuples, for work such as file access that goes row by row."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for row in convert(row for batch in batches for row in zip(*batch.to_pydict().values())):
-            pending.append(row)
-            size += sum(map(sys.getsizeof, row))
-            if size >= _BATCH_BYTES:
-                yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
-                pending, size = [], 0
-        if pending:
-            yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
-
-    bound_arrow_batches(rows.sparkSession)
-    return rows.mapInArrow(convert_batches, schema)
-
-
 def join_texts(docs: DataFrame, findings: DataFrame, on: Column | str, how: str = "inner") -> DataFrame:
     """Join documents to something narrow that was found out about them.
 

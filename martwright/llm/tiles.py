@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes
-from martwright.llm.steps import bound_arrow_batches, write_step
+from martwright.llm.batches import bound_arrow_batches
+from martwright.llm.steps import write_step
 from martwright.operators.graph import connected_components
 
 Pairs = tuple[np.ndarray, np.ndarray]

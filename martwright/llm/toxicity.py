@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from martwright.llm import recurrent
 from martwright.llm.arrays import changes, sigmoid, spread
-from martwright.llm.steps import bound_arrow_batches, identified_texts, map_texts, text_slices, write_step
+from martwright.llm.batches import bound_arrow_batches, map_texts, text_slices
+from martwright.llm.steps import identified_texts, write_step
 from martwright.llm.words import Words
 
 WINDOW_WORDS = 64

@@ -16,9 +16,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.batches import map_rows
 from martwright.llm.capture_index import search_index, url_key, write_index
 from martwright.llm.members import MemberReader, MemberWriter, in_reading_order
-from martwright.llm.steps import map_rows, write_step
+from martwright.llm.steps import write_step
 from martwright.sources.files import Folder
 
 # The name that the WARC standard gives to a revisit whose payload is in another record.

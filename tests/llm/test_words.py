@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martwright.llm.batches import text_slices
 from martwright.llm.edits import are_similar, edit_distance
 from martwright.llm.minhash import minhash
-from martwright.llm.steps import text_slices
 from martwright.llm.words import Words
 from tests.llm.support import jaccard, prose, reworded
 
