@@ -65,9 +65,10 @@ def distinct_in_runs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     return distinct.astype(np.uint32), np.diff(firsts, append=len(keys)), np.searchsorted(distinct, runs)
 
 
-def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as an Arrow list column."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+def matrix_to_lists(matrix: np.ndarray, nulls: np.ndarray | None = None) -> pa.Array:
+    """The rows of a matrix as an Arrow list column, null where ``nulls`` is true."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if nulls is None else pa.array(nulls))
 
 
 def lists_to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -60,9 +60,9 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     row is a copy like any other and is repeated in the result. Rows without an id are left out.
     """
     texts = identified_texts(docs)
-    schema = "doc_id long, content struct<words: long, shingles: long>, labels array<long>, has_words boolean"
+    schema = "doc_id long, content struct<words: long, shingles: long>, labels array<long>"
     signed = write_step(map_texts(texts, partial(_sign, forest=forest), schema).hint("rebalance"))
-    distinct = signed.where("has_words").groupBy("content", "labels")
+    distinct = signed.where(F.isnotnull("labels")).groupBy("content", "labels")
     nodes = write_step(distinct.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
     leaves = write_step(_leaves_with_neighbours(nodes, forest.prefix_digits({})))
@@ -91,8 +91,7 @@ def _sign(ids: np.ndarray, texts: pa.Array, forest: Forest) -> dict:
     return {
         "doc_id": ids,
         "content": pa.StructArray.from_arrays(content, ["words", "shingles"]),
-        "labels": matrix_to_lists(digits.view(np.int64)),
-        "has_words": stops > firsts,
+        "labels": matrix_to_lists(digits.view(np.int64), nulls=stops == firsts),
     }
 
 

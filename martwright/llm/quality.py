@@ -54,12 +54,12 @@ def score_quality(
     quantile of all documents, by default the share that is labelled poor; those that tie with the quantile go
     together, unless none would be left.
 
-    Only the text is scored, and all of it; a null text scores like an empty one. Repeated rows are scored alike and
-    rows without an id are left out. Null labels are ignored. Without labels of both kinds nothing is learned: all
-    strengths are 0 and every document is kept.
+    Only the text is scored, and all of it. A null, empty or wordless text is not ranked: it has no strength, scores 0
+    and is not kept. Repeated rows are scored alike and rows without an id are left out. Null labels are ignored.
+    Without labels of both kinds nothing is learned, and all ranked documents have strength 0 and are kept.
     """
     features = write_step(text_features(docs).hint("rebalance"))
-    labels = labels.select("doc_id", "label").dropna().join(features, "doc_id", "left_semi")
+    labels = labels.select("doc_id", "label").dropna().join(features.dropna(), "doc_id", "left_semi")
     labelled = write_step(_sample(labels, training.max_labels, "doc_id", "label"))
     weights = fit_ranker(features, preferences_from_labels(labelled, training.pairings), training)
     ranked = features.select("doc_id", strength(F.col("features"), weights).alias("strength"))
@@ -70,11 +70,12 @@ def score_quality(
     if drop_share is None:
         drop_share = float((~good).sum() / max(len(good), 1))
     score = (1 + F.tanh((slope * F.col("strength") + intercept) / 2)) / 2
-    return ranked.withColumns({"score": score, "kept": _above_quantile(ranked, drop_share)})
+    judged = ranked.withColumns({"score": score, "kept": _above_quantile(ranked, drop_share)})
+    return judged.fillna({"score": 0.0, "kept": False})
 
 
 def text_features(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the ``features`` of its text: kinds of characters, lengths and repetition."""
+    """Each ``doc_id`` with the ``features`` of its text, if it has words: kinds of characters, lengths, repetition."""
     return map_texts(identified_texts(docs), _describe, "doc_id long, features array<float>")
 
 
@@ -110,7 +111,8 @@ def fit_ranker(
 
 
 def strength(features: Column, weights: list[float]) -> Column:
-    return sum((features[index] * weight for index, weight in enumerate(weights)), F.lit(0.0))
+    """The weighted sum of the features; null if they are."""
+    return sum((features[index] * weight for index, weight in enumerate(weights)), F.when(features.isNotNull(), 0.0))
 
 
 def _sample(rows: DataFrame, count: int, *identity: str) -> DataFrame:
@@ -122,7 +124,7 @@ def _above_quantile(ranked: DataFrame, share: float) -> Column:
     quantile = F.percentile_approx("strength", share, 100_000)
     cutoff, highest = ranked.agg(quantile, F.max("strength")).first()
     if share == 0 or cutoff is None:
-        return F.lit(True)
+        return F.isnotnull("strength")
     return (F.col("strength") > cutoff) | (F.col("strength") == highest)
 
 
@@ -167,7 +169,7 @@ def _describe(ids: np.ndarray, texts: pa.Array) -> dict:
         _, occurrences, bounds = distinct_in_runs(*words.shingles(words.bounds[:-1], words.bounds[1:], width))
         repeated, concentration = run_sums(occurrences - 1, bounds), run_sums(occurrences * (occurrences - 1), bounds)
         features += [per_word(repeated), per_word(np.sqrt(concentration))]
-    return {"doc_id": ids, "features": matrix_to_lists(np.column_stack(features).astype(np.float32))}
+    return {"doc_id": ids, "features": matrix_to_lists(np.column_stack(features).astype(np.float32), counts == 0)}
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:

@@ -45,7 +45,7 @@ def test_odd_rows(spark):
     scores = dict(scored)
     assert (len(scored), len(set(scored))) == (84, 83)
     assert all(0 <= score <= 1 for score in scores.values())
-    assert scores[100] == scores[101]
+    assert scores[100] == scores[101] == 0
     assert scores[102] < 0.3 < scores[1]
 
 
