@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import changes, distinct_in_runs, odd_multipliers
 from martwright.llm.batches import map_texts
 from martwright.llm.edits import are_similar
-from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_step
+from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_small_step, write_step
 from martwright.llm.tiles import Pairs, Tile, components_of, link_in_tiles
 from martwright.llm.words import WORD_PATTERN, Words
 
@@ -48,7 +48,7 @@ def find_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     """
     texts = identified_texts(docs)
     schema = "doc_id long, line int, node long, simhash long"
-    lines = write_step(map_texts(texts, _fingerprint_lines, schema).hint("rebalance"))
+    lines = write_small_step(map_texts(texts, _fingerprint_lines, schema))
     place = F.struct("doc_id", "line")
     forms = write_step(
         lines.groupBy("node").agg(
@@ -158,7 +158,7 @@ def _with_normal_forms(neighbourhoods: DataFrame, forms: DataFrame, texts: DataF
     )
     normal_form = F.concat_ws(" ", F.regexp_extract_all(F.lower("form"), F.lit(WORD_PATTERN), 0))
     found = join_texts(texts, wanted, "doc_id").select(F.inline(fetched[0])).withColumn("form", normal_form)
-    return write_step(found.withColumn("characters", F.length("form")).drop("line"))
+    return write_small_step(found.withColumn("characters", F.length("form")).drop("line"))
 
 
 def _edit_links(tile: Tile, rule: LineRule) -> Iterator[Pairs]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes, odd_multipliers, spread
-from martwright.llm.steps import write_step
+from martwright.llm.steps import write_small_step
 from martwright.llm.tiles import Pairs, Tile, link_in_tiles
 from martwright.llm.words import Words
 
@@ -41,7 +41,7 @@ def bucket_leaders(entries: DataFrame) -> DataFrame:
     same leader in some table.
     """
     sizes = entries.groupBy("table", "bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    shared = entries.join(write_step(sizes.where("nodes > 1").drop("nodes")), ["table", "bucket"])
+    shared = entries.join(write_small_step(sizes.where("nodes > 1").drop("nodes")), ["table", "bucket"])
     return shared.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("table", "leader"))).alias("leaders"))
 
 
@@ -54,7 +54,7 @@ def verify_collisions(candidates: DataFrame, tables: int, width: int, threshold:
     Similar texts collide in most tables, but nearly always under the same leader. So a text is sent once to each
     different leader rather than once per table, and a pair counts under the leader of its first collision only.
     """
-    candidates = write_step(candidates.withColumn("bytes", F.octet_length("text")))
+    candidates = write_small_step(candidates.withColumn("bytes", F.octet_length("text")))
     every_table = F.sequence(F.lit(0), F.lit(tables - 1))
     members = candidates.withColumn("group", F.explode(F.array_distinct(F.map_values("leaders")))).withColumns({
         "leaders": F.transform(every_table, lambda table: F.coalesce(F.try_element_at("leaders", table), "node")),

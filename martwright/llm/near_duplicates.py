@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import matrix_to_lists, run_sums, scramble
 from martwright.llm.batches import map_texts
 from martwright.llm.minhash import bucket_leaders, collision_chance, minhash, verify_collisions
-from martwright.llm.steps import identified_texts, join_texts, write_step
+from martwright.llm.steps import identified_texts, join_texts, write_small_step, write_step
 from martwright.llm.tiles import classify_copies
 from martwright.llm.words import Words
 
@@ -61,11 +61,11 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     texts = identified_texts(docs)
     schema = "doc_id long, content struct<words: long, shingles: long>, labels array<long>"
-    signed = write_step(map_texts(texts, partial(_sign, forest=forest), schema).hint("rebalance"))
+    signed = write_small_step(map_texts(texts, partial(_sign, forest=forest), schema))
     distinct = signed.where(F.isnotnull("labels")).groupBy("content", "labels")
     nodes = write_step(distinct.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
-    leaves = write_step(_leaves_with_neighbours(nodes, forest.prefix_digits({})))
+    leaves = write_small_step(_leaves_with_neighbours(nodes, forest.prefix_digits({})))
     digits = forest.prefix_digits(_neighbour_similarities(leaves, nodes, forest))
     subtrees = leaves.select("node", "table", F.shiftright("label", 8 * (LABEL_DIGITS - digits)).alias("bucket"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import changes, matrix_to_lists, scramble, spread
 from martwright.llm.batches import map_texts
 from martwright.llm.minhash import bucket_leaders, collision_chance, minhash, verify_collisions
-from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_step
+from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_small_step, write_step
 from martwright.llm.tiles import components_of
 from martwright.llm.words import Words
 
@@ -65,7 +65,7 @@ def dedupe_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     texts = identified_texts(docs)
     schema = "doc_id long, start int, end int, node long"
     signed = map_texts(texts, partial(_sign_paragraphs, rule=rule), f"{schema}, bands array<long>")
-    paragraphs = write_step(signed.hint("rebalance"))
+    paragraphs = write_small_step(signed)
     clusters = write_step(components_of(_link_paragraphs(paragraphs, texts, rule)))
     clustered = paragraphs.join(clusters, "node", "left").withColumn("node", F.coalesce("component", "node"))
     stretches = write_step(map_texts(texts, partial(_choose_stretches, rule=rule), schema))
@@ -136,7 +136,7 @@ def _window_minima(values: np.ndarray, run: np.ndarray, width: int) -> np.ndarra
 def _shared_spans(passages: DataFrame) -> DataFrame:
     """The spans to cut, of the passages whose ``node`` is in several documents. In the first of these they are null."""
     holders = passages.groupBy("node").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-    shared = write_step(holders.where("keeper < last").drop("last"))
+    shared = write_small_step(holders.where("keeper < last").drop("last"))
     span = [F.when(F.col("doc_id") > F.col("keeper"), F.col(name)).alias(name) for name in ("start", "end")]
     return passages.join(shared, "node").select("doc_id", *span)
 

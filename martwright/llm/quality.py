@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import distinct_in_runs, lists_to_matrix, matrix_to_lists, run_sums, sigmoid
 from martwright.llm.batches import map_texts
-from martwright.llm.steps import identified_texts, write_step
+from martwright.llm.steps import identified_texts, write_small_step, write_step
 from martwright.llm.words import Words, utf8_bytes
 
 # Kinds of bytes whose shares of a text are features. All that are not listed are one more kind.
@@ -58,7 +58,7 @@ def score_quality(
     and is not kept. Repeated rows are scored alike and rows without an id are left out. Null labels are ignored.
     Without labels of both kinds nothing is learned, and all ranked documents have strength 0 and are kept.
     """
-    features = write_step(text_features(docs).hint("rebalance"))
+    features = write_small_step(text_features(docs))
     labels = labels.select("doc_id", "label").dropna().join(features.dropna(), "doc_id", "left_semi")
     labelled = write_step(_sample(labels, training.max_labels, "doc_id", "label"))
     weights = fit_ranker(features, preferences_from_labels(labelled, training.pairings), training)

@@ -88,7 +88,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
-    return score_toxicity(docs, model).select(*_prediction(0.5))
+    return score_toxicity(docs, model).select(*_prediction(0.5)).hint("rebalance")
 
 
 def _prediction(threshold: float) -> list[Column | str]:

@@ -25,6 +25,11 @@ def write_step(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def write_small_step(rows: DataFrame) -> DataFrame:
+    """``write_step`` for rows that are small beside their input, which would leave a tiny file for every task."""
+    return write_step(rows.hint("rebalance"))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, of the documents that have an id."""
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

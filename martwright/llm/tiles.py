@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes
 from martwright.llm.batches import bound_arrow_batches
-from martwright.llm.steps import write_step
+from martwright.llm.steps import write_small_step, write_step
 from martwright.operators.graph import connected_components
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -66,7 +66,7 @@ def link_in_tiles(members: DataFrame, find_links: Callable[[Tile], Iterable[Pair
     """
     grown_blocks = F.greatest(F.ceil(F.sum(load) / _BLOCK_GROWTH), F.lit(_ENOUGH_BLOCKS))
     blocks = F.least(F.ceil(F.sum(load)), grown_blocks, F.count("*")).alias("blocks")
-    crowded = write_step(members.groupBy("group").agg(blocks).where("blocks > 1").hint("rebalance"))
+    crowded = write_small_step(members.groupBy("group").agg(blocks).where("blocks > 1"))
     dealt = (
         members.join(crowded, "group", "left")
         .fillna(1, "blocks")
@@ -84,7 +84,7 @@ def link_in_tiles(members: DataFrame, find_links: Callable[[Tile], Iterable[Pair
 
     bound_arrow_batches(members.sparkSession)
     ordered = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile", "side")
-    return write_step(ordered.mapInArrow(link_batches, "node long, root long, links long"))
+    return write_small_step(ordered.mapInArrow(link_batches, "node long, root long, links long"))
 
 
 def components_of(linked: DataFrame) -> DataFrame:

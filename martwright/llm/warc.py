@@ -56,7 +56,8 @@ def write_archive(
                 record = format_record(page_id, url, date, payload, original_id, original_url)
                 yield page_id, url, original_id, *files.append(record)
 
-    map_rows(_with_originals(pages, min_revisit_bytes), write_records, _CAPTURE).write.parquet(f"{folder}/captures")
+    written = map_rows(_with_originals(pages, min_revisit_bytes), write_records, _CAPTURE)
+    written.hint("rebalance").write.parquet(f"{folder}/captures")
 
     captures = pages.sparkSession.read.schema(_CAPTURE).parquet(f"{folder}/captures")
     member = F.struct("file", "offset", "length")
