@@ -38,7 +38,8 @@ _MEASURES = ("revenue", "cost")
 _WIDE_POOL = ["series", "schedule", "has_pace", "stage"]
 _POOL = [*_WIDE_POOL, "horizon", "months_seen"]
 # Without any experience, a project keeps its pace until it is due and then ends.
-_BY_PLAN = {"low": "0", "expected": "int(stage >= 0)", "high": "2 * int(stage >= 0)", "running": "int(stage > 0)"}
+_KEEPS_PACE = "int(has_pace AND stage >= 0)"
+_BY_PLAN = {"low": "0", "expected": _KEEPS_PACE, "high": f"2 * {_KEEPS_PACE}", "running": "int(stage > 0)"}
 
 
 def projects_as_of(sources: Sources, as_of: date) -> DataFrame:

@@ -155,6 +155,7 @@ def test_without_experience_a_running_project_keeps_its_pace_until_its_planned_e
         ("running", 20250731, 100, 200),
         ("running", 20250831, 100, 300),
     ]
+    assert pick(outlook, "revenue_high") == [(0,), (0,)]
     assert pick(outlook, "months_ahead running_chance completion_key") == [(1, 1, 20250831), (2, 0, 20250831)]
 
 
