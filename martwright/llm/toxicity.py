@@ -31,6 +31,7 @@ _HIDDEN_UNITS = 16
 _PRIOR_LOGIT = -3.0
 _WINDOWS_AT_ONCE = 256
 _SLICE_BYTES = 2 << 20
+_LONG_EXAMPLE_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Train on the documents that have a ``label`` in ``labels``: 1 for toxic, 0 for clean.
 
-    Null labels, and labels of missing or empty documents, are ignored, and a repeated row counts once. Without
+    Null labels, and labels of missing or empty documents, are ignored, and copies of a text count once. Without
     examples of both kinds nothing is learned. The same rows give the same model, however they are partitioned.
     """
     sample = _training_sample(docs, labels, training)
@@ -174,13 +175,15 @@ def _add_rows(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, coun
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
-    """For each ``label``, the documents with the smallest ``lot`` that fit into its half of the bounds."""
-    texts = identified_texts(docs)
-    known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("long").alias("label"))
-    known = known.join(texts, "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id", F.lit(training.seed)))
+    """For each ``label``, the different texts with the smallest ``lot`` that fit into its half of the bounds."""
+    texts = identified_texts(docs).where("text <> ''")
+    lots = texts.select("doc_id", F.xxhash64("text", F.lit(training.seed)).alias("lot"))
+    labelled = lots.join(labels.where("label IN (0, 1)").select("doc_id", "label"), "doc_id")
+    known = labelled.groupBy("lot").agg(F.min("doc_id").alias("doc_id"), F.max("label").cast("long").alias("label"))
+    known = write_step(known)
     half = training.max_documents // 2
     clean, toxic = (known.where(F.col("label") == label).orderBy("lot").limit(half) for label in (0, 1))
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").where("text <> ''").dropDuplicates(["doc_id"])
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").dropDuplicates(["doc_id"])
     drawn = write_step(drawn.withColumn("bytes", F.octet_length("text")))
 
     room, too_large = [training.max_bytes // 2] * 2, []
@@ -232,9 +235,12 @@ def _train(
     model: ToxicityModel, texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining, random: np.random.Generator
 ) -> None:
     optimiser = recurrent.Adam(model.weights)
-    classes = [np.flatnonzero(toxic), np.flatnonzero(~toxic)]
+    # A very long example is read whole but less often, or it would take up most of the training.
+    frequency = 1 / np.maximum(pc.binary_length(texts).to_numpy(), _LONG_EXAMPLE_BYTES)
+    chances = [frequency * kind / frequency[kind].sum() for kind in (toxic, ~toxic)]
+    of_each = min(training.batch_documents // 2, toxic.sum(), (~toxic).sum())
     for step in range(training.steps):
-        batch = np.concatenate([random.choice(rows, training.batch_documents // 2) for rows in classes])
+        batch = np.concatenate([random.choice(len(texts), of_each, replace=False, p=chance) for chance in chances])
         rate = training.learning_rate * (1 - step / training.steps)
         # The vectors start out informed, and are by far the most numerous weights, so they move slowly.
         rates = dict.fromkeys(model.weights, rate) | {"vectors": rate / 50}

@@ -78,9 +78,11 @@ def test_odd_rows(spark, model):
     assert score_toxicity(documents(spark, {}), model).collect() == []
 
 
-def test_odd_examples_and_their_order_do_not_change_the_model(spark, model):
-    docs = documents(spark, [*reversed(TEXTS.items()), (0, TEXTS[0]), (300, None), (301, ""), (302, "unlabelled")])
-    labels = table(spark, LABELS, [*GRADES, (0, 1), (300, 1), (301, 1), (302, None), (None, 1), (999, 1)])
+def test_copies_odd_examples_and_their_order_do_not_change_the_model(spark, model):
+    copies = [(doc_id, TEXTS[0]) for doc_id in (0, *range(400, 520))]
+    docs = documents(spark, [*reversed(TEXTS.items()), *copies, (300, None), (301, ""), (302, "unlabelled")])
+    odd_labels = [(300, 1), (301, 1), (302, None), (None, 1), (999, 1)]
+    labels = table(spark, LABELS, [*GRADES, *((doc_id, 1) for doc_id, _ in copies), *odd_labels])
     again = fit_toxicity(with_clashing_columns(docs), with_clashing_columns(labels), BRIEF)
     assert all(np.array_equal(again.weights[name], values) for name, values in model.weights.items())
 
