@@ -42,6 +42,7 @@ def bucket_leaders(entries: DataFrame) -> DataFrame:
     """
     sizes = entries.groupBy("table", "bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
     shared = entries.join(write_small_step(sizes.where("nodes > 1").drop("nodes")), ["table", "bucket"])
+    shared = shared.repartition("node").groupBy("node", "table").agg(F.min("leader").alias("leader"))
     return shared.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("table", "leader"))).alias("leaders"))
 
 

@@ -26,7 +26,7 @@ from martwright.sources.files import Folder
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _MEMBER = "struct<file: string, offset: long, length: long>"
-_CAPTURE = "page_id long, url string, refers_to long, file string, offset long, length long"
+_CAPTURE = "page_id long, url string, refers_to long, shared_digest string, file string, offset long, length long"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload binary"
 
 
@@ -52,20 +52,21 @@ def write_archive(
 
     def write_records(rows: Iterator[tuple]) -> Iterator[tuple]:
         with MemberWriter(records, ".warc.gz", file_bytes) as files:
-            for page_id, url, payload, original_id, original_url in rows:
+            for page_id, url, payload, original_id, original_url, shared_digest in rows:
                 record = format_record(page_id, url, date, payload, original_id, original_url)
-                yield page_id, url, original_id, *files.append(record)
+                yield page_id, url, original_id, shared_digest, *files.append(record)
 
     written = map_rows(_with_originals(pages, min_revisit_bytes), write_records, _CAPTURE)
     written.hint("rebalance").write.parquet(f"{folder}/captures")
 
     captures = pages.sparkSession.read.schema(_CAPTURE).parquet(f"{folder}/captures")
     member = F.struct("file", "offset", "length")
-    revisited = captures.join(captures.selectExpr("refers_to AS page_id").distinct(), "page_id", "left_semi")
-    originals = write_step(revisited.groupBy(F.col("page_id").alias("refers_to")).agg(F.min(member).alias("original")))
-    entries = captures.join(originals, "refers_to", "left").select(
+    revisited = captures.where("shared_digest IS NOT NULL AND refers_to IS NULL")
+    originals = write_step(revisited.groupBy("shared_digest").agg(F.min(member).alias("response")))
+    original = F.when(F.isnotnull("refers_to"), F.col("response")).alias("original")
+    entries = captures.join(originals, "shared_digest", "left").select(
         capture_key(F.col("url"), F.col("page_id")).alias("key"),
-        F.to_json(F.struct(member.alias("record"), "original")).alias("entry"),
+        F.to_json(F.struct(member.alias("record"), original)).alias("entry"),
     )
     write_index(entries, f"{folder}/index", block_lines)
 
@@ -136,7 +137,7 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page's id, URL and payload and, if it is a revisit, the id and URL of its response."""
+    """Each page's id, URL and payload, the id and URL of a revisit's response, and the digest that both share."""
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
@@ -147,7 +148,12 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     repeated = write_step(large.groupBy("digest").agg(*ends).where("first < last.page_id"))
     original = F.when(F.col("page_id") < F.col("last.page_id"), F.col("last"))
     return rows.join(repeated, "digest", "left").select(
-        "page_id", "url", "payload", original["page_id"].alias("original_id"), original["url"].alias("original_url")
+        "page_id",
+        "url",
+        "payload",
+        original["page_id"].alias("original_id"),
+        original["url"].alias("original_url"),
+        F.when(F.col("page_id") <= F.col("last.page_id"), F.col("digest")).alias("shared_digest"),
     )
 
 

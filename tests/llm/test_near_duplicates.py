@@ -47,6 +47,11 @@ def test_odd_rows(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_an_id_that_names_two_similar_texts_is_no_error(spark):
+    rows = [(1, prose(1, 90)), (1, reworded(prose(1, 90), 0)), (2, reworded(prose(1, 90), 89)), (3, prose(3, 90))]
+    assert pick(jaccard_classes(documents(spark, rows)), "doc_id component_id") == [(1, 1), (1, 1), (2, 1), (3, 3)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_classes(documents(spark, {})).collect() == []
 

@@ -83,7 +83,7 @@ def test_a_lookup_reads_only_its_own_byte_ranges_and_notices_damage_in_them(spar
 def test_odd_rows_come_back_exactly(spark, tmp_path):
     forged, huge = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00", "<p>long</p>" * 1_000_000
     rows = [(1, None, None), (2, "", ""), (3, "http://é.example/a\tb\r\nWARC-Type: x", forged), (4, "u", huge)]
-    rows += [(5, "u", LARGE), (5, "u", LARGE), (6, "u", LARGE), (6, "u", LARGE), (None, "u", LARGE)]
+    rows += [(6, "v", "same id"), *[(5, "u", LARGE), (6, "u", LARGE)] * 2, (None, "u", LARGE)]
     pages = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     write_archive(pages, str(tmp_path), NOON)
     records = read_captures(pages.select(capture_key(F.col("url"), F.col("page_id")).alias("prefix")), str(tmp_path))
@@ -95,6 +95,7 @@ def test_odd_rows_come_back_exactly(spark, tmp_path):
         (4, "u", "response", None, huge.encode()),
         *[(5, "u", "revisit", 6, LARGE.encode())] * 2,
         *[(6, "u", "response", None, LARGE.encode())] * 2,
+        (6, "v", "response", None, b"same id"),
     ]
 
 
