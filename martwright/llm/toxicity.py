@@ -7,6 +7,7 @@ window that scores highest.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,19 +77,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     examples of both kinds nothing is learned. The same rows give the same model, however they are partitioned.
     """
     sample = _training_sample(docs, labels, training)
-    examples = sample.toArrow().sort_by("doc_id")
-    toxic = examples["label"].to_numpy() == 1
-    if toxic.all() or not toxic.any():
+    if sample.select("label").distinct().count() < 2:
         return ToxicityModel(np.zeros(0, np.uint64), {})
-    vocabulary = _vocabulary(sample, training.vocabulary_size)
-    random = np.random.default_rng(training.seed)
-    vectors = random.normal(0, 0.01, (len(vocabulary), _VECTOR_SIZE)).astype(np.float32)
-    vectors[:, 0] = vocabulary["evidence"].to_numpy()
-    weights = recurrent.initial_weights(2 * _VECTOR_SIZE, _HIDDEN_UNITS, random) | {"vectors": vectors}
-    weights["output_bias"] += _PRIOR_LOGIT
-    model = ToxicityModel(vocabulary["feature"].to_numpy().view(np.uint64), weights)
-    _train(model, examples["text"].combine_chunks(), toxic, training, random)
-    return model
+    vocabulary, evidence = _vocabulary(sample, training.vocabulary_size)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _train(pa.Table.from_batches(batches).sort_by("doc_id"), vocabulary, evidence, training)
+        for name, values in weights.items():
+            yield pa.record_batch({"name": [name], "shape": [values.shape], "values": [values.tobytes()]})
+
+    # Gradient steps follow one another, so the bounded sample goes to one task, and only the weights come back.
+    trained = sample.coalesce(1).mapInArrow(train, "name string, shape array<long>, values binary").collect()
+    weights = {name: np.frombuffer(values, np.float32).reshape(shape) for name, shape, values in trained}
+    return ToxicityModel(vocabulary, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -195,8 +196,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: ToxicityTrain
     return drawn.where(~F.col("doc_id").isin(too_large)).withColumn("text", F.make_valid_utf8("text"))
 
 
-def _vocabulary(sample: DataFrame, size: int) -> pa.Table:
-    """The words and n-grams that get a vector (``feature``), with the ``evidence`` for toxicity that it starts from.
+def _vocabulary(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words and n-grams that get a vector, and the evidence for toxicity that each starts from.
 
     Evidence is the log ratio of a feature's rates in toxic and clean documents, shrunk to 0 unless a G-test shows
     the excess to be more than luck. Without that, the network would know its examples by their rare words. Features
@@ -215,7 +216,8 @@ def _vocabulary(sample: DataFrame, size: int) -> pa.Table:
     log_ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
     evidence = F.when((surprise > by_luck) & (log_ratio > 0), log_ratio * (1 - by_luck / surprise)).otherwise(0)
     ranked = common.withColumn("evidence", evidence).orderBy(F.desc("evidence"), both.desc(), "feature")
-    return ranked.limit(size).toArrow()
+    chosen = ranked.limit(size).toArrow()
+    return chosen["feature"].to_numpy().view(np.uint64), chosen["evidence"].to_numpy()
 
 
 def _count_features(labels: np.ndarray, texts: pa.Array) -> dict:
@@ -232,9 +234,16 @@ def _count_features(labels: np.ndarray, texts: pa.Array) -> dict:
 
 
 def _train(
-    model: ToxicityModel, texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining, random: np.random.Generator
-) -> None:
-    optimiser = recurrent.Adam(model.weights)
+    examples: pa.Table, vocabulary: np.ndarray, evidence: np.ndarray, training: ToxicityTraining
+) -> recurrent.Weights:
+    texts, toxic = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
+    random = np.random.default_rng(training.seed)
+    vectors = random.normal(0, 0.01, (len(vocabulary), _VECTOR_SIZE)).astype(np.float32)
+    vectors[:, 0] = evidence
+    weights = recurrent.initial_weights(2 * _VECTOR_SIZE, _HIDDEN_UNITS, random) | {"vectors": vectors}
+    weights["output_bias"] += _PRIOR_LOGIT
+    optimiser = recurrent.Adam(weights)
+
     # A very long example is read whole but less often, or it would take up most of the training.
     frequency = 1 / np.maximum(pc.binary_length(texts).to_numpy(), _LONG_EXAMPLE_BYTES)
     chances = [frequency * kind / frequency[kind].sum() for kind in (toxic, ~toxic)]
@@ -243,7 +252,8 @@ def _train(
         batch = np.concatenate([random.choice(len(texts), of_each, replace=False, p=chance) for chance in chances])
         rate = training.learning_rate * (1 - step / training.steps)
         # The vectors start out informed, and are by far the most numerous weights, so they move slowly.
-        rates = dict.fromkeys(model.weights, rate) | {"vectors": rate / 50}
-        optimiser.step(_Windows(texts.take(batch), model.vocabulary).gradients(model.weights, toxic[batch]), rates)
+        rates = dict.fromkeys(weights, rate) | {"vectors": rate / 50}
+        optimiser.step(_Windows(texts.take(batch), vocabulary).gradients(weights, toxic[batch]), rates)
         for name in ("from_input", "from_state"):
-            model.weights[name] *= 1 - rate * training.weight_decay
+            weights[name] *= 1 - rate * training.weight_decay
+    return weights
