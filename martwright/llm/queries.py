@@ -13,25 +13,12 @@ from martwright.llm.mixing import plan_mix
 from martwright.llm.near_duplicates import jaccard_classes
 from martwright.llm.passages import dedupe_passages
 from martwright.llm.quality import score_quality
+from martwright.llm.tables import is_held_out, read_table, training_labels
 from martwright.llm.toxicity import fit_toxicity, score_toxicity
 from martwright.llm.warc import capture_key, read_captures, write_archive
 from martwright.session import work_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def is_held_out() -> Column:
-    """Whether a document is in the fifth whose labels no model learns from, so that they can measure it."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """``doc_id`` and one column of the labels as ``label``, for the documents that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(kind).alias("label"))
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a training mix that is as large as the corpus and has its sources evened out by temperature."""
     return plan_mix(read_table(spark, data_dir, "documents"))

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from martwright.llm import recurrent
-from martwright.llm.queries import toxicity_scores, training_labels
+from martwright.llm.queries import toxicity_scores
+from martwright.llm.tables import training_labels
 from martwright.llm.toxicity import ToxicityTraining, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, table, with_clashing_columns
 from tests.support import data_folder, pick
