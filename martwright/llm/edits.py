@@ -2,9 +2,16 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
 _ANCHOR_CHARACTERS = 24
 
 
+def allowed_edits(lengths: np.ndarray, threshold: float) -> np.ndarray:
+    """The most edits between similar strings of which the longer has this length. Rounding never lowers it."""
+    return (lengths * (1 - threshold) + 1e-6).astype(np.int64)
+
+
 def are_similar(first: str, second: str, threshold: float) -> bool:
     """Whether 1 - Levenshtein distance / length of the longer string reaches the threshold.
 

@@ -1,13 +1,16 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's normal form is its words in lower case with single spaces between them. Two forms are linked if their
-64-bit SimHashes differ in few bits and their edit similarity is high. Of all lines whose forms are connected by
-links, the first one stays.
+edit similarity is high. Of all lines whose forms are connected by links, the first one stays.
+
+Two searches propose the forms to compare: 64-bit SimHashes find those with nearly the same words, and character
+n-grams (see ``seeds``) find short lines and those in which many words were touched.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import changes, distinct_in_runs, odd_multipliers
 from martwright.llm.batches import map_texts
-from martwright.llm.edits import are_similar
+from martwright.llm.edits import allowed_edits, are_similar
+from martwright.llm.seeds import link_by_seeds
 from martwright.llm.steps import apply_findings, identified_texts, join_texts, write_small_step, write_step
 from martwright.llm.tiles import Pairs, Tile, components_of, link_in_tiles
 from martwright.llm.words import WORD_PATTERN, Words
@@ -27,11 +31,12 @@ SIMHASH_BITS = 64
 _BLOCK_FINGERPRINTS = 2048
 _BLOCK_LINES = 128
 _BLOCK_CHARACTERS = 500_000
+_SHORT_CHARACTERS = 256
 
 
 @dataclass(frozen=True)
 class LineRule:
-    """In how many bits the SimHashes of linked lines may differ, and the edit similarity that they must have."""
+    """Within how many SimHash bits lines are always compared, and the edit similarity that links them."""
 
     max_distance: int = 3
     min_similarity: float = 0.85
@@ -40,8 +45,9 @@ class LineRule:
 def find_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Each ``doc_id`` that has lines to remove, with their numbers from 0 in ``lines``.
 
-    Every link that the rule defines is found. The line that stays for a connected group is the first by ``doc_id``
-    and line number, so repeats within one document go too.
+    Links between lines of under 32 characters or within ``max_distance`` are always found, and others with high
+    probability. The line that stays for a connected group is the first by ``doc_id`` and line number, so repeats
+    within one document go too.
 
     Lines without words, such as blank ones, always stay, and lines of any length are compared whole. A repeated row
     counts once, and rows without an id or a text are not compared.
@@ -55,7 +61,8 @@ def find_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
             F.min("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("occurrences")
         )
     )
-    candidates = _with_normal_forms(_neighbourhoods(forms, rule.max_distance), forms, texts)
+    proposed = _link_by_simhash(forms, rule.max_distance).union(link_by_seeds(texts, rule.min_similarity))
+    candidates = _with_normal_forms(_neighbourhoods(proposed), forms, texts)
     linked = link_in_tiles(
         candidates.withColumn("group", F.explode("groups")).drop("groups"),
         partial(_edit_links, rule=rule),
@@ -130,13 +137,23 @@ def _fingerprint_lines(ids: np.ndarray, texts: pa.Array) -> dict:
     }
 
 
-def _neighbourhoods(forms: DataFrame, max_distance: int) -> DataFrame:
-    """Each ``node`` that has another one within the distance, with ``groups`` of which any two such nodes share one."""
+def _link_by_simhash(forms: DataFrame, max_distance: int) -> DataFrame:
     masks = pigeonhole_masks(max_distance, forms.count())
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
     buckets = forms.select("node", "simhash", F.explode(keys).alias("group"))
-    close = link_in_tiles(buckets, partial(_close_pairs, max_distance=max_distance), F.lit(1 / _BLOCK_FINGERPRINTS))
-    return close.groupBy("node").agg(F.collect_set("root").alias("groups"))
+    return link_in_tiles(buckets, partial(_close_pairs, max_distance=max_distance), F.lit(1 / _BLOCK_FINGERPRINTS))
+
+
+def _neighbourhoods(proposed: DataFrame) -> DataFrame:
+    """Each proposed ``node`` with ``groups``, of which any two nodes with the same root share one.
+
+    Near copies meet in many tiles under different roots. Each root is replaced by the smallest that any of its nodes
+    has, so that they are compared in one group rather than in all of these.
+    """
+    members = write_small_step(proposed.select("node", "root").distinct())
+    smallest = members.groupBy("node").agg(F.min("root").alias("group"))
+    merged = write_small_step(members.join(smallest, "node").groupBy("root").agg(F.min("group").alias("group")))
+    return members.join(merged, "root").groupBy("node").agg(F.collect_set("group").alias("groups"))
 
 
 def _close_pairs(tile: Tile, max_distance: int) -> Iterator[Pairs]:
@@ -149,7 +166,7 @@ def _with_normal_forms(neighbourhoods: DataFrame, forms: DataFrame, texts: DataF
     wanted = write_step(
         neighbourhoods.join(forms, "node")
         .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("node", "simhash", "groups", "first.line")).alias("wanted"))
+        .agg(F.collect_list(F.struct("node", "groups", "first.line")).alias("wanted"))
     )
     # Splitting inside a one-element array makes Spark split each text once, not once per wanted line.
     fetched = F.transform(
@@ -164,11 +181,35 @@ def _with_normal_forms(neighbourhoods: DataFrame, forms: DataFrame, texts: DataF
 def _edit_links(tile: Tile, rule: LineRule) -> Iterator[Pairs]:
     """Enough links to connect all that is connected: a pair that is connected already is not measured."""
     forms, groups, links = tile["form"], np.arange(len(tile)), []
-    for lefts, rights in _close_pairs(tile, rule.max_distance):
+    lengths = tile["characters"]
+    edits = allowed_edits(lengths, rule.min_similarity)
+
+    @cache
+    def letters(row: int) -> Counter:
+        return Counter(forms[row])
+
+    @cache
+    def grams(row: int, size: int) -> set[str]:
+        form = forms[row]
+        return {form[start : start + size] for start in range(len(form) - size + 1)}
+
+    def close_in_length(left: slice, right: slice) -> np.ndarray:
+        return np.abs(lengths[left, None] - lengths[right]) <= np.maximum(edits[left, None], edits[right])
+
+    def similar(left: int, right: int) -> bool:
+        # An edit removes at most one letter and n of the n-grams, which rules out many pairs without an alignment.
+        most = max(edits[left], edits[right])
+        if lengths[left] < _SHORT_CHARACTERS:
+            possible = all(len(grams(left, size) - grams(right, size)) <= size * most for size in (3, 2))
+        else:
+            possible = (letters(left) - letters(right)).total() <= most
+        return possible and are_similar(forms[left], forms[right], rule.min_similarity)
+
+    for lefts, rights in tile.pairs(close_in_length):
         starts = np.flatnonzero(changes(lefts))
         for left, partners in zip(lefts[starts], np.split(rights, starts[1:])):
             for right in partners[groups[partners] != groups[left]]:
-                if groups[left] != groups[right] and are_similar(forms[left], forms[right], rule.min_similarity):
+                if groups[left] != groups[right] and similar(left, right):
                     groups[groups == groups[right]] = groups[left]
                     links.append((left, right))
     if links:

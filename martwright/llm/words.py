@@ -71,6 +71,14 @@ class Words:
         grams = self._read(self.starts[chosen][word] + step - 1 + framed, size - framed)
         return scramble((grams << (8 * framed).astype(np.uint64)) ^ scramble(np.array([size]))), word
 
+    def spaced_characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """The code points of all words with a single zero before, between and after them, and where the zeros are."""
+        kept = self._padded != 0
+        kept[self.ends] = True
+        spaced = "\0" + self._padded[kept].tobytes().decode()
+        characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+        return characters, np.flatnonzero(characters == 0)
+
     def character_spans(self, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each range of words begins and ends in its own text, in characters from 0."""
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)

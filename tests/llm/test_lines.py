@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from martwright.llm.edits import edit_distance
-from martwright.llm.lines import dedupe_lines, drop_repeated_lines, pigeonhole_masks, simhash
+from martwright.llm.lines import LineRule, dedupe_lines, drop_repeated_lines, pigeonhole_masks, simhash
 from martwright.llm.words import Words
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -25,6 +25,57 @@ def fingerprints(lines):
     return simhash(words.hashes, words.bounds).view(np.uint64)
 
 
+def mistyped(line, chance, percent):
+    """The line with as many scattered typing errors as still leave it similar. They are made up for the test."""
+    characters = list(line)
+    letters = [place for place, character in enumerate(line) if character != " "]
+    for place in chance.sample(letters, len(line) * percent // 100):
+        characters[place] = chance.choice(["ж", line[place] + "ж", "" if line[place - 1 : place].strip() else "ж"])
+    return "".join(characters)
+
+
+def with_other_words(line, chance, percent):
+    """The line with as many words replaced as still leave it similar."""
+    words, edits = line.split(), len(line) * percent // 100
+    for place in chance.sample(range(len(words)), len(words)):
+        if len(words[place]) <= edits:
+            edits -= len(words[place])
+            words[place] = "".join(chance.choices("0123456789", k=len(words[place])))
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("percent", [15, 25])
+def test_lines_at_the_edit_threshold_are_found_at_every_length(spark, percent):
+    chance, texts, copies = random.Random(5), {}, {}
+    for words in (2, 3, 6, 10, 20, 40, 150):
+        for edit in (mistyped, with_other_words):
+            for _ in range(100):
+                doc_id, line = len(texts), prose(len(texts), words)
+                texts |= {doc_id: line, doc_id + 1: edit(line, chance, percent)}
+                assert edit_distance(line, texts[doc_id + 1]) <= len(line) * percent // 100
+                copies.setdefault((words, edit), set()).add(doc_id + 1)
+    result = dedupe_lines(documents(spark, texts), LineRule(min_similarity=1 - percent / 100))
+    removed = {row.doc_id for row in result.collect() if row.removed_lines}
+    assert removed <= set().union(*copies.values())
+    for (words, edit), ids in copies.items():
+        assert len(ids & removed) >= (100 if words <= 3 or edit is with_other_words else 90), (words, edit)
+
+
+def test_seeds_link_across_blocks_and_passes(spark, monkeypatch):
+    monkeypatch.setattr("martwright.llm.seeds._BLOCK_SEEDS", 16)
+    monkeypatch.setattr("martwright.llm.seeds._SEEDS_PER_PASS", 4000)
+    chance = random.Random(7)
+    lines = ["page " + "".join(chance.choices("abc", k=chance.randint(5, 12))) for _ in range(200)]
+    links = [
+        (one, other)
+        for one, other in combinations(range(len(lines)), 2)
+        if edit_distance(lines[one], lines[other]) <= 0.15 * max(len(lines[one]), len(lines[other]))
+    ]
+    staying = set(smallest_reachable(range(len(lines)), links).values())
+    assert 50 < len(staying) < 190
+    assert {row.doc_id for row in drop_repeated_lines(documents(spark, dict(enumerate(lines)))).collect()} == staying
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_lines_that_stay_equal_those_of_comparing_all_pairs(spark):
     chance = random.Random(2)
@@ -34,12 +85,11 @@ def test_the_lines_that_stay_equal_those_of_comparing_all_pairs(spark):
     lines += [prose(n % 40, 8) for n in range(75)]
     chance.shuffle(lines)
 
-    forms, bits = [" ".join(words_of(line)) for line in lines], fingerprints(lines)
+    forms = [" ".join(words_of(line)) for line in lines]
     links = [
         (one, other)
         for one, other in combinations(range(len(lines)), 2)
-        if np.bitwise_count(bits[one] ^ bits[other]) <= 3
-        and edit_distance(forms[one], forms[other]) <= 0.15 * max(len(forms[one]), len(forms[other]))
+        if edit_distance(forms[one], forms[other]) <= 0.15 * max(len(forms[one]), len(forms[other]))
     ]
     staying = set(smallest_reachable(range(len(lines)), links).values())
     pages = {first: range(first, first + 6) for first in range(0, len(lines), 6)}
