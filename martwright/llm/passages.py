@@ -1,11 +1,12 @@
 """Removing passages that an earlier document already has.
 
-Paragraphs, that is lines of text, are matched by MinHash banding and verified by their exact Jaccard similarity.
-That alone would miss a passage that was pasted into the middle of a paragraph or runs over several short ones.
+Paragraphs, that is long lines or several short ones in a row, are matched by MinHash banding and verified by their
+exact Jaccard similarity. That alone would miss a passage that was pasted into the middle of a paragraph.
 So stretches of words that are chosen by their content, wherever they stand, are matched as well.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -75,14 +76,12 @@ def dedupe_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
 
 def _sign_paragraphs(ids: np.ndarray, texts: pa.Array, rule: PassageRule) -> dict:
     words = Words(texts)
-    text, _, bounds = words.lines()
-    long_enough = np.diff(bounds) >= rule.min_words
-    firsts, stops = bounds[:-1][long_enough], bounds[1:][long_enough]
+    text, firsts, stops = _paragraphs(words, rule)
     banding = rule.banding()
     signatures = minhash(*words.shingles(firsts, stops, rule.shingle_words), math.prod(banding))
     start, end = words.character_spans(firsts, stops)
     return {
-        "doc_id": ids[text[long_enough]],
+        "doc_id": ids[text],
         "start": start,
         "end": end,
         "node": words.run_hashes(firsts, stops).view(np.int64),
@@ -90,6 +89,43 @@ def _sign_paragraphs(ids: np.ndarray, texts: pa.Array, rule: PassageRule) -> dic
     }
 
 
+def _paragraphs(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and stop of the runs of lines that reach ``min_words`` and need both their end lines for it.
+
+    A long line is such a run by itself. Runs of short lines overlap, so that a passage has the same runs whatever
+    stands before it, and a heading that a run doesn't need is not cut with it.
+    """
+    bounds = np.unique(words.lines()[2])
+    text = np.searchsorted(words.bounds, bounds[:-1], "right") - 1
+    line = np.flatnonzero(bounds[:-1] + rule.min_words <= words.bounds[text + 1])
+    stops = bounds[np.searchsorted(bounds, bounds[line] + rule.min_words)]
+    needed = stops - bounds[line + 1] < rule.min_words
+    line, stops = line[needed], stops[needed]
+    chosen = _unlike_each_other(bounds[line], stops, words.hashes[bounds[line]], rule.threshold**1.5)
+    return text[line[chosen]], bounds[line[chosen]], stops[chosen]
+
+
+def _unlike_each_other(firsts: np.ndarray, stops: np.ndarray, ranks: np.ndarray, most_overlap: float) -> np.ndarray:
+    """Of ordered ranges that are nearly the same, choose by rank, so that copies of a text choose alike.
+
+    Runs that differ by a very short line would be linked, and the chain of them would have a whole list cut
+    of which only a part is repeated.
+    """
+    rivals = defaultdict(list)
+    for gap in range(1, len(firsts)):
+        alike = np.flatnonzero(stops[:-gap] - firsts[gap:] > most_overlap * (stops[gap:] - firsts[:-gap]))
+        if not len(alike):
+            break
+        for one in alike.tolist():
+            rivals[one].append(one + gap)
+            rivals[one + gap].append(one)
+    chosen = np.ones(len(firsts), bool)
+    for one in sorted(sorted(rivals), key=ranks.item):
+        if chosen[one]:
+            chosen[rivals[one]] = False
+    return chosen
+
+
 def _link_paragraphs(paragraphs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Verified links between the different paragraphs that collide in a band."""
     first = F.min(F.struct("doc_id", "start", "end", "bands")).alias("first")

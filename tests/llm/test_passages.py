@@ -37,6 +37,22 @@ def test_a_chain_of_similar_paragraphs_stays_only_in_its_first_document(spark):
     assert cleaned(spark, texts) == texts | {2: "Ünï 2\n\n2 end", 3: "Ünï 3\n\n3 end"}
 
 
+def test_an_edited_passage_over_short_lines_is_cut_whatever_stands_before_it(spark):
+    first, second = prose("first", 30), prose("second", 30)
+    edited = f"{reworded(first, 29)}\n{second}"
+    leads = {2: "", 3: "A heading\n", 4: f"{prose('lead', 25)}\n\n", 5: f"{prose('long lead', 70)}\n"}
+    texts = {1: f"{first}\n{second}"} | {doc_id: f"{lead}{edited}\nend {doc_id}" for doc_id, lead in leads.items()}
+    assert jaccard(texts[1], edited) >= 0.8
+    assert cleaned(spark, texts) == texts | {doc_id: f"{lead}\nend {doc_id}" for doc_id, lead in leads.items()}
+
+
+def test_a_list_that_repeats_in_part_keeps_its_own_items(spark):
+    items = [prose(("item", n), 3) for n in range(100)]
+    result = cleaned(spark, {1: "\n".join(items[:30]), 2: "\n".join(items)})
+    assert items[15] not in result[2]
+    assert result[2].endswith("\n".join(items[32:]))
+
+
 def test_fifty_words_are_found_wherever_they_are_pasted_and_fewer_than_forty_never(spark):
     def pasted(doc_id, passage):
         return f"{prose(('before', doc_id), 30 + doc_id % 7)} {passage} {prose(('after', doc_id), 30)}"
