@@ -7,6 +7,7 @@ import pytest
 
 from martwright.llm.edits import edit_distance
 from martwright.llm.lines import LineRule, dedupe_lines, drop_repeated_lines, pigeonhole_masks, simhash
+from martwright.llm.seeds import link_by_seeds
 from martwright.llm.words import Words
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -142,3 +143,17 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedupe_lines(documents(spark, {})).collect() == []
+
+
+def test_seeds_are_shuffled_in_far_fewer_rows_than_there_are_lines(spark, monkeypatch):
+    docs, dealt = documents(spark, {n: prose(n, 40) for n in range(500)}), []
+    repartition = type(docs).repartition
+
+    def counting(rows, *keys):
+        if "tile" in keys:
+            dealt.append(rows.count())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(docs), "repartition", counting)
+    link_by_seeds(docs, 0.85)
+    assert 0 < sum(dealt) < 50
