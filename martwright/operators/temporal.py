@@ -41,6 +41,8 @@ def interval_join(
     Periods are cut into slices of time that become part of the join key, so a fact is compared with the
     periods of its own slice only, however long its key's history is. Days before the calendar and days
     after it have little history and share one slice each. Slicing changes the work, never the result.
+
+    Spark estimates the slices at the size of the periods, far below the truth, so they are never broadcast.
     """
     first, last = f"DATE '{CALENDAR_START}'", f"DATE '{CALENDAR_END}'"
 
@@ -53,7 +55,7 @@ def interval_join(
         .withColumn("_slice", F.explode(F.sequence(slice_of("_from"), slice_of("_to"))))
     )
     matches = (slice_of(day) == F.col("_slice")) & F.expr(f"{key} = _key AND {day} BETWEEN _from AND nvl(_to, {day})")
-    return facts.join(sliced, matches, how).drop("_key", "_slice", "_from", "_to")
+    return facts.join(sliced.hint("shuffle_hash"), matches, how).drop("_key", "_slice", "_from", "_to")
 
 
 def explode_months(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

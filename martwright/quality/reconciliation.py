@@ -10,6 +10,7 @@ from martwright.marts.catalog import Marts
 from martwright.marts.financial.facts import LEDGER_AMOUNTS, with_reporting_span
 from martwright.marts.financial.ledger import PROJECT_MONTH
 from martwright.operators.rows import literal_rows, stack
+from martwright.operators.sizing import in_small_steps
 from martwright.operators.temporal import interval_join
 from martwright.quality.profiles import Probe, profile_columns
 from martwright.quality.suites import FINANCIAL_FACT_KEYS, FINANCIAL_KEY_TARGETS
@@ -97,7 +98,7 @@ def year_to_date_labor_cost(marts: Marts) -> DataFrame:
     sums = [total_or_zero(name, "double").alias(name) for name in costs]
     monthly = amounts.where(F.col("year_month").between(first, last)).groupBy("year_month").agg(*sums)
     counted_until_last = monthly.withColumn("year_month", F.explode(F.sequence("year_month", F.lit(last))))
-    return counted_until_last.groupBy("year_month").agg(*sums)
+    return in_small_steps(counted_until_last.groupBy("year_month").agg(*sums))
 
 
 def pay_against_salary(marts: Marts) -> DataFrame:

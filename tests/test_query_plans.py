@@ -101,3 +101,9 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark,
 
     assert is_split(lookup(facts, dimension, "key"))
     assert not is_split(facts.join(dimension, "key", "left"))
+
+
+def test_sliced_salary_periods_are_never_broadcast(spark, small_firm, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = plan_of(Marts.open(spark, small_firm()).monthly_labor)
+    assert re.findall(r"(\w+Join) .*_slice", plan) == ["ShuffledHashJoin"]
