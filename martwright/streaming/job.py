@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.rows import no_rows
+from martwright.operators.sizing import small_tasks
 from martwright.sources.store import StoredTable
 
 
@@ -29,12 +30,13 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/merge").trigger(**trigger).start()
 
     def run(self, raw_stream: DataFrame, every: str | None = None) -> DataFrame:
-        """Start the job, wait for it to end, and return the result."""
-        query = self.start(raw_stream, every)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        """Start the job, wait for it to end, and return the result. A large backlog is taken in many small tasks."""
+        with small_tasks(self.spark):
+            query = self.start(raw_stream, every)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         try:
             return self.read()
         except FileNotFoundError:

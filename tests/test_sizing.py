@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from martwright.operators import sizing
 from martwright.quality import queries as quality
+from martwright.streaming import queries as streaming
 from tests.support import records, write_exports
 
 
@@ -78,3 +79,8 @@ def test_overlapping_blocks_keep_stricter_settings_and_give_the_session_its_own_
 
 def test_the_labor_reconciliation_broadcasts_no_large_table(planned_broadcasts):
     assert planned_broadcasts(quality.ytd_labor_cost_reconciliation) == 0
+
+
+def test_alerts_split_a_backlog_by_its_size(tasks_of):
+    job = streaming.stream_hours_overrun_alerts
+    assert tasks_of(job, 32 << 10) > tasks_of(job, 16 << 20) + 5
