@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.lineage import persisted
 from martwright.operators.rows import latest_per_key, stack
+from martwright.operators.sizing import small_tasks
 from martwright.sources.staging import typed
 from martwright.sources.store import StoredTable
 
@@ -29,6 +30,14 @@ class CurrentTimeEntries:
 
     def merge(self, raw_load: DataFrame) -> None:
         """Insert the load's new records and replace those it corrects. Older and repeated rows change nothing."""
+        # The rows are sorted before and after each shuffle, and every sort of a large task would spill them again.
+        with small_tasks(self.table.spark):
+            self._merge(raw_load)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("work_date_text", "id_range")
+
+    def _merge(self, raw_load: DataFrame) -> None:
         layout = self.table.notes or {"ids_per_range": self._ids_per_range or _range_width(raw_load)}
         # The date's text is kept because it settles ties even where it isn't readable.
         load = typed(raw_load.withColumn("work_date_text", F.col("work_date")), "time_log")
@@ -43,9 +52,6 @@ class CurrentTimeEntries:
             self.table.update(changes.drop("is_correction").unionByName(unchanged), rewritten, layout)
         self.table.compact()
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("work_date_text", "id_range")
-
     def _changes(self, load: DataFrame) -> DataFrame:
         """The winning rows of the load that are new or beat a stored row, the latter flagged ``is_correction``."""
         known = self.table.read(self.table.partitions_of(load)).join(load, "record_id", "left_semi")

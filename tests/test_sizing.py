@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
+from martwright.incremental import queries as incremental
 from martwright.operators import sizing
 from martwright.quality import queries as quality
 from martwright.streaming import queries as streaming
@@ -84,3 +85,10 @@ def test_the_labor_reconciliation_broadcasts_no_large_table(planned_broadcasts):
 def test_alerts_split_a_backlog_by_its_size(tasks_of):
     job = streaming.stream_hours_overrun_alerts
     assert tasks_of(job, 32 << 10) > tasks_of(job, 16 << 20) + 5
+
+
+def test_an_upsert_splits_a_load_by_its_size(tasks_of, tmp_path_factory):
+    def job(spark, source_dir):
+        return incremental.time_log_upsert(spark, source_dir, str(tmp_path_factory.mktemp("entries")))
+
+    assert tasks_of(job, 32 << 10) > tasks_of(job, 16 << 20) + 5
