@@ -13,6 +13,7 @@ from martwright.functions.measures import AMOUNT, total_or_zero
 from martwright.marts.catalog import Marts
 from martwright.marts.warehouse import HISTORY, TABLES, Warehouse
 from martwright.operators.rows import literal_rows, stack
+from martwright.operators.sizing import small_broadcasts, small_tasks
 from martwright.quality.checks import run_checks, tables_under_test
 from martwright.quality.suites import DELIVERY_CHECKS, HR_CHECKS
 from martwright.session import in_parallel
@@ -57,7 +58,8 @@ class Build:
             ready = sorted(name for name in pending if pending.isdisjoint(TABLES[name].needs))
             # Facts wait for every dimension, so that a reader never meets a key that has no member yet.
             wave = [name for name in ready if not TABLES[name].is_fact] or ready
-            in_parallel(self.sources.spark, lambda name: self._store_table(name, fingerprints), wave)
+            with small_tasks(self.sources.spark), small_broadcasts(self.sources.spark):
+                in_parallel(self.sources.spark, lambda name: self._store_table(name, fingerprints), wave)
             pending -= set(wave)
 
     def test(self) -> DataFrame:

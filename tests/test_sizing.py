@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from martwright.incremental import queries as incremental
 from martwright.operators import sizing
+from martwright.plans import queries as plans
 from martwright.quality import queries as quality
 from martwright.streaming import queries as streaming
 from tests.support import records, write_exports
@@ -92,3 +93,7 @@ def test_an_upsert_splits_a_load_by_its_size(tasks_of, tmp_path_factory):
         return incremental.time_log_upsert(spark, source_dir, str(tmp_path_factory.mktemp("entries")))
 
     assert tasks_of(job, 32 << 10) > tasks_of(job, 16 << 20) + 5
+
+
+def test_the_financial_build_broadcasts_no_large_table(planned_broadcasts):
+    assert planned_broadcasts(plans.build_financial_mart) == 0
