@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import literal_rows, stack
+from martwright.operators.sizing import in_small_steps
 
 # Several columns that are named with this between them are profiled as one value.
 COLUMN_SEPARATOR = ", "
@@ -53,7 +54,7 @@ def profile_columns(tables: Mapping[str, DataFrame], probes: Sequence[Probe]) ->
             listed = [F.lit(value).cast("string") for value in probe.accepted]
             unlisted |= (F.col("probe") == str(number)) & ~F.col("value").isin(listed)
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in _MEASURES.items()]
-    measures = counts.withColumn("is_unlisted", unlisted).groupBy("probe").agg(*sums)
+    measures = in_small_steps(counts.withColumn("is_unlisted", unlisted).groupBy("probe").agg(*sums))
     labels = literal_rows(
         counts.sparkSession,
         "probe string, table_name string, column_name string, parent_table string",

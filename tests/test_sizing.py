@@ -97,3 +97,7 @@ def test_an_upsert_splits_a_load_by_its_size(tasks_of, tmp_path_factory):
 
 def test_the_financial_build_broadcasts_no_large_table(planned_broadcasts):
     assert planned_broadcasts(plans.build_financial_mart) == 0
+
+
+def test_column_tests_split_the_values_by_their_size(tasks_of):
+    assert tasks_of(quality.source_tests, 32 << 10) > tasks_of(quality.source_tests, 16 << 20) + 5
