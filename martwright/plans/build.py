@@ -69,7 +69,8 @@ class Build:
         results = self.warehouse.test_results()
         made_from = {"tables": self._versions(tested)}
         if self.force or results.notes != made_from:
-            results.replace(run_checks({name: self.warehouse.read(name) for name in tested}, checks), made_from)
+            with small_broadcasts(self.sources.spark):
+                results.replace(run_checks({name: self.warehouse.read(name) for name in tested}, checks), made_from)
         return results.read()
 
     def summary(self, names: Iterable[str], total_type: str = AMOUNT) -> DataFrame:

@@ -101,3 +101,7 @@ def test_the_financial_build_broadcasts_no_large_table(planned_broadcasts):
 
 def test_column_tests_split_the_values_by_their_size(tasks_of):
     assert tasks_of(quality.source_tests, 32 << 10) > tasks_of(quality.source_tests, 16 << 20) + 5
+
+
+def test_the_whole_build_broadcasts_no_large_table(planned_broadcasts):
+    assert planned_broadcasts(plans.build_all_marts) == 0
