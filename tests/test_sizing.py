@@ -105,3 +105,8 @@ def test_column_tests_split_the_values_by_their_size(tasks_of):
 
 def test_the_whole_build_broadcasts_no_large_table(planned_broadcasts):
     assert planned_broadcasts(plans.build_all_marts) == 0
+
+
+def test_ingest_splits_a_backlog_by_its_size(tasks_of):
+    job = streaming.stream_time_log_ingest
+    assert tasks_of(job, 32 << 10) > tasks_of(job, 16 << 20) + 5
