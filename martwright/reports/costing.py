@@ -10,6 +10,7 @@ from martwright.marts.catalog import Marts
 from martwright.marts.financial.ledger import PROJECT_MONTH, invoices, labor_sums, project_hours
 from martwright.operators.lineage import materialize
 from martwright.operators.rows import lookup, stack
+from martwright.operators.sizing import in_small_steps
 
 
 def cost_to_complete_by_hours(marts: Marts) -> DataFrame:
@@ -139,7 +140,7 @@ def labor_cost_by_payroll(marts: Marts) -> DataFrame:
 def labor_between_units(marts: Marts) -> DataFrame:
     """Hours and cost by the unit that employs the consultant and the unit that owns the project."""
     staged = marts.staged
-    return (
+    return in_small_steps(
         project_hours(staged.time_log, marts.salary_periods, staged.deliverables, "consultant_id")
         .join(staged.projects.selectExpr("project_id", "business_unit_id AS project_unit_id"), "project_id")
         .groupBy("consultant_id", "project_unit_id", "year_month")

@@ -10,6 +10,7 @@ from martwright.incremental import queries as incremental
 from martwright.operators import sizing
 from martwright.plans import queries as plans
 from martwright.quality import queries as quality
+from martwright.reports import queries as reports
 from martwright.streaming import queries as streaming
 from tests.support import records, write_exports
 
@@ -110,3 +111,7 @@ def test_the_whole_build_broadcasts_no_large_table(planned_broadcasts):
 def test_ingest_splits_a_backlog_by_its_size(tasks_of):
     job = streaming.stream_time_log_ingest
     assert tasks_of(job, 32 << 10) > tasks_of(job, 16 << 20) + 5
+
+
+def test_labor_between_units_splits_the_hours_by_their_size(tasks_of):
+    assert tasks_of(reports.cross_unit_labor, 32 << 10) > tasks_of(reports.cross_unit_labor, 16 << 20) + 5
