@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.rows import no_rows
-from martwright.operators.sizing import small_tasks
+from martwright.operators.sizing import in_small_steps, small_tasks
 from martwright.sources.store import StoredTable
 
 
@@ -30,7 +30,10 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/merge").trigger(**trigger).start()
 
     def run(self, raw_stream: DataFrame, every: str | None = None) -> DataFrame:
-        """Start the job, wait for it to end, and return the result. A large backlog is taken in many small tasks."""
+        """Start the job, wait for it to end, and return the result.
+
+        A large backlog is taken in many small tasks. So is the result, which covers all that was ever stored.
+        """
         with small_tasks(self.spark):
             query = self.start(raw_stream, every)
             try:
@@ -38,11 +41,12 @@ class StreamJob(ABC):
             finally:
                 query.stop()
         try:
-            return self.read()
+            result = self.read()
         except FileNotFoundError:
             # No file has arrived yet, so no batch has made the tables.
             self.merge(self._prepare(no_rows(self.spark, raw_stream.schema)), -1)
-            return self.read()
+            result = self.read()
+        return in_small_steps(result)
 
     @abstractmethod
     def read(self) -> DataFrame:

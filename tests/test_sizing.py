@@ -1,6 +1,7 @@
 """Jobs must split their work by its size, even in a session that would do everything in one task."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -113,5 +114,12 @@ def test_ingest_splits_a_backlog_by_its_size(tasks_of):
     assert tasks_of(job, 32 << 10) > tasks_of(job, 16 << 20) + 5
 
 
+def test_ingest_counts_what_is_stored_in_tasks_by_its_size(spark, tasks_of, busy_dir, tmp_path):
+    job = partial(streaming.stream_time_log_ingest, output_dir=str(tmp_path))
+    assert job(spark, busy_dir).collect() == [("staged", 202501, 20_000, 20_000, 160_000)]
+    # Nothing new has landed, so these runs only count.
+    assert tasks_of(job, 8 << 10) > tasks_of(job, 16 << 20) + 5
+
+
 def test_labor_between_units_splits_the_hours_by_their_size(tasks_of):
     assert tasks_of(reports.cross_unit_labor, 32 << 10) > tasks_of(reports.cross_unit_labor, 16 << 20) + 5
