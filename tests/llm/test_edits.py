@@ -2,6 +2,7 @@ import random
 from unittest import mock
 
 import numpy as np
+import pytest
 
 from martwright.llm import edits, lines
 from martwright.llm.tiles import Tile
@@ -32,3 +33,29 @@ def test_unrelated_lines_in_one_tile_are_not_aligned_pair_by_pair():
         ((left, right),) = lines._edit_links(Tile(columns, slice(0, 61)), lines.LineRule())
     assert (left.tolist(), right.tolist()) == ([0], [60])
     assert aligned.call_count < 2 * len(forms)
+
+
+def test_lines_with_scattered_other_words_are_linked_without_the_whole_distance_table():
+    words = prose("scattered", 120).split()
+    changed = [("" if place % 20 else "2025") if place % 10 == 0 else word for place, word in enumerate(words)]
+    with mock.patch.object(edits, "edit_distances", wraps=edits.edit_distances) as aligned:
+        assert edits.are_similar(" ".join(words), " ".join(filter(None, changed)), 0.85)
+    assert all(len(call.args[1]) < len(" ".join(words)) / 3 for call in aligned.call_args_list)
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.5, 0.75, 0.85, 0.95, 1.0])
+def test_the_shortcuts_agree_with_the_distance(threshold):
+    chance, texts = random.Random(4), ["", " ", "a"]
+    for words in (1, 3, 10, 30):
+        line = prose(words, words)
+        most = int(len(line) * (1 - threshold) + 1e-6)
+        texts += [line, line[most:], line[most + 1 :], "ж" * (most // 2) + line[: len(line) - most // 2]]
+        for count in (most // 2, most, most + 1):
+            characters = list(line)
+            for place in chance.sample(range(len(line)), min(count, len(line))):
+                characters[place] = chance.choice(["", " ", "ж", line[place] + " "])
+            texts.append("".join(characters))
+    for number, text in enumerate(texts):
+        longer = np.maximum([*map(len, texts)], max(len(text), 1))
+        similar = (longer - edits.edit_distances(texts, text)) / longer >= threshold
+        assert [edits.are_similar(text, other, threshold) for other in texts] == similar.tolist()

@@ -7,7 +7,7 @@ import pytest
 
 from martwright.llm.edits import edit_distance
 from martwright.llm.lines import LineRule, dedupe_lines, drop_repeated_lines, pigeonhole_masks, simhash
-from martwright.llm.seeds import link_by_seeds
+from martwright.llm.seeds import _describe_lines, link_by_seeds
 from martwright.llm.words import Words
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -157,3 +157,9 @@ def test_seeds_are_shuffled_in_far_fewer_rows_than_there_are_lines(spark, monkey
     monkeypatch.setattr(type(docs), "repartition", counting)
     link_by_seeds(docs, 0.85)
     assert 0 < sum(dealt) < 50
+
+
+def test_a_line_on_every_page_is_described_once_per_slice():
+    described = _describe_lines(np.arange(200), pa.array([f"{prose(n, 8)}\nBack to top" for n in range(200)]), 0.85)
+    assert len(set(described["node"])) == 201
+    assert len(set(zip(described["node"], described["scale"]))) == len(described["node"])
