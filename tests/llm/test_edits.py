@@ -2,10 +2,11 @@ import random
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martwright.llm import edits, lines
-from martwright.llm.tiles import Tile
+from martwright.llm.tiles import Tile, _tiles
 from tests.llm.support import prose, reworded
 
 
@@ -59,3 +60,41 @@ def test_the_shortcuts_agree_with_the_distance(threshold):
         longer = np.maximum([*map(len, texts)], max(len(text), 1))
         similar = (longer - edits.edit_distances(texts, text)) / longer >= threshold
         assert [edits.are_similar(text, other, threshold) for other in texts] == similar.tolist()
+
+
+def test_the_bound_for_many_pairs_is_never_too_low_and_exact_for_few_edits():
+    chance, pairs = random.Random(8), [("", ""), ("", "ab"), ("ab", "")]
+    for _ in range(1500):
+        # The texts and their edits are made up for the test.
+        text = chance.choices("abcdж\0", k=chance.choice([1, 5, 40, 70, 300]))
+        edited = list(text)
+        for _ in range(chance.choice([0, 1, 2, 20, 90])):
+            place, (dropped, added) = chance.randint(0, len(edited)), chance.choices([0, 1, 30, 61], [9, 9, 1, 1], k=2)
+            edited[place : place + dropped] = chance.choices("abж\0", k=added)
+        pairs.append(("".join(text), "".join(edited)))
+    distances = np.array([edits.edit_distance(*pair) for pair in pairs])
+    for sides in (np.array(pairs, object).T, np.array(pairs, object).T[::-1]):
+        bounds = edits.edits_at_most(*sides)
+        assert (bounds >= distances).all()
+        assert (bounds == distances)[distances < 62].all()
+    assert edits.edits_at_most(*np.array([["a" * 3000], ["a" * 2999]], object))[0] >= 1
+
+
+def test_a_tile_without_near_copies_is_screened_without_a_trial_for_each_line():
+    forms = [prose(number, 80) for number in range(60)]
+    columns = {"form": np.array(forms, object), "characters": np.array([*map(len, forms)]), "side": np.zeros(60)}
+    with mock.patch.object(lines, "are_similar", wraps=lines.are_similar) as aligned:
+        assert not list(lines._edit_links(Tile(columns, slice(0, 60)), lines.LineRule()))
+    assert aligned.call_count < 10
+
+
+def test_many_small_groups_of_near_copies_are_confirmed_together():
+    forms = [form for number in range(50) for form in (prose(number, 60), reworded(prose(number, 60), 3, 30))]
+    forms[-1] = prose("unrelated", 60)
+    places = {"node": np.arange(100), "group": np.arange(100) // 2, "tile": np.zeros(100), "side": np.zeros(100)}
+    batch, rule = pa.record_batch(places | {"form": forms, "characters": [*map(len, forms)]}), lines.LineRule()
+    with mock.patch.object(lines, "are_similar", wraps=lines.are_similar) as aligned:
+        tiles = _tiles([lines._with_chains(batch, rule)])
+        linked = [node for tile in tiles for _, right in lines._edit_links(tile, rule) for node in tile["node"][right]]
+    assert linked == list(range(1, 98, 2))
+    assert aligned.call_count <= 1

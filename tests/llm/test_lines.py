@@ -163,3 +163,17 @@ def test_a_line_on_every_page_is_described_once_per_slice():
     described = _describe_lines(np.arange(200), pa.array([f"{prose(n, 8)}\nBack to top" for n in range(200)]), 0.85)
     assert len(set(described["node"])) == 201
     assert len(set(zip(described["node"], described["scale"]))) == len(described["node"])
+
+
+def test_a_pass_reads_far_fewer_rows_than_there_are_lines(spark, monkeypatch):
+    docs, read = documents(spark, {n: prose(n, 40) for n in range(500)}), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def counting(rows, convert, schema):
+        if schema.startswith("group"):
+            read.append(rows.count())
+        return map_in_arrow(rows, convert, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    link_by_seeds(docs, 0.85)
+    assert 0 < max(read) < 50
