@@ -136,6 +136,10 @@ class Warehouse:
     def history(self) -> ProjectHistory:
         return ProjectHistory(self.spark, self._folder_of(HISTORY))
 
+    def monthly_ledger(self) -> StoredTable:
+        """Revenue and cost by project and month, from which the financial snapshot of any close is made."""
+        return StoredTable(self.spark, f"{self.folder}/intermediate/monthly_ledger")
+
     def test_results(self) -> StoredTable:
         """The outcome of the mart tests at the last whole build."""
         return StoredTable(self.spark, f"{self.folder}/quality/test_results")

@@ -18,6 +18,7 @@ from martwright.quality.checks import run_checks, tables_under_test
 from martwright.quality.suites import DELIVERY_CHECKS, HR_CHECKS
 from martwright.session import in_parallel
 from martwright.sources.reader import Sources
+from martwright.sources.store import Notes
 
 log = logging.getLogger(__name__)
 
@@ -122,9 +123,18 @@ class Build:
         if table.notes == made_from and not self.force:
             log.info("%s is up to date", name)
             return
+        if name == "fact_project_financial_snapshot":
+            marts.monthly_ledger = self._stored_ledger(marts, {"sources": made_from["sources"]})
         self.warehouse.replace(name, getattr(marts, name), made_from)
         log.info("%s is stored as version %d", name, table.version)
 
+    def _stored_ledger(self, marts: Marts, made_from: Notes) -> DataFrame:
+        """Pricing every time entry is most of the snapshot's work, and it doesn't depend on the as-of date."""
+        ledger = self.warehouse.monthly_ledger()
+        if self.force or ledger.notes != made_from:
+            return ledger.replace(marts.monthly_ledger, made_from)
+        return ledger.read()
+
 
 def _with_inputs(names: Iterable[str]) -> set[str]:
     return {table for name in names for table in (name, *_with_inputs(TABLES[name].needs))}

@@ -1,12 +1,14 @@
 import shutil
 from dataclasses import replace
 from datetime import date, datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from martwright.cli import all_jobs
 from martwright.marts.catalog import Marts
+from martwright.marts.financial import ledger
 from martwright.marts.warehouse import TABLES, Warehouse, tables_of
 from martwright.plans import queries
 from martwright.plans.build import Build
@@ -195,3 +197,22 @@ def test_a_refresh_keeps_versions_that_the_new_source_no_longer_has(spark, tmp_p
         ("repriced", 1, 3, 20, 25, False),
     ]
     assert build.warehouse.read("fin_dim_project").count() == 5
+
+
+def test_hours_are_priced_again_for_other_exports_or_by_force_but_not_for_another_close(spark, small_firm, tmp_path):
+    def prices_hours(source_dir, close, force=False):
+        build = Build.open(spark, source_dir, str(tmp_path), close, force)
+        with mock.patch.object(ledger, "costed_hours", wraps=ledger.costed_hours) as priced:
+            build.store([SNAPSHOT])
+        derived = Marts.open(spark, source_dir, as_of=close).fact_project_financial_snapshot
+        assert_same_rows(build.warehouse.read(SNAPSHOT).collect(), derived.collect())
+        return priced.called
+
+    source_dir = small_firm()
+    assert prices_hours(source_dir, date(2025, 1, 31))
+    assert not prices_hours(source_dir, date(2025, 6, 30))
+
+    entries = records("consultantid deliverableid work_date hours_worked", ("C1", "D1", "2025-01-10", 3))
+    corrected_dir = small_firm(time_log=entries)
+    assert prices_hours(corrected_dir, date(2025, 6, 30))
+    assert prices_hours(corrected_dir, date(2025, 6, 30), force=True)
