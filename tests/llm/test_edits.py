@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from martwright.llm import edits, lines
 from martwright.llm.tiles import Tile, _tiles
-from tests.llm.support import prose, reworded
+from tests.llm.support import prose, reworded, smallest_reachable
 
 
 def by_table(first, second):
@@ -98,3 +99,56 @@ def test_many_small_groups_of_near_copies_are_confirmed_together():
         linked = [node for tile in tiles for _, right in lines._edit_links(tile, rule) for node in tile["node"][right]]
     assert linked == list(range(1, 98, 2))
     assert aligned.call_count <= 1
+
+
+def test_lines_that_share_their_ends_are_told_apart_without_whole_distance_tables():
+    forms = [f"{prose(number, 25)} {prose('footer', 60)}" for number in range(60)]
+    forms.append(reworded(forms[0], 3, 70))
+    columns = {"form": np.array(forms, object), "characters": np.array([*map(len, forms)]), "side": np.zeros(61)}
+    with mock.patch.object(edits, "edit_distances", wraps=edits.edit_distances) as aligned:
+        ((left, right),) = lines._edit_links(Tile(columns, slice(0, 61)), lines.LineRule())
+    assert (left.tolist(), right.tolist()) == ([0], [60])
+    assert sum(len(call.args[0]) for call in aligned.call_args_list) < len(forms)
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdж\0😀", "".join(map(chr, range(0x4E00, 0x6E00)))], ids=len)
+def test_distances_up_to_a_limit_are_exact_on_both_sides_of_it(letters):
+    chance, texts = random.Random(9), ["", "", "", "ab", "ab", ""]
+    for _ in range(400):
+        # The texts and their edits are made up for the test.
+        text = chance.choices(letters, k=chance.choice([1, 5, 63, 64, 65, 128, 129, 400]))
+        edited = list(text)
+        for _ in range(chance.choice([0, 1, 2, 8, 30])):
+            place, (dropped, added) = chance.randint(0, len(edited)), chance.choices([0, 1, 30, 90], [9, 9, 1, 1], k=2)
+            edited[place : place + dropped] = chance.choices(letters, k=added)
+        texts += chance.sample(["".join(text), "".join(edited)], 2)
+    texts, left = np.array(texts, object), np.arange(0, len(texts), 2)
+    distances = np.array([*map(edits.edit_distance, texts[left], texts[left + 1])])
+    for most in (distances, (distances - 1).clip(0), distances // 2, distances + 70, np.full(len(left), 3)):
+        assert edits.distances_up_to(texts, left, left + 1, most).tolist() == np.minimum(distances, most + 1).tolist()
+
+
+@pytest.mark.parametrize("batch_rows", [7, 100, 1000])
+def test_tiles_are_connected_as_by_all_pairs_wherever_a_batch_ends(batch_rows):
+    chance, rule = random.Random(3), lines.LineRule()
+    groups = np.repeat(np.arange(9), [3, 40, 1, 2, 60, 5, 30, 2, 20])
+    forms = [
+        reworded(prose(group, 10 + 4 * group), *chance.sample(range(10 + 4 * group), 2 + group), mark="xyzw")
+        for group in groups.tolist()
+    ]
+    nodes, zeros = list(range(len(forms))), np.zeros(len(forms))
+    expected = [
+        (one, other)
+        for one, other in combinations(nodes, 2)
+        if groups[one] == groups[other] and edits.are_similar(forms[one], forms[other], rule.min_similarity)
+    ]
+    places = {"node": nodes, "group": groups, "tile": zeros, "side": zeros}
+    batches = pa.table(places | {"form": forms, "characters": [*map(len, forms)]}).to_batches(batch_rows)
+    found = [
+        link
+        for tile in _tiles(lines._with_roots(batch, rule) for batch in batches)
+        for left, right in lines._edit_links(tile, rule)
+        for link in zip(tile["node"][left], tile["node"][right])
+    ]
+    assert 12 < len(set(smallest_reachable(nodes, expected).values())) < 100
+    assert smallest_reachable(nodes, found) == smallest_reachable(nodes, expected)
