@@ -37,7 +37,8 @@ class Marts:
     """Every mart table as a DataFrame attribute.
 
     Tables named in ``stored`` are read from ``warehouse``; all others are derived from the sources. Builds,
-    reports and tests all go through this class, so a report gives the same answer either way.
+    reports and tests all go through this class, so a report gives the same answer either way. With
+    ``gather_months`` the labor and expense facts are derived with each month's rows together, ready to be written.
     """
 
     def __init__(
@@ -46,6 +47,7 @@ class Marts:
         as_of: date = DEFAULT_AS_OF,
         warehouse: Warehouse | None = None,
         stored: Collection[str] = (),
+        gather_months: bool = False,
     ):
         self.spark = sources.spark
         self.sources = sources
@@ -53,6 +55,7 @@ class Marts:
         self.as_of = as_of
         self.warehouse = warehouse
         self.stored = stored
+        self.gather_months = gather_months
         self._fetched: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in TABLES}
 
@@ -76,7 +79,7 @@ class Marts:
     def with_sources(self, overrides: Mapping[str, DataFrame]) -> "Marts":
         """The same marts, with other rows in place of some raw tables."""
         sources = Sources(self.spark, self.sources.folder, {**self.sources.overrides, **overrides})
-        return Marts(sources, self.as_of, self.warehouse, self.stored)
+        return Marts(sources, self.as_of, self.warehouse, self.stored, self.gather_months)
 
     def expense_star(self, year: int) -> tuple[DataFrame, DataFrame]:
         """One year of the expense fact and a category dimension that covers it, without reading other years."""
@@ -178,11 +181,13 @@ class Marts:
             project_dim=self.fin_dim_project,
             consultant_dim=self.fin_dim_consultant,
             title_dim=self.dim_consultant_title,
+            gather_months=self.gather_months,
         )
 
     @_mart_table
     def fact_project_expense(self) -> DataFrame:
-        return facts.project_expense(self.staged.expenses, self.staged.deliverables, self.fin_dim_project)
+        expenses, deliverables = self.staged.expenses, self.staged.deliverables
+        return facts.project_expense(expenses, deliverables, self.fin_dim_project, self.gather_months)
 
     # Delivery
 

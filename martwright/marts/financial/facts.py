@@ -1,4 +1,7 @@
-"""Facts of the financial mart."""
+"""Facts of the financial mart.
+
+A hashed key is several times as long as its id and doesn't compress, so the facts get their keys as late as they can.
+"""
 
 from datetime import date
 
@@ -57,11 +60,12 @@ def financial_snapshot(months: DataFrame, ledger: DataFrame, project_dim: DataFr
     measured against its contract value, any other against its revenue so far. ``carried`` names further
     columns of ``months`` to keep.
     """
-    keyed = months.join(current_project_keys(project_dim, "client_key", "business_unit_key"), "project_id")
     to_date = Window.partitionBy("project_id").orderBy("month_key").rowsBetween(Window.unboundedPreceding, 0)
     contract = F.when(F.col("project_type") == FIXED_PRICE, F.col("contract_value"))
     running = (
-        keyed.join(ledger, PROJECT_MONTH, "left")
+        months.join(ledger, PROJECT_MONTH, "left")
+        # Coming second, this join shares its shuffle with the running totals.
+        .join(current_project_keys(project_dim, "client_key", "business_unit_key"), "project_id")
         .fillna(0, LEDGER_AMOUNTS)
         .withColumn("total_cost", F.expr("labor_cost + expense_cost"))
         .withColumns(
@@ -104,38 +108,47 @@ def labor_cost(
     project_dim: DataFrame,
     consultant_dim: DataFrame,
     title_dim: DataFrame,
+    gather_months: bool = False,
 ) -> DataFrame:
     """Hours, cost and billing per consultant, deliverable and month, on projects that still exist.
 
     A whole row is priced as of its first work date, so after a mid-month raise this fact differs from the
     monthly ledger, which prices day by day. All that a row needs is first gathered on the salary periods and on the
-    deliverables, so the labor rows themselves go through just two joins.
+    deliverables, so the labor rows themselves go through just two joins. ``gather_months`` brings each month's rows
+    together for writing, before they are widened by keys and amounts.
     """
     months = time_log.groupBy("consultant_id", "deliverable_id", "year_month").agg(
         total("hours_worked").alias("hours_worked"), F.min("work_date").alias("first_day")
     )
     # A consultant version lies within the salary period of its event, so one interval join finds both.
-    versions = consultant_dim.selectExpr("record_id", "consultant_key", "valid_to AS version_end")
-    title_keys = title_dim.select("title_id", "title_key")
-    periods = salaries.join(versions, "record_id", "left").join(title_keys, "title_id", "left")
-    return (
+    versions = consultant_dim.selectExpr(
+        "record_id", "consultant_id AS version_of", "valid_from AS version_start", "valid_to AS version_end"
+    )
+    titles = title_dim.selectExpr("title_id", "title_id AS known_title")
+    periods = salaries.join(versions, "record_id", "left").join(titles, "title_id", "left")
+    rows = (
         interval_join(months, periods, "consultant_id", "first_day")
+        .withColumn("version_start", F.expr("if(first_day > version_end, NULL, version_start)"))
+        .withColumn("month_key", date_key(F.last_day("first_day")))
         .join(_billing_terms(deliverables, projects, billing_rates, project_dim), "deliverable_id")
         .withColumn("billing_rate", F.try_element_at("rates", F.col("title_id")))
-        .select(
-            "consultant_id",
-            "deliverable_id",
-            date_key(F.last_day("first_day")).alias("month_key"),
-            F.expr("if(first_day > version_end, NULL, consultant_key) AS consultant_key"),
-            hash_key("deliverable_id").alias("deliverable_key"),
-            "project_key",
-            "title_key",
-            "hours_worked",
-            per_working_hour("salary").alias("internal_cost_rate"),
-            per_working_hour(F.expr("hours_worked * salary")).alias("labor_cost_amount"),
-            "billing_rate",
-            F.expr("hours_worked * billing_rate").cast(REVENUE).alias("billing_amount"),
-        )
+    )
+    if gather_months:
+        # Sorting here spares the writer sorting the wide rows.
+        rows = rows.hint("rebalance", "month_key").sortWithinPartitions("month_key")
+    return rows.select(
+        "consultant_id",
+        "deliverable_id",
+        "month_key",
+        hash_key("version_of", "version_start").alias("consultant_key"),
+        hash_key("deliverable_id").alias("deliverable_key"),
+        "project_key",
+        hash_key("known_title").alias("title_key"),
+        "hours_worked",
+        per_working_hour("salary").alias("internal_cost_rate"),
+        per_working_hour(F.expr("hours_worked * salary")).alias("labor_cost_amount"),
+        "billing_rate",
+        F.expr("hours_worked * billing_rate").cast(REVENUE).alias("billing_amount"),
     )
 
 
@@ -153,16 +166,23 @@ def _billing_terms(
     return lookup(deliverables.select("deliverable_id", "project_id"), terms, "project_id", "inner")
 
 
-def project_expense(expenses: DataFrame, deliverables: DataFrame, project_dim: DataFrame) -> DataFrame:
-    """Every staged expense line with its dimension keys. A key without a match is null; the line stays."""
-    deliverable_keys = deliverables.select("deliverable_id", hash_key("deliverable_id").alias("deliverable_key"))
-    keyed = lookup(expenses, current_project_keys(project_dim), "project_id")
-    return keyed.join(deliverable_keys, "deliverable_id", "left").select(
+def project_expense(
+    expenses: DataFrame, deliverables: DataFrame, project_dim: DataFrame, gather_months: bool = False
+) -> DataFrame:
+    """Every staged expense line with its dimension keys. A key without a match is null; the line stays.
+
+    ``gather_months`` brings each month's lines together for writing, before they are widened by keys.
+    """
+    known = deliverables.selectExpr("deliverable_id", "deliverable_id AS known_deliverable")
+    lines = lookup(expenses.join(known, "deliverable_id", "left"), current_project_keys(project_dim), "project_id")
+    if gather_months:
+        lines = lines.hint("rebalance", "year_month")
+    return lines.select(
         hash_key("expense_id").alias("expense_key"),
         "expense_id",
         F.col("expense_date_key").alias("date_key"),
         "project_key",
-        "deliverable_key",
+        hash_key("known_deliverable").alias("deliverable_key"),
         hash_key("category_name").alias("category_key"),
         "expense_amount",
         "is_billable",

@@ -16,7 +16,8 @@ class MartTable:
     """A stored table, with the raw tables that it ``reads`` and the stored ones that it ``needs``.
 
     A fact that has no month of its own is laid out by the month of its date key ``by_month_of``, which readers don't
-    see. A build's summary shows the highest ``numeric_key`` and the sum of ``control_column``.
+    see. One that ``gathers_months`` is shuffled into that layout while it is derived, when its rows are still narrow.
+    A build's summary shows the highest ``numeric_key`` and the sum of ``control_column``.
     """
 
     name: str
@@ -25,6 +26,7 @@ class MartTable:
     needs: tuple[str, ...] = ()
     partition_by: str | None = None
     by_month_of: str | None = None
+    gathers_months: bool = False
     follows_as_of: bool = False
     numeric_key: str | None = None
     control_column: str | None = None
@@ -65,6 +67,7 @@ _TABLES = (
         needs=("fin_dim_project",),
         partition_by=_LAYOUT_MONTH,
         by_month_of="date_key",
+        gathers_months=True,
         control_column="expense_amount",
     ),
     MartTable(
@@ -73,6 +76,7 @@ _TABLES = (
         reads=("time_log", "title_history", "deliverable", "project", "billing_rate"),
         needs=("fin_dim_project", "fin_dim_consultant", "dim_consultant_title"),
         partition_by="month_key",
+        gathers_months=True,
         control_column="labor_cost_amount",
     ),
     MartTable(
@@ -127,11 +131,11 @@ class Warehouse:
         in_use = partial(self._versions_in_use, name)
         return StoredTable(self.spark, self._folder_of(name), TABLES[name].partition_by, in_use)
 
-    def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def replace(self, name: str, rows: DataFrame, notes: Notes | None = None, gathered: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. Rows ``gathered`` by month aren't shuffled."""
         if day := TABLES[name].by_month_of:
             rows = rows.withColumn(_LAYOUT_MONTH, F.expr(f"{day} DIV 100"))
-        return self.table(name).replace(rows, notes).drop(_LAYOUT_MONTH)
+        return self.table(name).replace(rows, notes, gathered).drop(_LAYOUT_MONTH)
 
     def history(self) -> ProjectHistory:
         return ProjectHistory(self.spark, self._folder_of(HISTORY))

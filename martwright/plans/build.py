@@ -107,7 +107,7 @@ class Build:
 
     def _store_table(self, name: str, fingerprints: Mapping[str, str]) -> None:
         declared = TABLES[name]
-        marts = Marts(self.sources, self.as_of, self.warehouse, stored=declared.needs)
+        marts = Marts(self.sources, self.as_of, self.warehouse, declared.needs, declared.gathers_months)
         if name == HISTORY:
             # The history can't be derived again once old extracts are gone, so it is only ever extended.
             self.warehouse.history().catch_up(marts.staged.project_extracts)
@@ -125,7 +125,7 @@ class Build:
             return
         if name == "fact_project_financial_snapshot":
             marts.monthly_ledger = self._stored_ledger(marts, {"sources": made_from["sources"]})
-        self.warehouse.replace(name, getattr(marts, name), made_from)
+        self.warehouse.replace(name, getattr(marts, name), made_from, gathered=declared.gathers_months)
         log.info("%s is stored as version %d", name, table.version)
 
     def _stored_ledger(self, marts: Marts, made_from: Notes) -> DataFrame:

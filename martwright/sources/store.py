@@ -86,9 +86,12 @@ class StoredTable:
         commit = self._load(self.version)
         return self._scan(commit, [folder for folder in commit.folders if folder.startswith(commit.write)])
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, self.version, [], notes)
+    def replace(self, rows: DataFrame, notes: Notes | None = None, gathered: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        ``gathered`` says that each partition's rows are together already, so they aren't shuffled again.
+        """
+        self._write(rows, self.version, [], notes, gathered=gathered)
         return self.read()
 
     def update(self, rows: DataFrame, replacing: Iterable[int | bool] = (), notes: Notes | None = None) -> None:
@@ -146,14 +149,22 @@ class StoredTable:
             raise FileNotFoundError(f"No {f'version {version}' if version else 'table'} is stored in {self.folder}")
         return Commit(**json.loads(self._commits.read_text(_commit_name(version))))
 
-    def _write(self, rows: DataFrame, base_version: int, kept: list[str], notes: Notes | None, level: int = 0) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        base_version: int,
+        kept: list[str],
+        notes: Notes | None,
+        level: int = 0,
+        gathered: bool = False,
+    ) -> None:
         write = f"write={level}-{uuid.uuid4().hex}"
         target = f"{self._data}/{write}"
         if self.partition_by:
             # Rebalancing gives few files per partition, yet still splits a large partition over many tasks.
             # A boolean has just two partitions, which isn't worth a shuffle.
             is_flag = isinstance(rows.schema[self.partition_by].dataType, BooleanType)
-            grouped = rows if is_flag else rows.hint("rebalance", self.partition_by)
+            grouped = rows if gathered or is_flag else rows.hint("rebalance", self.partition_by)
             grouped.write.partitionBy(self.partition_by).parquet(target)
             added = [f"{write}/{name}" for name in Folder(self.spark, target).names() if "=" in name]
         else:

@@ -1,10 +1,12 @@
 """Hand-worked cases. Salaries are multiples of 2,080, so hourly costs are whole numbers."""
 
 from datetime import date
+from hashlib import md5
 
 import pytest
 
 from martwright.marts.financial import dimensions, facts, ledger
+from martwright.marts.queries import fact_labor_cost, fact_project_expense
 from martwright.quality import reconciliation
 from tests.support import CODE_LIST, pick, records
 
@@ -105,6 +107,49 @@ def test_the_labor_fact_prices_a_month_at_its_first_work_date(marts):
     ]
 
 
+def key_of(text):
+    return md5(text.encode()).hexdigest()
+
+
+def test_stored_labor_has_the_keys_of_its_dimensions_despite_null_unknown_and_repeated_ids(spark, small_firm, tmp_path):
+    source_dir = small_firm(
+        title_history=records(
+            "recordid consultantid titleid event_type start_date",
+            (1, "C1", "T1", "Hire", "2024-01-01"),
+            (1, "C2", "T1", "Hire", "2024-01-02"),
+            (2, "C2", "unknown", "Promotion", "2025-01-01"),
+            (3, "unknown", "T2", "Hire", "2024-01-01"),
+        ),
+        time_log=records(
+            "hours_worked consultantid deliverableid work_date",
+            (1, "C1", "D1", "2024-06-10"),
+            (2, "C2", "D1", "2025-01-10"),
+            (3, "unknown", "D1", "2025-01-10"),
+            (4, None, "D1", "2025-01-10"),
+            (5, "C1", None, "2025-01-10"),
+        ),
+    )
+    assert pick(fact_labor_cost(spark, source_dir, str(tmp_path)), "hours_worked consultant_key title_key") == [
+        *sorted([(1, key_of("C1|2024-01-01"), key_of("T1")), (1, key_of("C2|2024-01-02"), key_of("T1"))] * 2),
+        (2, None, None),
+        (3, None, key_of("T2")),
+        (4, None, None),
+    ]
+
+
+def test_stored_expenses_keep_lines_with_null_unknown_and_repeated_ids(spark, small_firm, tmp_path):
+    ids = [("E1", "P1", "D3"), ("E1", "P1", "D3"), ("E2", "P1", "unknown"), ("E3", "unknown", "D1"), (None, None, None)]
+    lines = [{**line, "expense_date": "2025-01-15"} for line in records("recordid projectid deliverableid", *ids)]
+    fact = fact_project_expense(spark, small_firm(project_expense=lines), str(tmp_path))
+    assert pick(fact.selectExpr("*", "project_key IS NOT NULL AS known"), "expense_id known deliverable_key") == [
+        (None, False, None),
+        ("E1", True, key_of("D3")),
+        ("E1", True, key_of("D3")),
+        ("E2", True, None),
+        ("E3", False, key_of("D1")),
+    ]
+
+
 def test_the_two_consultant_histories_differ_after_a_layoff(marts):
     columns = "record_id valid_to employment_status is_current"
     never_laid_off = [(1, "2024-01-15", "Active", False), (2, None, "Active", True)]

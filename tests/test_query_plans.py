@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwright.marts.catalog import Marts
 from martwright.operators.rows import lookup
+from martwright.plans.build import Build
 from martwright.reports import queries as reports
 from martwright.sources import queries as sources
 
@@ -70,6 +72,29 @@ def test_monthly_rows_are_shuffled_once_to_be_summed_and_twice_to_be_joined(spar
     assert shuffles_above(plan_of(getattr(Marts.open(spark, sample_dir), name)), table) == 3
 
 
+def test_project_keys_reach_the_snapshot_in_the_shuffle_of_its_running_totals(spark, sample_dir, plan_of):
+    marts = Marts.open(spark, sample_dir)
+    in_the_dimension = shuffles_above(plan_of(marts.fin_dim_project), "project_extract")
+    assert shuffles_above(plan_of(marts.fact_project_financial_snapshot), "project_extract") == in_the_dimension
+
+
+@pytest.mark.parametrize(("name", "months"), [("fact_labor_cost", 4), ("fact_project_expense", 3)])
+def test_a_build_hashes_keys_after_the_last_shuffle(spark, small_firm, tmp_path, monkeypatch, plan_of, name, months):
+    write, plans = DataFrameWriter.parquet, []
+
+    def explained(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    monkeypatch.setattr("martwright.operators.sizing._SHUFFLE_PARTITIONS", 4)
+    build = Build.open(spark, small_firm(), str(tmp_path))
+    build.store([name])
+    after, _, before = plans[-1].partition("Exchange")
+    assert "md5" in after and "md5" not in before
+    assert len(build.warehouse.read(name).inputFiles()) == months
+
+
 def test_a_year_to_date_report_reads_only_its_months_of_the_stored_fact(spark, sample_dir, warehouse_dir, plan_of):
     plan = plan_of(reports.ytd_margin_by_project_type(spark, sample_dir, warehouse_dir))
     assert re.search(r"PartitionFilters: \[[^]]*month_key#\d+ >= 20250101", plan)
