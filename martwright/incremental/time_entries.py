@@ -54,7 +54,8 @@ class CurrentTimeEntries:
 
     def _changes(self, load: DataFrame) -> DataFrame:
         """The winning rows of the load that are new or beat a stored row, the latter flagged ``is_correction``."""
-        known = self.table.read(self.table.partitions_of(load)).join(load, "record_id", "left_semi")
+        # A stored row that the load doesn't mention is its own winner, so it drops out without a join to the load.
+        known = self.table.read(self.table.partitions_of(load))
         rivals = stack([load, known.withColumn("is_stored", F.lit(True))])
         row = F.struct(*_PRECEDENCE, "work_date")
         compared = rivals.groupBy("record_id", "id_range").agg(

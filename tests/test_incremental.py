@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.incremental import queries
 from martwright.incremental.monthly_labor import MonthlyLabor
@@ -67,6 +68,36 @@ def test_what_a_load_writes_does_not_grow_with_the_table(spark, tmp_path, stored
     assert entries.read().count() == len(stored) + 1
 
 
+def test_a_later_load_is_read_once_for_its_ranges_and_once_for_its_rows(spark, tmp_path, load):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        rows_read.add(1)
+        return True
+
+    entries = CurrentTimeEntries(spark, str(tmp_path / "out"), ids_per_range=2)
+    entries.merge(load("a")["time_log"])
+    entries.merge(load("b")["time_log"].where(counted.asNondeterministic()("recordid")))
+    assert rows_read.value == 2 * len(LOADS["b"])
+
+
+def test_empty_loads_null_ids_and_repeats_in_new_and_stored_ranges(spark, tmp_path):
+    entries = CurrentTimeEntries(spark, str(tmp_path / "out"), ids_per_range=10)
+    loads = [
+        [(1, NOON, 1), (None, NOON, 2), (None, EVENING, 3)],
+        [],
+        [(50, None, None), (50, None, None), (51, EVENING, 4), (51, NOON, 9)],
+        [(1, EVENING, 5), (2, NOON, 6), (2, NOON, 6), (51, None, 9), (70, NOON, None), (70, NOON, 7)],
+        [(None, None, 8)],
+    ]
+    for number, rows in enumerate(loads):
+        folder = write_exports(tmp_path / str(number), time_log=records("recordid last_update hours_worked", *rows))
+        entries.merge(Sources(spark, folder)["time_log"])
+    expected = [(None, 3), (None, 8), (1, 5), (2, 6), (50, None), (51, 4), (70, 7)]
+    assert pick(entries.read(), "record_id hours_worked") == expected
+
+
 def test_scattered_ids_do_not_make_a_range_each(spark, tmp_path):
     scattered = records("recordid", *((n * 10**15,) for n in range(-500, 500)))
     entries = CurrentTimeEntries(spark, str(tmp_path / "out"))
