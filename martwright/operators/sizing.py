profile_sources: hold fewer and narrower values in each task

Symptom: One task held 436 MB on 0.12 GB of input, so the profile spills as soon as exports grow or memory is tighter.
Evidence: All 17 million value counts went to the session's 12 partitions to be hashed and sorted, each with its table name, column name and a 38-digit decimal.
Fix: A value carries its column's position and a number of its own width. The exports are read in smaller splits with one shuffle partition for each, so more input makes more tasks rather than larger ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 1184 s, shuffle 1.92 -> 2.42 GB, spill 0.84 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 56 -> 4 s, peak JVM execution memory of a task 1208 -> 159 MB; at 6 GB of input CPU 8725 -> 8014 s, shuffle 11.34 -> 20.49 GB, spill 4.99 -> 0.00 GB, read 7.41 -> 7.41 GB, longest task 73 -> 5 s, peak JVM execution memory of a task 1040 -> 159 MB; with hot keys, at 1 GB of input CPU 907 -> 1077 s, shuffle 1.93 -> 2.42 GB, spill 0.83 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 34 -> 3 s, peak JVM execution memory of a task 1208 -> 159 MB.

@@ -7,7 +7,7 @@ The settings here change the work, never the result. They hold for the whole ses
 whose own settings are stricter keeps them.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
@@ -19,6 +19,8 @@ _TASK_BYTES = 16 << 20
 _BROADCAST_BYTES = 1 << 20
 # Adaptive execution merges these again into as few tasks as the rows need.
 _SHUFFLE_PARTITIONS = 1024
+# A row that is taken apart into cells fills several entries of a hash table instead of one.
+_ENTRIES_PER_ROW = 4
 
 _lock = Lock()
 # For each session and setting that is changed: its own value, and how many blocks are running.
@@ -35,6 +37,18 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager:
     return _configured(spark, settings | {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True})
 
 
+@contextmanager
+def small_tasks_for_cells(spark: SparkSession, tables: Iterable[DataFrame]) -> Iterator[None]:
+    """A block for work that holds every cell of ``tables``: smaller splits, and a shuffle partition for each split."""
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with _configured(spark, {name: min(_bytes(spark, name), _TASK_BYTES // _ENTRIES_PER_ROW) for name in sizes}):
+        splits = sum(rows.rdd.getNumPartitions() for rows in tables)
+        with _configured(spark, {initial: max(partitions, splits)}):
+            yield
+
+
 def small_broadcasts(spark: SparkSession) -> AbstractContextManager:
     """A block in which only very small tables pass through the driver, and others are joined on the executors."""
     threshold = "spark.sql.autoBroadcastJoinThreshold"

@@ -1,5 +1,6 @@
 """What the exports really hold: sizes, nulls, distinct values, ranges and the codes in use."""
 
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ CODE_COLUMNS = ("project_type", "status", "event_type", "category", "is_billable
 
 _COLUMN = ["table_name", "column_name"]
 # A cell fills the one of these that suits its type, so that all columns sort rightly in one aggregation.
-_VALUE_TYPES = {"number": "decimal(38,2)", "time": "timestamp_ntz", "text": "string"}
+# A decimal that could hold any bigint too would take 24 bytes in every cell, even where it is null.
+_VALUE_TYPES = {"whole": "bigint", "amount": "decimal(18,2)", "time": "timestamp_ntz", "text": "string"}
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,18 +24,17 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is scanned once. All figures follow from how often each value occurs, so a very frequent value is
     added up before it is shuffled. Of equally common values the least is shown.
     """
-    value = F.when(F.isnotnull("number") | F.isnotnull("time") | F.isnotnull("text"), F.struct(*_VALUE_TYPES))
-    counts = _value_counts(tables).withColumn("value", value)
-    commonest = F.min(F.when(F.isnotnull("value"), F.struct(-F.col("row_count"), "value", "row_count")))
-    figures = counts.groupBy(*_COLUMN).agg(
+    is_filled = F.expr(" OR ".join(f"{kind} IS NOT NULL" for kind in _VALUE_TYPES))
+    commonest = F.min(F.when(is_filled, F.struct(-F.col("row_count"), *_VALUE_TYPES, "row_count")))
+    figures = _value_counts(tables).groupBy("position").agg(
         F.sum("row_count").alias("rows"),
-        F.expr("sum(row_count) FILTER (WHERE value IS NULL) AS nulls"),
-        F.count("value").alias("values"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
+        F.sum(F.when(~is_filled, F.col("row_count"))).alias("nulls"),
+        F.count_if(is_filled).alias("values"),
+        F.struct(*(F.min(kind).alias(kind) for kind in _VALUE_TYPES)).alias("least"),
+        F.struct(*(F.max(kind).alias(kind) for kind in _VALUE_TYPES)).alias("greatest"),
         commonest.alias("top"),
     )
-    return _columns_of(tables).join(figures, _COLUMN, "left").select(
+    return _columns_of(tables).join(figures, "position", "left").select(
         *_COLUMN,
         "data_type",
         or_zero("rows").alias("row_count"),
@@ -41,7 +42,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         or_zero("values").alias("distinct_count"),
         _as_text(F.col("least")).alias("min_value"),
         _as_text(F.col("greatest")).alias("max_value"),
-        _as_text(F.col("top.value")).alias("top_value"),
+        _as_text(F.col("top")).alias("top_value"),
         or_zero("top.row_count").alias("top_count"),
     )
 
@@ -50,31 +51,34 @@ def code_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of every ``value`` of the code columns, null included, for each table that has them."""
     present = {name: [code for code in CODE_COLUMNS if code in rows.columns] for name, rows in tables.items()}
     codes = {name: tables[name].select(columns) for name, columns in present.items() if columns}
-    counts = _value_counts(codes).join(_columns_of(codes), _COLUMN)
+    counts = _value_counts(codes).join(_columns_of(codes), "position")
     return counts.select(*_COLUMN, _as_text(F.struct(*_VALUE_TYPES)).alias("value"), "row_count")
 
 
 def _columns_of(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
     spark = next(iter(tables.values())).sparkSession
-    return literal_rows(spark, "table_name string, column_name string, data_type string", columns)
+    numbered = [(position, *column) for position, column in enumerate(columns)]
+    return literal_rows(spark, "position int, table_name string, column_name string, data_type string", numbered)
 
 
 def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    def cell(table: str, column: str, data_type: str) -> str:
-        own = {"string": "text", "timestamp_ntz": "time"}.get(data_type, "number")
+    """The ``row_count`` of each value by its column's ``position`` among all columns, which is smaller than a name."""
+    positions = itertools.count()
+
+    def cell(column: str, data_type: str) -> str:
+        own = {"int": "whole", "bigint": "whole", "timestamp_ntz": "time", "string": "text"}.get(data_type, "amount")
         contents = dict.fromkeys(_VALUE_TYPES, "NULL") | {own: column}
         values = [f"cast({contents[kind]} AS {wide}) AS {kind}" for kind, wide in _VALUE_TYPES.items()]
-        return f"struct('{table}' AS table_name, '{column}' AS column_name, {', '.join(values)})"
+        return f"struct({next(positions)} AS position, {', '.join(values)})"
 
     cells = stack(
-        rows.selectExpr(f"inline(array({', '.join(cell(name, *column) for column in rows.dtypes)}))")
-        for name, rows in tables.items()
+        rows.selectExpr(f"inline(array({', '.join(cell(*column) for column in rows.dtypes)}))")
+        for rows in tables.values()
     )
     return cells.groupBy(*cells.columns).agg(F.count("*").alias("row_count"))
 
 
 def _as_text(value: Column) -> Column:
-    number = F.when(F.col("data_type").startswith("decimal"), value["number"].cast("string"))
-    whole_number = value["number"].cast("bigint").cast("string")
-    return F.coalesce(value["text"], F.left(value["time"].cast("string"), F.lit(19)), number, whole_number)
+    time = F.left(value["time"].cast("string"), F.lit(19))
+    return F.coalesce(value["text"], time, value["amount"].cast("string"), value["whole"].cast("string"))

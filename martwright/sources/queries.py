@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.sizing import small_tasks_for_cells
 from martwright.session import in_parallel, work_folder
 from martwright.sources import intake, profile
 from martwright.sources.reader import Sources
@@ -41,7 +42,10 @@ def profile_sources(spark: SparkSession, source_dir: str, output_dir: str | None
     tables = {name: sources[name] for name in ALL_SCHEMAS}
     folder = output_dir or work_folder(spark, "warehouse")
     StoredTable(spark, f"{folder}/profile/codes").replace(profile.code_counts(tables))
-    return StoredTable(spark, f"{folder}/profile/columns").replace(profile.column_profile(tables)).drop("data_type")
+    # Ids and times are nearly all different, so the values to be counted grow with the exports.
+    with small_tasks_for_cells(spark, tables.values()):
+        columns = StoredTable(spark, f"{folder}/profile/columns").replace(profile.column_profile(tables))
+    return columns.drop("data_type")
 
 
 def recover_rejected_dates(

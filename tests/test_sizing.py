@@ -12,6 +12,7 @@ from martwright.operators import sizing
 from martwright.plans import queries as plans
 from martwright.quality import queries as quality
 from martwright.reports import queries as reports
+from martwright.sources import queries as sources
 from martwright.streaming import queries as streaming
 from tests.support import records, write_exports
 
@@ -105,6 +106,12 @@ def test_column_tests_split_the_values_by_their_size(tasks_of):
     assert tasks_of(quality.source_tests, 32 << 10) > tasks_of(quality.source_tests, 16 << 20) + 5
 
 
+def test_the_profile_splits_the_values_by_their_size(spark, tasks_of):
+    before = spark.conf.getAll
+    assert tasks_of(sources.profile_sources, 128 << 10) > tasks_of(sources.profile_sources, 16 << 20) + 5
+    assert spark.conf.getAll == before
+
+
 def test_the_whole_build_broadcasts_no_large_table(planned_broadcasts):
     assert planned_broadcasts(plans.build_all_marts) == 0
 

@@ -100,6 +100,19 @@ def test_the_profile_equals_counting_every_column_by_hand(spark, tmp_path, reque
     assert pick(stored.where("column_name = 'rate'"), "data_type") == [("decimal(8,2)",)]
 
 
+def test_the_profile_keeps_extreme_numbers_empty_text_and_repeated_rows(spark, tmp_path):
+    lowest, highest = (-(2**63), "-0.5", ""), (2**63 - 1, "9999999999999.99", " ")
+    projects = records("clientid price status", lowest, highest, highest, (None, None, None))
+    columns = profile_sources(spark, write_exports(tmp_path, project=projects)).where("table_name = 'project'")
+    shown = columns.where("column_name IN ('clientid', 'price', 'projectid', 'status')")
+    assert pick(shown, "column_name null_count distinct_count min_value max_value top_value top_count") == [
+        ("clientid", 1, 2, "-9223372036854775808", "9223372036854775807", "9223372036854775807", 2),
+        ("price", 1, 2, "-0.50", "9999999999999.99", "9999999999999.99", 2),
+        ("projectid", 4, 0, None, None, None, 0),
+        ("status", 1, 2, "", " ", " ", 2),
+    ]
+
+
 def test_staging_is_offered_to_sql(spark, tmp_path):
     Staging(Sources(spark, write_exports(tmp_path, time_log=ENTRIES))).register_views()
     assert spark.sql("SELECT DISTINCT month_end_date_key FROM stage_time_log").collect() == [(20240331,)]
